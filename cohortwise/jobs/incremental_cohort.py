@@ -24,20 +24,16 @@ _ROW_KEY = {"load_name": "string", "row_number": "bigint"}
 class IncrementalCohort:
     """The cohort stored in ``folder``, with ages as of one fixed day.
 
-    Beside it lie the merged facts of every patient id ever seen, registered or not. That is what lets a
+    Beside it lies a summary of each load's facts per patient id, registered or not. That is what lets a
     fact wait for its patient, and keeps a late old reading from replacing a newer one.
     """
 
     def __init__(self, spark: SparkSession, folder: str, as_of: date):
+        folders.pin_setting(spark, folder, "as_of", as_of.isoformat())
         self._as_of = as_of
-        self._facts = VersionedTable(spark, folders.child(folder, "facts"), _FACTS, merge=merge_facts)
+        self._facts = VersionedTable(spark, folders.child(folder, "facts"), _FACTS)
         self._rows = VersionedTable(spark, folders.child(folder, "cohort"), {**COHORT, **_ROW_KEY}, list(_ROW_KEY))
 
-        marker = f"as_of={as_of.isoformat()}"
-        if any(not path.endswith(marker) for path in folders.matching(spark, folder, "as_of=*")):
-            raise ValueError(f"The cohort in '{folder}' has its ages as of another day than {as_of}")
-        folders.create(spark, folders.child(folder, marker))
-
     def merge(self, load_name: str, patients: DataFrame, conditions: DataFrame, observations: DataFrame) -> None:
         """Add a load's patient records, and score again the stored ones that it has facts for.
 
@@ -50,7 +46,8 @@ class IncrementalCohort:
         with_new_facts = self._facts.read_commit(load_name).select("patient_id")
         to_update = self._rows.read(among=with_new_facts).select(*PATIENT, *_ROW_KEY)
         to_insert = patients.select(*PATIENT, F.lit(load_name).alias("load_name"))
-        facts = self._facts.read(among=with_new_facts.union(patients.select("patient_id")).distinct())
+        affected = with_new_facts.union(patients.select("patient_id")).distinct()
+        facts = merge_facts(self._facts.read(among=affected))
         scored = score_patients(to_update.unionByName(to_insert, allowMissingColumns=True), facts, self._as_of)
         # Numbers are given after the last shuffle, where a retried task can only replace its own rows.
         numbered = scored.withColumn("row_number", F.coalesce("row_number", F.monotonically_increasing_id()))
@@ -62,5 +59,5 @@ class IncrementalCohort:
 
     def compact(self) -> None:
         """Fold the loads so far into one version, which makes reading and merging cheaper."""
-        self._facts.compact()
+        self._facts.compact(merge_facts)
         self._rows.compact()

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from cohortwise.definitions import DISEASE_KEYWORDS, METRIC_CODES, Codes, Keywords
 from cohortwise.functions.dates import age_on
 from cohortwise.functions.risk import is_high_risk
-from cohortwise.operators.facts import chronic_flags, fact_rows, latest_measures, merge_facts, settle_facts
+from cohortwise.operators.facts import diagnosis_rows, fact_rows, latest_measures, merge_facts, settle_facts
 from cohortwise.operators.scoring import with_risk_score
 from cohortwise.plans.joins import lookup_join
 from cohortwise.schemas import PATIENT
@@ -25,7 +25,7 @@ def with_age(patients: DataFrame, as_of: date | None = None) -> DataFrame:
 
 def with_flags(patients: DataFrame, conditions: DataFrame, keywords: Keywords = DISEASE_KEYWORDS) -> DataFrame:
     """Add one flag per disease; false for a patient without conditions."""
-    flagged = lookup_join(patients, chronic_flags(conditions, keywords), "patient_id")
+    flagged = lookup_join(patients, merge_facts(diagnosis_rows(conditions, keywords)), "patient_id")
     return settle_facts(flagged, codes={}, keywords=keywords)
 
 

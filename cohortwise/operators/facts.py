@@ -35,6 +35,14 @@ def _reading_columns(codes: Codes, taken: Column) -> list[Column]:
     ]
 
 
+def diagnosis_rows(
+    conditions: DataFrame, keywords: Keywords = DISEASE_KEYWORDS, keys: Sequence[str] = _BY_PATIENT
+) -> DataFrame:
+    """The conditions that raise any flag, with a column per flag."""
+    any_flag = " OR ".join(f"`{flag}`" for flag in keywords) or "false"
+    return conditions.select(*keys, *_flag_columns(keywords)).where(any_flag)
+
+
 def fact_rows(
     conditions: DataFrame,
     observations: DataFrame,
@@ -43,12 +51,10 @@ def fact_rows(
     keys: Sequence[str] = _BY_PATIENT,
 ) -> DataFrame:
     """One sparse row, with a column per flag and per metric, for each input row that states a fact."""
-    any_flag = " OR ".join(f"`{flag}`" for flag in keywords) or "false"
-    diagnoses = conditions.select(*keys, *_flag_columns(keywords)).where(any_flag)
     readings = observations.where(_has_code(codes) & has_value()).select(
         *keys, *_reading_columns(codes, reading())
     )
-    return diagnoses.unionByName(readings, allowMissingColumns=True)
+    return diagnosis_rows(conditions, keywords, keys).unionByName(readings, allowMissingColumns=True)
 
 
 def merge_facts(facts: DataFrame, keys: Sequence[str] = _BY_PATIENT) -> DataFrame:

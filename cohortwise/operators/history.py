@@ -1,5 +1,7 @@
 """The population year by year: risk as it stood, moves between categories, and new cases of disease."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,10 +14,9 @@ from cohortwise.operators.scoring import with_risk_score
 from cohortwise.plans.frames import one_row_each
 
 
-def _each_year(first_year: int, last_year: int) -> Column:
+def _require_years(first_year: int, last_year: int) -> None:
     if first_year > last_year:
         raise ValueError(f"The first year, {first_year}, is after the last, {last_year}")
-    return F.explode(F.sequence(F.lit(first_year), F.lit(last_year)))
 
 
 def risk_history(
@@ -24,31 +25,41 @@ def risk_history(
     """Each patient's flags, measures and score at the end of every year since their birth.
 
     A fact counts from the year of its own date on, and an undated one never does. Facts are reduced to
-    one row per patient and year first, so the window that carries them forward sees only a few rows.
+    one row per patient and year first, so the window that carries them forward sees only a few rows. The
+    years in which nothing happened are filled in last, and are never shuffled.
     """
+    _require_years(first_year, last_year)
     codes = codes_for(SCORED_METRICS)
     keys = ("patient_id", "year")
+    facts = (*DISEASES, *SCORED_METRICS)
 
     def with_year(rows: DataFrame, time: str) -> DataFrame:
-        year = utc_year(time)
-        return rows.where(year <= last_year).withColumn("year", F.greatest(year, F.lit(first_year)))
+        in_time = F.col(time) < F.lit(datetime(last_year + 1, 1, 1, tzinfo=UTC))
+        return rows.where(in_time).withColumn("year", F.greatest(utc_year(time), F.lit(first_year)))
 
     dated = fact_rows(with_year(conditions, "onset_date"), with_year(observations, "effective_date"), codes, keys=keys)
-    year_ends = (
+    # A patient's own row has no year, and so sorts before all their facts.
+    in_order = Window.partitionBy("patient_id").orderBy("year")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    spells = (
         birth_dates(patients)
-        .withColumn("year", _each_year(first_year, last_year))
-        .withColumn("year_end", F.expr("make_date(year, 12, 31)"))
-        .where("birth_date IS NULL OR birth_date <= year_end")
+        .withColumn("registered", F.lit(True))
+        .unionByName(merge_facts(dated, keys), allowMissingColumns=True)
+        .withColumns(
+            {
+                **{name: F.max(name).over(so_far) for name in ("registered", "birth_date", *facts)},
+                "until": F.lead("year", default=last_year + 1).over(in_order) - 1,
+            }
+        )
+        .withColumn("since", F.greatest("year", F.year("birth_date"), F.lit(first_year)))
+        .where("registered AND since <= until")
     )
-    # A year's facts sort before the row for its end.
-    so_far = Window.partitionBy("patient_id").orderBy("year", "year_end").rowsBetween(Window.unboundedPreceding, 0)
-    states = (
-        year_ends.unionByName(merge_facts(dated, keys), allowMissingColumns=True)
-        .withColumns({name: F.max(name).over(so_far) for name in (*DISEASES, *SCORED_METRICS)})
-        .where("year_end IS NOT NULL")
-        .select(*keys, age_on("birth_date", F.col("year_end")).alias("age"), *DISEASES, *SCORED_METRICS)
+    year_ends = (
+        settle_facts(spells, codes)
+        .withColumn("year", F.expr("explode(sequence(since, until))"))
+        .select(*keys, age_on("birth_date", F.expr("make_date(year, 12, 31)")).alias("age"), *facts)
     )
-    return with_risk_score(settle_facts(states, codes))
+    return with_risk_score(year_ends)
 
 
 def with_previous_year(history: DataFrame) -> DataFrame:
@@ -76,6 +87,7 @@ def risk_transitions(history: DataFrame) -> DataFrame:
 
 def disease_incidence(patients: DataFrame, conditions: DataFrame, first_year: int, last_year: int) -> DataFrame:
     """Per disease and year: the population, those still free of the disease, new cases and both rates."""
+    _require_years(first_year, last_year)
     # People who agree in the years of their birth and onsets are counted before the years are laid out.
     people = (
         birth_dates(patients)
@@ -98,7 +110,7 @@ def disease_incidence(patients: DataFrame, conditions: DataFrame, first_year: in
     return (
         people.unionByName(nobody, allowMissingColumns=True)
         .select("entry_year", "count", one_row_each("disease", {d: {"onset_year": d} for d in DISEASES}))
-        .withColumn("year", _each_year(first_year, last_year))
+        .withColumn("year", F.explode(F.sequence(F.lit(first_year), F.lit(last_year))))
         .groupBy("disease", "year")
         .agg(
             population.alias("n_population"),

@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from cohortwise.sources import folders
 
+_FILES_PER_TASK = 4096
+_BYTES_PER_TASK = 128 * 2**20
 _SCHEME_AND_HOST = r"^[^/]*(//[^/]*)?"
 
 
@@ -29,12 +31,20 @@ def read_bundle_folder(spark: SparkSession, folder: str) -> DataFrame:
         files.withColumn("uri", F.col("_metadata.file_path"))
         .where(at_top)
         .select(file_name, F.try_validate_utf8(F.col("content").cast("string")).alias("body"))
+        .coalesce(_task_count(files))
     )
     # Spark lists a file of no bytes but gives it no row. The join needs names only and opens no file.
     empty = _listing(files).where(at_top).select(file_name).join(filled, "file_name", "left_anti")
     return filled.unionByName(empty.withColumn("body", F.lit("")))
 
 
+def _task_count(files: DataFrame) -> int:
+    """Spark reckons 4 MB for opening a file, and so would give each task a mere 32 small bundles."""
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    n_files, n_bytes = files.coalesce(cores).selectExpr("count(*)", "nvl(sum(length), 0)").first()
+    return max(cores, n_files // _FILES_PER_TASK, n_bytes // _BYTES_PER_TASK)
+
+
 def _listing(files: DataFrame) -> DataFrame:
     """The listing that Spark already made for a scan, as rows, without a copy through Python."""
     spark = files.sparkSession

@@ -64,10 +64,20 @@ def count_matching(spark: SparkSession, folder: str, pattern: str) -> int:
     return len(_glob(spark, folder, pattern))
 
 
-def create(spark: SparkSession, folder: str) -> None:
-    """Make a folder, with its parents, unless it is there."""
-    file_system, location = _resolve(spark, folder)
-    file_system.mkdirs(location)
+def pinned_setting(spark: SparkSession, folder: str, name: str) -> str | None:
+    """The value that :func:`pin_setting` recorded in a folder, if any."""
+    markers = matching(spark, folder, f"_{name}-*")
+    return markers[0].rpartition(f"/_{name}-")[2] if markers else None
+
+
+def pin_setting(spark: SparkSession, folder: str, name: str, value: str) -> None:
+    """Record a setting on which a folder's content depends, and refuse another value for it later."""
+    pinned = pinned_setting(spark, folder, name)
+    if pinned is None:
+        file_system, location = _resolve(spark, child(folder, f"_{name}-{value}"))
+        file_system.mkdirs(location)
+    elif pinned != value:
+        raise ValueError(f"'{folder}' was written with {name} '{pinned}', and cannot go on with '{value}'")
 
 
 def create_temporary(spark: SparkSession, folder: str) -> None:

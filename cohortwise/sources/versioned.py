@@ -7,7 +7,7 @@ the table, and an interrupted one is invisible until it is made again. A table h
 
 import re
 from collections.abc import Callable, Sequence
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,83 +26,93 @@ class _Version(NamedTuple):
     number: int
     name: str
 
+    def folder(self, table_path: str) -> str:
+        return folders.child(table_path, f"version={self.number}", f"commit={self.name}")
+
+
+def _versions(spark: SparkSession, table_path: str) -> list[_Version]:
+    """A table's completed versions, oldest first."""
+    markers = folders.matching(spark, table_path, "version=*/commit=*/_SUCCESS")
+    parts = (re.search(r"version=(\d+)/commit=([^/]+)/_SUCCESS$", marker) for marker in markers)
+    return sorted(_Version(int(part[1]), part[2]) for part in parts)
+
 
 class VersionedTable:
-    """Rows that are appended, or inserted and updated by ``keys``.
+    """Rows that are appended or, given ``keys``, inserted and updated.
 
-    With ``keys``, a commit holds at most one row per key, and the row of the newest commit is the current
-    one. Give ``merge`` instead where the stored rows of a key have to be combined.
+    With keys, a commit holds at most one row per key, and the row of the newest commit is the current one.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: Schema,
-        keys: Sequence[str] = (),
-        merge: Callable[[DataFrame], DataFrame] | None = None,
-    ):
+    def __init__(self, spark: SparkSession, path: str, schema: Schema, keys: Sequence[str] = ()):
         self._spark = spark
         self._path = str(path)
         self._schema = schema
         self._keys = list(keys)
-        self._merge = merge
+        folders.pin_setting(spark, self._path, "keys", ",".join(keys))
+
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> Self:
+        """An existing table, with the columns and the keys that it was written with."""
+        keys, versions = folders.pinned_setting(spark, path, "keys"), _versions(spark, path)
+        if keys is None or not versions:
+            raise FileNotFoundError(f"No versioned table with a finished commit at '{path}'")
+        schema = dict(spark.read.parquet(folders.literal_glob(versions[-1].folder(path))).dtypes)
+        return cls(spark, path, schema, keys.split(",") if keys else ())
 
     def has_commit(self, name: str) -> bool:
         """Whether a commit of this name has been completed."""
-        return any(version.name == name for version in self._versions())
+        return any(version.name == name for version in _versions(self._spark, self._path))
 
     def commit(self, name: str, rows: DataFrame) -> None:
         """Store rows as the next version. Does nothing if a commit of this name has been completed."""
         if not re.fullmatch(_NAME_PATTERN, name):
             raise ValueError(f"The name of a load takes letters, digits and '_.-' only, not {name!r}")
-        versions = self._versions()
+        versions = _versions(self._spark, self._path)
         if all(version.name != name for version in versions):
             number = versions[-1].number + 1 if versions else 0
-            write_table(rows.select(*self._schema), self._folder(_Version(number, name)))
+            write_table(rows.select(*self._schema), _Version(number, name).folder(self._path))
 
     def read(self, among: DataFrame | None = None) -> DataFrame:
         """The current rows; with ``among``, only those that match one of its rows on its columns."""
-        return self._resolve(self._live_versions(), among)
+        return self._current(self._live_versions(), among)
 
     def read_commit(self, name: str) -> DataFrame:
         """The rows that one commit brought."""
-        return self._resolve([version for version in self._versions() if version.name == name])
+        return self._current([version for version in _versions(self._spark, self._path) if version.name == name])
+
+    def compact(self, reduce: Callable[[DataFrame], DataFrame] | None = None) -> None:
+        """Write the current rows as one version, so that readers need none of the earlier ones.
 
-    def compact(self) -> None:
-        """Write the current rows as one version, so that readers need none of the earlier ones."""
+        ``reduce`` can replace the rows by fewer that mean the same.
+        """
         live = self._live_versions()
         if len(live) > 1:
-            write_table(self._resolve(live), self._folder(_Version(live[-1].number, _COMPACTED)))
-
-    def _folder(self, version: _Version) -> str:
-        return folders.child(self._path, f"version={version.number}", f"commit={version.name}")
-
-    def _versions(self) -> list[_Version]:
-        markers = folders.matching(self._spark, self._path, "version=*/commit=*/_SUCCESS")
-        parts = (re.search(r"version=(\d+)/commit=([^/]+)/_SUCCESS$", marker) for marker in markers)
-        return sorted(_Version(int(part[1]), part[2]) for part in parts)
+            rows = self._current(live)
+            write_table(reduce(rows) if reduce else rows, _Version(live[-1].number, _COMPACTED).folder(self._path))
 
     def _live_versions(self) -> list[_Version]:
-        versions = self._versions()
+        versions = _versions(self._spark, self._path)
         compacted = [version for version in versions if version.name == _COMPACTED][-1:]
         covered = compacted[0].number if compacted else -1
         return compacted + [version for version in versions if version.number > covered]
 
-    def _resolve(self, versions: Sequence[_Version], among: DataFrame | None = None) -> DataFrame:
-        if not versions:
-            return literal_frame(self._spark, [], self._schema)
-        rows = (
+    def _scan(self, versions: Sequence[_Version]) -> DataFrame:
+        return (
             self._spark.read.schema(ddl({**self._schema, "version": "bigint", "commit": "string"}))
             .option("basePath", self._path)
-            .parquet(*(folders.literal_glob(self._folder(version)) for version in versions))
+            .parquet(*(folders.literal_glob(version.folder(self._path)) for version in versions))
         )
+
+    def _current(self, versions: Sequence[_Version], among: DataFrame | None = None) -> DataFrame:
+        if not versions:
+            return literal_frame(self._spark, [], self._schema)
+        rows = self._scan(versions)
         if among is not None:
             rows = rows.join(among, among.columns, "left_semi")
-        if len(versions) > 1 and self._merge:
-            rows = self._merge(rows.select(*self._schema))
-        elif len(versions) > 1 and self._keys:
-            values = F.struct(*(name for name in self._schema if name not in self._keys))
-            newest = rows.groupBy(*self._keys).agg(F.max_by(values, "version").alias("newest"))
-            rows = newest.select(*self._keys, "newest.*")
+        if self._keys and len(versions) > 1:
+            # Only the keys of the later versions are needed. While Spark finds those small enough to
+            # broadcast, the first version, which is usually most of the table, is not shuffled at all.
+            same_key = " AND ".join(f"stored.`{key}` <=> later.`{key}`" for key in self._keys)
+            is_replaced = F.expr(f"{same_key} AND stored.version < later.version")
+            rows = rows.alias("stored").join(self._scan(versions[1:]).alias("later"), is_replaced, "left_anti")
         return rows.select(*self._schema)

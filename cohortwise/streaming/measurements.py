@@ -7,7 +7,7 @@ from cohortwise.definitions import DISEASE_MARKERS, DISEASES
 from cohortwise.functions.clinical import look_up, value_or_null
 from cohortwise.functions.dates import MICROS_PER_HOUR, utc_date
 from cohortwise.operators.cohort import living_ids
-from cohortwise.operators.facts import chronic_flags, dated_readings, latest_readings, tracked_readings
+from cohortwise.operators.facts import dated_readings, diagnosis_rows, latest_readings, merge_facts, tracked_readings
 from cohortwise.operators.trends import marker_readings
 from cohortwise.schemas import OBSERVATION
 from cohortwise.streaming.runner import LiveTable, maintain
@@ -16,10 +16,18 @@ LATE_AFTER_HOURS = 168
 
 
 def distinct_measurements(observations: DataFrame, output_dir: str, interval: str | None = None) -> LiveTable:
-    """Append each measurement once, however often and however late it is sent again."""
-    # The state compares bytes. Adding zero makes -0.0 and 0.0 the same value there too.
-    measurements = observations.select(*OBSERVATION).withColumn("value", value_or_null() + 0.0)
-    return maintain(measurements.dropDuplicates(), output_dir, interval=interval)
+    """Append each measurement once, however often and however late it is sent again.
+
+    ``dropDuplicates`` would shuffle every copy of a measurement to one task. An aggregate collapses the
+    copies first; a measurement is new if all the batches that it was seen in are one and the same.
+    """
+    new = (
+        observations.withColumns({"value": value_or_null(), "batch_time": F.current_timestamp()})
+        .groupBy(*OBSERVATION)
+        .agg(F.expr("min(batch_time) = max(batch_time) AS is_new"))
+        .where("is_new")
+    )
+    return maintain(new.select(*OBSERVATION), output_dir, interval=interval)
 
 
 def latest_values(observations: DataFrame, output_dir: str, interval: str | None = None) -> LiveTable:
@@ -66,7 +74,7 @@ def undiagnosed_alerts(
         .groupBy(*keys)
         .agg(F.max("value").alias("peak_value"))
     )
-    watched = living_ids(patients).join(chronic_flags(conditions), "patient_id", "left")
+    watched = living_ids(patients).join(merge_facts(diagnosis_rows(conditions)), "patient_id", "left")
     undiagnosed = " OR ".join(f"(disease = '{disease}' AND {disease} IS NOT TRUE)" for disease in DISEASES)
     return maintain(
         peaks, output_dir, keys, interval, screen=lambda rows: rows.join(watched, "patient_id").where(undiagnosed)
