@@ -49,6 +49,8 @@ def ingest_stream(
     def store(batch_name: str, batch: DataFrame) -> None:
         outputs = entity_tables(batch.persist(), as_of)
         try:
+            # Filling the cache first keeps the five writes from each parsing the batch for itself.
+            batch.count()
             run_together(spark, {name: partial(tables[name].commit, batch_name, outputs[name]) for name in tables})
         finally:
             batch.unpersist()

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from cohortwise.sources import folders
+from cohortwise.sources.tables import write_table
 from cohortwise.sources.versioned import VersionedTable
 
 _STATE_SETTINGS = {
@@ -78,16 +79,14 @@ def maintain(
     """
     table = VersionedTable(stream.sparkSession, output_dir, dict(stream.dtypes), keys)
 
+    # The state only advances as a batch is computed, so every batch is computed in full: also one of which
+    # the screen would not need every row, and a replay that is stored already.
     def store(name: str, rows: DataFrame) -> None:
-        if screen is None and not table.has_commit(name):
+        if screen:
+            table.commit(name, screen(write_table(rows, folders.child(output_dir, "unscreened"))))
+        elif table.has_commit(name):
+            rows.write.format("noop").mode("append").save()
+        else:
             table.commit(name, rows)
-            return
-        # The state only advances as a batch is computed, so every batch has to be computed in full: also a
-        # replay that is stored already, and one of which the screen would not need every row.
-        rows.persist().count()
-        try:
-            table.commit(name, screen(rows) if screen else rows)
-        finally:
-            rows.unpersist()
 
     return LiveTable(start(stream, output_dir, store, interval), table)
