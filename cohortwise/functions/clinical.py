@@ -7,7 +7,7 @@ from operator import or_
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cohortwise.definitions import DISEASES, PLAUSIBLE_RANGES
+from cohortwise.definitions import DISEASE_MARKERS, DISEASES, PLAUSIBLE_RANGES
 from cohortwise.functions import ColumnOrName
 
 # Stands for the time of an undated reading, in microseconds: later than any date.
@@ -50,6 +50,11 @@ def reading_date(name: str) -> Column:
     return F.expr(f"timestamp_micros(nullif(`{name}`.taken, {_UNDATED}L))")
 
 
+def suggests_disease(value: str = "value") -> Column:
+    """Whether a value of the marker of the row's ``disease`` is at or above the diagnostic limit."""
+    return F.col(value) >= look_up("disease", {name: float(limit) for name, (_, limit) in DISEASE_MARKERS.items()})
+
+
 def is_comorbid() -> Column:
     """Whether a cohort row has both diabetes and hypertension."""
     return F.expr(" AND ".join(DISEASES))

@@ -24,16 +24,15 @@ def dashboard_panels(cohort: DataFrame, selected: DataFrame) -> DataFrame:
 
     There is one row per panel, item and series. A panel whose column the cohort lacks is left out.
     """
-    panels = {
-        "gender_option": gender_domain(cohort).selectExpr(
-            "gender AS item", "row_number() OVER (ORDER BY gender) AS value"
-        ),
-        "age_bound": melt(age_bounds(cohort).toDF("min", "max"), [], "item"),
-        "kpi": melt(kpis(selected), [], "item"),
-        "age": age_histogram(selected, by=["gender"]).selectExpr(
-            "string(bin) AS item", "gender AS series", "n AS value"
-        ),
-    }
+    panels = {"kpi": melt(kpis(selected), [], "item").withColumn("series", F.lit(None).cast("string"))}
+    if "gender" in cohort.columns:
+        positions = "row_number() OVER (ORDER BY gender) AS value"
+        panels["gender_option"] = gender_domain(cohort).selectExpr("gender AS item", positions)
+    if "age" in cohort.columns:
+        panels["age_bound"] = melt(age_bounds(cohort).toDF("min", "max"), [], "item")
+    if "age" in cohort.columns and "gender" in cohort.columns:
+        bins = age_histogram(selected, by=["gender"])
+        panels["age"] = bins.selectExpr("string(bin) AS item", "gender AS series", "n AS value")
     if "risk_category" in cohort.columns:
         panels["risk"] = risk_category_counts(selected).toDF("item", "value")
     if "city" in cohort.columns:

@@ -43,6 +43,13 @@ def diagnosis_rows(
     return conditions.select(*keys, *_flag_columns(keywords)).where(any_flag)
 
 
+def reading_rows(
+    observations: DataFrame, codes: Codes = METRIC_CODES, keys: Sequence[str] = _BY_PATIENT
+) -> DataFrame:
+    """The tracked observations that have a value, each as a reading in the column of its metric."""
+    return observations.where(_has_code(codes) & has_value()).select(*keys, *_reading_columns(codes, reading()))
+
+
 def fact_rows(
     conditions: DataFrame,
     observations: DataFrame,
@@ -51,9 +58,7 @@ def fact_rows(
     keys: Sequence[str] = _BY_PATIENT,
 ) -> DataFrame:
     """One sparse row, with a column per flag and per metric, for each input row that states a fact."""
-    readings = observations.where(_has_code(codes) & has_value()).select(
-        *keys, *_reading_columns(codes, reading())
-    )
+    readings = reading_rows(observations, codes, keys)
     return diagnosis_rows(conditions, keywords, keys).unionByName(readings, allowMissingColumns=True)
 
 

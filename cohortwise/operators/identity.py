@@ -3,8 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortwise.operators.cohort import registered_ids
+from cohortwise.definitions import DISEASES
+from cohortwise.operators.cohort import registered_ids, with_flags
+from cohortwise.operators.facts import merge_facts
+from cohortwise.operators.prevalence import prevalence_columns
 from cohortwise.plans.components import connected_components
+from cohortwise.plans.frames import union_all
 from cohortwise.plans.joins import lookup_join
 from cohortwise.plans.staging import stage
 
@@ -34,3 +38,18 @@ def identity_clusters(patients: DataFrame) -> DataFrame:
         .join(linked, "patient_id", "left")
         .selectExpr("patient_id", "coalesce(person_id, patient_id) AS person_id", "coalesce(n_ids, 1) AS n_ids")
     )
+
+
+def prevalence_by_counting_unit(patients: DataFrame, conditions: DataFrame) -> DataFrame:
+    """Size and prevalence when counting each 'record', each 'patient_id' or each 'person' once.
+
+    A person has a disease if any of their ids has it, so re-registration no longer hides a diagnosis.
+    """
+    records = stage(with_flags(patients.select("patient_id"), conditions), "flagged-records")
+    ids = records.dropna(subset="patient_id").distinct()
+    people = ids.join(identity_clusters(patients), "patient_id").select("person_id", *DISEASES)
+    units = {"record": records, "patient_id": ids, "person": merge_facts(people, keys=["person_id"])}
+    return union_all(
+        rows.agg(F.lit(unit).alias("unit"), F.count("*").alias("n"), *prevalence_columns())
+        for unit, rows in units.items()
+    )

@@ -12,7 +12,7 @@ from cohortwise.functions.dates import utc_date
 from cohortwise.functions.rates import exact_fraction
 from cohortwise.functions.risk import is_high_risk
 from cohortwise.operators.cohort import living_ids
-from cohortwise.operators.facts import dated_readings, latest_measures
+from cohortwise.operators.facts import merge_facts, reading_rows
 
 SCREENING_AGE = 60
 FOLLOWUP_BMI = 28
@@ -40,32 +40,30 @@ def hba1c_followup_gaps(
     patients: DataFrame, observations: DataFrame, as_of: date, interval_days: int = TEST_INTERVAL_DAYS
 ) -> DataFrame:
     """The testing record of each living patient who needs close HbA1c follow-up, and who is overdue."""
-    followed = latest_measures(observations, codes_for(["bmi", "systolic_bp"])).where(_needs_hba1c_followup())
-    test_days = (
-        dated_readings(observations, codes_for(["hba1c"]))
-        .select("patient_id", utc_date("effective_date").alias("day"))
-        .where(F.col("day") <= F.lit(as_of))
-        .distinct()
-    )
-    # However many tests a patient has, the window sees one row per calendar day.
-    previous_day = F.lag("day").over(Window.partitionBy("patient_id").orderBy("day"))
-    records = (
-        test_days.withColumn("gap", F.datediff("day", previous_day))
-        .groupBy("patient_id")
-        .agg(F.count("*").alias("n"), F.max("day").alias("last_test"), F.max("gap").alias("longest_gap_days"))
-    )
-    days_since = F.datediff(F.lit(as_of), "last_test")
+    codes = codes_for(["bmi", "systolic_bp", "hba1c"])
+    day = utc_date("effective_date")
+    test_day = F.when(F.col("obs_code").isin(*codes_for(["hba1c"])) & (day <= F.lit(as_of)), day)
+    # One scan gives each patient a row per test day, and one more for all other readings. So however many
+    # readings a patient has, the window sees at most one row per calendar day.
+    keys = ("patient_id", "test_day")
+    days = merge_facts(reading_rows(observations.withColumn("test_day", test_day), codes, keys), keys)
+    previous_day = F.lag("test_day").over(Window.partitionBy("patient_id").orderBy("test_day"))
+    days_since = F.datediff(F.lit(as_of), F.max("test_day"))
     return (
-        followed.join(living_ids(patients), "patient_id")
-        .join(records, "patient_id", "left")
-        .select(
-            "patient_id",
-            F.expr("coalesce(n, 0) AS n_test_days"),
-            "last_test",
+        days.withColumn("gap", F.datediff("test_day", previous_day))
+        .groupBy("patient_id")
+        .agg(
+            F.count("test_day").alias("n_test_days"),
+            F.max("test_day").alias("last_test"),
             days_since.alias("days_since"),
-            "longest_gap_days",
+            F.max("gap").alias("longest_gap_days"),
             F.coalesce(days_since > interval_days, F.lit(True)).alias("overdue"),
+            F.max("bmi.value").alias("bmi"),
+            F.max("systolic_bp.value").alias("systolic_bp"),
         )
+        .where(_needs_hba1c_followup())
+        .join(living_ids(patients), "patient_id")
+        .drop("bmi", "systolic_bp")
     )
 
 

@@ -20,6 +20,12 @@ def literal_frame(spark: SparkSession, rows: Iterable[Sequence[object]], schema:
     return spark.createDataFrame(table, struct)
 
 
+def spread_over_cores(scan: DataFrame, key: str) -> DataFrame:
+    """Give every core a share of a scan that has too few splits for that. A larger scan is left as it is."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores, key) if scan.rdd.getNumPartitions() < cores else scan
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """The rows of all frames, matched by column name; a column that a frame lacks is null there."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)

@@ -4,7 +4,8 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortwise.operators import encounters, outreach
+from cohortwise.jobs.dataset import COHORT_TABLES
+from cohortwise.operators import cascade, encounters, outreach
 from cohortwise.queries.inputs import REPORT_DATE, scored_patients
 from cohortwise.sources.tables import read_table, read_tables
 
@@ -38,3 +39,13 @@ def encounter_measure_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def inpatient_readmissions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hospital stays, with 30-day readmissions and the patient's disease flags."""
     return encounters.inpatient_readmissions(*read_tables(spark, data_dir, "encounters", "conditions"))
+
+
+def care_cascade(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
+    """Of the living patients with each disease, how many are diagnosed, monitored and controlled."""
+    return cascade.care_cascade(*read_tables(spark, data_dir, *COHORT_TABLES), as_of)
+
+
+def diagnosis_delay(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
+    """The share of patients still undiagnosed, by days since their first suggestive reading."""
+    return cascade.diagnosis_delay(*read_tables(spark, data_dir, *COHORT_TABLES), as_of)

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortwise.operators import bundles, entities, traces
 from cohortwise.queries.inputs import REPORT_DATE, inbox_resources
-from cohortwise.sources.tables import read_table
+from cohortwise.sources.tables import read_inbox
 
 
 def resource_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per clinical resource, with its file, its position and its whole content."""
-    return bundles.extract_resources(read_table(spark, data_dir, "bundle_files"))
+    return bundles.extract_resources(read_inbox(spark, data_dir))
 
 
 def patients_flatten(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:

@@ -11,7 +11,7 @@ from cohortwise.operators.cohort import with_age, with_flags
 from cohortwise.plans.staging import scratch_folder
 from cohortwise.schemas import PATIENT, RESOURCE_TYPES
 from cohortwise.sources.cohort_csv import write_cohort_csv
-from cohortwise.sources.tables import read_table
+from cohortwise.sources.tables import read_inbox, read_table
 
 # The day on which ages are taken unless a query is told otherwise, and the full years that histories cover.
 REPORT_DATE = date(2026, 8, 18)
@@ -21,7 +21,7 @@ LAST_YEAR = 2025
 
 def inbox_resources(spark: SparkSession, data_dir: str, *types: str) -> DataFrame:
     """The parsed resources of the bundle inbox: of the given types, or of all four."""
-    return parse_resources(read_table(spark, data_dir, "bundle_files"), types or RESOURCE_TYPES)
+    return parse_resources(read_inbox(spark, data_dir), types or RESOURCE_TYPES)
 
 
 def aged_patients(spark: SparkSession, data_dir: str, as_of: date) -> DataFrame:

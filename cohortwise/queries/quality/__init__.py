@@ -1,10 +1,13 @@
 """Checks of a delivery and of the entity tables."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortwise.operators import identity, quality
-from cohortwise.queries.inputs import inbox_resources
-from cohortwise.sources.tables import read_table
+from cohortwise.jobs.dataset import COHORT_TABLES
+from cohortwise.operators import harmonization, identity, quality
+from cohortwise.queries.inputs import REPORT_DATE, inbox_resources
+from cohortwise.sources.tables import read_inbox, read_table, read_tables
 
 
 def resource_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -14,7 +17,7 @@ def resource_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bundle_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every file of the inbox: whether it can be used, what it holds and whether it is a copy."""
-    return quality.bundle_audit(read_table(spark, data_dir, "bundle_files"))
+    return quality.bundle_audit(read_inbox(spark, data_dir))
 
 
 def entity_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,3 +33,18 @@ def measure_unit_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def patient_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The patient ids that belong to one person, through re-registrations and changes of name."""
     return identity.identity_clusters(read_table(spark, data_dir, "patients"))
+
+
+def prevalence_by_counting_unit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How prevalence changes when records, patient ids or people are counted."""
+    return identity.prevalence_by_counting_unit(*read_tables(spark, data_dir, "patients", "conditions"))
+
+
+def harmonized_readings(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
+    """The tracked readings in standard units, without implausible, undated and future ones."""
+    return harmonization.harmonized_readings(read_table(spark, data_dir, "observations"), as_of)
+
+
+def harmonized_risk_shift(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
+    """How many patients change risk category once their readings are harmonized."""
+    return harmonization.harmonized_risk_shift(*read_tables(spark, data_dir, *COHORT_TABLES), as_of)

@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortwise.jobs.studies import STUDIES, run_study
 from cohortwise.plans.staging import scratch_folder
 from cohortwise.queries.inputs import REPORT_DATE
-from cohortwise.sources.tables import read_table, table_path
+from cohortwise.sources.tables import read_inbox, table_path
 
 
 def _figures(name: str, spark: SparkSession, data_dir: str, as_of: date) -> DataFrame:
-    files, source = read_table(spark, data_dir, "bundle_files"), table_path(data_dir, "bundle_files")
+    files, source = read_inbox(spark, data_dir), table_path(data_dir, "bundle_files")
     return run_study(STUDIES[name], files, source, scratch_folder(spark, f"{name}-study"), as_of)["figures"]
 
 

@@ -6,11 +6,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortwise.plans.concurrency import run_together
+from cohortwise.plans.frames import spread_over_cores
 from cohortwise.schemas import TABLES, ddl
 from cohortwise.sources import folders
 
 # What Spark leaves in an output folder: data parts, markers, checksums and unfinished attempts.
-_OUTPUT_NAMES = "{part-*,_SUCCESS,_temporary,.*.crc,.spark-staging-*}"
+_OUTPUT_NAMES = "{part-*,_SUCCESS,_metadata,_common_metadata,.*.crc,_temporary,.spark-staging-*}"
+# Versioned tables rely on the _SUCCESS marker, so it is asked for even where a cluster has turned it off.
+_MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -28,6 +31,11 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
+def read_inbox(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table of bundle files. JSON compresses well and parses slowly, so even a small one needs all cores."""
+    return spread_over_cores(read_table(spark, data_dir, "bundle_files"), "file_name")
+
+
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
@@ -52,7 +60,7 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write rows as Parquet in place of earlier output, and return the stored table."""
     spark = rows.sparkSession
     require_replaceable(spark, path)
-    rows.write.mode("overwrite").parquet(str(path))
+    rows.write.mode("overwrite").option(_MARK_SUCCESS, True).parquet(str(path))
     return spark.read.schema(rows.schema).parquet(folders.literal_glob(path))
 
 

@@ -72,6 +72,17 @@ class VersionedTable:
             number = versions[-1].number + 1 if versions else 0
             write_table(rows.select(*self._schema), _Version(number, name).folder(self._path))
 
+    def commit_batch(self, batch_id: int, rows: DataFrame) -> bool:
+        """Store a stream's micro-batch as the version of that number, and tell whether it was still missing.
+
+        No versions are listed, so the cost does not grow with the age of the stream.
+        """
+        folder = _Version(batch_id, f"batch-{batch_id}").folder(self._path)
+        is_missing = not folders.exists(self._spark, folders.child(folder, "_SUCCESS"))
+        if is_missing:
+            write_table(rows.select(*self._schema), folder)
+        return is_missing
+
     def read(self, among: DataFrame | None = None) -> DataFrame:
         """The current rows; with ``among``, only those that match one of its rows on its columns."""
         return self._current(self._live_versions(), among)

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from cohortwise.operators.bundles import parse_resources
 from cohortwise.operators.entities import entity_tables
 from cohortwise.plans.concurrency import run_together
-from cohortwise.plans.frames import union_all
+from cohortwise.plans.frames import spread_over_cores, union_all
 from cohortwise.sources import folders
 from cohortwise.sources.versioned import VersionedTable
 from cohortwise.streaming.runner import start
@@ -40,19 +40,19 @@ def ingest_stream(
     A malformed file is listed in ``rejected_files`` and does not stop the stream.
     """
     spark = files.sparkSession
-    resources = parse_resources(files)
     tables = {
         name: VersionedTable(spark, folders.child(output_dir, name), dict(rows.dtypes))
-        for name, rows in entity_tables(resources, as_of).items()
+        for name, rows in entity_tables(parse_resources(files), as_of).items()
     }
 
-    def store(batch_name: str, batch: DataFrame) -> None:
-        outputs = entity_tables(batch.persist(), as_of)
+    def store(batch: DataFrame, batch_id: int) -> None:
+        resources = parse_resources(spread_over_cores(batch, "file_name")).persist()
+        outputs = entity_tables(resources, as_of)
         try:
             # Filling the cache first keeps the five writes from each parsing the batch for itself.
-            batch.count()
-            run_together(spark, {name: partial(tables[name].commit, batch_name, outputs[name]) for name in tables})
+            resources.count()
+            run_together(spark, {name: partial(tables[name].commit_batch, batch_id, outputs[name]) for name in tables})
         finally:
-            batch.unpersist()
+            resources.unpersist()
 
-    return LiveIngest(start(resources, output_dir, store, interval), tables)
+    return LiveIngest(start(files.select("file_name", "body"), output_dir, store, interval), tables)

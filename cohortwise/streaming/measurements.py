@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortwise.definitions import DISEASE_MARKERS, DISEASES
-from cohortwise.functions.clinical import look_up, value_or_null
+from cohortwise.definitions import DISEASES
+from cohortwise.functions.clinical import suggests_disease, value_or_null
 from cohortwise.functions.dates import MICROS_PER_HOUR, utc_date
 from cohortwise.operators.cohort import living_ids
 from cohortwise.operators.facts import dated_readings, diagnosis_rows, latest_readings, merge_facts, tracked_readings
@@ -66,10 +66,9 @@ def undiagnosed_alerts(
     reduced to days, so a patient with very many readings is no hot key.
     """
     keys = ["patient_id", "disease", "alert_day"]
-    limit = look_up("disease", {disease: float(limit) for disease, (_, limit) in DISEASE_MARKERS.items()})
     peaks = (
         marker_readings(observations)
-        .where(F.col("value") >= limit)
+        .where(suggests_disease())
         .withColumn("alert_day", utc_date("effective_date"))
         .groupBy(*keys)
         .agg(F.max("value").alias("peak_value"))

@@ -48,9 +48,9 @@ def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None
 
 
 def start(
-    stream: DataFrame, output_dir: str, store: Callable[[str, DataFrame], None], interval: str | None = None
+    stream: DataFrame, output_dir: str, store: Callable[[DataFrame, int], None], interval: str | None = None
 ) -> StreamingQuery:
-    """Pass the new and changed rows of each micro-batch to ``store``, under a name that a replay keeps.
+    """Pass the new and changed rows of each micro-batch to ``store``, with a number that a replay keeps.
 
     With an ``interval`` such as '1 minute' the stream runs on. Without, it ends when it has caught up.
     """
@@ -58,7 +58,7 @@ def start(
     writer = (
         stream.writeStream.outputMode("update")
         .option("checkpointLocation", folders.child(output_dir, "_checkpoint"))
-        .foreachBatch(lambda rows, batch_id: store(f"batch-{batch_id}", rows))
+        .foreachBatch(store)
         .trigger(**trigger)
     )
     # A stream copies the session's settings as it starts.
@@ -81,12 +81,10 @@ def maintain(
 
     # The state only advances as a batch is computed, so every batch is computed in full: also one of which
     # the screen would not need every row, and a replay that is stored already.
-    def store(name: str, rows: DataFrame) -> None:
+    def store(rows: DataFrame, batch_id: int) -> None:
         if screen:
-            table.commit(name, screen(write_table(rows, folders.child(output_dir, "unscreened"))))
-        elif table.has_commit(name):
+            table.commit_batch(batch_id, screen(write_table(rows, folders.child(output_dir, "unscreened"))))
+        elif not table.commit_batch(batch_id, rows):
             rows.write.format("noop").mode("append").save()
-        else:
-            table.commit(name, rows)
 
     return LiveTable(start(stream, output_dir, store, interval), table)

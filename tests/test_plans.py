@@ -4,6 +4,7 @@ import random
 import re
 from collections import defaultdict
 from itertools import accumulate
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -21,7 +22,7 @@ from cohortwise.plans.frames import literal_frame
 from cohortwise.plans.ranks import exact_quantile, ranked_values
 from cohortwise.plans.running import with_running
 from cohortwise.queries.catalog import named_queries
-from cohortwise.sources.tables import read_tables
+from cohortwise.sources.tables import read_tables, table_path
 from tests.comparison import assert_same_rows, rows_of
 from tests.samples import AS_OF
 
@@ -143,7 +144,9 @@ def test_the_largest_table_is_read_once_and_nothing_is_cross_joined(spark, awkwa
 
 
 @pytest.mark.parametrize("name", ["resource_extract", "observations_flatten", "missed_measurements"])
-def test_a_body_is_parsed_once_and_never_shuffled(spark, awkward_dir, name):
+def test_the_bodies_of_a_large_inbox_are_parsed_once_and_never_shuffled(spark, awkward_dir, configure, name):
+    size = Path(table_path(awkward_dir, "bundle_files")).stat().st_size
+    configure({"spark.sql.files.maxPartitionBytes": str(size // spark.sparkContext.defaultParallelism)})
     plan = final_plan(QUERIES[name](spark, awkward_dir))
     assert plan.count("parseJson") == 1 and "Exchange" not in plan
 
