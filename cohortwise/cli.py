@@ -17,7 +17,7 @@ from cohortwise.jobs.patient_master import PatientMaster
 from cohortwise.operators.selection import Selection
 from cohortwise.queries.catalog import named_queries
 from cohortwise.session import build_session
-from cohortwise.sources.bundle_folder import read_bundle_folder
+from cohortwise.sources.bundle_folder import read_bundle_folder, stream_bundle_folder
 from cohortwise.sources.cohort_csv import write_cohort_csv
 from cohortwise.sources.tables import read_table, read_tables, stream_table, write_table
 from cohortwise.sources.versioned import VersionedTable
@@ -100,13 +100,15 @@ def _executive(spark: SparkSession, args: Arguments) -> None:
 def _pseudonymize(spark: SparkSession, args: Arguments) -> None:
     """Write an analysis copy of the cohort without direct identifiers."""
     salt = args.salt_file.read_text(encoding="utf-8").strip()
-    releases.write_pseudonymized(_cohort_of(spark, args), args.data_dir, args.output_path, salt)
+    releases.require_apart(spark, args.output_path, args.data_dir)
+    releases.write_pseudonymized(_cohort_of(spark, args), args.output_path, salt)
     print(f"Wrote the analysis copy to {args.output_path}")
 
 
 def _anonymize(spark: SparkSession, args: Arguments) -> None:
     """Write an extract in which five rows or more share each gender, age band and place."""
-    release = releases.write_anonymized(_cohort_of(spark, args), args.data_dir, args.output_path)
+    releases.require_apart(spark, args.output_path, args.data_dir)
+    release = releases.write_anonymized(_cohort_of(spark, args), args.output_path)
     print(f"Wrote the extract to {args.output_path}; {release.n_withheld} rows were withheld")
 
 
@@ -130,12 +132,15 @@ def _merge_cohort(spark: SparkSession, args: Arguments) -> None:
 
 
 def _stream(spark: SparkSession, args: Arguments) -> None:
-    """Keep a table up to date from the part files that arrive in a data folder."""
+    """Keep a table up to date from the files that arrive in a data folder, or in a folder of bundles."""
 
     def arriving(name: str) -> DataFrame:
         return stream_table(spark, args.data_dir, name, args.files_per_batch)
 
-    if args.stream == "bundles":
+    if args.stream == "bundle-folder":
+        files = stream_bundle_folder(spark, args.data_dir, args.files_per_batch)
+        live = ingest_stream(files, args.output_dir, args.as_of, args.interval)
+    elif args.stream == "bundles":
         live = ingest_stream(arriving("bundle_files"), args.output_dir, args.as_of, args.interval)
     elif args.stream == "scores":
         live = live_scores(*map(arriving, dataset.COHORT_TABLES), args.output_dir, args.as_of, args.interval)
@@ -175,7 +180,7 @@ _OPTIONS = {
     "salt_file": {"type": Path, "help": "file that holds the secret salt"},
     "statement": {"help": "Spark SQL text"},
     "study": {"choices": studies.STUDIES},
-    "stream": {"choices": ["bundles", *_OBSERVATION_STREAMS, "alerts", "scores"]},
+    "stream": {"choices": ["bundle-folder", "bundles", *_OBSERVATION_STREAMS, "alerts", "scores"]},
     "query": {"choices": named_queries(), "metavar": "query"},
     "as_of": {"type": date.fromisoformat, "help": "the day on which ages are taken; the same for every load"},
     "--as-of": {"type": date.fromisoformat, "metavar": "YYYY-MM-DD", "help": "the day on which ages are taken"},

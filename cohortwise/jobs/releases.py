@@ -3,7 +3,7 @@
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortwise.operators.privacy import (
@@ -28,22 +28,22 @@ class Release:
     n_withheld: int
 
 
-def _require_apart(cohort: DataFrame, raw_dir: str, output_path: str) -> None:
-    if folders.is_within(cohort.sparkSession, output_path, raw_dir):
+def require_apart(spark: SparkSession, output_path: str, raw_dir: str) -> None:
+    """Refuse a place for a release that lies among the raw data, where sharing one would share the other."""
+    if folders.is_within(spark, output_path, raw_dir):
         raise ValueError(f"'{output_path}' is inside the raw data in '{raw_dir}'; a release must be kept apart")
 
 
-def write_pseudonymized(cohort: DataFrame, raw_dir: str, output_path: str, salt: str) -> DataFrame:
-    """Store the cohort without direct identifiers, outside ``raw_dir``. The salt is stored nowhere."""
-    _require_apart(cohort, raw_dir, output_path)
+def write_pseudonymized(cohort: DataFrame, output_path: str, salt: str) -> DataFrame:
+    """Store the cohort without direct identifiers.
+
+    The salt is not stored with it. It does show in Spark's plans, so keep those and the event log private.
+    """
     return write_table(pseudonymize(cohort, salt), output_path)
 
 
-def write_anonymized(
-    cohort: DataFrame, raw_dir: str, output_path: str, min_group: int = MIN_RELEASED_GROUP
-) -> Release:
-    """Store, outside ``raw_dir``, an extract in which ``min_group`` rows share each gender, band and place."""
-    _require_apart(cohort, raw_dir, output_path)
+def write_anonymized(cohort: DataFrame, output_path: str, min_group: int = MIN_RELEASED_GROUP) -> Release:
+    """Store an extract in which at least ``min_group`` rows share each gender, age band and place."""
     counts = stage(generalized_counts(cohort, min_group), "release-counts")
     n_withheld = counts.where(F.col("place_level") == WITHHELD).agg(F.sum("n")).first()[0] or 0
     release = Release(write_table(released_rows(counts), output_path), n_withheld)

@@ -48,7 +48,8 @@ def melt(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
 
 
 def with_every_label(groups: DataFrame, name: str, labels: Sequence[str], *counts: str) -> DataFrame:
-    """One row per label: its row of ``groups``, or else a row of nulls with 0 in the ``counts`` columns."""
+    """One row per label: its one row of ``groups``, or else nulls with 0 in the ``counts`` columns."""
     every = groups.sparkSession.range(0, 1, 1, 1).select(F.explode(F.lit(list(labels))).alias(name))
-    filled = every.join(groups, name, "left")
+    # The filter bounds the broadcast by the number of labels.
+    filled = every.join(F.broadcast(groups.where(F.col(name).isin(*labels))), name, "left")
     return filled.fillna(0, list(counts)) if counts else filled

@@ -3,7 +3,8 @@ chances AS (
     SELECT from_category, to_category,
            coalesce(coalesce(sum(n), 0) / sum(sum(n)) OVER (PARTITION BY from_category),
                     (from_category = to_category)::DOUBLE) AS chance
-    FROM (SELECT risk_category AS from_category, unnest(['faible', 'modéré', 'élevé']) AS to_category FROM categories)
+    FROM (SELECT risk_category AS from_category, unnest(['faible', 'modéré', 'élevé']) AS to_category
+          FROM categories)
     LEFT JOIN {{risk_transitions}} USING (from_category, to_category)
     GROUP BY from_category, to_category
 ),

@@ -5,6 +5,9 @@ from pyspark.sql import functions as F
 
 from cohortwise.sources import folders
 
+_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+# A recursive lookup keeps Spark from taking a sub-folder such as 'year=2024' for a partition.
+_LOOKUP = {"pathGlobFilter": "*.json", "recursiveFileLookup": True}
 _FILES_PER_TASK = 4096
 _BYTES_PER_TASK = 128 * 2**20
 _SCHEME_AND_HOST = r"^[^/]*(//[^/]*)?"
@@ -16,26 +19,36 @@ def read_bundle_folder(spark: SparkSession, folder: str) -> DataFrame:
     ``body`` is null for a file that is not UTF-8. Like every Spark source, this one does not see names
     that start with '.' or '_'.
     """
+    at_top = _is_at_top(spark, folder)
+    files = spark.read.load(folders.literal_glob(folder), "binaryFile", _FILE_SCHEMA, **_LOOKUP)
+    filled = _bodies(files, at_top).coalesce(_task_count(files))
+    # Spark lists a file of no bytes but gives it no row. The join needs names only and opens no file.
+    empty = _listing(files).where(at_top).select(_file_name()).join(filled, "file_name", "left_anti")
+    return filled.unionByName(empty.withColumn("body", F.lit("")))
+
+
+def stream_bundle_folder(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+    """The same rows as a stream, but for empty files. A file must be complete when it gets its name."""
+    at_top = _is_at_top(spark, folder)
+    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else spark.readStream
+    return _bodies(reader.load(folders.literal_glob(folder), "binaryFile", _FILE_SCHEMA, **_LOOKUP), at_top)
+
+
+def _is_at_top(spark: SparkSession, folder: str) -> Column:
     if not folders.is_folder(spark, folder):
         raise FileNotFoundError(f"No folder of bundles at '{folder}'")
+    depth = F.regexp_count(F.regexp_replace("uri", _SCHEME_AND_HOST, ""), F.lit("/"))
+    return depth == folders.depth(spark, folder) + 1
 
-    # A recursive lookup keeps Spark from taking a sub-folder such as 'year=2024' for a partition.
-    files = (
-        spark.read.format("binaryFile")
-        .options(pathGlobFilter="*.json", recursiveFileLookup=True)
-        .load(folders.literal_glob(folder))
-    )
-    at_top = _depth(F.col("uri")) == folders.depth(spark, folder) + 1
-    file_name = _base_name(F.col("uri")).alias("file_name")
-    filled = (
-        files.withColumn("uri", F.col("_metadata.file_path"))
-        .where(at_top)
-        .select(file_name, F.try_validate_utf8(F.col("content").cast("string")).alias("body"))
-        .coalesce(_task_count(files))
-    )
-    # Spark lists a file of no bytes but gives it no row. The join needs names only and opens no file.
-    empty = _listing(files).where(at_top).select(file_name).join(filled, "file_name", "left_anti")
-    return filled.unionByName(empty.withColumn("body", F.lit("")))
+
+def _file_name() -> Column:
+    # In a path '+' is itself, whereas url_decode would read it as a space.
+    return F.expr("url_decode(replace(substring_index(uri, '/', -1), '+', '%2B')) AS file_name")
+
+
+def _bodies(files: DataFrame, at_top: Column) -> DataFrame:
+    located = files.withColumn("uri", F.col("_metadata.file_path")).where(at_top)
+    return located.select(_file_name(), F.expr("try_validate_utf8(string(content)) AS body"))
 
 
 def _task_count(files: DataFrame) -> int:
@@ -51,12 +64,3 @@ def _listing(files: DataFrame) -> DataFrame:
     uris = spark._jvm.scala.Predef.genericWrapArray(files._jdf.inputFiles()).toVector()
     encoder = spark._jvm.org.apache.spark.sql.Encoders.STRING()
     return DataFrame(spark._jsparkSession.createDataset(uris, encoder).toDF(), spark).toDF("uri")
-
-
-def _depth(uri: Column) -> Column:
-    return F.regexp_count(F.regexp_replace(uri, _SCHEME_AND_HOST, ""), F.lit("/"))
-
-
-def _base_name(uri: Column) -> Column:
-    # In a path '+' is itself, whereas url_decode would read it as a space.
-    return F.url_decode(F.replace(F.substring_index(uri, "/", -1), F.lit("+"), F.lit("%2B")))

@@ -39,7 +39,7 @@ def read_cohort_csv(spark: SparkSession, path: str) -> DataFrame:
 
     source = folders.literal_glob(path)
     header = spark.read.options(**_DIALECT).csv(source).columns
-    reader = spark.read.options(**_DIALECT, multiLine=True, mode="FAILFAST")
+    reader = spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST")
     if header and header[-1].endswith("\r"):
         reader = reader.option("lineSep", "\r\n")
     names = [name.removesuffix("\r") for name in header]

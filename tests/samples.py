@@ -57,8 +57,8 @@ def cohort(spark: SparkSession, rows: Sequence[Mapping]) -> DataFrame:
 
 def reading(patient_id: str, metric: str, value: float | None, when: str | None, **more) -> dict:
     """An observations row of a tracked metric."""
-    return {"patient_id": patient_id, "obs_code": CODE_OF[metric], "value": value,
-            "effective_date": when and at(when), **more}
+    row = {"patient_id": patient_id, "obs_code": CODE_OF[metric], "value": value, "effective_date": when and at(when)}
+    return {**row, **more}
 
 
 def write_part(path: Path, name: str, rows: Sequence[Mapping]) -> None:
@@ -201,7 +201,8 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
         metric = pick(list(_VALUES))
         codes = pick([[CODE_OF[metric]]] * 4 + [["LOCAL", CODE_OF[metric], CODE_OF["bmi"]], ["LOCAL"], []])
         quantity = {"value": pick([*_VALUES[metric], 7, "7", True, None]), "unit": "u"}
-        return {"code": concept(*codes, display=pick([metric, "", None])), "valueQuantity": pick([quantity] * 9 + [None])}
+        code = concept(*codes, display=pick([metric, "", None]))
+        return {"code": code, "valueQuantity": pick([quantity] * 9 + [None])}
 
     def resource() -> object:
         target = pick(["Patient/", "urn:uuid:", "urn:uuid:Patient/", "", "http://host.invalid/Patient/"]) + subject()
@@ -227,7 +228,7 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
                     "clinicalStatus": pick([concept("active"), concept(), "active"]),
                 },
                 *(
-                    {"resourceType": "Observation", **about, **measured(), "effectiveDateTime": pick(_TIME_TEXTS), **more}
+                    dict(resourceType="Observation", **about, **measured(), effectiveDateTime=pick(_TIME_TEXTS), **more)
                     for more in ({}, {}, {"component": [measured(), None, measured()]})
                 ),
                 {

@@ -168,7 +168,8 @@ def test_only_a_json_number_is_a_value(spark):
 
 def test_an_encounter_keeps_an_end_before_its_start(spark):
     visit = fact_resource("Encounter", "p1", period={"start": "2023-01-02", "end": "2023"}, **{"class": {"code": "HH"}})
-    assert flatten(spark, entities.flatten_encounters, visit) == [("p1", "HH", datetime(2023, 1, 2), datetime(2023, 1, 1))]
+    found = flatten(spark, entities.flatten_encounters, visit)
+    assert found == [("p1", "HH", datetime(2023, 1, 2), datetime(2023, 1, 1))]
 
 
 def test_missed_measurements_are_components_and_later_codings(spark):

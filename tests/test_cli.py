@@ -60,7 +60,12 @@ def test_from_bundles_to_entity_tables_and_their_readers(run, inbox, tmp_path):
 
 @pytest.mark.parametrize(
     ("stream", "table", "column"),
-    [("bundles", "patients", "full_name"), ("latest", "", "n_readings"), ("alerts", "", "peak"), ("scores", "", "risk")],
+    [
+        ("bundles", "patients", "full_name"),
+        ("latest", "", "n_readings"),
+        ("alerts", "", "peak_value"),
+        ("scores", "", "risk_score"),
+    ],
 )
 def test_streams(run, awkward_dir, tmp_path, stream, table, column):
     run("stream", stream, awkward_dir, tmp_path)

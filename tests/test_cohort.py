@@ -126,7 +126,8 @@ def test_own_codes_and_keywords(spark):
         codes={"39156-5": "bmi", "LOCAL-BMI": "bmi", "PULSE": "heart rate"},
         keywords={"lung trouble": ["asthma", "50% o'clock"], "gout": ["g.ut"]},
     )
-    assert rows_of(cohort.select("lung trouble", "gout", "bmi", "heart rate", "risk_score")) == [(True, False, 36, 72, 3)]
+    shown = cohort.select("lung trouble", "gout", "bmi", "heart rate", "risk_score")
+    assert rows_of(shown) == [(True, False, 36, 72, 3)]
 
 
 def test_the_cohort_does_not_depend_on_partitioning(spark, awkward_dir):
@@ -144,3 +145,10 @@ def test_a_long_keyword_list_gives_what_a_short_one_does(spark, awkward_dir):
 
     assert {row[1] for row in inline} == {"sugar", "heart", "odd", "all", "long"}
     assert_same_rows(rows_of(registries.keyword_flags(conditions, keywords, max_inline=2)), inline)
+
+
+def test_the_longest_inline_list_for_one_flag(spark):
+    keywords = [{"flag_name": "any", "keyword": f"<{n}>"} for n in range(registries.MAX_INLINE_KEYWORDS)]
+    conditions = diagnoses(spark, ("p1", "<0> and <199>"), ("p2", "<200>"))
+    registry = registries.keyword_flags(conditions, table(spark, "disease_keywords", keywords))
+    assert rows_of(registry) == [("p1", "any", 1, None)]

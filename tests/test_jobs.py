@@ -5,7 +5,6 @@ The people and the corrupted files are made up for these tests.
 
 import csv
 import hashlib
-from pathlib import Path
 
 import pytest
 
@@ -37,7 +36,8 @@ def stored(spark, folder, name):
 
 def test_a_folder_gives_the_same_tables_as_the_inbox(spark, awkward_dir, tmp_path):
     files = dict(rows_of(read_table(spark, awkward_dir, "bundle_files").select("file_name", "body")))
-    sizes = dict(rows_of(ingest.ingest_folder(spark, write_bundle_folder(tmp_path / "in", files), tmp_path / "out", AS_OF)))
+    inbox = write_bundle_folder(tmp_path / "in", files)
+    sizes = dict(rows_of(ingest.ingest_folder(spark, inbox, tmp_path / "out", AS_OF)))
 
     for name in ENTITIES:
         assert_matches_sql(stored(spark, tmp_path / "out", name), equivalent_sql(f"{name}_flatten"), awkward_dir)
@@ -103,7 +103,8 @@ def test_the_dataset_joins_facts_across_files(spark, tmp_path):
 
 
 def test_text_and_numbers_survive_the_csv_export(spark, tmp_path):
-    texts = ["é,ミ", '"', '""', 'a "b" c', "\\", '\\"', "end\\", "a\nb", "a\r\nb", "a\rb", "\n", " ", "\t pad ", "#x", "NULL"]
+    texts = ["é,ミ", '"', '""', 'a "b" c', "\\", '\\"', "end\\", "#x", "NULL"]
+    texts += ["a\nb", "a\r\nb", "a\rb", "\n", " ", "\t pad "]
     people = [{"patient_id": text, "full_name": text, "risk_category": text, "bmi": 0.1 + 0.2} for text in texts]
     write_cohort_csv(cohort(spark, [*people, {"city": "", "glucose": 1e-300}]), tmp_path / "export")
 
@@ -119,7 +120,8 @@ def test_text_and_numbers_survive_the_csv_export(spark, tmp_path):
 def test_a_single_file_from_another_tool_loads_by_its_header(spark, tmp_path, line_end):
     lines = ["note,age,diabetes,hypertension", "x,41,True,FALSE", ",,false,tRuE", ""]
     (tmp_path / "cohort.csv").write_bytes(line_end.join(lines).encode())
-    assert rows_of(read_cohort_csv(spark, tmp_path / "cohort.csv")) == [("x", 41, True, False), (None, None, False, True)]
+    loaded = read_cohort_csv(spark, tmp_path / "cohort.csv")
+    assert rows_of(loaded) == [("x", 41, True, False), (None, None, False, True)]
 
 
 def test_a_missing_or_unfinished_export_stops_its_readers(spark, tmp_path):
@@ -188,17 +190,21 @@ def test_a_pseudonymized_copy_holds_no_identifier_and_no_salt(spark, tmp_path, c
     salt = "made-up-salt"
     people = cohort(spark, [{"patient_id": "id-é-123", "full_name": "Noa Varno"}, {"patient_id": None}])
 
-    copy = releases.write_pseudonymized(people, tmp_path / "raw", tmp_path / "raw-copy", salt)
+    copy = releases.write_pseudonymized(people, tmp_path / "raw-copy", salt)
 
     assert {row[0] for row in rows_of(copy)} == {hashlib.sha256(f"{salt}id-é-123".encode()).hexdigest(), None}
-    content = b"".join(path.read_bytes() for path in Path(tmp_path / "raw-copy").iterdir())
+    content = b"".join(path.read_bytes() for path in (tmp_path / "raw-copy").iterdir())
     assert not any(secret.encode() in content for secret in (salt, "id-é-123", "Varno", "birth_date"))
-    with pytest.raises(ValueError, match="apart"):
-        releases.write_pseudonymized(people, tmp_path / "raw", tmp_path / "raw" / "copy", salt)
     with pytest.raises(ValueError, match="salt"):
-        releases.write_pseudonymized(people, tmp_path / "raw", tmp_path / "other", "")
+        releases.write_pseudonymized(people, tmp_path / "other", "")
+
+
+def test_a_release_may_lie_beside_the_raw_data_but_not_in_it(spark, tmp_path):
+    releases.require_apart(spark, tmp_path / "raw-copy", tmp_path / "raw")
+    with pytest.raises(ValueError, match="apart"):
+        releases.require_apart(spark, f"file:{tmp_path}/raw/copy", tmp_path / "raw")
 
 
-def test_a_release_accounts_for_every_row(awkward_dir, awkward_cohort, tmp_path):
-    release = releases.write_anonymized(awkward_cohort, awkward_dir, tmp_path / "release")
+def test_a_release_accounts_for_every_row(awkward_cohort, tmp_path):
+    release = releases.write_anonymized(awkward_cohort, tmp_path / "release")
     assert release.n_withheld == awkward_cohort.count() - release.rows.count() > 0

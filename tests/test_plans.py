@@ -44,7 +44,8 @@ def final_plan(frame) -> str:
 
 def test_running_aggregates_cross_slices(spark):
     chance = random.Random(1)
-    rows = [(key, step, chance.randrange(100)) for key in ("a", "b", None) for step in chance.sample(range(-99, 99), 60)]
+    keys = ("a", "b", None)
+    rows = [(key, step, chance.randrange(100)) for key in keys for step in chance.sample(range(-99, 99), 60)]
     found = with_running(
         literal_frame(spark, rows, {"key": "string", "step": "int", "x": "bigint"}),
         ["key"],
@@ -55,7 +56,7 @@ def test_running_aggregates_cross_slices(spark):
     )
 
     expected = []
-    for key in ("a", "b", None):
+    for key in keys:
         group = sorted((row for row in rows if row[0] == key), key=lambda row: row[1])
         values = [x for _, _, x in group]
         earlier = zip([None, *accumulate(values)], [None, *accumulate(values, max)])

@@ -6,12 +6,22 @@ import pytest
 
 from cohortwise.jobs.dataset import COHORT_TABLES
 from cohortwise.queries.catalog import equivalent_sql
+from cohortwise.sources.bundle_folder import stream_bundle_folder
 from cohortwise.sources.tables import read_tables, stream_table
 from cohortwise.streaming import measurements
 from cohortwise.streaming.ingest import ingest_stream
 from cohortwise.streaming.scores import live_scores
 from tests.comparison import assert_matches_sql, rows_of
-from tests.samples import AS_OF, awkward_tables, reading, table, write_part
+from tests.samples import (
+    AS_OF,
+    awkward_tables,
+    bundle,
+    patient_resource,
+    reading,
+    table,
+    write_bundle_folder,
+    write_part,
+)
 
 
 def stop_before_the_batch_was_recorded(output, also_before_it_was_stored=False):
@@ -83,6 +93,19 @@ def test_ingestion(spark, awkward_dir, tmp_path):
         assert_matches_sql(live.tables[name].read(), equivalent_sql(f"{name}_flatten"), awkward_dir)
 
 
+def test_ingestion_from_a_folder_of_files(spark, tmp_path):
+    def deliver_and_run(files):
+        arriving = stream_bundle_folder(spark, write_bundle_folder(tmp_path / "in", files))
+        live = ingest_stream(arriving, tmp_path / "out")
+        live.query.awaitTermination()
+        return sorted(rows_of(live.rows_per_file()))
+
+    body = bundle(patient_resource("p1"))
+    assert deliver_and_run({"a 1.json": body, "old/a.json": body}) == [("a 1.json", "patients", 1)]
+    # The cut-off file is made up for the test.
+    assert deliver_and_run({"b.json": body[:-1]}) == [("a 1.json", "patients", 1), ("b.json", "rejected_files", 1)]
+
+
 def test_a_running_stream_updates_its_table_and_leaves_the_session_alone(spark, tmp_path):
     def deliver(part, row):
         hidden = tmp_path / "observations.parquet" / f".part-{part}.parquet"
