@@ -16,6 +16,9 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "4g",
         # On tables this small, the JVM's optimising compiler costs more time than it saves.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        # Lets the sessions of the tests share their generated code.
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.ui.showConsoleProgress": "false",
         # Far from UTC and with summer time, so that anything which leans on the session's zone shows up.
         "spark.sql.session.timeZone": "Pacific/Chatham",

@@ -1,5 +1,7 @@
 """Every query that SQL can state gives the same as its SQL does in DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from cohortwise.jobs.dataset import NoPatientsError
@@ -10,6 +12,12 @@ QUERIES = named_queries()
 WITH_SQL = sorted(name for name in QUERIES if name in sql_files())
 WITHOUT_SQL = sorted(name for name in QUERIES if name not in sql_files())
 STUDIES = [name for name in WITH_SQL if name.endswith("_study")]
+CASES = [
+    (name, tables)
+    for name in WITH_SQL
+    for tables in ("realistic", "awkward", "empty")
+    if tables != "empty" or name not in STUDIES
+]
 ORDERED = {
     "diabetes_by_age_band",
     "gender_counts",
@@ -24,23 +32,28 @@ ORDERED = {
 }
 
 
-def check(spark, name, data_dir):
+def check_against_sql(spark, name, data_dir):
     assert_matches_sql(QUERIES[name](spark, data_dir), equivalent_sql(name), data_dir, ordered=name in ORDERED)
 
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_on_realistic_tables(spark, realistic_dir, name):
-    check(spark, name, realistic_dir)
-
-
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_on_awkward_tables(spark, awkward_dir, name):
-    check(spark, name, awkward_dir)
+@pytest.fixture(scope="module")
+def comparisons(request, spark, realistic_dir, awkward_dir, empty_dir):
+    """Runs the selected comparisons side by side, each in a session of its own: one alone leaves most cores idle."""
+    folders = {"realistic": realistic_dir, "awkward": awkward_dir, "empty": empty_dir}
+    selected = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (case["name"], case["tables"]): pool.submit(
+            check_against_sql, spark.newSession(), case["name"], folders[case["tables"]]
+        )
+        for case in selected
+    }
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", [name for name in WITH_SQL if name not in STUDIES])
-def test_on_empty_tables(spark, empty_dir, name):
-    check(spark, name, empty_dir)
+@pytest.mark.parametrize(("name", "tables"), CASES)
+def test_a_query_equals_its_sql(comparisons, name, tables):
+    comparisons[name, tables].result()
 
 
 @pytest.mark.parametrize("name", STUDIES)
