@@ -10,10 +10,10 @@ from cohortwise.definitions import METRIC_CODES, Codes
 from cohortwise.jobs.ingest import Delivery, parse_delivery
 from cohortwise.operators.bundles import rejected_files
 from cohortwise.operators.cohort import build_cohort
-from cohortwise.operators.entities import flatten_conditions, flatten_observations, flatten_patients
+from cohortwise.operators.entities import conditions_of, observations_of, patients_of
 from cohortwise.sources.bundle_folder import read_bundle_folder
 from cohortwise.sources.cohort_csv import write_cohort_csv
-from cohortwise.sources.tables import read_table, write_table
+from cohortwise.sources.tables import read_tables, write_table
 
 log = logging.getLogger(__name__)
 
@@ -43,16 +43,15 @@ def parse_patient_delivery(files: DataFrame, source: str, strict: bool = False)
 
 
 def cohort_from_resources(resources: DataFrame, as_of: date | None = None) -> DataFrame:
-    """The scored cohort of parsed resources. A fact reaches its patient from any file."""
-    patients = flatten_patients(resources, as_of)
-    return build_cohort(patients, flatten_conditions(resources), flatten_observations(resources), as_of)
+    """The scored cohort of flattened resources. A fact reaches its patient from any file."""
+    return build_cohort(patients_of(resources, as_of), conditions_of(resources), observations_of(resources), as_of)
 
 
 def cohort_from_tables(
     spark: SparkSession, data_dir: str, as_of: date | None = None, codes: Codes = METRIC_CODES
 ) -> DataFrame:
     """The scored cohort of a data folder's entity tables."""
-    return build_cohort(*(read_table(spark, data_dir, name) for name in COHORT_TABLES), as_of, codes)
+    return build_cohort(*read_tables(spark, data_dir, *COHORT_TABLES), as_of, codes)
 
 
 def store_cohort(spark: SparkSession, data_dir: str, output_path: str, as_of: date | None = None) -> DataFrame:

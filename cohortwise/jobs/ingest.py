@@ -8,8 +8,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortwise.operators.bundles import REJECTED, parse_resources, rejected_files
-from cohortwise.operators.entities import entity_tables
+from cohortwise.operators.bundles import REJECTED, rejected_files
+from cohortwise.operators.entities import entity_tables, flatten_bundles
 from cohortwise.plans.frames import union_all
 from cohortwise.plans.staging import stage
 from cohortwise.schemas import RESOURCE_TYPES
@@ -27,7 +27,7 @@ class MalformedBundleError(ValueError):
 
 @dataclass(frozen=True)
 class Delivery:
-    """A parsed delivery: its resources, and how many there are of each type that occurs."""
+    """A parsed delivery: its flattened resources, and how many there are of each type that occurs."""
 
     resources: DataFrame
     counts: dict[str, int]
@@ -38,7 +38,7 @@ def parse_delivery(files: DataFrame, strict: bool = False, types: Sequence[str]
 
     Malformed files are reported and skipped or, if ``strict``, stop the job before it writes any output.
     """
-    resources = stage(parse_resources(files, types), "resources", partition_by="resource_type")
+    resources = stage(flatten_bundles(files, types), "resources", partition_by="resource_type")
     counts = dict(resources.groupBy("resource_type").count().collect())
     if REJECTED in counts:
         names = [name for (name,) in rejected_files(resources).orderBy("file_name").take(_NAMES_IN_MESSAGE)]

@@ -74,7 +74,7 @@ def parse_resources(files: DataFrame, types: Sequence[str] = RESOURCE_TYPES) ->
 
 
 def of_type(resources: DataFrame, *types: str) -> DataFrame:
-    """The parsed resources of the given types."""
+    """The parsed or flattened resources of the given types."""
     return resources.where(F.col("resource_type").isin(*types))
 
 

@@ -1,89 +1,119 @@
-"""From parsed resources to the four flat entity tables. Every step is a projection; nothing is shuffled."""
+"""From bundle files to the four flat entity tables. Every step is a projection; nothing is shuffled."""
 
+from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortwise.definitions import METRIC_CODES, Codes
 from cohortwise.functions import fhir
 from cohortwise.functions.clinical import look_up
 from cohortwise.functions.dates import parse_date, parse_instant
-from cohortwise.operators.bundles import of_type, rejected_files
+from cohortwise.operators.bundles import of_type, parse_resources, rejected_files
 from cohortwise.operators.cohort import with_age
+from cohortwise.schemas import CONDITION, ENCOUNTER, OBSERVATION, PATIENT, RESOURCE_TYPES
 
 # Where a row came from; together they identify it.
 ORIGIN = ("file_name", "entry_pos")
 
 
-def flatten_patients(resources: DataFrame, as_of: date | None = None) -> DataFrame:
-    """One row per Patient, with the first name, the first address and the age on ``as_of``."""
-    address = F.get("resource.address", 0)
-    died = fhir.is_deceased(F.col("resource.deceasedDateTime"), F.col("resource.deceasedBoolean"))
-    patients = of_type(resources, "Patient").select(
-        *ORIGIN,
-        F.col("resource.id").alias("patient_id"),
-        fhir.full_name(F.get("resource.name", 0)).alias("full_name"),
-        "resource.gender",
-        parse_date("resource.birthDate").alias("birth_date"),
-        address["city"].alias("city"),
-        address["state"].alias("state"),
-        died.alias("deceased"),
-    )
-    return with_age(patients, as_of)
-
-
-def flatten_conditions(resources: DataFrame) -> DataFrame:
-    """One row per Condition, by its first coding."""
-    code = F.col("resource.code")
-    return of_type(resources, "Condition").select(
-        *ORIGIN,
-        fhir.subject_id(F.col("resource.subject")).alias("patient_id"),
-        fhir.concept_code(code).alias("condition_code"),
-        fhir.concept_label(code).alias("condition_label"),
-        parse_instant("resource.onsetDateTime").alias("onset_date"),
-        fhir.concept_code(F.col("resource.clinicalStatus")).alias("clinical_status"),
-    )
+def _patient_columns(resource: Column) -> dict[str, Column]:
+    address = F.get(resource["address"], 0)
+    return {
+        "patient_id": resource["id"],
+        "full_name": fhir.full_name(F.get(resource["name"], 0)),
+        "gender": resource["gender"],
+        "birth_date": parse_date(resource["birthDate"]),
+        "city": address["city"],
+        "state": address["state"],
+        "deceased": fhir.is_deceased(resource["deceasedDateTime"], resource["deceasedBoolean"]),
+    }
 
 
-def flatten_observations(resources: DataFrame) -> DataFrame:
-    """One row per Observation, by its first coding and its own quantity. Units are not converted."""
-    code = F.col("resource.code")
-    return of_type(resources, "Observation").select(
-        *ORIGIN,
-        fhir.subject_id(F.col("resource.subject")).alias("patient_id"),
-        fhir.concept_code(code).alias("obs_code"),
-        fhir.concept_label(code).alias("obs_label"),
-        fhir.quantity_value(F.col("resource.valueQuantity")).alias("value"),
-        "resource.valueQuantity.unit",
-        parse_instant("resource.effectiveDateTime").alias("effective_date"),
-    )
+def _condition_columns(resource: Column) -> dict[str, Column]:
+    return {
+        "patient_id": fhir.subject_id(resource["subject"]),
+        "condition_code": fhir.concept_code(resource["code"]),
+        "condition_label": fhir.concept_label(resource["code"]),
+        "onset_date": parse_instant(resource["onsetDateTime"]),
+        "clinical_status": fhir.concept_code(resource["clinicalStatus"]),
+    }
 
 
-def flatten_encounters(resources: DataFrame) -> DataFrame:
-    """One row per Encounter, with its class and its period as they were recorded."""
-    return of_type(resources, "Encounter").select(
-        *ORIGIN,
-        fhir.subject_id(F.col("resource.subject")).alias("patient_id"),
-        F.col("resource.class.code").alias("encounter_class"),
-        parse_instant("resource.period.start").alias("start_date"),
-        parse_instant("resource.period.end").alias("end_date"),
-    )
+def _observation_columns(resource: Column) -> dict[str, Column]:
+    return {
+        "patient_id": fhir.subject_id(resource["subject"]),
+        "obs_code": fhir.concept_code(resource["code"]),
+        "obs_label": fhir.concept_label(resource["code"]),
+        "value": fhir.quantity_value(resource["valueQuantity"]),
+        "unit": resource["valueQuantity"]["unit"],
+        "effective_date": parse_instant(resource["effectiveDateTime"]),
+    }
+
+
+def _encounter_columns(resource: Column) -> dict[str, Column]:
+    return {
+        "patient_id": fhir.subject_id(resource["subject"]),
+        "encounter_class": resource["class"]["code"],
+        "start_date": parse_instant(resource["period"]["start"]),
+        "end_date": parse_instant(resource["period"]["end"]),
+    }
+
+
+_COLUMNS_OF = {
+    "Patient": _patient_columns,
+    "Condition": _condition_columns,
+    "Observation": _observation_columns,
+    "Encounter": _encounter_columns,
+}
+
+
+def flatten_bundles(files: DataFrame, types: Sequence[str] = RESOURCE_TYPES) -> DataFrame:
+    """One flat row per resource of the given types, and one per rejected file, from a single parse.
+
+    A row has the columns of all these types; its ``resource_type`` tells which of them are its own.
+    """
+    own = {kind: _COLUMNS_OF[kind](F.col("resource")) for kind in types}
+    columns = {name: column for kind in types for name, column in own[kind].items()}
+    columns["patient_id"] = F.coalesce(*(F.when(F.col("resource_type") == k, own[k]["patient_id"]) for k in types))
+    flat = [column.alias(name) for name, column in columns.items()]
+    return parse_resources(files, types).select(*ORIGIN, *flat, "resource_type")
+
+
+def patients_of(flat: DataFrame, as_of: date | None = None) -> DataFrame:
+    """The Patient rows of :func:`flatten_bundles`, by their first name and address, with the age on ``as_of``."""
+    return with_age(of_type(flat, "Patient").select(*ORIGIN, *PATIENT), as_of)
+
+
+def conditions_of(flat: DataFrame) -> DataFrame:
+    """The Condition rows of :func:`flatten_bundles`, by their first coding."""
+    return of_type(flat, "Condition").select(*ORIGIN, *CONDITION)
+
+
+def observations_of(flat: DataFrame) -> DataFrame:
+    """The Observation rows of :func:`flatten_bundles`, by their first coding and their own quantity."""
+    return of_type(flat, "Observation").select(*ORIGIN, *OBSERVATION)
+
+
+def encounters_of(flat: DataFrame) -> DataFrame:
+    """The Encounter rows of :func:`flatten_bundles`, with class and period as they were recorded."""
+    return of_type(flat, "Encounter").select(*ORIGIN, *ENCOUNTER)
 
 
-def entity_tables(resources: DataFrame, as_of: date | None = None) -> dict[str, DataFrame]:
+def entity_tables(flat: DataFrame, as_of: date | None = None) -> dict[str, DataFrame]:
     """The four entity tables and the list of rejected files, by name."""
     return {
-        "patients": flatten_patients(resources, as_of),
-        "conditions": flatten_conditions(resources),
-        "observations": flatten_observations(resources),
-        "encounters": flatten_encounters(resources),
-        "rejected_files": rejected_files(resources),
+        "patients": patients_of(flat, as_of),
+        "conditions": conditions_of(flat),
+        "observations": observations_of(flat),
+        "encounters": encounters_of(flat),
+        "rejected_files": rejected_files(flat),
     }
 
 
 def missed_measurements(resources: DataFrame, codes: Codes = METRIC_CODES) -> DataFrame:
-    """Tracked readings that :func:`flatten_observations` does not see.
+    """Tracked readings that :func:`observations_of` does not see, among parsed resources.
 
     They are the components of a panel, numbered from 0 in ``component_pos``, and the observations whose
     tracked code is not their first coding, which have ``component_pos`` -1.

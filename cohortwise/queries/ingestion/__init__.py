@@ -16,22 +16,22 @@ def resource_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def patients_flatten(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
     """Patient resources as rows with full name, place, death flag and age."""
-    return entities.flatten_patients(inbox_resources(spark, data_dir, "Patient"), as_of)
+    return entities.patients_of(entities.flatten_bundles(read_inbox(spark, data_dir), ["Patient"]), as_of)
 
 
 def conditions_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     """Condition resources as rows with patient id, code, label, onset and status."""
-    return entities.flatten_conditions(inbox_resources(spark, data_dir, "Condition"))
+    return entities.conditions_of(entities.flatten_bundles(read_inbox(spark, data_dir), ["Condition"]))
 
 
 def observations_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     """Observation resources as rows with patient id, code, label, value, unit and time."""
-    return entities.flatten_observations(inbox_resources(spark, data_dir, "Observation"))
+    return entities.observations_of(entities.flatten_bundles(read_inbox(spark, data_dir), ["Observation"]))
 
 
 def encounters_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encounter resources as rows with patient id, class and period."""
-    return entities.flatten_encounters(inbox_resources(spark, data_dir, "Encounter"))
+    return entities.encounters_of(entities.flatten_bundles(read_inbox(spark, data_dir), ["Encounter"]))
 
 
 def missed_measurements(spark: SparkSession, data_dir: str) -> DataFrame:

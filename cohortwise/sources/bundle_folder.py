@@ -54,7 +54,8 @@ def _bodies(files: DataFrame, at_top: Column) -> DataFrame:
 def _task_count(files: DataFrame) -> int:
     """Spark reckons 4 MB for opening a file, and so would give each task a mere 32 small bundles."""
     cores = files.sparkSession.sparkContext.defaultParallelism
-    n_files, n_bytes = files.coalesce(cores).selectExpr("count(*)", "nvl(sum(length), 0)").first()
+    n_files = len(files._jdf.inputFiles())
+    n_bytes = int(str(files._jdf.queryExecution().analyzed().stats().sizeInBytes()))
     return max(cores, n_files // _FILES_PER_TASK, n_bytes // _BYTES_PER_TASK)
 
 

@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cohortwise.operators.bundles import parse_resources
-from cohortwise.operators.entities import entity_tables
+from cohortwise.operators.entities import entity_tables, flatten_bundles
 from cohortwise.plans.concurrency import run_together
 from cohortwise.plans.frames import spread_over_cores, union_all
 from cohortwise.sources import folders
@@ -42,11 +41,11 @@ def ingest_stream(
     spark = files.sparkSession
     tables = {
         name: VersionedTable(spark, folders.child(output_dir, name), dict(rows.dtypes))
-        for name, rows in entity_tables(parse_resources(files), as_of).items()
+        for name, rows in entity_tables(flatten_bundles(files), as_of).items()
     }
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        resources = parse_resources(spread_over_cores(batch, "file_name")).persist()
+        resources = flatten_bundles(spread_over_cores(batch, "file_name")).persist()
         outputs = entity_tables(resources, as_of)
         try:
             # Filling the cache first keeps the five writes from each parsing the batch for itself.

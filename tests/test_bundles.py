@@ -21,14 +21,14 @@ def files_of(spark, bodies):
     return table(spark, "bundle_files", [{"file_name": name, "body": body} for name, body in bodies.items()])
 
 
-def flatten(spark, flattener, *resources):
+def flatten(spark, rows_from, *resources, parse=entities.flatten_bundles):
     """The flat rows of one bundle, in its order and without their origin."""
-    rows = rows_of(flattener(parse_resources(files_of(spark, {"a.json": bundle(*resources)}))))
+    rows = rows_of(rows_from(parse(files_of(spark, {"a.json": bundle(*resources)}))))
     return [row[2:] for row in sorted(rows, key=lambda row: row[:2])]
 
 
 def patients(spark, *resources):
-    return flatten(spark, lambda parsed: entities.flatten_patients(parsed, AS_OF), *resources)
+    return flatten(spark, lambda flat: entities.patients_of(flat, AS_OF), *resources)
 
 
 def test_a_file_must_be_exactly_one_json_object(spark):
@@ -50,10 +50,10 @@ def test_a_file_must_be_exactly_one_json_object(spark):
     }
     accepted = {"plain": sound, "padded": f"\n\t {sound}\r\n", "bare": "{}", "repeated-key": '{"a": 1, "a": 2}'}
     files = files_of(spark, {f"{name}.json": body for name, body in {**malformed, **accepted}.items()})
-    resources = parse_resources(files)
+    resources = entities.flatten_bundles(files)
 
     assert sorted(name for (name,) in rows_of(rejected_files(resources))) == sorted(f"{n}.json" for n in malformed)
-    assert {row[0] for row in rows_of(entities.flatten_patients(resources))} == {"plain.json", "padded.json"}
+    assert {row[0] for row in rows_of(entities.patients_of(resources))} == {"plain.json", "padded.json"}
 
 
 def test_only_top_level_json_names_are_read(spark):
@@ -138,7 +138,7 @@ def test_condition_fields(spark):
     code = {**concept("DX-1", "DX-2", display="Type 2 diabetes"), "text": "sugar"}
     full = fact_resource("Condition", "p1", code=code, onsetDateTime="2020-03-01", clinicalStatus=concept("active"))
     text_only = fact_resource("Condition", "p1", code={**concept("DX-1", display=""), "text": "sugar"})
-    assert flatten(spark, entities.flatten_conditions, full, text_only, {"resourceType": "Condition"}) == [
+    assert flatten(spark, entities.conditions_of, full, text_only, {"resourceType": "Condition"}) == [
         ("p1", "DX-1", "Type 2 diabetes", datetime(2020, 3, 1), "active"),
         ("p1", "DX-1", "sugar", None, None),
         ("", None, None, None, None),
@@ -155,20 +155,20 @@ def test_subject_prefixes_are_removed_wherever_they_stand(spark):
         "Paturn:uuid:ient/a": "a",
     }
     visits = [{"resourceType": "Encounter", "subject": {"reference": target}} for target in targets]
-    assert [row[0] for row in flatten(spark, entities.flatten_encounters, *visits)] == list(targets.values())
+    assert [row[0] for row in flatten(spark, entities.encounters_of, *visits)] == list(targets.values())
 
 
 def test_only_a_json_number_is_a_value(spark):
     values = [27.5, 120, 1e-7, 10**40, "27.5", "NaN", True, None, [1], {"low": 1}]
     measured = [fact_resource("Observation", "p1", valueQuantity={"value": v, "unit": "u"}) for v in values]
-    found = flatten(spark, entities.flatten_observations, *measured, fact_resource("Observation", "p1"))
+    found = flatten(spark, entities.observations_of, *measured, fact_resource("Observation", "p1"))
     assert [row[3] for row in found] == [27.5, 120.0, 1e-7, 1e40] + [None] * 7
     assert [row[4] for row in found] == ["u"] * 10 + [None]
 
 
 def test_an_encounter_keeps_an_end_before_its_start(spark):
     visit = fact_resource("Encounter", "p1", period={"start": "2023-01-02", "end": "2023"}, **{"class": {"code": "HH"}})
-    found = flatten(spark, entities.flatten_encounters, visit)
+    found = flatten(spark, entities.encounters_of, visit)
     assert found == [("p1", "HH", datetime(2023, 1, 2), datetime(2023, 1, 1))]
 
 
@@ -182,6 +182,7 @@ def test_missed_measurements_are_components_and_later_codings(spark):
         fact_resource("Observation", "seen", **place(1, "39156-5", "8480-6")),
         fact_resource("Observation", "later", **place(2, "LOCAL", "4548-4", "39156-5")),
         fact_resource("Observation", "panel", component=[place(3, "8480-6"), place("4", "8462-4"), place(5, "8462-4")]),
+        parse=parse_resources,
     )
     assert [row[:4] for row in found] == [
         (-1, "later", "hba1c", 2.0),
