@@ -9,11 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortwise.definitions import METRIC_CODES, Codes
 from cohortwise.jobs.ingest import Delivery, parse_delivery
 from cohortwise.operators.bundles import rejected_files
-from cohortwise.operators.cohort import build_cohort
+from cohortwise.operators.cohort import build_cohort, with_age
 from cohortwise.operators.entities import conditions_of, observations_of, patients_of
+from cohortwise.operators.scoring import with_risk_score
+from cohortwise.schemas import COHORT
 from cohortwise.sources.bundle_folder import read_bundle_folder
 from cohortwise.sources.cohort_csv import write_cohort_csv
-from cohortwise.sources.tables import read_tables, write_table
+from cohortwise.sources.tables import read_parquet, read_tables, write_table
 
 log = logging.getLogger(__name__)
 
@@ -59,6 +61,11 @@ def store_cohort(spark: SparkSession, data_dir: str, output_path: str, as_of: da
     return write_table(cohort_from_tables(spark, data_dir, as_of), output_path)
 
 
+def load_cohort(spark: SparkSession, path: str, as_of: date | None = None) -> DataFrame:
+    """A table that :func:`store_cohort` wrote, with its ages and scores brought to the day ``as_of``."""
+    return with_risk_score(with_age(read_parquet(spark, path, COHORT), as_of))
+
+
 def build_patient_dataset(
     spark: SparkSession, input_dir: str, output_path: str, as_of: date | None = None, strict: bool = False
 ) -> DatasetReport:

@@ -15,8 +15,6 @@ AGE_BINS = 20
 LARGEST_CITIES = 10
 PREVIEW_ROWS = 5
 
-NUMBER_STATISTICS = ("n", "mean", "std", "min", "p25", "p50", "p75", "max")
-TEXT_STATISTICS = ("n", "n_unique", "top", "freq")
 PROFILED_NUMBERS = ("age", "bmi", "systolic_bp", "hba1c")
 PROFILED_TEXTS = ("gender", "city")
 RISK_PREVIEW_COLUMNS = ("patient_id", "age", "bmi", "systolic_bp", "hba1c", "risk_score", "risk_category")

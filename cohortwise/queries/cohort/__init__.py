@@ -10,6 +10,7 @@ from cohortwise.plans.staging import scratch_folder
 from cohortwise.queries.inputs import (
     REPORT_DATE,
     aged_patients,
+    cohort_rows,
     exported_cohort,
     flagged_patients,
     scored_patients,
@@ -75,7 +76,7 @@ def cohort_build(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE)
 
 def high_risk_patients(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
     """The cohort rows of the high-risk category."""
-    return cohort.high_risk_patients(dataset.cohort_from_tables(spark, data_dir, as_of))
+    return cohort.high_risk_patients(cohort_rows(spark, data_dir, as_of))
 
 
 def cohort_csv_read(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
@@ -97,7 +98,7 @@ def cohort_pseudonymized(
     spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE, salt: str = EXAMPLE_SALT
 ) -> DataFrame:
     """An analysis copy of the cohort, with a salted key in place of id, name and birth date."""
-    rows = dataset.cohort_from_tables(spark, data_dir, as_of)
+    rows = cohort_rows(spark, data_dir, as_of)
     return releases.write_pseudonymized(rows, scratch_folder(spark, "pseudonymized"), salt)
 
 

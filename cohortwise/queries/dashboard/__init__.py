@@ -6,7 +6,6 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortwise.jobs.dashboard import refresh_dashboard
-from cohortwise.jobs.dataset import cohort_from_tables
 from cohortwise.operators import profiling
 from cohortwise.operators import selection as selections
 from cohortwise.operators.selection import Selection, apply_selection
@@ -14,6 +13,7 @@ from cohortwise.plans.staging import scratch_folder
 from cohortwise.queries.inputs import (
     REPORT_DATE,
     aged_patients,
+    cohort_rows,
     exported_cohort,
     flagged_patients,
     scored_patients,
@@ -25,7 +25,7 @@ HYPERTENSIVE_ADULTS = Selection(genders=("female", "male"), age_min=30, age_max=
 
 def gender_domain(spark: SparkSession, data_dir: str) -> DataFrame:
     """The genders that the gender filter offers."""
-    return selections.gender_domain(read_table(spark, data_dir, "patients"))
+    return selections.gender_domain(aged_patients(spark, data_dir))
 
 
 def age_bounds(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
@@ -37,31 +37,31 @@ def filter_gender(
     spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE, genders: Sequence[str] = ("female",)
 ) -> DataFrame:
     """The cohort rows of some genders; women by default."""
-    return selections.filter_gender(cohort_from_tables(spark, data_dir, as_of), genders)
+    return selections.filter_gender(cohort_rows(spark, data_dir, as_of), genders)
 
 
 def filter_age_range(
     spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE, age_min: int = 30, age_max: int = 75
 ) -> DataFrame:
     """The cohort rows in an age range, ends included; 30 to 75 by default."""
-    return selections.filter_age_range(cohort_from_tables(spark, data_dir, as_of), age_min, age_max)
+    return selections.filter_age_range(cohort_rows(spark, data_dir, as_of), age_min, age_max)
 
 
 def filter_diabetes(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
     """The cohort rows with diabetes."""
-    return selections.filter_disease(cohort_from_tables(spark, data_dir, as_of), "diabetes")
+    return selections.filter_disease(cohort_rows(spark, data_dir, as_of), "diabetes")
 
 
 def filter_hypertension(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
     """The cohort rows with hypertension."""
-    return selections.filter_disease(cohort_from_tables(spark, data_dir, as_of), "hypertension")
+    return selections.filter_disease(cohort_rows(spark, data_dir, as_of), "hypertension")
 
 
 def cohort_filter(
     spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE, selection: Selection = HYPERTENSIVE_ADULTS
 ) -> DataFrame:
     """The cohort rows that match a selection; hypertensive women and men of 30 to 75 by default."""
-    return apply_selection(cohort_from_tables(spark, data_dir, as_of), selection)
+    return apply_selection(cohort_rows(spark, data_dir, as_of), selection)
 
 
 def age_histogram_by_gender(

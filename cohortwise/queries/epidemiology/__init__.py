@@ -11,7 +11,7 @@ from cohortwise.sources.tables import read_tables
 
 def overall_prevalence(spark: SparkSession, data_dir: str) -> DataFrame:
     """The percentage of patients with diabetes, with hypertension and with both."""
-    return prevalence.overall_prevalence(flagged_patients(spark, data_dir, REPORT_DATE))
+    return prevalence.overall_prevalence(flagged_patients(spark, data_dir))
 
 
 def diabetes_by_age_cut(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:

@@ -1,17 +1,23 @@
-"""The reporting period of the ready-made queries, and the inputs that they share."""
+"""The reporting period of the ready-made queries, and the inputs that they share.
 
+A query of the cohort builds just the part of it that it needs from the entity tables. To ask many questions,
+build the cohort once instead: in a data folder that has ``cohort.parquet`` but no ``patients.parquet``, those
+queries read the stored cohort.
+"""
+
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortwise.definitions import SCORED_METRICS, codes_for
-from cohortwise.jobs.dataset import cohort_from_tables
+from cohortwise.definitions import DISEASES, METRICS, SCORED_METRICS, codes_for
+from cohortwise.jobs.dataset import cohort_from_tables, load_cohort
 from cohortwise.operators.bundles import parse_resources
 from cohortwise.operators.cohort import with_age, with_flags
 from cohortwise.plans.staging import scratch_folder
 from cohortwise.schemas import PATIENT, RESOURCE_TYPES
 from cohortwise.sources.cohort_csv import write_cohort_csv
-from cohortwise.sources.tables import read_inbox, read_table
+from cohortwise.sources.tables import has_table, read_inbox, read_table, table_path
 
 # The day on which ages are taken unless a query is told otherwise, and the full years that histories cover.
 REPORT_DATE = date(2026, 8, 18)
@@ -24,23 +30,40 @@ def inbox_resources(spark: SparkSession, data_dir: str, *types: str) -> DataFram
     return parse_resources(read_inbox(spark, data_dir), types or RESOURCE_TYPES)
 
 
-def aged_patients(spark: SparkSession, data_dir: str, as_of: date) -> DataFrame:
-    """The cohort's rows up to ``age``, for a query that needs no facts."""
-    return with_age(read_table(spark, data_dir, "patients").select(*PATIENT), as_of)
+def _is_stored_cohort(spark: SparkSession, data_dir: str) -> bool:
+    return has_table(spark, data_dir, "cohort") and not has_table(spark, data_dir, "patients")
+
+
+def cohort_rows(
+    spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE, metrics: Sequence[str] = METRICS
+) -> DataFrame:
+    """The cohort with at least the given metrics. Its score is complete only if they include the scored ones."""
+    if _is_stored_cohort(spark, data_dir):
+        return load_cohort(spark, table_path(data_dir, "cohort"), as_of)
+    return cohort_from_tables(spark, data_dir, as_of, codes_for(metrics))
 
 
-def flagged_patients(spark: SparkSession, data_dir: str, as_of: date) -> DataFrame:
-    """The cohort's rows up to the disease flags, for a query that need not read any observation."""
+def scored_patients(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
+    """The cohort for a query that needs no measures beyond those of the score."""
+    return cohort_rows(spark, data_dir, as_of, SCORED_METRICS)
+
+
+def flagged_patients(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
+    """The cohort up to the disease flags, for a query that need not read any observation."""
+    if _is_stored_cohort(spark, data_dir):
+        return cohort_rows(spark, data_dir, as_of).select(*PATIENT, "age", *DISEASES)
     return with_flags(aged_patients(spark, data_dir, as_of), read_table(spark, data_dir, "conditions"))
 
 
-def scored_patients(spark: SparkSession, data_dir: str, as_of: date) -> DataFrame:
-    """The cohort's rows without the measures that the score does not use, whose readings are skipped."""
-    return cohort_from_tables(spark, data_dir, as_of, codes_for(SCORED_METRICS))
+def aged_patients(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
+    """The cohort up to ``age``, for a query that needs no facts."""
+    if _is_stored_cohort(spark, data_dir):
+        return cohort_rows(spark, data_dir, as_of).select(*PATIENT, "age")
+    return with_age(read_table(spark, data_dir, "patients").select(*PATIENT), as_of)
 
 
-def exported_cohort(spark: SparkSession, data_dir: str, as_of: date) -> str:
+def exported_cohort(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> str:
     """Export the cohort as CSV to a scratch folder, and return its path."""
     path = scratch_folder(spark, "cohort-export")
-    write_cohort_csv(cohort_from_tables(spark, data_dir, as_of), path)
+    write_cohort_csv(cohort_rows(spark, data_dir, as_of), path)
     return path

@@ -4,29 +4,27 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortwise.definitions import SCORED_METRICS, codes_for
-from cohortwise.jobs.dataset import cohort_from_tables
+from cohortwise.definitions import SCORED_METRICS
 from cohortwise.jobs.screening import run_screening_model
 from cohortwise.models import breakpoints, disease_factors, imputation, profiles, segments
 from cohortwise.plans.staging import scratch_folder
-from cohortwise.queries.inputs import REPORT_DATE, scored_patients
+from cohortwise.queries.inputs import REPORT_DATE, cohort_rows, scored_patients
 
 
 def disease_factor_model(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
     """Odds ratios of each disease for age, BMI, gender and the other disease, each adjusted for the rest."""
-    return disease_factors.disease_factor_model(cohort_from_tables(spark, data_dir, as_of, codes_for(["bmi"])))
+    return disease_factors.disease_factor_model(cohort_rows(spark, data_dir, as_of, ["bmi"]))
 
 
 def diabetes_screening_model(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
     """Every patient's learned probability of diabetes; the quality on held-out patients is logged."""
-    cohort = cohort_from_tables(spark, data_dir, as_of)
+    cohort = cohort_rows(spark, data_dir, as_of)
     return run_screening_model(cohort, scratch_folder(spark, "screening-model"))["probabilities"]
 
 
 def hba1c_imputation(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
     """An HbA1c estimate for untested patients, and the score that they would then get."""
-    codes = codes_for([*SCORED_METRICS, "glucose"])
-    return imputation.impute_hba1c(cohort_from_tables(spark, data_dir, as_of, codes))
+    return imputation.impute_hba1c(cohort_rows(spark, data_dir, as_of, [*SCORED_METRICS, "glucose"]))
 
 
 def patient_segments(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:

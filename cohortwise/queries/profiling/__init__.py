@@ -5,20 +5,18 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortwise.definitions import METRICS
-from cohortwise.jobs.dataset import cohort_from_tables
 from cohortwise.operators import profiling, stratification
-from cohortwise.queries.inputs import REPORT_DATE, aged_patients, scored_patients
-from cohortwise.sources.tables import read_table
+from cohortwise.queries.inputs import REPORT_DATE, aged_patients, cohort_rows, scored_patients
 
 
 def gender_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of patients per gender, beside the cohort's size."""
-    return profiling.gender_counts(read_table(spark, data_dir, "patients"))
+    return profiling.gender_counts(aged_patients(spark, data_dir))
 
 
 def top_cities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten cities with the most patients."""
-    return profiling.top_cities(read_table(spark, data_dir, "patients"))
+    return profiling.top_cities(aged_patients(spark, data_dir))
 
 
 def age_histogram(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
@@ -33,13 +31,13 @@ def age_summary(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -
 
 def clinical_describe(spark: SparkSession, data_dir: str) -> DataFrame:
     """The count, mean, deviation, extremes and exact quartiles of the five measures."""
-    described = profiling.describe_numbers(cohort_from_tables(spark, data_dir), METRICS)
+    described = profiling.describe_numbers(cohort_rows(spark, data_dir), METRICS)
     return described.withColumnRenamed("attribute", "metric")
 
 
 def indicator_correlations(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
     """The linear and the rank correlation of each two of age and the five measures."""
-    return profiling.correlations(cohort_from_tables(spark, data_dir, as_of), ["age", *METRICS])
+    return profiling.correlations(cohort_rows(spark, data_dir, as_of), ["age", *METRICS])
 
 
 def risk_preview(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:

@@ -4,13 +4,12 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortwise.definitions import SCORED_METRICS, codes_for
-from cohortwise.jobs.dataset import cohort_from_tables
+from cohortwise.definitions import SCORED_METRICS
 from cohortwise.jobs.executive import write_executive_summary
 from cohortwise.jobs.sql_reports import report_cells, run_sql_reports
 from cohortwise.operators import prevalence, reports, stratification
 from cohortwise.plans.staging import scratch_folder
-from cohortwise.queries.inputs import REPORT_DATE, exported_cohort, flagged_patients, scored_patients
+from cohortwise.queries.inputs import REPORT_DATE, cohort_rows, exported_cohort, flagged_patients, scored_patients
 
 
 def diabetes_by_age_band(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
@@ -35,8 +34,7 @@ def high_risk_cities(spark: SparkSession, data_dir: str, as_of: date = REPORT_DA
 
 def clinical_means_by_risk(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
     """Mean systolic pressure, HbA1c and glucose per risk category."""
-    codes = codes_for([*SCORED_METRICS, "glucose"])
-    return reports.clinical_means_by_risk(cohort_from_tables(spark, data_dir, as_of, codes))
+    return reports.clinical_means_by_risk(cohort_rows(spark, data_dir, as_of, [*SCORED_METRICS, "glucose"]))
 
 
 def sql_reports(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
@@ -52,7 +50,7 @@ def city_excess_risk(spark: SparkSession, data_dir: str, as_of: date = REPORT_DA
 
 def comorbid_bmi_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean BMI of patients with both diseases against that of all patients."""
-    return prevalence.comorbid_bmi_gap(cohort_from_tables(spark, data_dir, codes=codes_for(["bmi"])))
+    return prevalence.comorbid_bmi_gap(cohort_rows(spark, data_dir, metrics=["bmi"]))
 
 
 def prevalence_age_gradient(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:

@@ -8,6 +8,7 @@ from cohortwise.sources import folders
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 # A recursive lookup keeps Spark from taking a sub-folder such as 'year=2024' for a partition.
 _LOOKUP = {"pathGlobFilter": "*.json", "recursiveFileLookup": True}
+_FILES_PER_BATCH = 1_000_000
 _FILES_PER_TASK = 4096
 _BYTES_PER_TASK = 128 * 2**20
 _SCHEME_AND_HOST = r"^[^/]*(//[^/]*)?"
@@ -30,7 +31,7 @@ def read_bundle_folder(spark: SparkSession, folder: str) -> DataFrame:
 def stream_bundle_folder(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """The same rows as a stream, but for empty files. A file must be complete when it gets its name."""
     at_top = _is_at_top(spark, folder)
-    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else spark.readStream
+    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch or _FILES_PER_BATCH)
     return _bodies(reader.load(folders.literal_glob(folder), "binaryFile", _FILE_SCHEMA, **_LOOKUP), at_top)
 
 

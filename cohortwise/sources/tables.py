@@ -7,11 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortwise.plans.concurrency import run_together
 from cohortwise.plans.frames import spread_over_cores
-from cohortwise.schemas import TABLES, ddl
+from cohortwise.schemas import TABLES, Schema, ddl
 from cohortwise.sources import folders
 
 # What Spark leaves in an output folder: data parts, markers, checksums and unfinished attempts.
 _OUTPUT_NAMES = "{part-*,_SUCCESS,_metadata,_common_metadata,.*.crc,_temporary,.spark-staging-*}"
+# A stream works off a backlog in steps of this many part files, so that a stop loses only one step.
+_BATCH_FILES = 10_000
 # Versioned tables rely on the _SUCCESS marker, so it is asked for even where a cluster has turned it off.
 _MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
@@ -21,9 +23,19 @@ def table_path(data_dir: str, name: str) -> str:
     return folders.child(data_dir, f"{name}.parquet")
 
 
+def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether a data folder holds a table."""
+    return folders.exists(spark, table_path(data_dir, name))
+
+
+def read_parquet(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
+    """A Parquet file or folder under a declared schema. A column that the files lack is null."""
+    return spark.read.schema(ddl(schema)).parquet(folders.literal_glob(path))
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of a data folder, under its declared schema."""
-    return spark.read.schema(ddl(TABLES[name])).parquet(folders.literal_glob(table_path(data_dir, name)))
+    return read_parquet(spark, table_path(data_dir, name), TABLES[name])
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -40,9 +52,7 @@ def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """One table of a data folder as a stream, which delivers each part file once as it appears."""
-    reader = spark.readStream.schema(ddl(TABLES[name]))
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(ddl(TABLES[name])).option("maxFilesPerTrigger", files_per_batch or _BATCH_FILES)
     # The file source takes a plain path for a folder. A glob lets the table be a single file too.
     return reader.parquet(table_path(folders.literal_glob(data_dir), f"{{{name}}}"))
 

@@ -11,7 +11,7 @@ import pytest
 from cohortwise.jobs import dashboard, dataset, executive, ingest, releases, sql_reports, studies
 from cohortwise.operators import reports
 from cohortwise.operators.selection import Selection
-from cohortwise.queries.catalog import equivalent_sql
+from cohortwise.queries.catalog import equivalent_sql, named_queries
 from cohortwise.queries.cohort import cohort_build
 from cohortwise.schemas import COHORT
 from cohortwise.sources.bundle_folder import read_bundle_folder
@@ -102,6 +102,12 @@ def test_the_dataset_joins_facts_across_files(spark, tmp_path):
     assert report.n_patients == 1 and rows_of(spark.read.parquet(report.rejected_path)) == [("c.json",)]
 
 
+def test_queries_can_read_a_stored_cohort_of_another_day(spark, awkward_dir, tmp_path):
+    dataset.store_cohort(spark, awkward_dir, table_path(tmp_path, "cohort"), AS_OF.replace(year=2000))
+    for name in ("top_cities", "patients_with_flags", "risk_category_summary", "high_risk_patients"):
+        assert_matches_sql(named_queries()[name](spark, tmp_path), equivalent_sql(name), awkward_dir)
+
+
 def test_text_and_numbers_survive_the_csv_export(spark, tmp_path):
     texts = ["é,ミ", '"', '""', 'a "b" c', "\\", '\\"', "end\\", "#x", "NULL"]
     texts += ["a\nb", "a\r\nb", "a\rb", "\n", " ", "\t pad "]
