@@ -15,7 +15,7 @@ from cohortwise.operators.scoring import with_risk_score
 from cohortwise.schemas import COHORT
 from cohortwise.sources.bundle_folder import read_bundle_folder
 from cohortwise.sources.cohort_csv import write_cohort_csv
-from cohortwise.sources.tables import read_parquet, read_tables, write_table
+from cohortwise.sources.tables import read_parquet, read_tables, require_replaceable, write_table
 
 log = logging.getLogger(__name__)
 
@@ -70,6 +70,7 @@ def build_patient_dataset(
     spark: SparkSession, input_dir: str, output_path: str, as_of: date | None = None, strict: bool = False
 ) -> DatasetReport:
     """Turn a folder of bundles into the cohort's CSV export. The rejected files are listed beside it."""
+    require_replaceable(spark, output_path)
     delivery = parse_patient_delivery(read_bundle_folder(spark, input_dir), input_dir, strict)
     output_path = str(output_path).rstrip("/")
     report = DatasetReport(output_path, delivery.counts["Patient"], f"{output_path}.rejected_files.parquet")

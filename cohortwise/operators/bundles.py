@@ -14,6 +14,16 @@ from cohortwise.schemas import RESOURCE_FIELDS, RESOURCE_TYPES, struct_of
 # The resource_type of the one row that stands for a file which is not exactly one JSON object.
 REJECTED = "rejected"
 
+# One variant holds at most 128 MiB, and its parser takes no text of over 20 million characters, such as a
+# scanned attachment. A body that can have failed for either reason is tried again, with these options.
+_LARGE_BODY_BYTES = 20_000_000
+_LARGE_BODY_OPTIONS = {
+    "maxStringLen": str(2**31 - 1),
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "failure",
+}
+
 
 def is_bundle_name() -> Column:
     """Whether ``file_name`` is that of a bundle: at the top of the delivery, and ending in '.json'."""
@@ -29,28 +39,38 @@ def with_bundle(files: DataFrame, resource_schema: str) -> DataFrame:
     # The parser stops after the first value and ignores whatever follows. So the body is put in a list,
     # before a seal that it cannot contain itself: its own hash. The seal comes second only if the body
     # was exactly one value.
-    sealed = """try_parse_json(concat('[', body, ',{"seal":', string(xxhash64(body)), '}]'))"""
-    parts = f"array<struct<entry:array<struct<resource:{resource_schema}>>,seal:bigint>>"
+    sealed = F.expr("""concat('[', body, ',{"seal":', string(xxhash64(body)), '}]')""")
+    schema = f"array<struct<entry:array<struct<resource:{resource_schema}>>,seal:bigint>>"
+    parts = F.coalesce(
+        F.try_variant_get(F.try_parse_json(sealed), "$", schema),
+        F.when(F.octet_length("body") > _LARGE_BODY_BYTES, _parse_by_entry(sealed).try_cast(schema)),
+    )
     return (
-        files.withColumn("_parts", F.try_variant_get(F.expr(sealed), "$", parts))
+        files.withColumn("_parts", parts)
         .withColumn("bundle", F.expr("if(get(_parts, 1).seal = xxhash64(body), get(_parts, 0), NULL)"))
         .drop("_parts")
     )
 
 
+def _parse_by_entry(sealed: Column) -> Column:
+    """A sealed body that is too large for one variant, with a variant per entry; null after any error."""
+    schema = "parts array<struct<entry:array<variant>,seal:bigint>>, failure string"
+    parsed = F.from_json(F.concat(F.lit('{"parts":'), sealed, F.lit("}")), schema, _LARGE_BODY_OPTIONS)
+    return F.get(F.filter(F.array(parsed), lambda result: result["failure"].isNull()), 0)["parts"]
+
+
 def _text_only(schema: str) -> str:
     """Any JSON value casts to string, but only JSON text casts to binary: a list for a city is no city."""
     return schema.replace(":string", ":binary").replace("<string>", "<binary>")
 
 
 def _entries(files: DataFrame, resource_schema: str) -> DataFrame:
+    parsed = with_bundle(files.where(is_bundle_name()), resource_schema).selectExpr(
+        "file_name", "bundle IS NULL AS rejected", "bundle.entry.resource AS resources"
+    )
     # An outer explode keeps rejected files. It also keeps Spark from inferring a filter for non-empty
     # lists, which would parse every body a second time.
-    return with_bundle(files.where(is_bundle_name()), resource_schema).selectExpr(
-        "file_name",
-        "bundle IS NULL AS rejected",
-        "posexplode_outer(bundle.entry.resource) AS (entry_pos, resource)",
-    )
+    return parsed.selectExpr("file_name", "rejected", "posexplode_outer(resources) AS (entry_pos, resource)")
 
 
 def parse_resources(files: DataFrame, types: Sequence[str] = RESOURCE_TYPES) -> DataFrame:

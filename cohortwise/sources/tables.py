@@ -58,7 +58,7 @@ def stream_table(
 
 
 def require_replaceable(spark: SparkSession, path: str) -> None:
-    """Refuse an output path that holds anything but earlier output, so that a typo destroys nothing."""
+    """Refuse an output path that holds anything but the files of an earlier Spark write."""
     if not folders.exists(spark, path):
         return
     others = folders.count_matching(spark, path, "*") - folders.count_matching(spark, path, _OUTPUT_NAMES)

@@ -9,6 +9,7 @@ from cohortwise.functions.dates import MICROS_PER_HOUR, utc_date
 from cohortwise.operators.cohort import living_ids
 from cohortwise.operators.facts import dated_readings, diagnosis_rows, latest_readings, merge_facts, tracked_readings
 from cohortwise.operators.trends import marker_readings
+from cohortwise.plans.staging import stage
 from cohortwise.schemas import OBSERVATION
 from cohortwise.streaming.runner import LiveTable, maintain
 
@@ -62,8 +63,8 @@ def undiagnosed_alerts(
 ) -> LiveTable:
     """Keep one alert per day on which a reading suggests a disease that a living patient is not known to have.
 
-    ``patients`` and ``conditions`` are standing tables. They are joined only after the readings have been
-    reduced to days, so a patient with very many readings is no hot key.
+    ``patients`` and ``conditions`` are standing tables, reduced to one narrow row per patient as the stream
+    starts. Readings meet them only after being reduced to days, so a patient with very many is no hot key.
     """
     keys = ["patient_id", "disease", "alert_day"]
     peaks = (
@@ -73,7 +74,8 @@ def undiagnosed_alerts(
         .groupBy(*keys)
         .agg(F.max("value").alias("peak_value"))
     )
-    watched = living_ids(patients).join(merge_facts(diagnosis_rows(conditions)), "patient_id", "left")
+    flags = merge_facts(diagnosis_rows(conditions))
+    watched = stage(living_ids(patients).join(flags, "patient_id", "left"), "watched-patients")
     undiagnosed = " OR ".join(f"(disease = '{disease}' AND {disease} IS NOT TRUE)" for disease in DISEASES)
     return maintain(
         peaks, output_dir, keys, interval, screen=lambda rows: rows.join(watched, "patient_id").where(undiagnosed)

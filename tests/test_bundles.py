@@ -5,6 +5,7 @@ from datetime import date, datetime
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from cohortwise.functions.dates import age_on, parse_date, parse_instant
 from cohortwise.operators import entities
@@ -56,6 +57,18 @@ def test_a_file_must_be_exactly_one_json_object(spark):
     assert {row[0] for row in rows_of(entities.patients_of(resources))} == {"plain.json", "padded.json"}
 
 
+def test_a_huge_attachment_does_not_spoil_its_file(spark):
+    sound = bundle({"resourceType": "Binary", "data": "SCAN"}, "text", patient_resource("p1", name="Al", gender="male"))
+    bodies = {"sound": sound, "cut": sound[:-1], "twice": sound + "{}", "broken": sound.replace('"text"', "text")}
+    small = files_of(spark, {f"{name}.json": body for name, body in bodies.items()})
+    files = small.repartition(4).withColumn("body", F.expr("replace(body, 'SCAN', repeat('x', 21000000))"))
+
+    found = rows_of(entities.flatten_bundles(files).select("file_name", "resource_type", "entry_pos", "gender"))
+
+    rejected = {(f"{name}.json", "rejected", None, None) for name in ("cut", "twice", "broken")}
+    assert set(found) == {("sound.json", "Patient", 2, "male"), *rejected}
+
+
 def test_only_top_level_json_names_are_read(spark):
     names = ["a.json", "old/b.json", "c.JSON", "d.json.tmp", "json"]
     files = files_of(spark, dict.fromkeys(names, bundle(patient_resource("p1"))))

@@ -74,3 +74,5 @@ def test_streams(run, awkward_dir, tmp_path, stream, table, column):
 
 def test_a_user_error_is_a_message_and_a_status(run, tmp_path):
     assert "No cohort export" in run("reports", tmp_path / "nowhere", tmp_path / "out", status=1)
+    assert "screenings.parquet" in run("query", "risk_score", tmp_path, status=1)
+    assert "kept apart" in run("anonymize", tmp_path, tmp_path / "release", status=1)
