@@ -16,7 +16,7 @@ DAYS_PER_YEAR = 365
 _DATE_PATTERN = r"\A(?!0000)(\d{4}(?:-\d\d){0,2})\z"
 _INSTANT_PATTERN = (
     r"\A(?!0000)"
-    r"(\d{4}-\d\d-\d\dT\d\d:\d\d(?::\d\d(?:\.\d+)?)?|\d{4}(?:-\d\d){0,2}\z)"
+    r"(\d{4}-\d\d-\d\dT\d\d(?::\d\d(?::\d\d(?:\.\d+)?)?)?|\d{4}(?:-\d\d){0,2}\z)"
     r"(?:Z|[+-]\d\d(?::?\d\d)?)?\z"
 )
 

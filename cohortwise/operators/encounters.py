@@ -75,20 +75,19 @@ def encounter_measure_coverage(encounters: DataFrame, observations: DataFrame) -
     """
     counts = ["n_readings", *_COVERED_METRICS]
     # At one instant, starts (side -1) sort before readings (0), and those before ends (1).
-    ends = _periods(encounters).selectExpr(*_PERIOD, "stack(2, start_date, -1, end_date, 1) AS (instant, side)")
-    readings = dated_readings(observations.where("patient_id <> ''")).selectExpr(
-        "patient_id", "effective_date AS instant", "0 AS side", "metric"
-    )
-    events = (
-        ends.unionByName(readings, allowMissingColumns=True)
-        .groupBy(*_PERIOD, "instant", "side")
+    sides = "stack(2, start_date, -1, end_date, 1) AS (instant, side)"
+    ends = _periods(encounters).distinct().selectExpr(*_PERIOD, sides)
+    readings = (
+        dated_readings(observations.where("patient_id <> ''"))
+        .groupBy("patient_id", F.col("effective_date").alias("instant"))
         .agg(
-            F.count("metric").alias("n_readings"),
+            F.lit(0).alias("side"),
+            F.count("*").alias("n_readings"),
             *(F.count_if(F.col("metric") == metric).alias(name) for name, metric in _COVERED_METRICS.items()),
         )
     )
     so_far = with_running(
-        events,
+        ends.unionByName(readings, allowMissingColumns=True),
         ["patient_id"],
         slice_by=epoch_day("instant"),
         order_by=["instant", "side"],

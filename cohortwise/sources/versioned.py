@@ -123,7 +123,8 @@ class VersionedTable:
         if self._keys and len(versions) > 1:
             # Only the keys of the later versions are needed. While Spark finds those small enough to
             # broadcast, the first version, which is usually most of the table, is not shuffled at all.
+            later = self._scan(versions[1:]).groupBy(*self._keys).agg(F.max("version").alias("version"))
             same_key = " AND ".join(f"stored.`{key}` <=> later.`{key}`" for key in self._keys)
             is_replaced = F.expr(f"{same_key} AND stored.version < later.version")
-            rows = rows.alias("stored").join(self._scan(versions[1:]).alias("later"), is_replaced, "left_anti")
+            rows = rows.alias("stored").join(later.alias("later"), is_replaced, "left_anti")
         return rows.select(*self._schema)

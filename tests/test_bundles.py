@@ -213,6 +213,7 @@ def test_each_time_is_read_on_its_own(spark):
         "2011": datetime(2011, 1, 1),
         "2011-04": datetime(2011, 4, 1),
         "2011-04-09": datetime(2011, 4, 9),
+        "2011-04-09T23+02": datetime(2011, 4, 9, 21),
         "2011-04-09T23:30": datetime(2011, 4, 9, 23, 30),
         "2011-04-09T23:30Z": datetime(2011, 4, 9, 23, 30),
         "2011-04-09T23:30:00-05:00": datetime(2011, 4, 10, 4, 30),
