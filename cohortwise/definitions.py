@@ -25,7 +25,7 @@ DISEASES = tuple(DISEASE_KEYWORDS)
 # The measure by which each disease is diagnosed, and the value from which it suggests the disease.
 DISEASE_MARKERS = {
     "diabetes": ("hba1c", 6.5),
-    "hypertension": ("systolic_bp", 140),
+    "hypertension": ("systolic_bp", 140.0),
 }
 
 # Risk score: (inclusive lower bound, points) for each measured input, and points for each diagnosis.

@@ -52,7 +52,7 @@ def reading_date(name: str) -> Column:
 
 def suggests_disease(value: str = "value") -> Column:
     """Whether a value of the marker of the row's ``disease`` is at or above the diagnostic limit."""
-    return F.col(value) >= look_up("disease", {name: float(limit) for name, (_, limit) in DISEASE_MARKERS.items()})
+    return F.col(value) >= look_up("disease", {name: limit for name, (_, limit) in DISEASE_MARKERS.items()})
 
 
 def is_comorbid() -> Column:

@@ -1,6 +1,7 @@
 """Three data-driven segments of patients, to set beside the three hand-made risk categories."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +17,13 @@ _AXES = tuple(f"z_{name}" for name in FEATURES)
 Centre = tuple[float, ...]
 
 
+class _Clustering(NamedTuple):
+    """Centres to which rows go by distance, and by a centre's position the mean of its rows, if it has any."""
+
+    centres: list[Centre]
+    means: dict[int, Centre]
+
+
 def patient_segments(cohort: DataFrame, tolerance: float = 0.01, max_iterations: int = 100) -> DataFrame:
     """Number the rows with plausible age, BMI, pressure and HbA1c by segment, from the youngest segment up.
 
@@ -26,13 +34,12 @@ def patient_segments(cohort: DataFrame, tolerance: float = 0.01, max_iterations:
     shown = ["patient_id", *FEATURES, "risk_category"]
     rows = stage(cohort.where(is_plausible(*FEATURES)).select(*shown), "segment-rows")
     points = _standardized(rows)
-    means = [F.avg(axis) for axis in _AXES]
-    seeds = sorted(tuple(row[1:]) for row in points.groupBy("risk_category").agg(*means).collect())
+    seeds = sorted(tuple(row.mean) for row in points.groupBy("risk_category").agg(_mean_point()).collect())
     if not seeds:
         return rows.withColumn("segment", F.lit(1))
 
-    centres, member_means = _k_means(points, seeds, len(RISK_CATEGORIES), tolerance, max_iterations)
-    by_age = sorted(member_means, key=member_means.get)
+    centres, means = _k_means(points, seeds, len(RISK_CATEGORIES), tolerance, max_iterations)
+    by_age = sorted(means, key=means.get)
     return points.select(*shown, F.array_position(F.lit(by_age), _nearest(centres)).cast("int").alias("segment"))
 
 
@@ -48,6 +55,10 @@ def _standardized(rows: DataFrame) -> DataFrame:
     )
 
 
+def _mean_point() -> Column:
+    return F.array(*(F.avg(axis) for axis in _AXES)).alias("mean")
+
+
 def _squared_distances(centres: Sequence[Centre]) -> str:
     sums = (" + ".join(f"pow({axis} - ({at!r}D), 2)" for axis, at in zip(_AXES, centre)) for centre in centres)
     return f"array({', '.join(sums)})"
@@ -59,28 +70,34 @@ def _nearest(centres: Sequence[Centre]) -> Column:
     return F.expr(f"int(array_position({distances}, array_min({distances})) - 1)")
 
 
-def _k_means(
-    points: DataFrame, centres: list[Centre], k: int, tolerance: float, max_iterations: int
-) -> tuple[list[Centre], dict[int, Centre]]:
-    """Lloyd's iterations, one aggregate each. Gives the centres, and the mean of each one's members."""
-    complete = None
+def _assign(points: DataFrame, centres: list[Centre], earlier: _Clustering | None) -> tuple[_Clustering, float]:
+    """Put each row with its nearest centre, and tell what share of the rows that moves from ``earlier``."""
+    moved = F.col("cluster") != _nearest(earlier.centres) if earlier else F.lit(True)
+    clusters = (
+        points.withColumn("cluster", _nearest(centres))
+        .groupBy("cluster")
+        .agg(F.count("*").alias("n"), F.count_if(moved).alias("moved"), _mean_point())
+        .collect()
+    )
+    means = {row.cluster: tuple(row.mean) for row in sorted(clusters)}
+    return _Clustering(centres, means), sum(row.moved for row in clusters) / sum(row.n for row in clusters)
+
+
+def _k_means(points: DataFrame, centres: list[Centre], k: int, tolerance: float, max_iterations: int) -> _Clustering:
+    """Lloyd's iterations, one aggregate each.
+
+    The result is the last clustering but one, because the last iteration has measured how many of its rows
+    lie nearer to another cluster's mean.
+    """
+    candidate = None
     for _ in range(max_iterations):
-        moved = F.col("cluster") != _nearest(complete[0]) if complete else F.lit(True)
-        clusters = (
-            points.withColumn("cluster", _nearest(centres))
-            .groupBy("cluster")
-            .agg(F.count("*").alias("n"), F.count_if(moved).alias("moved"), *(F.avg(axis) for axis in _AXES))
-            .collect()
-        )
-        if complete and sum(row.moved for row in clusters) <= tolerance * sum(row.n for row in clusters):
-            break
-        means = {row.cluster: tuple(row[3:]) for row in sorted(clusters)}
-        state, centres = (centres, means), list(means.values())
-        outlier = _farthest_point(points, centres) if len(centres) < k else None
-        complete = None if outlier else state
-        if outlier:
-            centres.append(outlier)
-    return state
+        clustering, moved_share = _assign(points, centres, candidate)
+        if candidate and moved_share <= tolerance:
+            return candidate
+        candidate, centres = clustering, list(clustering.means.values())
+        if len(centres) < k and (outlier := _farthest_point(points, centres)):
+            candidate, centres = None, [*centres, outlier]
+    return clustering
 
 
 def _farthest_point(points: DataFrame, centres: Sequence[Centre]) -> Centre | None:

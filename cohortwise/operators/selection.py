@@ -31,7 +31,10 @@ def filter_gender(cohort: DataFrame, genders: Sequence[str]) -> DataFrame:
 
 
 def filter_age_range(cohort: DataFrame, age_min: int | None = None, age_max: int | None = None) -> DataFrame:
-    """The rows with an age in the range, ends included. An unknown age fails even without bounds."""
+    """The rows with an age in the range, ends included. An unknown age fails even without bounds.
+
+    A cohort that has no age column passes whole, as long as no bound is given.
+    """
     selected = cohort.where("age IS NOT NULL") if "age" in cohort.columns else cohort
     if age_min is not None:
         selected = selected.where(F.col("age") >= age_min)

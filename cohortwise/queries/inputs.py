@@ -37,10 +37,11 @@ def _is_stored_cohort(spark: SparkSession, data_dir: str) -> bool:
 def cohort_rows(
     spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE, metrics: Sequence[str] = METRICS
 ) -> DataFrame:
-    """The cohort with at least the given metrics. Its score is complete only if they include the scored ones."""
+    """The cohort with at least the given metrics. To be sure of a score, include all those that it uses."""
     if _is_stored_cohort(spark, data_dir):
         return load_cohort(spark, table_path(data_dir, "cohort"), as_of)
-    return cohort_from_tables(spark, data_dir, as_of, codes_for(metrics))
+    cohort = cohort_from_tables(spark, data_dir, as_of, codes_for(metrics))
+    return cohort if set(SCORED_METRICS) <= set(metrics) else cohort.drop("risk_score", "risk_category")
 
 
 def scored_patients(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:

@@ -10,7 +10,7 @@ import pytest
 
 from cohortwise.jobs import dashboard, dataset, executive, ingest, releases, sql_reports, studies
 from cohortwise.operators import reports
-from cohortwise.operators.selection import Selection
+from cohortwise.operators.selection import Selection, apply_selection
 from cohortwise.queries.catalog import equivalent_sql, named_queries
 from cohortwise.queries.cohort import cohort_build
 from cohortwise.schemas import COHORT
@@ -178,6 +178,10 @@ def test_the_dashboard_delivers_rows_and_points_and_skips_absent_columns(spark,
     assert {item for panel, item, *_ in panels if panel == "kpi"} == {"n", "hypertension_pct"}
     assert (narrow["patients"].count(), narrow["points"].count()) == (women.count(), 0)
 
+    cities = awkward_cohort.select("city")
+    panels = rows_of(dashboard.dashboard_panels(cities, apply_selection(cities, Selection())))
+    assert {panel for panel, *_ in panels} == {"kpi", "city"}
+
 
 def test_the_executive_summary_stores_its_side_tables(spark, awkward_dir, awkward_cohort, tmp_path):
     executive.write_executive_summary(awkward_cohort, tmp_path)
