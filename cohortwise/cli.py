@@ -44,6 +44,11 @@ def _deliver(rows: DataFrame, args: Arguments) -> None:
     _show(write_table(rows, args.output) if args.output else rows)
 
 
+def _report_merge(was_new: bool, args: Arguments) -> None:
+    outcome = "is now in" if was_new else "was skipped: a load of that name is already in"
+    print(f"The load '{args.load_name}' {outcome} {args.output_dir}")
+
+
 def _cohort_of(spark: SparkSession, args: Arguments) -> DataFrame:
     return dataset.cohort_from_tables(spark, args.data_dir, args.as_of)
 
@@ -123,13 +128,13 @@ def _merge_patients(spark: SparkSession, args: Arguments) -> None:
     # Rows that come straight from 'ingest' have no arrival time yet.
     arrival = F.coalesce("loaded_at", F.current_timestamp())
     patients = read_table(spark, args.data_dir, "patients").withColumn("loaded_at", arrival)
-    PatientMaster(spark, args.output_dir).merge(args.load_name, patients)
+    _report_merge(PatientMaster(spark, args.output_dir).merge(args.load_name, patients), args)
 
 
 def _merge_cohort(spark: SparkSession, args: Arguments) -> None:
     """Merge the entity tables of one load into the stored cohort."""
     load = read_tables(spark, args.data_dir, *dataset.COHORT_TABLES)
-    IncrementalCohort(spark, args.output_dir, args.as_of).merge(args.load_name, *load)
+    _report_merge(IncrementalCohort(spark, args.output_dir, args.as_of).merge(args.load_name, *load), args)
 
 
 def _stream(spark: SparkSession, args: Arguments) -> None:

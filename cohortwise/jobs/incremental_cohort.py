@@ -34,13 +34,13 @@ class IncrementalCohort:
         self._facts = VersionedTable(spark, folders.child(folder, "facts"), _FACTS)
         self._rows = VersionedTable(spark, folders.child(folder, "cohort"), {**COHORT, **_ROW_KEY}, list(_ROW_KEY))
 
-    def merge(self, load_name: str, patients: DataFrame, conditions: DataFrame, observations: DataFrame) -> None:
+    def merge(self, load_name: str, patients: DataFrame, conditions: DataFrame, observations: DataFrame) -> bool:
         """Add a load's patient records, and score again the stored ones that it has facts for.
 
-        A load that was finished before is skipped, and one that was interrupted is completed.
+        A load that was interrupted is completed. One that was finished before is skipped, which gives False.
         """
         if self._rows.has_commit(load_name):
-            return
+            return False
         self._facts.commit(load_name, merge_facts(fact_rows(conditions, observations)))
 
         with_new_facts = self._facts.read_commit(load_name).select("patient_id")
@@ -52,6 +52,7 @@ class IncrementalCohort:
         # Numbers are given after the last shuffle, where a retried task can only replace its own rows.
         numbered = scored.withColumn("row_number", F.coalesce("row_number", F.monotonically_increasing_id()))
         self._rows.commit(load_name, numbered)
+        return True
 
     def read(self) -> DataFrame:
         """The cohort of all finished loads."""

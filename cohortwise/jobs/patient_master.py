@@ -20,8 +20,10 @@ class PatientMaster:
         self.records = VersionedTable(spark, folders.child(folder, "records"), schema, keys=["patient_id"])
         self.unidentified = VersionedTable(spark, folders.child(folder, "unidentified"), _RECORD)
 
-    def merge(self, load_name: str, patients: DataFrame) -> None:
-        """Insert a load's new ids and update its known ones. Merging a load again changes nothing."""
+    def merge(self, load_name: str, patients: DataFrame) -> bool:
+        """Insert a load's new ids and update its known ones. False if a load of this name was merged before."""
+        if self.records.has_commit(load_name):
+            return False
         self.unidentified.commit(load_name, patients.where("patient_id IS NULL"))
         arrived = patients.where("patient_id IS NOT NULL").selectExpr(*_RECORD, "loaded_at AS first_loaded_at")
         current = (
@@ -31,6 +33,7 @@ class PatientMaster:
             .select("patient_id", "record.*", "first_loaded_at")
         )
         self.records.commit(load_name, current)
+        return True
 
     def compact(self) -> None:
         """Fold the loads so far into one version, which makes reading cheaper."""

@@ -54,15 +54,21 @@ def start(
 
     With an ``interval`` such as '1 minute' the stream runs on. Without, it ends when it has caught up.
     """
+    spark = stream.sparkSession
+    checkpoint = folders.child(output_dir, "_checkpoint")
+    # Batches would be numbered from 0 again, and be taken for replays of those that are stored.
+    if not folders.exists(spark, checkpoint) and folders.count_matching(spark, output_dir, "{version=*,*/version=*}"):
+        raise FileExistsError(f"'{output_dir}' holds tables but no checkpoint; start the stream in a new folder")
+
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = (
         stream.writeStream.outputMode("update")
-        .option("checkpointLocation", folders.child(output_dir, "_checkpoint"))
+        .option("checkpointLocation", checkpoint)
         .foreachBatch(store)
         .trigger(**trigger)
     )
     # A stream copies the session's settings as it starts.
-    with _defaults(stream.sparkSession, _STATE_SETTINGS):
+    with _defaults(spark, _STATE_SETTINGS):
         return writer.start()
 
 

@@ -51,8 +51,9 @@ def test_from_bundles_to_entity_tables_and_their_readers(run, inbox, tmp_path):
     assert "1 rows were withheld" in run("anonymize", tables, tmp_path / "release")
     assert "roc_auc" in run("screening-model", tables, tmp_path / "model")
 
-    run("merge-patients", "monday", tables, tmp_path / "master")
-    run("merge-cohort", "monday", tables, tmp_path / "stored", "2020-06-01")
+    for outcome in ("is now in", "was skipped"):
+        assert outcome in run("merge-patients", "monday", tables, tmp_path / "master")
+        assert outcome in run("merge-cohort", "monday", tables, tmp_path / "stored", "2020-06-01")
     run("compact", tmp_path / "master" / "records")
     assert "Alpha" in run("current", tmp_path / "master" / "records")
     assert "modéré" in run("current", tmp_path / "stored" / "cohort")
@@ -72,6 +73,11 @@ def test_streams(run, awkward_dir, tmp_path, stream, table, column):
     assert column in run("current", tmp_path / table)
 
 
+def test_a_stream_of_bundle_files(run, inbox, tmp_path):
+    run("stream", "bundle-folder", inbox, tmp_path / "live", "--files-per-batch", "1")
+    assert "Diabetes" in run("current", tmp_path / "live" / "conditions")
+
+
 def test_a_user_error_is_a_message_and_a_status(run, tmp_path):
     assert "No cohort export" in run("reports", tmp_path / "nowhere", tmp_path / "out", status=1)
     assert "screenings.parquet" in run("query", "risk_score", tmp_path, status=1)

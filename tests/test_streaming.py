@@ -126,6 +126,16 @@ def test_a_running_stream_updates_its_table_and_leaves_the_session_alone(spark,
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
+@pytest.mark.parametrize(
+    ("name", "start", "stored"),
+    [("observations", measurements.latest_values, "."), ("bundle_files", ingest_stream, "patients")],
+)
+def test_tables_without_their_checkpoint_are_refused(spark, awkward_dir, tmp_path, name, start, stored):
+    (tmp_path / stored / "version=0" / "commit=batch-0").mkdir(parents=True)
+    with pytest.raises(FileExistsError, match="no checkpoint"):
+        start(stream_table(spark, awkward_dir, name), tmp_path)
+
+
 def test_the_state_advances_even_if_no_patient_can_be_alerted(spark, tmp_path):
     def run(part, value, patients):
         rows = [reading("p1", "hba1c", value, "2024-01-01")]
