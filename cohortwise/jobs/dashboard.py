@@ -44,14 +44,14 @@ def dashboard_panels(cohort: DataFrame, selected: DataFrame) -> DataFrame:
 def refresh_dashboard(
     spark: SparkSession, export_path: str, output_dir: str, selection: Selection = Selection()
 ) -> dict[str, DataFrame]:
-    """From one reading of a cohort export, store ``panels``, the selected ``patients`` and their ``points``."""
+    """From one reading of a cohort export, store ``panels``, ``selected_patients`` and their ``points``."""
     cohort = stage(read_cohort_csv(spark, export_path), "cohort")
     selected = apply_selection(cohort, selection)
     # An export without BMI or pressure has no points. The table is still written, so none are left over.
     absent = {name: F.lit(None).cast("double") for name in ("bmi", "systolic_bp") if name not in cohort.columns}
     tables = {
         "panels": dashboard_panels(cohort, selected),
-        "patients": selected,
+        "selected_patients": selected,
         "points": bmi_bp_points(selected.withColumns(absent)),
     }
     return write_tables(tables, output_dir)

@@ -108,14 +108,16 @@ def inpatient_stays(encounters: DataFrame) -> DataFrame:
         .groupBy("patient_id", "instant")
         .agg(F.sum("change").alias("change"), F.expr("count_if(change > 0) AS starts"))
     )
-    # A stay starts where no period was open, and ends where none is left open.
-    borders = with_running(
+    # Just before each instant: how many periods are open, and how many have started so far.
+    timeline = with_running(
         instants,
         ["patient_id"],
         slice_by=epoch_day("instant"),
         order_by=["instant"],
         before={"open": (F.sum, "change"), "started": (F.sum, "starts")},
-    ).fillna(0, ["open", "started"]).where("open = 0 OR open + change = 0")
+    )
+    # A stay starts where no period was open, and ends where none is left open.
+    borders = timeline.fillna(0, ["open", "started"]).where("open = 0 OR open + change = 0")
 
     # Going backwards in time, each start learns of the nearest end and the nearest start after it.
     own_end = F.expr("if(open + change = 0, struct(instant, started + starts AS started), NULL)")

@@ -48,9 +48,7 @@ def read_inbox(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread_over_cores(read_table(spark, data_dir, "bundle_files"), "file_name")
 
 
-def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
-) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """One table of a data folder as a stream, which delivers each part file once as it appears."""
     reader = spark.readStream.schema(ddl(TABLES[name])).option("maxFilesPerTrigger", files_per_batch or _BATCH_FILES)
     # The file source takes a plain path for a folder. A glob lets the table be a single file too.

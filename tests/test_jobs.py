@@ -169,14 +169,14 @@ def test_the_dashboard_delivers_rows_and_points_and_skips_absent_columns(spark,
         return dashboard.refresh_dashboard(spark, tmp_path / "export", tmp_path / "out", selection)
 
     full = refresh(awkward_cohort)
-    assert full["patients"].count() == women.where("diabetes").count() > 0
+    assert full["selected_patients"].count() == women.where("diabetes").count() > 0
     assert full["points"].count() == women.where("diabetes AND bmi + systolic_bp IS NOT NULL").count() > 0
 
     narrow = refresh(awkward_cohort.select("age", "gender", "hypertension"))
     panels = rows_of(narrow["panels"])
     assert {panel for panel, *_ in panels} == {"gender_option", "age_bound", "kpi", "age"}
     assert {item for panel, item, *_ in panels if panel == "kpi"} == {"n", "hypertension_pct"}
-    assert (narrow["patients"].count(), narrow["points"].count()) == (women.count(), 0)
+    assert (narrow["selected_patients"].count(), narrow["points"].count()) == (women.count(), 0)
 
     cities = awkward_cohort.select("city")
     panels = rows_of(dashboard.dashboard_panels(cities, apply_selection(cities, Selection())))
