@@ -64,6 +64,16 @@ def count_matching(spark: SparkSession, folder: str, pattern: str) -> int:
     return len(_glob(spark, folder, pattern))
 
 
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small new file. An existing one is refused."""
+    file_system, location = _resolve(spark, path)
+    stream = file_system.create(location, False)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+
+
 def pinned_setting(spark: SparkSession, folder: str, name: str) -> str | None:
     """The value that :func:`pin_setting` recorded in a folder, if any."""
     markers = matching(spark, folder, f"_{name}-*")
