@@ -33,27 +33,35 @@ def cyclic_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
     return ranked.select("source", F.lit([float(weight) for weight in cycle])[turn.cast("int")].alias("weight"))
 
 
-def plan_mix(docs: DataFrame, weights: DataFrame, budget: float = 1.0, max_copies: int = 3, seed: int = 0) -> DataFrame:
+def plan_mix(
+    docs: DataFrame, weights: DataFrame, budget: float = 1.0, max_copies: int = 3, seed: int = 0, unbiased: bool = False
+) -> DataFrame:
     """Decide how often the mix takes each row of ``docs`` (``doc_id``, ``source``, ``text``).
 
     The sources share ``budget`` times all words by ``weights`` (``source``, ``weight``). No target exceeds
-    ``max_copies`` times its source, and the excess goes to the others by weight. Each source then gets its target
-    to within half a document, and the same rows and seed give the same plan however they are partitioned.
+    ``max_copies`` times its source, and the excess goes to the others by weight. The same rows and seed give
+    the same plan however they are partitioned.
+
+    The one document that is left in each source is rounded to the nearer side, which keeps the source within half a
+    document of its target but shifts that document's chance. If ``unbiased``, it is drawn like all others and the
+    source may miss by a whole document; that is the better choice for very many small sources.
 
     Returns per row ``doc_id``, ``size`` in words, ``source_size``, ``target``, the words ``taken``, ``source`` and
     ``copies``; other columns are ignored. Null is a source like any other, and a source without a weight gives
     nothing. A null or blank text has size 0 and is not taken. Rows that agree in id, source and text are decided
     together, as one document. An empty table gives no rows.
     """
-    units = _decide(docs, weights, budget, max_copies, seed)
+    units = _decide(docs, weights, budget, max_copies, seed, unbiased)
     rows = lookup_join(docs.select("doc_id", "source", _unit()), units, "unit")
     taken = (F.col("size") * F.col("copies")).alias("taken")
     return rows.select("doc_id", "size", "source_size", "target", taken, "source", "copies")
 
 
-def mix(docs: DataFrame, weights: DataFrame, budget: float = 1.0, max_copies: int = 3, seed: int = 0) -> DataFrame:
+def mix(
+    docs: DataFrame, weights: DataFrame, budget: float = 1.0, max_copies: int = 3, seed: int = 0, unbiased: bool = False
+) -> DataFrame:
     """The mix itself: every row, with all its columns unchanged, as many times as :func:`plan_mix` says."""
-    taken = _decide(docs, weights, budget, max_copies, seed).where("copies > 0").select("unit", "copies")
+    taken = _decide(docs, weights, budget, max_copies, seed, unbiased).where("copies > 0").select("unit", "copies")
     rows = lookup_join(docs.select(F.struct("*").alias("row"), _unit()), taken, "unit", how="inner")
     return rows.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
 
@@ -63,7 +71,9 @@ def _unit() -> Column:
     return F.struct("doc_id", "source", F.xxhash64("text").alias("text_hash")).alias("unit")
 
 
-def _decide(docs: DataFrame, weights: DataFrame, budget: float, max_copies: int, seed: int) -> DataFrame:
+def _decide(
+    docs: DataFrame, weights: DataFrame, budget: float, max_copies: int, seed: int, unbiased: bool
+) -> DataFrame:
     """Per ``unit``: ``size``, ``source_size``, ``target`` and ``copies``."""
     size = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(WORD_PATTERN)).cast("bigint")
     sized = docs.select(_unit(), F.struct("source").alias("origin"), size.alias("size"))
@@ -75,7 +85,7 @@ def _decide(docs: DataFrame, weights: DataFrame, budget: float, max_copies: int,
         {"copies": F.floor(rate).cast("int"), "mass": (rate - F.floor(rate)) * F.col("words")}
     )
     widest = sources.agg(F.max("leaves")).first()[0] or 1
-    rounded = _round_pivotally(rated.where("mass > 0"), widest, seed)
+    rounded = _round_pivotally(rated.where("mass > 0"), widest, seed, unbiased)
     return union_all([rounded, rated.where("mass = 0")]).select("unit", "size", "source_size", "target", "copies")
 
 
@@ -100,7 +110,7 @@ def _targets(units: DataFrame, weights: DataFrame, budget: float, max_copies: in
         level = raised
 
 
-def _round_pivotally(units: DataFrame, leaves: int, seed: int) -> DataFrame:
+def _round_pivotally(units: DataFrame, leaves: int, seed: int, unbiased: bool) -> DataFrame:
     """Raise ``copies`` by one for the units whose mass ends up full. ``leaves`` is the width of the widest tree."""
     entrant = F.struct(
         F.xxhash64(F.lit(seed), "unit").alias("ticket"),
@@ -116,9 +126,10 @@ def _round_pivotally(units: DataFrame, leaves: int, seed: int) -> DataFrame:
         entrants = outcomes.selectExpr("origin", f"node DIV {_ENTRANTS_PER_NODE} AS node", "outcome.holder AS entrant")
         nodes = math.ceil(nodes / _ENTRANTS_PER_NODE) if nodes > 1 else 0
 
-    # A settled mass is all or nothing. The one left at a root goes to whichever is nearer.
+    # A settled mass is all or nothing, so the bar matters only for the one that is left at a root.
+    bar = (1 - uniform(seed, "ticket") if unbiased else 0.5) * F.col("words")
     everyone = union_all([*settled, entrants.select("entrant.*")])
-    return everyone.withColumn("copies", F.col("copies") + (2 * F.col("mass") >= F.col("words")).cast("int"))
+    return everyone.withColumn("copies", F.col("copies") + (F.col("mass") >= bar).cast("int"))
 
 
 def _play(lineup: Column, seed: int, level: int) -> Column:

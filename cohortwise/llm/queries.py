@@ -18,6 +18,56 @@ from cohortwise.sources.tables import table_path
 CONTEXT_TOKENS = 512
 SOURCE_WEIGHTS = (5, 2, 1)
 
+# DuckDB SQL for as much of each result as SQL can state plainly. The tests hold the queries to it.
+NEAREST_VECTORS_SQL = """
+WITH vectors AS (
+    SELECT vec_id, [floor(256 * x::DOUBLE) FOR x IN embedding] AS steps
+    FROM embeddings
+    WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
+)
+SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INTEGER AS rank, vec_id, score
+FROM (
+    SELECT asking.vec_id AS query_id, item.vec_id, list_inner_product(asking.steps, item.steps)::BIGINT AS score
+    FROM vectors asking JOIN vectors item ON asking.vec_id <> item.vec_id
+    WHERE asking.vec_id % 50 = 0
+)
+QUALIFY rank <= 5
+"""
+COSINE_LINKS_SQL = """
+SELECT own.vec_id, count(other.vec_id) AS n_links
+FROM embeddings own
+LEFT JOIN embeddings other
+  ON own.label = other.label AND own.vec_id <> other.vec_id
+ AND list_cosine_similarity(own.embedding::DOUBLE[], other.embedding::DOUBLE[]) >= 0.93
+GROUP BY own.vec_id
+"""
+PAGE_STORAGE_SQL = """
+SELECT page_id, strlen(coalesce(html, '')) AS payload_bytes,
+       nullif(max(page_id) OVER (PARTITION BY coalesce(html, '')), page_id) AS refers_to,
+       if(refers_to IS NULL, 'response', 'revisit') AS record_type
+FROM pages
+"""
+SOURCE_TARGETS_SQL = r"""
+WITH sized AS (
+    SELECT doc_id, source, len(regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+')) AS size FROM documents
+),
+sources AS (
+    SELECT source, sum(size)::BIGINT AS source_size,
+           [5, 2, 1][(row_number() OVER (ORDER BY source NULLS LAST) - 1) % 3 + 1] AS weight
+    FROM sized
+    GROUP BY source
+),
+-- The words per unit of weight if all sources that reach their cap sooner than this one are capped.
+levels AS (
+    SELECT (sum(source_size) OVER () - 3 * (sum(source_size) OVER so_far - source_size))
+           / (sum(weight) OVER () - sum(weight) OVER so_far + weight) AS level
+    FROM sources
+    WINDOW so_far AS (ORDER BY source_size / weight ROWS UNBOUNDED PRECEDING)
+)
+SELECT doc_id, size, source_size, least(3 * source_size, weight * (SELECT max(level) FROM levels))::DOUBLE AS target
+FROM sized JOIN sources ON sized.source IS NOT DISTINCT FROM sources.source
+"""
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """``documents``, ``labels``, ``embeddings`` or ``pages``, with whatever columns it has."""
