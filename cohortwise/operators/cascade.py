@@ -1,4 +1,9 @@
-"""Where patients are lost between the first sign of a disease and having it under control."""
+"""Where patients are lost between the first sign of a disease and having it under control.
+
+Both analyses look at the day ``as_of``. A dated diagnosis counts from its onset, and an undated one always. Readings
+are harmonized first, so that a healthy value on another scale is no sign of disease. The dead are left out: deaths
+have no date, so there is no telling how long they waited.
+"""
 
 from datetime import date
 
@@ -9,17 +14,19 @@ from cohortwise.definitions import DISEASES
 from cohortwise.functions.clinical import reading, reading_date, suggests_disease
 from cohortwise.functions.dates import DAYS_PER_YEAR, utc_date
 from cohortwise.functions.rates import percent
-from cohortwise.operators.cohort import living_ids, registered_ids
+from cohortwise.operators.cohort import living_ids
 from cohortwise.operators.facts import diagnosis_rows
+from cohortwise.operators.harmonization import harmonized_readings
 from cohortwise.operators.trends import marker_readings
 from cohortwise.plans.frames import one_row_each, with_every_label
 
 _KEYS = ["patient_id", "disease"]
 
 
-def _diagnoses(conditions: DataFrame) -> DataFrame:
-    """One row per patient and flagged disease, with the day of its first onset if any is recorded."""
-    flagged = diagnosis_rows(conditions, keys=["patient_id", "onset_date"])
+def _diagnoses(conditions: DataFrame, as_of: date) -> DataFrame:
+    """One row per patient and disease diagnosed by ``as_of``, with the day of its first onset if any is recorded."""
+    so_far = conditions.where(F.isnull("onset_date") | (utc_date("onset_date") <= F.lit(as_of)))
+    flagged = diagnosis_rows(so_far, keys=["patient_id", "onset_date"])
     return (
         flagged.select("patient_id", "onset_date", one_row_each("disease", {d: {"raised": d} for d in DISEASES}))
         .where("raised")
@@ -29,7 +36,7 @@ def _diagnoses(conditions: DataFrame) -> DataFrame:
 
 
 def _markers_until(observations: DataFrame, as_of: date) -> DataFrame:
-    return marker_readings(observations).where(utc_date("effective_date") <= F.lit(as_of))
+    return marker_readings(harmonized_readings(observations, as_of))
 
 
 def care_cascade(
@@ -54,7 +61,7 @@ def care_cascade(
         "n_controlled": F.col("diagnosed") & is_recent & ~is_high,
     }
     counts = (
-        latest.join(_diagnoses(conditions), _KEYS, "full")
+        latest.join(_diagnoses(conditions, as_of), _KEYS, "full")
         .join(living_ids(patients), "patient_id")
         .groupBy("disease")
         .agg(*(F.count_if(reached).alias(step) for step, reached in steps.items()))
@@ -65,7 +72,7 @@ def care_cascade(
 
 
 def diagnosis_delay(patients: DataFrame, conditions: DataFrame, observations: DataFrame, as_of: date) -> DataFrame:
-    """How long patients wait for a diagnosis after their first suggestive reading, as a Kaplan-Meier curve.
+    """How long living patients wait for a diagnosis after their first suggestive reading, as a Kaplan-Meier curve.
 
     There is a row for each number of ``days`` after which someone was diagnosed. A patient who is still
     undiagnosed on ``as_of`` counts as waiting until then. Patients who were diagnosed before the reading,
@@ -78,11 +85,11 @@ def diagnosis_delay(patients: DataFrame, conditions: DataFrame, observations: Da
         .agg(utc_date(F.min("effective_date")).alias("sign_day"))
     )
     waits = (
-        first_signs.join(_diagnoses(conditions), _KEYS, "left")
+        first_signs.join(_diagnoses(conditions, as_of), _KEYS, "left")
         .where("diagnosed IS NULL OR onset_day >= sign_day")
-        .join(registered_ids(patients), "patient_id")
-        .groupBy("disease", F.datediff(F.least("onset_day", F.lit(as_of)), "sign_day").alias("days"))
-        .agg(F.count("*").alias("ended"), F.count_if(F.col("onset_day") <= F.lit(as_of)).alias("n_diagnosed"))
+        .join(living_ids(patients), "patient_id")
+        .groupBy("disease", F.datediff(F.coalesce("onset_day", F.lit(as_of)), "sign_day").alias("days"))
+        .agg(F.count("*").alias("ended"), F.count("onset_day").alias("n_diagnosed"))
     )
     # The windows see one row per length of wait in days.
     by_days = Window.partitionBy("disease").orderBy("days")

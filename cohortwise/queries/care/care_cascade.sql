@@ -1,6 +1,7 @@
 WITH living AS (
-    SELECT patient_id, disease, bool_or(is_case) AS diagnosed
+    SELECT patient_id, disease, diagnosed
     FROM {{cohort_by_disease}}
+    LEFT JOIN {{diagnoses_so_far}} USING (patient_id, disease)
     GROUP BY ALL
     HAVING NOT bool_or(deceased)
 ),

@@ -1,12 +1,13 @@
 WITH waits AS (
     SELECT disease,
-           least(onset_date::DATE, DATE '2026-08-18') - sign_day AS days,
-           coalesce(onset_date < TIMESTAMP '2026-08-19', false) AS diagnosed
+           coalesce(onset_day, DATE '2026-08-18') - sign_day AS days,
+           diagnosed
     FROM (SELECT patient_id, disease, min(effective_date)::DATE AS sign_day
           FROM {{marker_readings}} WHERE is_high GROUP BY ALL)
-    JOIN (SELECT DISTINCT patient_id, disease, is_case FROM {{cohort_by_disease}}) USING (patient_id, disease)
-    LEFT JOIN {{first_onsets}} USING (patient_id, disease)
-    WHERE NOT is_case OR onset_date::DATE >= sign_day
+    JOIN (SELECT patient_id, disease FROM {{cohort_by_disease}} GROUP BY ALL HAVING NOT bool_or(deceased))
+         USING (patient_id, disease)
+    LEFT JOIN {{diagnoses_so_far}} USING (patient_id, disease)
+    WHERE diagnosed IS NULL OR onset_day >= sign_day
 ),
 steps AS (
     SELECT steps.disease, steps.days::INTEGER AS days, count(*) AS n_waiting,

@@ -93,6 +93,23 @@ def test_a_patient_who_is_still_waiting_counts_only_for_the_days_waited(spark):
     assert_same_rows([row[1:] for row in curve], [(10, 4, 1, 75.0), (30, 2, 1, 37.5), (40, 1, 1, 0.0)])
 
 
+def test_a_diagnosis_counts_in_the_cascade_from_its_onset(spark):
+    diagnosed = diabetes_since(spark, old="2020-01-01T23:59:59", new="2020-01-02", undated=None)
+    tables = people(spark, "old", "new", "undated"), diagnosed, table(spark, "observations")
+    days = [date(2019, 12, 31), date(2020, 1, 1), date(2020, 1, 2)]
+    assert [cascade.care_cascade(*tables, day).first().n_diagnosed for day in days] == [1, 2, 3]
+
+
+def test_neither_the_dead_nor_healthy_values_on_another_scale_wait_for_a_diagnosis(spark):
+    values = {"ill": 53.0, "later": 53.0, "dead": 53.0, "healthy": 35.0}
+    rows = [reading(who, "hba1c", value, "2026-01-01", unit="mmol/mol") for who, value in values.items()]
+    patients = people(spark, *values).union(table(spark, "patients", [{"patient_id": "dead", "deceased": True}]))
+    tables = patients, diabetes_since(spark, ill="2026-01-11", later="2026-08-19"), table(spark, "observations", rows)
+
+    assert_same_rows(rows_of(cascade.diagnosis_delay(*tables, AS_OF)), [("diabetes", 10, 2, 1, 50.0)])
+    assert rows_of(cascade.care_cascade(*tables, AS_OF))[0] == ("diabetes", 2, 1, 1, 0, 0.0)
+
+
 def test_other_scales_are_converted_and_impossible_readings_dropped(spark):
     readings = [
         reading("ifcc", "hba1c", 48.0, "2024-01-01", unit="mmol/mol"),
