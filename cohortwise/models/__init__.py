@@ -2,3 +2,7 @@
 
 Fitting runs Spark jobs, so unlike most operators these functions are not lazy.
 """
+
+
+class NotConvergedError(ValueError):
+    """A fit used up its iterations without settling, so its result is not to be trusted."""

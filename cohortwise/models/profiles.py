@@ -12,8 +12,6 @@ from cohortwise.models.screening import is_held_out
 from cohortwise.plans.frames import literal_frame, one_row_each
 from cohortwise.plans.staging import stage
 
-MAX_CONDITIONS = 3
-
 _TEXT_ATTRIBUTES = ("gender", "state")
 _SCHEMA = {
     "rank": "int",
@@ -30,9 +28,9 @@ _ASSURED_RATE = "(cases + 1.92D - 1.96D * sqrt(cases * (1 - cases / n) + 0.96D))
 
 
 def vulnerable_profiles(
-    cohort: DataFrame, max_profiles: int = 5, min_share: float = 0.01, min_patients: int = 10
+    cohort: DataFrame, max_profiles: int = 5, min_share: float = 0.01, min_patients: int = 10, max_conditions: int = 3
 ) -> DataFrame:
-    """A short list of profiles, each a SQL condition on up to three attributes of the cohort.
+    """A short list of profiles, each a SQL condition on up to ``max_conditions`` attributes of the cohort.
 
     Each step tries every profile and takes the one with the highest assured rate of comorbidity among the
     patients whom no earlier profile covers, so the list does not repeat itself. It ends when no profile of
@@ -54,7 +52,7 @@ def vulnerable_profiles(
 
     profiles = []
     while cases and len(profiles) < max_profiles:
-        best = _best_profile(uncovered, max(min_patients, min_share * size), cases / size)
+        best = _best_profile(uncovered, max(min_patients, min_share * size), cases / size, max_conditions)
         if best is None:
             break
         profiles.append(best)
@@ -80,12 +78,12 @@ def _matches(profile: Sequence[str]) -> Column:
     return F.size(F.array_except(F.lit(list(profile)), "traits.test")) == 0
 
 
-def _best_profile(cells: DataFrame, min_size: float, rate_to_beat: float) -> list[str] | None:
+def _best_profile(cells: DataFrame, min_size: float, rate_to_beat: float, max_conditions: int) -> list[str] | None:
     # A profile grows by attributes in alphabetical order, so each is built once. A null step ends it.
     grown = cells.selectExpr("n", "cases", "traits", "explode(traits) AS last").selectExpr(
         "*", "array(last.test) AS profile"
     )
-    for _ in range(MAX_CONDITIONS - 1):
+    for _ in range(max_conditions - 1):
         grown = (
             grown.selectExpr("*", "explode(array_append(traits, NULL)) AS step")
             .where("step IS NULL OR step.attribute > last.attribute")

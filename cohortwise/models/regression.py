@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 # Each term's name and its SQL expression, which must never be null.
 Terms = Mapping[str, str]
 
-_MAX_ITERATIONS = 30
+MAX_ITERATIONS = 30
 
 
 @dataclass(frozen=True)
@@ -56,14 +56,21 @@ def fit_least_squares(rows: DataFrame, target: str, terms: Terms) -> Fit | None:
     return Fit(terms, intercept, dict(zip(terms, slopes)))
 
 
-def fit_logistic(rows: DataFrame, label: str, terms: Terms, weight: str = "1", ridge: float = 0.0) -> Fit:
+def fit_logistic(
+    rows: DataFrame,
+    label: str,
+    terms: Terms,
+    weight: str = "1",
+    ridge: float = 0.0,
+    max_iterations: int = MAX_ITERATIONS,
+) -> Fit:
     """Logistic regression with an intercept, by reweighted least squares: a handful of passes over ``rows``."""
     features = array_to_vector(F.array(*(F.expr(f"double({term})") for term in terms.values())))
     examples = rows.select(
         features.alias("features"), F.expr(f"double({label}) AS label"), F.expr(f"double({weight}) AS weight")
     )
     model = GeneralizedLinearRegression(
-        family="binomial", weightCol="weight", regParam=ridge, maxIter=_MAX_ITERATIONS, tol=1e-8
+        family="binomial", weightCol="weight", regParam=ridge, maxIter=max_iterations, tol=1e-8
     ).fit(examples)
     slopes = dict(zip(terms, model.coefficients.toArray().tolist()))
-    return Fit(terms, model.intercept, slopes, converged=model.summary.numIterations < _MAX_ITERATIONS)
+    return Fit(terms, model.intercept, slopes, converged=model.summary.numIterations < max_iterations)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from cohortwise.definitions import METRICS
 from cohortwise.functions.clinical import is_plausible
+from cohortwise.models import NotConvergedError
 from cohortwise.models.regression import Terms, fit_logistic
 from cohortwise.plans.ranks import value_slice
 from cohortwise.plans.running import with_running
@@ -37,11 +38,12 @@ def _terms() -> Terms:
     return terms
 
 
-def diabetes_probabilities(cohort: DataFrame) -> DataFrame:
+def diabetes_probabilities(cohort: DataFrame, max_iterations: int = 100) -> DataFrame:
     """One row per patient id, with the probability of diabetes from demographics and measures.
 
     A logistic regression learns from the patients who are not held out. It never sees the risk score,
-    which contains the answer, and it takes an implausible value for an unknown one.
+    which contains the answer, and it takes an implausible value for an unknown one. It fails if
+    ``max_iterations`` are not enough.
     """
     people = stage(
         cohort.where("patient_id IS NOT NULL")
@@ -58,7 +60,10 @@ def diabetes_probabilities(cohort: DataFrame) -> DataFrame:
     training = people.where("NOT held_out")
     size, cases = training.selectExpr("count(*)", "count_if(diabetes)").first()
     if 0 < cases < size:
-        probability = 1 / (1 + F.exp(-fit_logistic(training, "diabetes", _terms(), ridge=_RIDGE).linear_predictor()))
+        fit = fit_logistic(training, "diabetes", _terms(), ridge=_RIDGE, max_iterations=max_iterations)
+        if not fit.converged:
+            raise NotConvergedError(f"The screening model was still changing after {max_iterations} iterations")
+        probability = 1 / (1 + F.exp(-fit.linear_predictor()))
     else:
         probability = F.lit((cases + 1) / (size + 2))
     return people.select("patient_id", "diabetes", "held_out", probability.alias("probability"))

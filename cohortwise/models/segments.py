@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from cohortwise.definitions import RISK_CATEGORIES
 from cohortwise.functions.clinical import is_plausible
+from cohortwise.models import NotConvergedError
 from cohortwise.plans.staging import stage
 
 # Age comes first, so sorting centres sorts segments by their mean age.
@@ -29,7 +30,7 @@ def patient_segments(cohort: DataFrame, tolerance: float = 0.01, max_iterations:
 
     This is k-means on the standardised measures, until at most the fraction ``tolerance`` of the rows would
     still move. It starts from the means of the risk categories. That needs no random seed, and it makes
-    sure that the segments are at least as compact as the categories.
+    sure that the segments are at least as compact as the categories. It fails if ``max_iterations`` are not enough.
     """
     shown = ["patient_id", *FEATURES, "risk_category"]
     rows = stage(cohort.where(is_plausible(*FEATURES)).select(*shown), "segment-rows")
@@ -97,7 +98,7 @@ def _k_means(points: DataFrame, centres: list[Centre], k: int, tolerance: float,
         candidate, centres = clustering, list(clustering.means.values())
         if len(centres) < k and (outlier := _farthest_point(points, centres)):
             candidate, centres = None, [*centres, outlier]
-    return clustering
+    raise NotConvergedError(f"The segments were still moving after {max_iterations} iterations")
 
 
 def _farthest_point(points: DataFrame, centres: Sequence[Centre]) -> Centre | None:

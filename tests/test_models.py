@@ -5,7 +5,7 @@ import random
 import numpy as np
 import pytest
 
-from cohortwise.models import breakpoints, disease_factors, imputation, profiles, screening, segments
+from cohortwise.models import NotConvergedError, breakpoints, disease_factors, imputation, profiles, screening, segments
 from cohortwise.queries.cohort import cohort_build
 from tests.comparison import assert_same_rows, rows_of
 from tests.samples import cohort
@@ -185,3 +185,9 @@ def test_profiles_are_true_to_the_cohort_and_hold_on_unseen_patients(realistic):
         members = realistic.where(row.profile)
         assert (row.n, row.n_comorbid) == (members.count(), members.where("diabetes AND hypertension").count())
         assert row.lift == pytest.approx(row.comorbidity_pct / overall_pct) and row.lift > 1
+
+
+@pytest.mark.parametrize("fit", [segments.patient_segments, screening.diabetes_probabilities])
+def test_a_fit_that_runs_out_of_iterations_fails(spark, awkward_dir, fit):
+    with pytest.raises(NotConvergedError, match="after 1 iterations"):
+        fit(cohort_build(spark, awkward_dir), max_iterations=1)
