@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable, Mapping
 from functools import reduce
+from itertools import batched
 from operator import or_
 
 from pyspark.sql import Column
@@ -17,7 +18,11 @@ _UNDATED = 2**63 - 1
 def mentions(label: ColumnOrName, keywords: Iterable[str]) -> Column:
     """Whether a label, lower-cased, contains any of the keywords as literal text. Never null."""
     text = F.lower(F.coalesce(label, F.lit("")))
-    return reduce(or_, (text.contains(keyword) for keyword in keywords), F.lit(False))
+    tests = [text.contains(keyword) for keyword in keywords] or [F.lit(False)]
+    # Joined as a balanced tree, because a chain of thousands would exhaust the planner's stack.
+    while len(tests) > 1:
+        tests = [reduce(or_, pair) for pair in batched(tests, 2)]
+    return tests[0]
 
 
 def look_up(key: ColumnOrName, table: Mapping[str, object]) -> Column:
@@ -25,6 +30,11 @@ def look_up(key: ColumnOrName, table: Mapping[str, object]) -> Column:
     return F.try_element_at(F.create_map(*(F.lit(item) for pair in table.items() for item in pair)), key)
 
 
+def arrival_time() -> Column:
+    """``loaded_at``, for a stream whose result depends on it: a row without one fails the batch."""
+    return F.coalesce("loaded_at", F.raise_error("A row has no loaded_at. Load it with 'ingest', which records it."))
+
+
 def has_value() -> Column:
     """Whether an observation has a value. Null and NaN both mean that it has none."""
     return F.expr("value IS NOT NULL AND NOT isnan(value)")

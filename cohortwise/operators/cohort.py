@@ -4,18 +4,19 @@ Facts are reduced to one row per patient before they meet the records, so the co
 rows as there are records. Repeated and id-less records stay, and facts of unknown patients drop out.
 """
 
+from collections import Counter
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortwise.definitions import DISEASE_KEYWORDS, METRIC_CODES, Codes, Keywords
+from cohortwise.definitions import DISEASE_KEYWORDS, DISEASES, METRIC_CODES, METRICS, Codes, Keywords
 from cohortwise.functions.dates import age_on
 from cohortwise.functions.risk import is_high_risk
 from cohortwise.operators.facts import diagnosis_rows, fact_rows, latest_measures, merge_facts, settle_facts
 from cohortwise.operators.scoring import with_risk_score
 from cohortwise.plans.joins import lookup_join
-from cohortwise.schemas import PATIENT
+from cohortwise.schemas import PATIENT, Schema
 
 
 def with_age(patients: DataFrame, as_of: date | None = None) -> DataFrame:
@@ -46,6 +47,22 @@ def score_patients(
     return with_risk_score(settle_facts(joined, codes, keywords))
 
 
+def cohort_schema(codes: Codes = METRIC_CODES, keywords: Keywords = DISEASE_KEYWORDS) -> Schema:
+    """The columns of a cohort with these measures and flags. Names must not be empty, or equal but for case."""
+    columns = [
+        *PATIENT.items(),
+        ("age", "bigint"),
+        *((flag, "boolean") for flag in keywords),
+        *((metric, "double") for metric in sorted(set(codes.values()))),
+        ("risk_score", "bigint"),
+        ("risk_category", "string"),
+    ]
+    uses = Counter(name.lower() for name, _ in columns)
+    if clashes := sorted({name for name, _ in columns if not name or uses[name.lower()] > 1}):
+        raise ValueError(f"These names are empty or clash with another column of the cohort: {clashes}")
+    return dict(columns)
+
+
 def build_cohort(
     patients: DataFrame,
     conditions: DataFrame,
@@ -54,9 +71,20 @@ def build_cohort(
     codes: Codes = METRIC_CODES,
     keywords: Keywords = DISEASE_KEYWORDS,
 ) -> DataFrame:
-    """The scored cohort, from one scan of each entity table, one aggregate and one join."""
+    """The scored cohort, from one scan of each entity table, one aggregate and one join.
+
+    The score uses those of its inputs that are among the measures and the flags; the others add nothing.
+    """
+    columns = cohort_schema(codes, keywords)
+    # A user's own names can hold any character, so they go by plain ones until the end.
+    plain = {name: f"own_{place}" for place, name in enumerate(columns)}
+    own = {name: plain[name] for name in (set(keywords) - set(DISEASES)) | (set(codes.values()) - set(METRICS))}
+    codes = {code: own.get(metric, metric) for code, metric in codes.items()}
+    keywords = {own.get(flag, flag): words for flag, words in keywords.items()}
+
     facts = merge_facts(fact_rows(conditions, observations, codes, keywords))
-    return score_patients(patients.select(*PATIENT), facts, as_of, codes, keywords)
+    scored = score_patients(patients.select(*PATIENT), facts, as_of, codes, keywords)
+    return scored.select(*(own.get(name, name) for name in columns)).toDF(*columns) if own else scored
 
 
 def high_risk_patients(cohort: DataFrame) -> DataFrame:

@@ -65,7 +65,7 @@ def fact_rows(
 def merge_facts(facts: DataFrame, keys: Sequence[str] = _BY_PATIENT) -> DataFrame:
     """Reduce :func:`fact_rows`, or earlier results of this function, to one row per key."""
     maxima = [F.expr(f"max(`{name}`) AS `{name}`") for name in facts.columns if name not in keys]
-    return facts.groupBy(*keys).agg(*maxima)
+    return facts.groupBy(*keys).agg(*maxima) if maxima else facts.distinct()
 
 
 def settle_facts(rows: DataFrame, codes: Codes = METRIC_CODES, keywords: Keywords = DISEASE_KEYWORDS) -> DataFrame:

@@ -5,14 +5,46 @@ from collections import defaultdict
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from cohortwise.definitions import Codes, Keywords
 from cohortwise.functions.clinical import has_value, mentions
 from cohortwise.operators.facts import latest_readings
 from cohortwise.plans.joins import lookup_join
+from cohortwise.plans.staging import stage
 
-# Up to this many keywords are tested inside the scan. A longer list is joined to the labels instead.
+# Up to this many keywords are tested inside the scan. A longer list is first narrowed down by a join, and then
+# tested in the same way.
 MAX_INLINE_KEYWORDS = 200
-# In that join, a keyword meets the places in a label that start with its first few characters.
+# In that join, a keyword meets the labels that have its first few characters somewhere.
 _ANCHOR_LENGTH = 6
+# Lists that become the columns of a cohort are part of its plan, and so must be of a size that can be planned.
+MAX_LIST_ROWS = 10_000
+
+
+def as_keywords(disease_keywords: DataFrame) -> Keywords:
+    """A table of (flag_name, keyword) rows as the ``keywords`` of a cohort job."""
+    return _by_flag(_list_rows(disease_keywords.select("flag_name", "keyword")))
+
+
+def as_codes(metric_codes: DataFrame) -> Codes:
+    """A table of (obs_code, metric) rows as the ``codes`` of a cohort job."""
+    rows = _list_rows(metric_codes.select("obs_code", "metric"))
+    if len(codes := dict(rows)) < len(rows):
+        raise ValueError("An observation code is listed under more than one metric")
+    return codes
+
+
+def _list_rows(table: DataFrame) -> list[Row]:
+    rows = table.dropna().distinct().take(MAX_LIST_ROWS + 1)
+    if len(rows) > MAX_LIST_ROWS:
+        raise ValueError(f"A cohort takes lists of up to {MAX_LIST_ROWS} rows; use a registry for a longer one")
+    return rows
+
+
+def _by_flag(pairs: list[Row]) -> Keywords:
+    by_flag = defaultdict(list)
+    for flag, keyword in sorted(set(pairs)):
+        by_flag[flag].append(keyword)
+    return dict(by_flag)
 
 
 def keyword_flags(conditions: DataFrame, keywords: DataFrame, max_inline: int = MAX_INLINE_KEYWORDS) -> DataFrame:
@@ -33,29 +65,28 @@ def keyword_flags(conditions: DataFrame, keywords: DataFrame, max_inline: int =
 
 
 def _match_inline(conditions: DataFrame, pairs: list[Row]) -> DataFrame:
-    by_flag = defaultdict(set)
-    for flag, keyword in pairs:
-        by_flag[flag].add(keyword)
-    raised = [F.when(mentions("condition_label", sorted(words)), flag) for flag, words in by_flag.items()]
+    raised = [F.when(mentions("condition_label", words), flag) for flag, words in _by_flag(pairs).items()]
     return conditions.withColumn("flag_names", F.array(*raised).cast("array<string>"))
 
 
 def _match_by_join(conditions: DataFrame, pairs: DataFrame) -> DataFrame:
     anchored = pairs.distinct().withColumn("anchor", F.substring("keyword", 1, _ANCHOR_LENGTH))
-    longest, anchor_lengths = anchored.selectExpr("max(length(keyword))", "collect_set(length(anchor))").first()
+    (anchor_lengths,) = anchored.selectExpr("collect_set(length(anchor))").first()
 
-    # Labels can be long and have a row for each of their positions, so a digest stands in for them.
+    # Labels can be long and have a row for each of their anchors, so a digest stands in for them.
     labelled = conditions.withColumn("label", F.expr("lower(coalesce(condition_label, ''))")).withColumn(
         "label_id", F.unhex(F.sha2("label", 256))
     )
-    from_each_position = F.regexp_extract_all("label", F.lit(f"(?s)(?=(.{{0,{longest}}}))"), 1)
-    flags_by_label = (
-        labelled.select("label_id", "label")
-        .distinct()
-        .select("label_id", F.explode(from_each_position).alias("ahead"))
-        .withColumn("anchor", F.explode(F.array(*(F.substring("ahead", 1, n) for n in anchor_lengths))))
+    labels = stage(labelled.select("label_id", "label").distinct(), "labels")
+    stretches = (f"transform(letters, (_, at) -> array_join(slice(letters, at + 1, {n}), ''))" for n in anchor_lengths)
+    candidates = (
+        labels.select("label_id", F.split("label", "").alias("letters"))
+        .selectExpr("label_id", f"explode_outer(array_distinct(concat({', '.join(stretches)}))) AS anchor")
         .join(anchored, "anchor")
-        .where("startswith(ahead, keyword)")
+    )
+    flags_by_label = (
+        candidates.join(labels, "label_id")
+        .where("contains(label, keyword)")
         .groupBy("label_id")
         .agg(F.collect_set("flag_name").alias("flag_names"))
     )

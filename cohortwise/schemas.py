@@ -116,9 +116,14 @@ RESOURCE_FIELDS: Mapping[str, Schema] = {
 RESOURCE_TYPES = tuple(RESOURCE_FIELDS)
 
 
+def quoted(name: str) -> str:
+    """A column's name as SQL takes it, whatever characters it has."""
+    return f"`{name.replace('`', '``')}`"
+
+
 def ddl(schema: Schema) -> str:
     """The schema as the column list that a reader takes."""
-    return ",".join(f"`{name}` {kind}" for name, kind in schema.items())
+    return ",".join(f"{quoted(name)} {kind}" for name, kind in schema.items())
 
 
 def struct_of(schema: Schema) -> str:

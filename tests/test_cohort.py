@@ -152,3 +152,38 @@ def test_the_longest_inline_list_for_one_flag(spark):
     conditions = diagnoses(spark, ("p1", "<0> and <199>"), ("p2", "<200>"))
     registry = registries.keyword_flags(conditions, table(spark, "disease_keywords", keywords))
     assert rows_of(registry) == [("p1", "any", 1, None)]
+
+
+@pytest.mark.parametrize("n_keywords", [19, 201, 5000])
+def test_keywords_are_literal_text_in_a_list_of_any_length(spark, n_keywords):
+    literal = {"question": "?", "emoji": "e 😀", "other-emoji": "😁", "dot": "f.ne", "long": "feels fine 😀!"}
+    filler = [(f"flag{n % 7}", f"feels {n}") for n in range(n_keywords - len(literal))]
+    keywords = [{"flag_name": flag, "keyword": keyword} for flag, keyword in [*literal.items(), *filler]]
+    conditions = diagnoses(spark, ("p1", "Feels fine 😀"), ("p2", "Why?"), ("p3", None))
+    registry = registries.keyword_flags(conditions, table(spark, "disease_keywords", keywords))
+    assert_same_rows(rows_of(registry), [("p1", "emoji", 1, None), ("p2", "question", 1, None)])
+
+
+def test_own_codes_tie_by_value_and_then_by_code(spark):
+    taken = [("a", 9.0, "2020-01-01"), ("a", 5.0, "2021-01-01"), ("b", 5.0, "2021-01-01"), ("c", 4.0, "2021-01-01")]
+    rows = [reading("p", "bmi", value, day, obs_code=code) for code, value, day in [*taken, ("c", math.nan, None)]]
+    codes = table(spark, "metric_codes", [{"obs_code": code, "metric": "waist"} for code in "abc"])
+    (found,) = rows_of(registries.configured_latest_measures(table(spark, "observations", rows), codes))
+    assert (*found[:4], found[4].year, found[5]) == ("p", "waist", 5.0, "b", 2021, 4)
+
+
+def test_own_names_may_hold_any_character_but_must_not_clash(spark):
+    tables = (
+        table(spark, "patients", [{"patient_id": "p"}]),
+        diagnoses(spark, ("p", "Diabète")),
+        table(spark, "observations", [reading("p", "bmi", 35.0, None, obs_code=code) for code in "ab"]),
+    )
+    keywords = {"diabetes": ["diabète"], "bmi": ["diab"], "a.`b`": [f"<{n}>" for n in range(3000)]}
+    row = build_cohort(*tables, AS_OF, {"a": "value", "b": "hba1c"}, keywords).drop(*TABLES["patients"], "age").first()
+    flags = {"diabetes": True, "bmi": True, "a.`b`": False}
+    assert row.asDict() == {**flags, "hba1c": 35.0, "value": 35.0, "risk_score": 5, "risk_category": "modéré"}
+
+    assert build_cohort(*tables, AS_OF, {}, {}).first().risk_score == 0
+    for codes, keywords in [({"a": "Age"}, {}), ({"a": "gout"}, {"gout": ["x"]}), ({}, {"risk_score": ["x"]})]:
+        with pytest.raises(ValueError, match="clash"):
+            build_cohort(*tables, AS_OF, codes, keywords)
