@@ -6,25 +6,22 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortwise.definitions import METRIC_CODES, Codes
-from cohortwise.jobs.ingest import Delivery, parse_delivery
+from cohortwise.definitions import DISEASE_KEYWORDS, METRIC_CODES, Codes, Keywords
+from cohortwise.jobs.ingest import parse_delivery
 from cohortwise.operators.bundles import rejected_files
-from cohortwise.operators.cohort import build_cohort, with_age
+from cohortwise.operators.cohort import build_cohort, cohort_schema, with_age
 from cohortwise.operators.entities import conditions_of, observations_of, patients_of
 from cohortwise.operators.scoring import with_risk_score
-from cohortwise.schemas import COHORT
+from cohortwise.schemas import COHORT, Schema
 from cohortwise.sources.bundle_folder import read_bundle_folder
 from cohortwise.sources.cohort_csv import write_cohort_csv
-from cohortwise.sources.tables import read_parquet, read_tables, require_replaceable, write_table
+from cohortwise.sources.output import require_replaceable
+from cohortwise.sources.tables import read_parquet, read_tables, write_table
 
 log = logging.getLogger(__name__)
 
 COHORT_TABLES = ("patients", "conditions", "observations")
-_COHORT_RESOURCES = ("Patient", "Condition", "Observation")
-
-
-class NoPatientsError(ValueError):
-    """A delivery holds no Patient, which usually means that the wrong folder was named."""
+COHORT_RESOURCES = ("Patient", "Condition", "Observation")
 
 
 @dataclass(frozen=True)
@@ -34,31 +31,38 @@ class DatasetReport:
     output_path: str
     n_patients: int
     rejected_path: str
+    columns: Schema
 
 
-def parse_patient_delivery(files: DataFrame, source: str, strict: bool = False) -> Delivery:
-    """Parse what a cohort needs of a delivery, and fail, naming its ``source``, if it has no Patient."""
-    delivery = parse_delivery(files, strict, _COHORT_RESOURCES)
-    if "Patient" not in delivery.counts:
-        raise NoPatientsError(f"No Patient found in '{source}'. It should hold FHIR bundles named *.json.")
-    return delivery
-
-
-def cohort_from_resources(resources: DataFrame, as_of: date | None = None) -> DataFrame:
+def cohort_from_resources(
+    resources: DataFrame, as_of: date | None = None, codes: Codes = METRIC_CODES, keywords: Keywords = DISEASE_KEYWORDS
+) -> DataFrame:
     """The scored cohort of flattened resources. A fact reaches its patient from any file."""
-    return build_cohort(patients_of(resources, as_of), conditions_of(resources), observations_of(resources), as_of)
+    tables = patients_of(resources, as_of), conditions_of(resources), observations_of(resources)
+    return build_cohort(*tables, as_of, codes, keywords)
 
 
 def cohort_from_tables(
-    spark: SparkSession, data_dir: str, as_of: date | None = None, codes: Codes = METRIC_CODES
+    spark: SparkSession,
+    data_dir: str,
+    as_of: date | None = None,
+    codes: Codes = METRIC_CODES,
+    keywords: Keywords = DISEASE_KEYWORDS,
 ) -> DataFrame:
     """The scored cohort of a data folder's entity tables."""
-    return build_cohort(*read_tables(spark, data_dir, *COHORT_TABLES), as_of, codes)
+    return build_cohort(*read_tables(spark, data_dir, *COHORT_TABLES), as_of, codes, keywords)
 
 
-def store_cohort(spark: SparkSession, data_dir: str, output_path: str, as_of: date | None = None) -> DataFrame:
+def store_cohort(
+    spark: SparkSession,
+    data_dir: str,
+    output_path: str,
+    as_of: date | None = None,
+    codes: Codes = METRIC_CODES,
+    keywords: Keywords = DISEASE_KEYWORDS,
+) -> DataFrame:
     """Write :func:`cohort_from_tables` as a Parquet table, and return the stored table."""
-    return write_table(cohort_from_tables(spark, data_dir, as_of), output_path)
+    return write_table(cohort_from_tables(spark, data_dir, as_of, codes, keywords), output_path)
 
 
 def load_cohort(spark: SparkSession, path: str, as_of: date | None = None) -> DataFrame:
@@ -67,14 +71,26 @@ def load_cohort(spark: SparkSession, path: str, as_of: date | None = None) -> Da
 
 
 def build_patient_dataset(
-    spark: SparkSession, input_dir: str, output_path: str, as_of: date | None = None, strict: bool = False
+    spark: SparkSession,
+    input_dir: str,
+    output_path: str,
+    as_of: date | None = None,
+    strict: bool = False,
+    codes: Codes = METRIC_CODES,
+    keywords: Keywords = DISEASE_KEYWORDS,
 ) -> DatasetReport:
-    """Turn a folder of bundles into the cohort's CSV export. The rejected files are listed beside it."""
+    """Turn a folder of bundles into the cohort's CSV export. The rejected files are listed beside it.
+
+    ``codes`` and ``keywords`` decide which measures and which disease flags the export has as columns.
+    """
+    columns = cohort_schema(codes, keywords)
     require_replaceable(spark, output_path)
-    delivery = parse_patient_delivery(read_bundle_folder(spark, input_dir), input_dir, strict)
+    delivery = parse_delivery(read_bundle_folder(spark, input_dir), COHORT_RESOURCES)
+    delivery.report_rejected(strict)
+    delivery.require_patients(input_dir)
     output_path = str(output_path).rstrip("/")
-    report = DatasetReport(output_path, delivery.counts["Patient"], f"{output_path}.rejected_files.parquet")
-    write_cohort_csv(cohort_from_resources(delivery.resources, as_of), report.output_path)
+    report = DatasetReport(output_path, delivery.counts["Patient"], f"{output_path}.rejected_files.parquet", columns)
+    write_cohort_csv(cohort_from_resources(delivery.resources, as_of, codes, keywords), report.output_path)
     write_table(rejected_files(delivery.resources), report.rejected_path)
     log.info("Wrote %d patients to %s", report.n_patients, report.output_path)
     return report

@@ -10,6 +10,7 @@ from cohortwise.operators.cohort import score_patients
 from cohortwise.operators.facts import fact_rows, merge_facts
 from cohortwise.schemas import COHORT, PATIENT
 from cohortwise.sources import folders
+from cohortwise.sources.slicing import PATIENT_BUCKETS, Slicing
 from cohortwise.sources.versioned import VersionedTable
 
 _FACTS = {
@@ -25,14 +26,16 @@ class IncrementalCohort:
     """The cohort stored in ``folder``, with ages as of one fixed day.
 
     Beside it lies a summary of each load's facts per patient id, registered or not. That is what lets a
-    fact wait for its patient, and keeps a late old reading from replacing a newer one.
+    fact wait for its patient, and keeps a late old reading from replacing a newer one. Both are cut into
+    ``buckets`` by patient id, and a load reads only those in which it has a patient.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, as_of: date):
+    def __init__(self, spark: SparkSession, folder: str, as_of: date, buckets: int = PATIENT_BUCKETS):
         folders.pin_setting(spark, folder, "as_of", as_of.isoformat())
         self._as_of = as_of
-        self._facts = VersionedTable(spark, folders.child(folder, "facts"), _FACTS)
-        self._rows = VersionedTable(spark, folders.child(folder, "cohort"), {**COHORT, **_ROW_KEY}, list(_ROW_KEY))
+        self._slicing = slicing = Slicing.by_patient(buckets)
+        self._facts = VersionedTable(spark, folders.child(folder, "facts"), _FACTS, (), slicing, merge_facts)
+        self._rows = VersionedTable(spark, folders.child(folder, "cohort"), COHORT | _ROW_KEY, list(_ROW_KEY), slicing)
 
     def merge(self, load_name: str, patients: DataFrame, conditions: DataFrame, observations: DataFrame) -> bool:
         """Add a load's patient records, and score again the stored ones that it has facts for.
@@ -41,14 +44,16 @@ class IncrementalCohort:
         """
         if self._rows.has_commit(load_name):
             return False
-        self._facts.commit(load_name, merge_facts(fact_rows(conditions, observations)))
+        self._facts.commit(load_name, self._slicing.gather(merge_facts(fact_rows(conditions, observations))))
 
         with_new_facts = self._facts.read_commit(load_name).select("patient_id")
-        to_update = self._rows.read(among=with_new_facts).select(*PATIENT, *_ROW_KEY)
+        affected = with_new_facts.union(patients.select("patient_id"))
+        touched = self._slicing.touched_by(affected)
+        to_update = self._rows.read(with_new_facts, touched).select(*PATIENT, *_ROW_KEY)
         to_insert = patients.select(*PATIENT, F.lit(load_name).alias("load_name"))
-        affected = with_new_facts.union(patients.select("patient_id")).distinct()
-        facts = merge_facts(self._facts.read(among=affected))
-        scored = score_patients(to_update.unionByName(to_insert, allowMissingColumns=True), facts, self._as_of)
+        facts = merge_facts(self._facts.read(affected.distinct(), touched))
+        records = to_update.unionByName(to_insert, allowMissingColumns=True)
+        scored = self._slicing.gather(score_patients(records, facts, self._as_of))
         # Numbers are given after the last shuffle, where a retried task can only replace its own rows.
         numbered = scored.withColumn("row_number", F.coalesce("row_number", F.monotonically_increasing_id()))
         self._rows.commit(load_name, numbered)
@@ -59,6 +64,6 @@ class IncrementalCohort:
         return self._rows.read().select(*COHORT)
 
     def compact(self) -> None:
-        """Fold the loads so far into one version, which makes reading and merging cheaper."""
-        self._facts.compact(merge_facts)
+        """Fold the loads so far into one version now, without waiting for that to happen by itself."""
+        self._facts.compact()
         self._rows.compact()

@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortwise.operators.bundles import REJECTED, rejected_files
-from cohortwise.operators.entities import entity_tables, flatten_bundles
+from cohortwise.operators.entities import entity_tables, flatten_delivery
 from cohortwise.plans.frames import union_all
 from cohortwise.plans.staging import stage
 from cohortwise.schemas import RESOURCE_TYPES
+from cohortwise.session import accept_repeated_keys
 from cohortwise.sources.bundle_folder import read_bundle_folder
 from cohortwise.sources.tables import write_tables
 
@@ -25,6 +26,10 @@ class MalformedBundleError(ValueError):
     """In strict mode, a file of the delivery is not exactly one JSON object."""
 
 
+class NoPatientsError(ValueError):
+    """A delivery holds no Patient, which usually means that the wrong folder was named."""
+
+
 @dataclass(frozen=True)
 class Delivery:
     """A parsed delivery: its flattened resources, and how many there are of each type that occurs."""
@@ -32,27 +37,39 @@ class Delivery:
     resources: DataFrame
     counts: dict[str, int]
 
-
-def parse_delivery(files: DataFrame, strict: bool = False, types: Sequence[str] = RESOURCE_TYPES) -> Delivery:
-    """Parse every bundle once, into a scratch table from which each type of resource is read on its own.
-
-    Malformed files are reported and skipped or, if ``strict``, stop the job before it writes any output.
-    """
-    resources = stage(flatten_bundles(files, types), "resources", partition_by="resource_type")
-    counts = dict(resources.groupBy("resource_type").count().collect())
-    if REJECTED in counts:
-        names = [name for (name,) in rejected_files(resources).orderBy("file_name").take(_NAMES_IN_MESSAGE)]
-        more = ", ..." if counts[REJECTED] > len(names) else ""
-        message = f"{counts[REJECTED]} file(s) are not exactly one JSON object: {', '.join(names)}{more}"
+    def report_rejected(self, strict: bool) -> None:
+        """Log the malformed files, which are skipped; if ``strict``, stop the job because of them."""
+        if REJECTED not in self.counts:
+            return
+        names = [name for (name,) in rejected_files(self.resources).orderBy("file_name").take(_NAMES_IN_MESSAGE)]
+        more = ", ..." if self.counts[REJECTED] > len(names) else ""
+        message = f"{self.counts[REJECTED]} file(s) are not exactly one JSON object: {', '.join(names)}{more}"
         if strict:
             raise MalformedBundleError(message)
         log.warning("Rejected: %s", message)
-    return Delivery(resources, counts)
+
+    def require_patients(self, source: str) -> None:
+        """Stop the job, naming the delivery's ``source``, if it has no Patient."""
+        if "Patient" not in self.counts:
+            raise NoPatientsError(f"No Patient found in '{source}'. It should hold FHIR bundles named *.json.")
+
+
+def parse_delivery(files: DataFrame, types: Sequence[str] = RESOURCE_TYPES) -> Delivery:
+    """Parse every bundle once, into a scratch table from which each type of resource is read on its own."""
+    accept_repeated_keys(files.sparkSession)
+    resources = stage(flatten_delivery(files, types), "resources", partition_by="resource_type")
+    return Delivery(resources, dict(resources.groupBy("resource_type").count().collect()))
 
 
 def ingest_bundles(files: DataFrame, output_dir: str, as_of: date | None = None, strict: bool = False) -> DataFrame:
-    """Store the entity tables and ``rejected_files`` in a data folder, and return each table's size."""
-    stored = write_tables(entity_tables(parse_delivery(files, strict).resources, as_of), output_dir)
+    """Store the entity tables and ``rejected_files`` in a data folder, and return each table's size.
+
+    Every entity row has ``loaded_at``, the arrival of its file. In ``strict`` mode a malformed file stops the job
+    before it writes anything.
+    """
+    delivery = parse_delivery(files)
+    delivery.report_rejected(strict)
+    stored = write_tables(entity_tables(delivery.resources, as_of), output_dir)
     return union_all(
         table.select(F.lit(name).alias("output"), F.count("*").alias("n")) for name, table in stored.items()
     )

@@ -1,40 +1,40 @@
 """The patient master: one current record per patient id, kept up to date load by load."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from cohortwise.operators.identity import current_records
 from cohortwise.schemas import TABLES
 from cohortwise.sources import folders
+from cohortwise.sources.slicing import PATIENT_BUCKETS, Slicing
+from cohortwise.sources.tables import require_arrival_times
 from cohortwise.sources.versioned import VersionedTable
 
 _RECORD = TABLES["patients"]
-# The latest record wins. The other columns only settle ties, so that the order of loads never matters.
-_PRECEDENCE = ("loaded_at", "deceased", "birth_date", "full_name", "gender", "city", "state")
 
 
 class PatientMaster:
-    """The stored master in ``folder``, beside the records that were set aside for lack of an id."""
+    """The stored master in ``folder``, beside the records that were set aside for lack of an id.
 
-    def __init__(self, spark: SparkSession, folder: str):
+    It is cut into ``buckets`` by patient id, and a load reads only those in which it has a patient.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, buckets: int = PATIENT_BUCKETS):
         schema = {**_RECORD, "first_loaded_at": "timestamp"}
-        self.records = VersionedTable(spark, folders.child(folder, "records"), schema, keys=["patient_id"])
+        self._slicing = Slicing.by_patient(buckets)
+        self.records = VersionedTable(spark, folders.child(folder, "records"), schema, ["patient_id"], self._slicing)
         self.unidentified = VersionedTable(spark, folders.child(folder, "unidentified"), _RECORD)
 
     def merge(self, load_name: str, patients: DataFrame) -> bool:
         """Insert a load's new ids and update its known ones. False if a load of this name was merged before."""
         if self.records.has_commit(load_name):
             return False
+        require_arrival_times(patients, "patients")
         self.unidentified.commit(load_name, patients.where("patient_id IS NULL"))
         arrived = patients.where("patient_id IS NOT NULL").selectExpr(*_RECORD, "loaded_at AS first_loaded_at")
-        current = (
-            arrived.unionByName(self.records.read(among=arrived.select("patient_id").distinct()))
-            .groupBy("patient_id")
-            .agg(F.max(F.struct(*_PRECEDENCE)).alias("record"), F.min("first_loaded_at").alias("first_loaded_at"))
-            .select("patient_id", "record.*", "first_loaded_at")
-        )
-        self.records.commit(load_name, current)
+        known = self.records.read(arrived.select("patient_id").distinct(), self._slicing.touched_by(arrived))
+        self.records.commit(load_name, self._slicing.gather(current_records(arrived.unionByName(known))))
         return True
 
     def compact(self) -> None:
-        """Fold the loads so far into one version, which makes reading cheaper."""
+        """Fold the loads so far into one version now, without waiting for that to happen by itself."""
         self.records.compact()

@@ -4,19 +4,24 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortwise.definitions import METRICS
-from cohortwise.jobs.dataset import cohort_from_resources, parse_patient_delivery
+from cohortwise.jobs.dataset import COHORT_RESOURCES, cohort_from_resources
+from cohortwise.jobs.ingest import parse_delivery
 from cohortwise.operators import profiling
+from cohortwise.operators.bundles import rejected_files
 from cohortwise.operators.cohort import high_risk_patients
 from cohortwise.operators.prevalence import diabetes_by_age_group, overall_prevalence
 from cohortwise.operators.stratification import high_risk_share, risk_category_share
-from cohortwise.plans.frames import melt, union_all
+from cohortwise.plans.frames import literal_frame, melt, union_all
 from cohortwise.plans.staging import stage
 from cohortwise.schemas import COHORT
-from cohortwise.sources.tables import write_tables
+from cohortwise.sources.bundle_folder import read_bundle_folder
+from cohortwise.sources.tables import has_table, read_parquet, table_path, write_table, write_tables
+
+_FIGURE = {"section": "string", "item": "string", "value": "double", "label": "string"}
 
 
 def _sections(parts: Mapping[str, DataFrame]) -> list[DataFrame]:
@@ -69,23 +74,54 @@ def risk_figures(cohort: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Study:
-    """How a study gets its figures from the cohort, and which columns its preview shows."""
+    """A study's full name, how it gets its figures from the cohort, and which columns its preview shows."""
 
+    name: str
     figures: Callable[[DataFrame], DataFrame]
     preview_columns: Sequence[str] = tuple(COHORT)
 
 
 STUDIES = {
-    "demographics": Study(demographic_figures),
-    "clinical": Study(clinical_figures),
-    "risk": Study(risk_figures, profiling.RISK_PREVIEW_COLUMNS),
+    "demographics": Study("demographics_study", demographic_figures),
+    "clinical": Study("clinical_indicators_study", clinical_figures),
+    "risk": Study("risk_segmentation_study", risk_figures, profiling.RISK_PREVIEW_COLUMNS),
 }
 
 
 def run_study(
-    study: Study, files: DataFrame, source: str, output_dir: str, as_of: date | None = None
+    study: Study, files: DataFrame, source: str, output_dir: str, as_of: date | None = None, strict: bool = False
 ) -> dict[str, DataFrame]:
-    """Build the cohort of the bundle ``files`` from ``source`` once, and store ``figures`` and ``preview``."""
-    cohort = stage(cohort_from_resources(parse_patient_delivery(files, source).resources, as_of), "cohort")
+    """Build the cohort of the bundle ``files`` from ``source`` once, and store ``figures`` and ``preview``.
+
+    ``rejected_files`` is stored first, also when the study then stops: for lack of a Patient or, if ``strict``,
+    because a file is malformed.
+    """
+    cohort = _validated_cohort(files, source, output_dir, as_of, strict)
     preview = profiling.preview(cohort.select(*study.preview_columns))
     return write_tables({"figures": study.figures(cohort), "preview": preview}, output_dir)
+
+
+def run_study_suite(
+    spark: SparkSession, input_dir: str, output_dir: str, as_of: date | None = None, strict: bool = False
+) -> dict[str, DataFrame]:
+    """As :func:`run_study`, but from a folder, and with the figures of all studies, each under its full name."""
+    cohort = _validated_cohort(read_bundle_folder(spark, input_dir), input_dir, output_dir, as_of, strict)
+    return write_tables({study.name: study.figures(cohort) for study in STUDIES.values()}, output_dir)
+
+
+def read_study_suite(spark: SparkSession, output_dir: str) -> DataFrame:
+    """All that a suite has stored, as one table: the rejected files and, if it came so far, the figures."""
+    rejected = read_parquet(spark, table_path(output_dir, "rejected_files"), {"file_name": "string"})
+    stored = {"rejected_files": rejected.selectExpr("'malformed' AS section", "file_name AS item")}
+    for name in (study.name for study in STUDIES.values() if has_table(spark, output_dir, study.name)):
+        stored[name] = read_parquet(spark, table_path(output_dir, name), _FIGURE)
+    labelled = (rows.select(F.lit(name).alias("output"), "*") for name, rows in stored.items())
+    return union_all([literal_frame(spark, [], {"output": "string", **_FIGURE}), *labelled])
+
+
+def _validated_cohort(files: DataFrame, source: str, output_dir: str, as_of: date | None, strict: bool) -> DataFrame:
+    delivery = parse_delivery(files, COHORT_RESOURCES)
+    write_table(rejected_files(delivery.resources), table_path(output_dir, "rejected_files"))
+    delivery.report_rejected(strict)
+    delivery.require_patients(source)
+    return stage(cohort_from_resources(delivery.resources, as_of), "cohort")

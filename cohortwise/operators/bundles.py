@@ -13,12 +13,15 @@ from cohortwise.schemas import RESOURCE_FIELDS, RESOURCE_TYPES, struct_of
 
 # The resource_type of the one row that stands for a file which is not exactly one JSON object.
 REJECTED = "rejected"
+# Spark builds variants by recursion, and could run out of stack beyond this. A file nested deeper is rejected.
+MAX_NESTING = 2500
 
-# One variant holds at most 128 MiB, and its parser takes no text of over 20 million characters, such as a
-# scanned attachment. A body that can have failed for either reason is tried again, with these options.
-_LARGE_BODY_BYTES = 20_000_000
-_LARGE_BODY_OPTIONS = {
+# The quick parser has fixed limits: 128 MiB in all, 20 million characters in a text such as a scanned attachment,
+# and 1,000 digits or levels of nesting. Whatever it refuses is tried again by a parser that takes these options.
+_THOROUGH_OPTIONS = {
     "maxStringLen": str(2**31 - 1),
+    "maxNumLen": str(2**31 - 1),
+    "maxNestingDepth": str(MAX_NESTING + 2),
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "failure",
@@ -33,9 +36,9 @@ def is_bundle_name() -> Column:
 def with_bundle(files: DataFrame, resource_schema: str) -> DataFrame:
     """Add ``bundle``, the body as a struct with an ``entry`` list; null unless it is exactly one JSON object.
 
-    Lets the session's JSON parser accept a repeated key, whose last value then counts, as JSON allows.
+    A key that is repeated inside an entry is an error unless the session allows it; see
+    :func:`cohortwise.session.accept_repeated_keys`.
     """
-    files.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     # The parser stops after the first value and ignores whatever follows. So the body is put in a list,
     # before a seal that it cannot contain itself: its own hash. The seal comes second only if the body
     # was exactly one value.
@@ -43,7 +46,7 @@ def with_bundle(files: DataFrame, resource_schema: str) -> DataFrame:
     schema = f"array<struct<entry:array<struct<resource:{resource_schema}>>,seal:bigint>>"
     parts = F.coalesce(
         F.try_variant_get(F.try_parse_json(sealed), "$", schema),
-        F.when(F.octet_length("body") > _LARGE_BODY_BYTES, _parse_by_entry(sealed).try_cast(schema)),
+        *(_parse_thoroughly(sealed, entry_type).try_cast(schema) for entry_type in ("variant", "array<variant>")),
     )
     return (
         files.withColumn("_parts", parts)
@@ -52,10 +55,15 @@ def with_bundle(files: DataFrame, resource_schema: str) -> DataFrame:
     )
 
 
-def _parse_by_entry(sealed: Column) -> Column:
-    """A sealed body that is too large for one variant, with a variant per entry; null after any error."""
-    schema = "parts array<struct<entry:array<variant>,seal:bigint>>, failure string"
-    parsed = F.from_json(F.concat(F.lit('{"parts":'), sealed, F.lit("}")), schema, _LARGE_BODY_OPTIONS)
+def _parse_thoroughly(sealed: Column, entry_type: str) -> Column:
+    """The parts of a sealed body that is beyond the quick parser's limits; null after any error.
+
+    This parser reports a value of an unexpected type as it does bad syntax. Every value fits a variant or a string,
+    so a body is first read with those, and syntax alone decides. Only an ``entry`` that is too large for one variant
+    is left for a second reading, as a list of them.
+    """
+    schema = f"parts array<struct<entry:{entry_type},seal:string>>, failure string"
+    parsed = F.from_json(F.concat(F.lit('{"parts":'), sealed, F.lit("}")), schema, _THOROUGH_OPTIONS)
     return F.get(F.filter(F.array(parsed), lambda result: result["failure"].isNull()), 0)["parts"]
 
 
@@ -64,13 +72,19 @@ def _text_only(schema: str) -> str:
     return schema.replace(":string", ":binary").replace("<string>", "<binary>")
 
 
+def arrival_of(rows: DataFrame) -> list[str]:
+    """The column ``loaded_at`` if the rows have it. It passes from a file to all that is made from the file."""
+    return ["loaded_at"] if "loaded_at" in rows.columns else []
+
+
 def _entries(files: DataFrame, resource_schema: str) -> DataFrame:
+    of_file = ["file_name", *arrival_of(files)]
     parsed = with_bundle(files.where(is_bundle_name()), resource_schema).selectExpr(
-        "file_name", "bundle IS NULL AS rejected", "bundle.entry.resource AS resources"
+        *of_file, "bundle IS NULL AS rejected", "bundle.entry.resource AS resources"
     )
     # An outer explode keeps rejected files. It also keeps Spark from inferring a filter for non-empty
     # lists, which would parse every body a second time.
-    return parsed.selectExpr("file_name", "rejected", "posexplode_outer(resources) AS (entry_pos, resource)")
+    return parsed.selectExpr(*of_file, "rejected", "posexplode_outer(resources) AS (entry_pos, resource)")
 
 
 def parse_resources(files: DataFrame, types: Sequence[str] = RESOURCE_TYPES) -> DataFrame:
@@ -88,6 +102,7 @@ def parse_resources(files: DataFrame, types: Sequence[str] = RESOURCE_TYPES) ->
             "entry_pos",
             f"CAST(resource AS {struct_of(fields)}) AS resource",
             f"if(rejected, '{REJECTED}', string(resource.resourceType)) AS resource_type",
+            *arrival_of(files),
         )
         .where(F.col("resource_type").isin(*types, REJECTED))
     )

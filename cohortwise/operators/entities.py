@@ -10,7 +10,7 @@ from cohortwise.definitions import METRIC_CODES, Codes
 from cohortwise.functions import fhir
 from cohortwise.functions.clinical import look_up
 from cohortwise.functions.dates import parse_date, parse_instant
-from cohortwise.operators.bundles import of_type, parse_resources, rejected_files
+from cohortwise.operators.bundles import arrival_of, of_type, parse_resources, rejected_files
 from cohortwise.operators.cohort import with_age
 from cohortwise.schemas import CONDITION, ENCOUNTER, OBSERVATION, PATIENT, RESOURCE_TYPES
 
@@ -78,27 +78,33 @@ def flatten_bundles(files: DataFrame, types: Sequence[str] = RESOURCE_TYPES) ->
     columns = {name: column for kind in types for name, column in own[kind].items()}
     columns["patient_id"] = F.coalesce(*(F.when(F.col("resource_type") == k, own[k]["patient_id"]) for k in types))
     flat = [column.alias(name) for name, column in columns.items()]
-    return parse_resources(files, types).select(*ORIGIN, *flat, "resource_type")
+    return parse_resources(files, types).select(*ORIGIN, *flat, *arrival_of(files), "resource_type")
+
+
+def flatten_delivery(files: DataFrame, types: Sequence[str] = RESOURCE_TYPES) -> DataFrame:
+    """:func:`flatten_bundles` with ``loaded_at``: the time at which the file landed or, if that is unknown, now."""
+    landed = ["landed_at"] if "landed_at" in files.columns else []
+    return flatten_bundles(files.withColumn("loaded_at", F.coalesce(*landed, F.current_timestamp())), types)
 
 
 def patients_of(flat: DataFrame, as_of: date | None = None) -> DataFrame:
     """The Patient rows of :func:`flatten_bundles`, by their first name and address, with the age on ``as_of``."""
-    return with_age(of_type(flat, "Patient").select(*ORIGIN, *PATIENT), as_of)
+    return with_age(of_type(flat, "Patient").select(*ORIGIN, *PATIENT, *arrival_of(flat)), as_of)
 
 
 def conditions_of(flat: DataFrame) -> DataFrame:
     """The Condition rows of :func:`flatten_bundles`, by their first coding."""
-    return of_type(flat, "Condition").select(*ORIGIN, *CONDITION)
+    return of_type(flat, "Condition").select(*ORIGIN, *CONDITION, *arrival_of(flat))
 
 
 def observations_of(flat: DataFrame) -> DataFrame:
     """The Observation rows of :func:`flatten_bundles`, by their first coding and their own quantity."""
-    return of_type(flat, "Observation").select(*ORIGIN, *OBSERVATION)
+    return of_type(flat, "Observation").select(*ORIGIN, *OBSERVATION, *arrival_of(flat))
 
 
 def encounters_of(flat: DataFrame) -> DataFrame:
     """The Encounter rows of :func:`flatten_bundles`, with class and period as they were recorded."""
-    return of_type(flat, "Encounter").select(*ORIGIN, *ENCOUNTER)
+    return of_type(flat, "Encounter").select(*ORIGIN, *ENCOUNTER, *arrival_of(flat))
 
 
 def entity_tables(flat: DataFrame, as_of: date | None = None) -> dict[str, DataFrame]:

@@ -53,3 +53,18 @@ def prevalence_by_counting_unit(patients: DataFrame, conditions: DataFrame) -> D
         rows.agg(F.lit(unit).alias("unit"), F.count("*").alias("n"), *prevalence_columns())
         for unit, rows in units.items()
     )
+
+
+def current_records(patients: DataFrame) -> DataFrame:
+    """The latest record of each patient id, and when its first arrived. Earlier results can be among the rows.
+
+    The other columns only settle ties, so that the order of the rows never matters.
+    """
+    precedence = ("loaded_at", "deceased", "birth_date", "full_name", "gender", "city", "state")
+    first_arrival = "first_loaded_at" if "first_loaded_at" in patients.columns else "loaded_at"
+    return (
+        patients.where("patient_id IS NOT NULL")
+        .groupBy("patient_id")
+        .agg(F.max(F.struct(*precedence)).alias("record"), F.min(first_arrival).alias("first_loaded_at"))
+        .select("patient_id", "record.*", "first_loaded_at")
+    )

@@ -6,6 +6,8 @@ any executor.
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -32,7 +34,17 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
 def stage(rows: DataFrame, label: str, partition_by: str | None = None) -> DataFrame:
     """Compute ``rows`` now, into a scratch table, and return that table."""
-    spark = rows.sparkSession
-    path = folders.child(scratch_folder(spark, label), "rows")
+    return _store(rows, scratch_folder(rows.sparkSession, label), partition_by)
+
+
+@contextmanager
+def staged(rows: DataFrame, label: str, partition_by: str | None = None) -> Iterator[DataFrame]:
+    """:func:`stage` for the length of a block, so that a stream does not leave a table behind for every batch."""
+    with folders.short_lived(rows.sparkSession, _checkpoint_root(rows.sparkSession), label) as folder:
+        yield _store(rows, folder, partition_by)
+
+
+def _store(rows: DataFrame, folder: str, partition_by: str | None) -> DataFrame:
+    path = folders.child(folder, "rows")
     rows.write.parquet(path, partitionBy=partition_by)
-    return spark.read.schema(rows.schema).parquet(folders.literal_glob(path))
+    return rows.sparkSession.read.schema(rows.schema).parquet(folders.literal_glob(path))

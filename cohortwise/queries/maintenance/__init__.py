@@ -10,7 +10,7 @@ from cohortwise.jobs.incremental_cohort import IncrementalCohort
 from cohortwise.jobs.patient_master import PatientMaster
 from cohortwise.plans.staging import scratch_folder
 from cohortwise.queries.inputs import REPORT_DATE
-from cohortwise.sources.tables import read_tables
+from cohortwise.sources.tables import read_table, require_arrival_times
 
 _LOADS = {
     "before-2022": "loaded_at < TIMESTAMP '2022-01-01 00:00:00Z'",
@@ -20,7 +20,7 @@ _LOADS = {
 
 
 def _loads(spark: SparkSession, data_dir: str, *names: str) -> Iterator[tuple[str, list[DataFrame]]]:
-    tables = read_tables(spark, data_dir, *names)
+    tables = [require_arrival_times(read_table(spark, data_dir, name), name) for name in names]
     return ((name, [table.where(arrived) for table in tables]) for name, arrived in _LOADS.items())
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortwise.jobs.dataset import COHORT_TABLES
 from cohortwise.operators import harmonization, identity, quality
 from cohortwise.queries.inputs import REPORT_DATE, inbox_resources
-from cohortwise.sources.tables import read_inbox, read_table, read_tables
+from cohortwise.sources.tables import read_inbox, read_table, read_tables, require_arrival_times
 
 
 def resource_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,7 +22,8 @@ def bundle_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def entity_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeats, missing ids, orphan facts, and missing or future dates in each entity table."""
-    return quality.entity_quality_audit({name: read_table(spark, data_dir, name) for name in quality.EVENT_DATES})
+    tables = {name: require_arrival_times(read_table(spark, data_dir, name), name) for name in quality.EVENT_DATES}
+    return quality.entity_quality_audit(tables)
 
 
 def measure_unit_audit(spark: SparkSession, data_dir: str) -> DataFrame:

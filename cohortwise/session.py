@@ -4,6 +4,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+_REPEATED_KEYS = "spark.sql.variant.allowDuplicateKeys"
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -14,6 +16,8 @@ SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # One sketch per metric and month fits in memory; by default Spark sorts the input beyond 128.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
+    # JSON may repeat a key in an object. The last value then counts.
+    _REPEATED_KEYS: "true",
     # Recording a Python call site for every Column makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -23,3 +27,12 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """Start a session. Without ``master``, the choice is left to ``spark-submit``."""
     builder = SparkSession.builder.appName("cohortwise").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def accept_repeated_keys(spark: SparkSession) -> None:
+    """Let a session read JSON that repeats a key, unless it has been told otherwise.
+
+    Spark has no such option for a single query, so the jobs and the queries that parse bundles begin with this.
+    """
+    if spark.conf.get(_REPEATED_KEYS, None) is None:
+        spark.conf.set(_REPEATED_KEYS, "true")

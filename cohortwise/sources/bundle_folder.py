@@ -1,40 +1,80 @@
-"""A folder of FHIR bundle files, read as the same (file_name, body) rows that an inbox table holds."""
+"""A folder of FHIR bundle files, read as the same (file_name, landed_at, body) rows that an inbox table holds.
+
+Spark's file sources pass over two kinds of file without a word: those of no bytes, and those whose name starts with
+'_' or '.'. Both are looked up apart, so that no file of a delivery goes unnoticed.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortwise.plans.frames import literal_frame, union_all
 from cohortwise.sources import folders
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 # A recursive lookup keeps Spark from taking a sub-folder such as 'year=2024' for a partition.
-_LOOKUP = {"pathGlobFilter": "*.json", "recursiveFileLookup": True}
+_LOOKUP = {"pathGlobFilter": "[!_.]*.json", "recursiveFileLookup": True}
 _FILES_PER_BATCH = 1_000_000
 _FILES_PER_TASK = 4096
 _BYTES_PER_TASK = 128 * 2**20
 _SCHEME_AND_HOST = r"^[^/]*(//[^/]*)?"
+_BODY = "try_validate_utf8(string(content)) AS body"
 
 
 def read_bundle_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """One row for each ``*.json`` file at the top of a folder, empty files included.
+    """One row for every ``*.json`` file at the top of a folder, from one scan and without a shuffle.
 
-    ``body`` is null for a file that is not UTF-8. Like every Spark source, this one does not see names
-    that start with '.' or '_'.
+    ``landed_at`` is the time of the file's last change. ``body`` is null for a file that is not UTF-8.
     """
     at_top = _is_at_top(spark, folder)
     files = spark.read.load(folders.literal_glob(folder), "binaryFile", _FILE_SCHEMA, **_LOOKUP)
-    filled = _bodies(files, at_top).coalesce(_task_count(files))
-    # Spark lists a file of no bytes but gives it no row. The join needs names only and opens no file.
-    empty = _listing(files).where(at_top).select(_file_name()).join(filled, "file_name", "left_anti")
-    return filled.unionByName(empty.withColumn("body", F.lit("")))
+    parts = [_bodies(files, at_top).coalesce(_task_count(files)), empty_bundles(spark, folder)]
+    if hidden := folders.files_named(spark, folder, "{[_.]*.json,.json}"):
+        parts.append(_hidden_bundles(spark, folder, hidden))
+    return union_all(parts)
 
 
 def stream_bundle_folder(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """The same rows as a stream, but for empty files. A file must be complete when it gets its name."""
+    """The rows of the files that Spark sees, as a stream. A file must be complete when it gets its name.
+
+    :func:`cohortwise.streaming.ingest.ingest_folder_stream` sees to the other files.
+    """
     at_top = _is_at_top(spark, folder)
     reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch or _FILES_PER_BATCH)
     return _bodies(reader.load(folders.literal_glob(folder), "binaryFile", _FILE_SCHEMA, **_LOOKUP), at_top)
 
 
+def empty_bundles(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows of the files that the scan lists but, as they have no bytes, gives no row."""
+    empty = folders.empty_files_named(spark, folder, _LOOKUP["pathGlobFilter"])
+    return _listed(spark, empty).withColumn("body", F.lit("")).coalesce(1)
+
+
+def _listed(spark: SparkSession, files: Sequence[folders.File]) -> DataFrame:
+    return literal_frame(spark, files, {"file_name": "string", "landed_at": "timestamp"})
+
+
+def _hidden_bundles(spark: SparkSession, folder: str, files: Sequence[folders.File]) -> DataFrame:
+    """Have the executors read the files that Spark will not open, through Arrow's file systems."""
+    location = folders.arrow_uri(folders.qualified(spark, folder))
+
+    # Nested and self-contained, so that a worker need not have this library.
+    def read_files(batches):
+        import pyarrow as pa
+        from pyarrow import fs
+
+        file_system, root = fs.FileSystem.from_uri(location)
+        for batch in batches:
+            for row, name in enumerate(batch["file_name"].to_pylist()):
+                with file_system.open_input_stream(f"{root}/{name}") as file:
+                    yield batch.slice(row, 1).append_column("content", pa.array([file.read()]))
+
+    spread = _listed(spark, files).repartition(len(files) // _FILES_PER_TASK + 1)
+    contents = spread.mapInArrow(read_files, "file_name string, landed_at timestamp, content binary")
+    return contents.selectExpr("file_name", "landed_at", _BODY)
+
+
 def _is_at_top(spark: SparkSession, folder: str) -> Column:
     if not folders.is_folder(spark, folder):
         raise FileNotFoundError(f"No folder of bundles at '{folder}'")
@@ -42,14 +82,11 @@ def _is_at_top(spark: SparkSession, folder: str) -> Column:
     return depth == folders.depth(spark, folder) + 1
 
 
-def _file_name() -> Column:
-    # In a path '+' is itself, whereas url_decode would read it as a space.
-    return F.expr("url_decode(replace(substring_index(uri, '/', -1), '+', '%2B')) AS file_name")
-
-
 def _bodies(files: DataFrame, at_top: Column) -> DataFrame:
+    # In a path '+' is itself, whereas url_decode would read it as a space.
+    name = "url_decode(replace(substring_index(uri, '/', -1), '+', '%2B')) AS file_name"
     located = files.withColumn("uri", F.col("_metadata.file_path")).where(at_top)
-    return located.select(_file_name(), F.expr("try_validate_utf8(string(content)) AS body"))
+    return located.selectExpr(name, "modificationTime AS landed_at", _BODY)
 
 
 def _task_count(files: DataFrame) -> int:
@@ -58,11 +95,3 @@ def _task_count(files: DataFrame) -> int:
     n_files = len(files._jdf.inputFiles())
     n_bytes = int(str(files._jdf.queryExecution().analyzed().stats().sizeInBytes()))
     return max(cores, n_files // _FILES_PER_TASK, n_bytes // _BYTES_PER_TASK)
-
-
-def _listing(files: DataFrame) -> DataFrame:
-    """The listing that Spark already made for a scan, as rows, without a copy through Python."""
-    spark = files.sparkSession
-    uris = spark._jvm.scala.Predef.genericWrapArray(files._jdf.inputFiles()).toVector()
-    encoder = spark._jvm.org.apache.spark.sql.Encoders.STRING()
-    return DataFrame(spark._jsparkSession.createDataset(uris, encoder).toDF(), spark).toDF("uri")

@@ -5,9 +5,9 @@ Everything survives a round trip except empty text, which CSV cannot tell from n
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortwise.schemas import COHORT, ddl
+from cohortwise.schemas import COHORT, Schema, ddl
 from cohortwise.sources import folders
-from cohortwise.sources.tables import require_replaceable
+from cohortwise.sources.output import require_replaceable
 
 _DIALECT = {
     "header": True,
@@ -26,8 +26,8 @@ def write_cohort_csv(cohort: DataFrame, path: str) -> None:
     cohort.write.mode("overwrite").options(**_DIALECT, emptyValue="").csv(str(path))
 
 
-def read_cohort_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Load an export, from a folder of parts or a single file, with the cohort's declared types.
+def read_cohort_csv(spark: SparkSession, path: str, types: Schema = COHORT) -> DataFrame:
+    """Load an export, from a folder of parts or a single file, with the cohort's declared ``types``.
 
     The header says which columns the export has and in what order; one that the cohort does not know is
     read as text. A value that does not fit its type fails the job instead of turning into null.
@@ -43,4 +43,4 @@ def read_cohort_csv(spark: SparkSession, path: str) -> DataFrame:
     if header and header[-1].endswith("\r"):
         reader = reader.option("lineSep", "\r\n")
     names = [name.removesuffix("\r") for name in header]
-    return reader.schema(ddl({name: COHORT.get(name, "string") for name in names})).csv(source)
+    return reader.schema(ddl({name: types.get(name, "string") for name in names})).csv(source)

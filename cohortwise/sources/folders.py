@@ -1,10 +1,23 @@
 """The few folder operations that DataFrames lack, on whatever file system Spark is set up for."""
 
 import re
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from datetime import UTC, datetime
+from typing import NamedTuple
+from urllib.parse import quote
 
 from pyspark.sql import SparkSession
 
 
+class File(NamedTuple):
+    """A file's name, and the time of its last change."""
+
+    name: str
+    changed_at: datetime
+
+
 def child(folder: str, *names: str) -> str:
     """The path or URI of something inside a folder."""
     return "/".join([str(folder).rstrip("/"), *names])
@@ -49,6 +62,11 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def arrow_uri(qualified_path: str) -> str:
+    """A :func:`qualified` path, which is not percent-encoded, as the URI that Arrow's file systems take."""
+    return quote(re.sub(r"^s3a://", "s3://", qualified_path), ":/@")
+
+
 def is_within(spark: SparkSession, path: str, folder: str) -> bool:
     """Whether ``path`` is ``folder`` or lies anywhere inside it."""
     return child(qualified(spark, path), "").startswith(child(qualified(spark, folder), ""))
@@ -64,6 +82,37 @@ def count_matching(spark: SparkSession, folder: str, pattern: str) -> int:
     return len(_glob(spark, folder, pattern))
 
 
+def _listing(spark: SparkSession, folder: str, pattern: str):
+    file_system, location = _resolve(spark, folder)
+    statuses = file_system.listStatus(location, spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern))
+    return spark._jvm.scala.Predef.genericWrapArray(statuses)
+
+
+def _files(listing) -> list[File]:
+    statuses = (listing.apply(number) for number in range(listing.size()))
+    return sorted(
+        File(status.getPath().getName(), datetime.fromtimestamp(status.getModificationTime() / 1000, UTC))
+        for status in statuses
+        if status.isFile()
+    )
+
+
+def files_named(spark: SparkSession, folder: str, pattern: str) -> list[File]:
+    """The files at the top of a folder whose names match a glob. Meant for short lists."""
+    return _files(_listing(spark, folder, pattern))
+
+
+def empty_files_named(spark: SparkSession, folder: str, pattern: str) -> list[File]:
+    """Those of :func:`files_named` that have no bytes. The others, however many, never reach Python."""
+    java = spark._jvm.java.lang
+    get_length = java.Class.forName("org.apache.hadoop.fs.FileStatus").getMethod("getLen", None)
+    length_of = java.invoke.MethodHandleProxies.asInterfaceInstance(
+        java.Class.forName("scala.Function1"), java.invoke.MethodHandles.publicLookup().unreflect(get_length)
+    )
+    empty = _listing(spark, folder, pattern).groupBy(length_of).get(0)
+    return _files(empty.get()) if empty.isDefined() else []
+
+
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Write a small new file. An existing one is refused."""
     file_system, location = _resolve(spark, path)
@@ -97,3 +146,16 @@ def create_temporary(spark: SparkSession, folder: str) -> None:
         raise FileExistsError(f"'{folder}' already exists")
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
+
+
+@contextmanager
+def short_lived(spark: SparkSession, parent: str, label: str) -> Iterator[str]:
+    """Make a folder of a new name inside ``parent``, and remove that folder when the block ends."""
+    folder = child(parent, f"{label}-{uuid.uuid4().hex}")
+    create_temporary(spark, folder)
+    try:
+        yield folder
+    finally:
+        file_system, location = _resolve(spark, folder)
+        file_system.delete(location, True)
+        file_system.cancelDeleteOnExit(location)

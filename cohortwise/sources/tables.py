@@ -1,4 +1,7 @@
-"""Parquet tables. A data folder holds each table as ``<name>.parquet``: one file, or a folder of parts."""
+"""Parquet tables. A data folder holds each table as ``<name>.parquet``: one file, or a folder of parts.
+
+The output of a streaming ingestion, which holds each as a versioned table ``<name>``, is a data folder too.
+"""
 
 from collections.abc import Mapping
 from functools import partial
@@ -8,14 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortwise.plans.concurrency import run_together
 from cohortwise.plans.frames import spread_over_cores
 from cohortwise.schemas import TABLES, Schema, ddl
+from cohortwise.session import accept_repeated_keys
 from cohortwise.sources import folders
+from cohortwise.sources.output import write_parquet
+from cohortwise.sources.versioned import VersionedTable
 
-# What Spark leaves in an output folder: data parts, markers, checksums and unfinished attempts.
-_OUTPUT_NAMES = "{part-*,_SUCCESS,_metadata,_common_metadata,.*.crc,_temporary,.spark-staging-*}"
 # A stream works off a backlog in steps of this many part files, so that a stop loses only one step.
 _BATCH_FILES = 10_000
-# Versioned tables rely on the _SUCCESS marker, so it is asked for even where a cluster has turned it off.
-_MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -25,7 +27,12 @@ def table_path(data_dir: str, name: str) -> str:
 
 def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
     """Whether a data folder holds a table."""
-    return folders.exists(spark, table_path(data_dir, name))
+    return folders.exists(spark, table_path(data_dir, name)) or _is_streamed(spark, data_dir, name)
+
+
+def _is_streamed(spark: SparkSession, data_dir: str, name: str) -> bool:
+    is_plain = folders.exists(spark, table_path(data_dir, name))
+    return not is_plain and VersionedTable.exists(spark, folders.child(data_dir, name))
 
 
 def read_parquet(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
@@ -35,6 +42,8 @@ def read_parquet(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of a data folder, under its declared schema."""
+    if _is_streamed(spark, data_dir, name):
+        return VersionedTable(spark, folders.child(data_dir, name), TABLES[name]).read()
     return read_parquet(spark, table_path(data_dir, name), TABLES[name])
 
 
@@ -43,8 +52,16 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
+def require_arrival_times(rows: DataFrame, name: str) -> DataFrame:
+    """The rows of an entity table, if each has its ``loaded_at``. Parquet's statistics usually settle that."""
+    if not rows.where("loaded_at IS NULL").isEmpty():
+        raise ValueError(f"Some rows of '{name}' have no loaded_at. Load them with 'ingest', which records it.")
+    return rows
+
+
 def read_inbox(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of bundle files. JSON compresses well and parses slowly, so even a small one needs all cores."""
+    accept_repeated_keys(spark)
     return spread_over_cores(read_table(spark, data_dir, "bundle_files"), "file_name")
 
 
@@ -55,21 +72,10 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     return reader.parquet(table_path(folders.literal_glob(data_dir), f"{{{name}}}"))
 
 
-def require_replaceable(spark: SparkSession, path: str) -> None:
-    """Refuse an output path that holds anything but the files of an earlier Spark write."""
-    if not folders.exists(spark, path):
-        return
-    others = folders.count_matching(spark, path, "*") - folders.count_matching(spark, path, _OUTPUT_NAMES)
-    if others or not folders.is_folder(spark, path):
-        raise FileExistsError(f"'{path}' holds something other than earlier output; choose another path")
-
-
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write rows as Parquet in place of earlier output, and return the stored table."""
-    spark = rows.sparkSession
-    require_replaceable(spark, path)
-    rows.write.mode("overwrite").option(_MARK_SUCCESS, True).parquet(str(path))
-    return spark.read.schema(rows.schema).parquet(folders.literal_glob(path))
+    write_parquet(rows, path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folders.literal_glob(path))
 
 
 def write_tables(tables: Mapping[str, DataFrame], data_dir: str) -> dict[str, DataFrame]:

@@ -3,9 +3,14 @@
 Each commit is one ordinary Spark write to ``version=<n>/commit=<name>``, and counts once Spark has put
 its ``_SUCCESS`` marker there. A commit therefore costs as much as the rows that changed, not as much as
 the table, and an interrupted one is invisible until it is made again. A table has one writer at a time.
+
+Versions are folded as the digits of a counter are carried: every 8 into one, every 64 into one, and so on. A row is
+thus rewritten a logarithmic number of times, and a reader opens at most seven folders per digit. Versions have no
+gaps, so it finds the newest by bisection and never lists them all.
 """
 
 import re
+from bisect import bisect_left
 from collections.abc import Callable, Sequence
 from typing import NamedTuple, Self
 
@@ -15,115 +20,170 @@ from pyspark.sql import functions as F
 from cohortwise.plans.frames import literal_frame
 from cohortwise.schemas import Schema, ddl
 from cohortwise.sources import folders
-from cohortwise.sources.tables import write_table
+from cohortwise.sources.output import SLICE, write_parquet
+from cohortwise.sources.slicing import Slicing
 
 _NAME_PATTERN = r"[A-Za-z0-9][A-Za-z0-9_.-]*"
-# No commit can have this name, which marks a version that replaces all those up to its number.
-_COMPACTED = "-compacted"
+# No commit's name can start like this. It marks a fold of all versions from the number that follows.
+_FOLDED = "-compacted"
+_FOLD_EVERY = 8
 
 
 class _Version(NamedTuple):
     number: int
     name: str
 
+    @property
+    def first(self) -> int:
+        """The number of the oldest version that this one holds."""
+        return int(self.name.removeprefix(_FOLDED) or 0) if self.name.startswith(_FOLDED) else self.number
+
     def folder(self, table_path: str) -> str:
         return folders.child(table_path, f"version={self.number}", f"commit={self.name}")
 
 
-def _versions(spark: SparkSession, table_path: str) -> list[_Version]:
-    """A table's completed versions, oldest first."""
-    markers = folders.matching(spark, table_path, "version=*/commit=*/_SUCCESS")
+def _finished(spark: SparkSession, table_path: str, number: int | str, name: str = "*") -> list[_Version]:
+    markers = folders.matching(spark, table_path, f"version={number}/commit={name}/_SUCCESS")
     parts = (re.search(r"version=(\d+)/commit=([^/]+)/_SUCCESS$", marker) for marker in markers)
-    return sorted(_Version(int(part[1]), part[2]) for part in parts)
+    return [_Version(int(part[1]), part[2]) for part in parts]
+
+
+def _count_versions(spark: SparkSession, table_path: str) -> int:
+    beyond = 0
+    while _finished(spark, table_path, beyond):
+        beyond = 2 * beyond + 1
+    return bisect_left(range(beyond), True, (beyond + 1) // 2, key=lambda n: not _finished(spark, table_path, n))
+
+
+def _live_versions(spark: SparkSession, table_path: str) -> list[_Version]:
+    """The fewest versions that hold the whole table, oldest first."""
+    live, number = [], _count_versions(spark, table_path) - 1
+    while number >= 0:
+        if not (found := _finished(spark, table_path, number)):
+            raise FileNotFoundError(f"Version {number} of the table at '{table_path}' is missing")
+        live.insert(0, min(found, key=lambda version: version.first))
+        number = live[0].first - 1
+    return live
 
 
 class VersionedTable:
     """Rows that are appended or, given ``keys``, inserted and updated.
 
-    With keys, a commit holds at most one row per key, and the row of the newest commit is the current one.
+    With keys, a commit holds at most one row per key, and the row of the newest commit is the current one. With a
+    ``slicing``, which must agree for all rows of a key, a lookup reads only the slices that it touches. ``reduce``
+    can replace the rows of a fold by fewer that mean the same.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: Schema, keys: Sequence[str] = ()):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: Schema,
+        keys: Sequence[str] = (),
+        slicing: Slicing | None = None,
+        reduce: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ):
         self._spark = spark
         self._path = str(path)
         self._schema = schema
         self._keys = list(keys)
+        self._slicing = slicing
+        self._reduce = reduce
         folders.pin_setting(spark, self._path, "keys", ",".join(keys))
+        folders.pin_setting(spark, self._path, "slicing", slicing.name if slicing else "")
+
+    @staticmethod
+    def exists(spark: SparkSession, path: str) -> bool:
+        """Whether there is a table with a finished commit at ``path``."""
+        return bool(_finished(spark, path, 0))
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> Self:
-        """An existing table, with the columns and the keys that it was written with."""
-        keys, versions = folders.pinned_setting(spark, path, "keys"), _versions(spark, path)
-        if keys is None or not versions:
+        """An existing table, with the columns, the keys and the slicing that it was written with."""
+        keys, slicing = (folders.pinned_setting(spark, path, name) for name in ("keys", "slicing"))
+        if keys is None or not cls.exists(spark, path):
             raise FileNotFoundError(f"No versioned table with a finished commit at '{path}'")
-        schema = dict(spark.read.parquet(folders.literal_glob(versions[-1].folder(path))).dtypes)
-        return cls(spark, path, schema, keys.split(",") if keys else ())
+        sample = folders.child(path, "columns") if slicing else _finished(spark, path, 0)[0].folder(path)
+        schema = dict(spark.read.parquet(folders.literal_glob(sample)).dtypes)
+        return cls(spark, path, schema, keys.split(",") if keys else (), Slicing(slicing) if slicing else None)
 
     def has_commit(self, name: str) -> bool:
         """Whether a commit of this name has been completed."""
-        return any(version.name == name for version in _versions(self._spark, self._path))
+        return bool(self._named(name))
 
     def commit(self, name: str, rows: DataFrame) -> None:
         """Store rows as the next version. Does nothing if a commit of this name has been completed."""
-        if not re.fullmatch(_NAME_PATTERN, name):
-            raise ValueError(f"The name of a load takes letters, digits and '_.-' only, not {name!r}")
-        versions = _versions(self._spark, self._path)
-        if all(version.name != name for version in versions):
-            number = versions[-1].number + 1 if versions else 0
-            write_table(rows.select(*self._schema), _Version(number, name).folder(self._path))
+        if not self.has_commit(name):
+            self._append(_Version(_count_versions(self._spark, self._path), name), rows)
 
     def commit_batch(self, batch_id: int, rows: DataFrame) -> bool:
-        """Store a stream's micro-batch as the version of that number, and tell whether it was still missing.
-
-        No versions are listed, so the cost does not grow with the age of the stream.
-        """
-        folder = _Version(batch_id, f"batch-{batch_id}").folder(self._path)
-        is_missing = not folders.exists(self._spark, folders.child(folder, "_SUCCESS"))
+        """Store a stream's micro-batch as the version of that number, and tell whether it was still missing."""
+        is_missing = not _finished(self._spark, self._path, batch_id)
         if is_missing:
-            write_table(rows.select(*self._schema), folder)
+            self._append(_Version(batch_id, f"batch-{batch_id}"), rows)
         return is_missing
 
-    def read(self, among: DataFrame | None = None) -> DataFrame:
-        """The current rows; with ``among``, only those that match one of its rows on its columns."""
-        return self._current(self._live_versions(), among)
+    def read(self, among: DataFrame | None = None, slices: Sequence[int] | None = None) -> DataFrame:
+        """The current rows, or those in some ``slices``.
+
+        With ``among``, only those that match one of its rows on its columns, which no update may change.
+        """
+        return self._current(_live_versions(self._spark, self._path), among, slices)
 
     def read_commit(self, name: str) -> DataFrame:
         """The rows that one commit brought."""
-        return self._current([version for version in _versions(self._spark, self._path) if version.name == name])
+        return self._current(self._named(name))
 
-    def compact(self, reduce: Callable[[DataFrame], DataFrame] | None = None) -> None:
-        """Write the current rows as one version, so that readers need none of the earlier ones.
+    def compact(self) -> None:
+        """Fold all versions into one now."""
+        self._fold(since=0)
+
+    def _named(self, name: str) -> list[_Version]:
+        if not re.fullmatch(_NAME_PATTERN, name):
+            raise ValueError(f"The name of a load takes letters, digits and '_.-' only, not {name!r}")
+        return _finished(self._spark, self._path, "*", name)
+
+    def _append(self, version: _Version, rows: DataFrame) -> None:
+        # A sliced version without rows has no file from which to learn the columns.
+        if self._slicing and version.number == 0:
+            write_parquet(self._current([]), folders.child(self._path, "columns"))
+        self._write(version, rows)
+        span = 1
+        while (version.number + 1) % (span * _FOLD_EVERY) == 0:
+            span *= _FOLD_EVERY
+        if span > 1:
+            self._fold(since=version.number + 1 - span)
+
+    def _fold(self, since: int) -> None:
+        versions = [version for version in _live_versions(self._spark, self._path) if version.first >= since]
+        if len(versions) > 1:
+            rows = self._reduce(self._current(versions))
+            folded = _Version(versions[-1].number, f"{_FOLDED}{versions[0].first}")
+            self._write(folded, self._slicing.gather(rows) if self._slicing else rows)
+
+    def _write(self, version: _Version, rows: DataFrame) -> None:
+        extra = [self._slicing.column().alias(SLICE)] if self._slicing else []
+        write_parquet(rows.select(*self._schema, *extra), version.folder(self._path), sliced=bool(extra))
+
+    def _current(
+        self, versions: Sequence[_Version], among: DataFrame | None = None, slices: Sequence[int] | None = None
+    ) -> DataFrame:
+        def scan(some: Sequence[_Version]) -> DataFrame:
+            stored = (
+                self._spark.read.schema(ddl({**self._schema, "version": "bigint", "commit": "string", SLICE: "int"}))
+                .option("basePath", self._path)
+                .parquet(*(folders.literal_glob(version.folder(self._path)) for version in some))
+            )
+            stored = stored if slices is None else stored.where(Slicing.is_among(slices))
+            return stored if among is None else stored.join(among, among.columns, "left_semi")
 
-        ``reduce`` can replace the rows by fewer that mean the same.
-        """
-        live = self._live_versions()
-        if len(live) > 1:
-            rows = self._current(live)
-            write_table(reduce(rows) if reduce else rows, _Version(live[-1].number, _COMPACTED).folder(self._path))
-
-    def _live_versions(self) -> list[_Version]:
-        versions = _versions(self._spark, self._path)
-        compacted = [version for version in versions if version.name == _COMPACTED][-1:]
-        covered = compacted[0].number if compacted else -1
-        return compacted + [version for version in versions if version.number > covered]
-
-    def _scan(self, versions: Sequence[_Version]) -> DataFrame:
-        return (
-            self._spark.read.schema(ddl({**self._schema, "version": "bigint", "commit": "string"}))
-            .option("basePath", self._path)
-            .parquet(*(folders.literal_glob(version.folder(self._path)) for version in versions))
-        )
-
-    def _current(self, versions: Sequence[_Version], among: DataFrame | None = None) -> DataFrame:
         if not versions:
             return literal_frame(self._spark, [], self._schema)
-        rows = self._scan(versions)
-        if among is not None:
-            rows = rows.join(among, among.columns, "left_semi")
+        rows = scan(versions)
         if self._keys and len(versions) > 1:
             # Only the keys of the later versions are needed. While Spark finds those small enough to
             # broadcast, the first version, which is usually most of the table, is not shuffled at all.
-            later = self._scan(versions[1:]).groupBy(*self._keys).agg(F.max("version").alias("version"))
+            later = scan(versions[1:]).groupBy(*self._keys).agg(F.max("version").alias("version"))
             same_key = " AND ".join(f"stored.`{key}` <=> later.`{key}`" for key in self._keys)
             is_replaced = F.expr(f"{same_key} AND stored.version < later.version")
             rows = rows.alias("stored").join(later.alias("later"), is_replaced, "left_anti")

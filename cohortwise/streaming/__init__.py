@@ -1,5 +1,6 @@
 """Structured Streaming jobs that keep stored tables up to date.
 
-None of them has a watermark. Clinical rows arrive months or years late and still count, so state never
-expires; it is kept on disk, in RocksDB. Batch sizes, arrival order and restarts never change a result.
+None of them has a watermark. Clinical rows arrive months or years late and still count, so nothing ever
+expires. Running totals are kept on disk, in RocksDB; a stream whose own table tells all that it must remember has
+no other state. Batch sizes, arrival order and restarts never change a result.
 """

@@ -1,17 +1,21 @@
-"""Continuous ingestion of bundles into the entity tables."""
+"""Continuous ingestion of bundles into the entity tables. Queries read its output like any data folder."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cohortwise.operators.entities import entity_tables, flatten_bundles
+from cohortwise.operators.entities import entity_tables, flatten_delivery
 from cohortwise.plans.concurrency import run_together
 from cohortwise.plans.frames import spread_over_cores, union_all
+from cohortwise.plans.staging import staged
+from cohortwise.session import accept_repeated_keys
 from cohortwise.sources import folders
+from cohortwise.sources.bundle_folder import empty_bundles, stream_bundle_folder
 from cohortwise.sources.versioned import VersionedTable
 from cohortwise.streaming.runner import start
 
@@ -32,26 +36,58 @@ class LiveIngest:
 
 
 def ingest_stream(
-    files: DataFrame, output_dir: str, as_of: date | None = None, interval: str | None = None
+    files: DataFrame,
+    output_dir: str,
+    as_of: date | None = None,
+    interval: str | None = None,
+    unreadable: Callable[[], DataFrame] | None = None,
 ) -> LiveIngest:
-    """Append the resources of a stream of (file_name, body) rows to the entity tables, exactly once.
+    """Append the resources of a stream of (file_name, landed_at, body) rows to the entity tables, exactly once.
 
-    A malformed file is listed in ``rejected_files`` and does not stop the stream.
+    A malformed file is listed in ``rejected_files`` and does not stop the stream. ``unreadable`` can name, at each
+    batch, further files for that list which the stream itself does not bring.
     """
     spark = files.sparkSession
+    accept_repeated_keys(spark)
     tables = {
         name: VersionedTable(spark, folders.child(output_dir, name), dict(rows.dtypes))
-        for name, rows in entity_tables(flatten_bundles(files), as_of).items()
+        for name, rows in entity_tables(flatten_delivery(files), as_of).items()
     }
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        resources = flatten_bundles(spread_over_cores(batch, "file_name")).persist()
-        outputs = entity_tables(resources, as_of)
-        try:
-            # Filling the cache first keeps the five writes from each parsing the batch for itself.
-            resources.count()
+        parsed = flatten_delivery(spread_over_cores(batch, "file_name"))
+        with staged(parsed, "resources", partition_by="resource_type") as resources:
+            outputs = entity_tables(resources, as_of)
+            if unreadable:
+                unlisted = unreadable().join(tables["rejected_files"].read(), "file_name", "left_anti")
+                outputs["rejected_files"] = outputs["rejected_files"].union(unlisted.select("file_name"))
             run_together(spark, {name: partial(tables[name].commit_batch, batch_id, outputs[name]) for name in tables})
-        finally:
-            resources.unpersist()
 
-    return LiveIngest(start(files.select("file_name", "body"), output_dir, store, interval), tables)
+    return LiveIngest(start(files, output_dir, store, interval), tables)
+
+
+def ingest_folder_stream(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    as_of: date | None = None,
+    interval: str | None = None,
+    files_per_batch: int | None = None,
+) -> LiveIngest:
+    """:func:`ingest_stream` for the bundle files that arrive in a folder. An empty file is listed as rejected.
+
+    A name that starts with '.' marks a file that is still being written. One that starts with '_' would never be
+    delivered by Spark, so it stops the stream, which can go on once the file has another name.
+    """
+
+    def require_visible_names() -> None:
+        if hidden := folders.files_named(spark, input_dir, "_*.json"):
+            raise ValueError(f"A stream cannot read '{hidden[0].name}' in '{input_dir}': its name starts with '_'")
+
+    def unreadable() -> DataFrame:
+        require_visible_names()
+        return empty_bundles(spark, input_dir)
+
+    files = stream_bundle_folder(spark, input_dir, files_per_batch)
+    require_visible_names()
+    return ingest_stream(files, output_dir, as_of, interval, unreadable)

@@ -4,14 +4,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortwise.definitions import DISEASES
-from cohortwise.functions.clinical import suggests_disease, value_or_null
+from cohortwise.functions.clinical import arrival_time, suggests_disease, value_or_null
 from cohortwise.functions.dates import MICROS_PER_HOUR, utc_date
 from cohortwise.operators.cohort import living_ids
 from cohortwise.operators.facts import dated_readings, diagnosis_rows, latest_readings, merge_facts, tracked_readings
 from cohortwise.operators.trends import marker_readings
 from cohortwise.plans.staging import stage
 from cohortwise.schemas import OBSERVATION
-from cohortwise.streaming.runner import LiveTable, maintain
+from cohortwise.sources.output import SLICE
+from cohortwise.sources.slicing import PATIENT_BUCKETS, Slicing
+from cohortwise.sources.versioned import VersionedTable
+from cohortwise.streaming.runner import LiveTable, maintain, start
 
 LATE_AFTER_HOURS = 168
 
@@ -19,16 +22,26 @@ LATE_AFTER_HOURS = 168
 def distinct_measurements(observations: DataFrame, output_dir: str, interval: str | None = None) -> LiveTable:
     """Append each measurement once, however often and however late it is sent again.
 
-    ``dropDuplicates`` would shuffle every copy of a measurement to one task. An aggregate collapses the
-    copies first; a measurement is new if all the batches that it was seen in are one and the same.
+    The stream has no state. Each batch is collapsed, and what the table already has is taken out of it. The table
+    is cut by the month of measurement, so a batch reads only its own months.
     """
-    new = (
-        observations.withColumns({"value": value_or_null(), "batch_time": F.current_timestamp()})
-        .groupBy(*OBSERVATION)
-        .agg(F.expr("min(batch_time) = max(batch_time) AS is_new"))
-        .where("is_new")
-    )
-    return maintain(new.select(*OBSERVATION), output_dir, interval=interval)
+    slicing = Slicing.by_month()
+    table = VersionedTable(observations.sparkSession, output_dir, OBSERVATION, slicing=slicing)
+    is_same = " AND ".join(f"arrived.{name} <=> known.{name}" for name in OBSERVATION)
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        new = batch.distinct().alias("arrived")
+        if batch_id > 0:
+            # Spark cannot broadcast the left of an anti-join. Narrowing the stored months down to the batch's hashes
+            # first spares them a shuffle for as long as it finds those small.
+            hashed = F.xxhash64(*OBSERVATION).alias("hash")
+            stored = table.read(slices=slicing.touched_by(batch)).select("*", hashed)
+            known = stored.join(batch.select(hashed).distinct(), "hash", "left_semi").alias("known")
+            new = new.join(known, F.expr(is_same), "left_anti")
+        table.commit_batch(batch_id, slicing.gather(new))
+
+    measurements = observations.withColumn("value", value_or_null()).select(*OBSERVATION)
+    return LiveTable(start(measurements, output_dir, store, interval), table)
 
 
 def latest_values(observations: DataFrame, output_dir: str, interval: str | None = None) -> LiveTable:
@@ -40,7 +53,7 @@ def indicator_windows(observations: DataFrame, output_dir: str, interval: str |
     """Keep each metric's count, mean and late arrivals in four-week windows that start every Monday."""
     # Windows are aligned to 1970-01-01, a Thursday, so an offset of four days puts them on Mondays.
     window = F.window("effective_date", "28 days", "7 days", startTime="4 days")
-    delay = F.unix_micros("loaded_at") - F.unix_micros("effective_date")
+    delay = F.unix_micros(arrival_time()) - F.unix_micros("effective_date")
     windows = (
         dated_readings(observations)
         .groupBy(window, "metric")
@@ -60,23 +73,34 @@ def undiagnosed_alerts(
     conditions: DataFrame,
     output_dir: str,
     interval: str | None = None,
+    buckets: int = PATIENT_BUCKETS,
 ) -> LiveTable:
     """Keep one alert per day on which a reading suggests a disease that a living patient is not known to have.
 
     ``patients`` and ``conditions`` are standing tables, reduced to one narrow row per patient as the stream
-    starts. Readings meet them only after being reduced to days, so a patient with very many is no hot key.
+    starts; a reading is judged by them once, as it arrives. The stream has no state. A batch is reduced to days, so
+    that a patient with very many readings is no hot key, and only the peaks that are new or higher are stored. The
+    alerts and the patients are cut into ``buckets`` by id, and a batch reads only its own.
     """
-    keys = ["patient_id", "disease", "alert_day"]
-    peaks = (
-        marker_readings(observations)
-        .where(suggests_disease())
-        .withColumn("alert_day", utc_date("effective_date"))
-        .groupBy(*keys)
-        .agg(F.max("value").alias("peak_value"))
-    )
-    flags = merge_facts(diagnosis_rows(conditions))
-    watched = stage(living_ids(patients).join(flags, "patient_id", "left"), "watched-patients")
+    keys, slicing = ["patient_id", "disease", "alert_day"], Slicing.by_patient(buckets)
+    suggestive = marker_readings(observations).where(suggests_disease())
+    signs = suggestive.select("patient_id", "disease", utc_date("effective_date"), "value").toDF(*keys, "peak_value")
+    table = VersionedTable(observations.sparkSession, output_dir, dict(signs.dtypes), keys, slicing)
+
+    flagged = living_ids(patients).join(merge_facts(diagnosis_rows(conditions)), "patient_id", "left")
+    watched = stage(slicing.gather(flagged), "watched-patients", partition_by=SLICE)
     undiagnosed = " OR ".join(f"(disease = '{disease}' AND {disease} IS NOT TRUE)" for disease in DISEASES)
-    return maintain(
-        peaks, output_dir, keys, interval, screen=lambda rows: rows.join(watched, "patient_id").where(undiagnosed)
-    )
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        touched = slicing.touched_by(batch)
+        peaks = batch.groupBy(*keys).agg(F.max("peak_value").alias("peak_value"))
+        known = table.read(peaks.select(*keys), touched).withColumnRenamed("peak_value", "known_peak")
+        raised = (
+            peaks.join(watched.where(Slicing.is_among(touched)), "patient_id")
+            .where(undiagnosed)
+            .join(known, keys, "left")
+            .where("known_peak IS NULL OR peak_value > known_peak")
+        )
+        table.commit_batch(batch_id, slicing.gather(raised))
+
+    return LiveTable(start(signs, output_dir, store, interval), table)

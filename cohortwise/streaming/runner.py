@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from cohortwise.sources import folders
-from cohortwise.sources.tables import write_table
 from cohortwise.sources.versioned import VersionedTable
 
 _STATE_SETTINGS = {
@@ -72,25 +71,13 @@ def start(
         return writer.start()
 
 
-def maintain(
-    stream: DataFrame,
-    output_dir: str,
-    keys: Sequence[str] = (),
-    interval: str | None = None,
-    screen: Callable[[DataFrame], DataFrame] | None = None,
-) -> LiveTable:
-    """Keep a stateful stream's result as a table: upserted by ``keys``, or appended to if there are none.
-
-    ``screen`` can drop rows of each micro-batch, with all the means of a batch query, before they are stored.
-    """
+def maintain(stream: DataFrame, output_dir: str, keys: Sequence[str], interval: str | None = None) -> LiveTable:
+    """Keep a stateful stream's result as a table that is upserted by ``keys``."""
     table = VersionedTable(stream.sparkSession, output_dir, dict(stream.dtypes), keys)
 
-    # The state only advances as a batch is computed, so every batch is computed in full: also one of which
-    # the screen would not need every row, and a replay that is stored already.
     def store(rows: DataFrame, batch_id: int) -> None:
-        if screen:
-            table.commit_batch(batch_id, screen(write_table(rows, folders.child(output_dir, "unscreened"))))
-        elif not table.commit_batch(batch_id, rows):
+        # The state only advances as a batch is computed, so a replay that is stored already is computed too.
+        if not table.commit_batch(batch_id, rows):
             rows.write.format("noop").mode("append").save()
 
     return LiveTable(start(stream, output_dir, store, interval), table)

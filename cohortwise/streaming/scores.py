@@ -3,8 +3,10 @@
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cohortwise.definitions import DISEASES, SCORED_METRICS, codes_for
+from cohortwise.functions.clinical import arrival_time
 from cohortwise.functions.dates import age_on
 from cohortwise.operators.facts import fact_rows, merge_facts, settle_facts
 from cohortwise.operators.scoring import with_risk_score
@@ -25,9 +27,8 @@ def live_scores(
     small row of state per id, and in no join. Facts wait in that state until their patient is registered.
     """
     codes = codes_for(SCORED_METRICS)
-    records = patients.where("patient_id IS NOT NULL").selectExpr(
-        "patient_id", "struct(loaded_at, birth_date) AS record"
-    )
+    record = F.struct(arrival_time().alias("loaded_at"), "birth_date")
+    records = patients.where("patient_id IS NOT NULL").select("patient_id", record.alias("record"))
     facts = merge_facts(fact_rows(conditions, observations, codes).unionByName(records, allowMissingColumns=True))
     registered = facts.where("record IS NOT NULL").select(
         "patient_id", age_on("record.birth_date", as_of).alias("age"), *DISEASES, *SCORED_METRICS

@@ -50,6 +50,8 @@ def configure(spark):
 
 @pytest.fixture(scope="session")
 def realistic_dir():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder that holds sf0.01")
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

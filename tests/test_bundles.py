@@ -8,13 +8,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from cohortwise.functions.dates import age_on, parse_date, parse_instant
+from cohortwise.jobs.ingest import parse_delivery
 from cohortwise.operators import entities
-from cohortwise.operators.bundles import extract_resources, parse_resources, rejected_files
+from cohortwise.operators.bundles import MAX_NESTING, extract_resources, parse_resources, rejected_files
+from cohortwise.operators.quality import bundle_audit
 from cohortwise.plans.frames import literal_frame
+from cohortwise.plans.staging import stage
 from cohortwise.queries.ingestion import resource_extract
 from cohortwise.schemas import RESOURCE_TYPES
 from cohortwise.sources.tables import table_path
-from tests.comparison import rows_of
+from tests.comparison import assert_same_rows, rows_of
 from tests.samples import AS_OF, bundle, concept, fact_resource, patient_resource, table
 
 
@@ -32,41 +35,77 @@ def patients(spark, *resources):
     return flatten(spark, lambda flat: entities.patients_of(flat, AS_OF), *resources)
 
 
-def test_a_file_must_be_exactly_one_json_object(spark):
-    sound = bundle(patient_resource("p1"))
-    malformed = {
-        "empty": "",
-        "blank": " \n",
-        "cut": sound[:-2],
-        "list": f"[{sound}]",
-        "null": "null",
-        "text": '"entry"',
-        "twice": sound + "\n" + sound,
-        "comma": sound + "," + sound,
-        "trailing-comma": sound + ",",
-        "trailing-text": sound + " x",
-        "closed-early": sound + ',{"seal":0}]',
-        "single-quotes": "{'entry': []}",
-        "not-a-number": '{"entry": [], "total": NaN}',
-    }
-    accepted = {"plain": sound, "padded": f"\n\t {sound}\r\n", "bare": "{}", "repeated-key": '{"a": 1, "a": 2}'}
-    files = files_of(spark, {f"{name}.json": body for name, body in {**malformed, **accepted}.items()})
-    resources = entities.flatten_bundles(files)
+# Each body has one place, "PAD", at which it can be taken beyond the limits of the quick parser.
+_SOUND = bundle({"resourceType": "Binary", "data": "PAD"}, "text", patient_resource("p1", name="Al", gender="male"))
+MALFORMED = {
+    "empty": "",
+    "blank": " \n",
+    "cut": _SOUND[:-2],
+    "list": f"[{_SOUND}]",
+    "null": "null",
+    "text": '"PAD"',
+    "twice": _SOUND + "\n{}",
+    "comma": _SOUND + ",{}",
+    "trailing-comma": _SOUND + ",",
+    "trailing-text": _SOUND + " x",
+    "closed-early": _SOUND + ',{"seal":0}]',
+    "bare-word": _SOUND.replace('"text"', "text"),
+    "single-quotes": """{"data": "PAD", 'entry': []}""",
+    "not-a-number": '{"data": "PAD", "entry": [], "total": NaN}',
+    "bad-after-misshapen": '{"entry": 5, "data": "PAD", "total": 01}',
+}
+# Sound bodies, with their numbers of entries and of patients.
+ACCEPTED = {
+    "plain": (_SOUND, 3, 1),
+    "padded": (f"\n\t {_SOUND}\r\n", 3, 1),
+    "photo": (bundle(patient_resource("p1", photo="PAD", gender="male")), 1, 1),
+    "own-seal": ('{"seal": "abc", "failure": 1, ' + _SOUND[1:], 3, 1),
+    "repeated-key": (_SOUND.replace('"gender"', '"gender": "other", "gender"'), 3, 1),
+    "bare": ('{"data": "PAD"}', 0, 0),
+    "entry-object": ('{"entry": {}, "data": "PAD"}', 0, 0),
+    "entry-text": ('{"entry": "[{}]", "data": "PAD"}', 0, 0),
+    "entry-replaced": (_SOUND[:-1] + ', "entry": 5}', 0, 0),
+    "odd-entries": ('{"entry": [null, 1, "PAD", []]}', 4, 0),
+}
+
+
+def nested(depth):
+    return f"concat(repeat('[', {depth}), repeat(']', {depth}))"
+
+
+@pytest.mark.parametrize(
+    "pad",
+    ["'0'", """concat('"', repeat('x', 21000000), '"')""", nested(MAX_NESTING - 4), "repeat('7', 1100)"],
+    ids=["small", "large", "deep", "long-number"],
+)
+def test_a_file_must_be_exactly_one_json_object_whatever_its_size(spark, pad):
+    bodies = MALFORMED | {name: body for name, (body, *_) in ACCEPTED.items()}
+    small = files_of(spark, {f"{name}.json": body for name, body in bodies.items()})
+    files = stage(small.coalesce(3), "files").withColumn("body", F.expr(f"""replace(body, '"PAD"', {pad})"""))
 
-    assert sorted(name for (name,) in rows_of(rejected_files(resources))) == sorted(f"{n}.json" for n in malformed)
-    assert {row[0] for row in rows_of(entities.patients_of(resources))} == {"plain.json", "padded.json"}
+    audit = rows_of(bundle_audit(files).select("file_name", "n_entries", "n_patients"))
+    flat = rows_of(entities.flatten_bundles(files).select("file_name", "resource_type", "gender"))
 
+    counts = dict.fromkeys(MALFORMED, (None, None)) | {name: numbers for name, (_, *numbers) in ACCEPTED.items()}
+    assert_same_rows(audit, [(f"{name}.json", *numbers) for name, numbers in counts.items()])
+    people = [(f"{name}.json", "Patient", "male") for name, (*_, n_patients) in ACCEPTED.items() if n_patients]
+    assert_same_rows(flat, people + [(f"{name}.json", "rejected", None) for name in MALFORMED])
 
-def test_a_huge_attachment_does_not_spoil_its_file(spark):
-    sound = bundle({"resourceType": "Binary", "data": "SCAN"}, "text", patient_resource("p1", name="Al", gender="male"))
-    bodies = {"sound": sound, "cut": sound[:-1], "twice": sound + "{}", "broken": sound.replace('"text"', "text")}
-    small = files_of(spark, {f"{name}.json": body for name, body in bodies.items()})
-    files = small.repartition(4).withColumn("body", F.expr("replace(body, 'SCAN', repeat('x', 21000000))"))
 
-    found = rows_of(entities.flatten_bundles(files).select("file_name", "resource_type", "entry_pos", "gender"))
+def test_nesting_beyond_the_limit_is_rejected_by_name(spark):
+    files = files_of(spark, {"a.json": _SOUND.replace('"PAD"', "[" * 100_000 + "]" * 100_000)})
+    assert rows_of(rejected_files(entities.flatten_bundles(files))) == [("a.json",)]
+
 
-    rejected = {(f"{name}.json", "rejected", None, None) for name in ("cut", "twice", "broken")}
-    assert set(found) == {("sound.json", "Patient", 2, "male"), *rejected}
+def test_only_jobs_change_the_session_and_only_where_it_has_no_opinion(spark):
+    option, session = "spark.sql.variant.allowDuplicateKeys", spark.newSession()
+    session.conf.unset(option)
+    files = files_of(session, {"a.json": ACCEPTED["repeated-key"][0]})
+    entities.flatten_bundles(files)
+    assert session.conf.get(option, None) is None
+    assert parse_delivery(files).counts == {"Patient": 1}
+    session.conf.set(option, "false")
+    assert parse_delivery(files).counts == {"rejected": 1}
 
 
 def test_only_top_level_json_names_are_read(spark):

@@ -1,10 +1,11 @@
 """Every query that SQL can state gives the same as its SQL does in DuckDB."""
 
+import os
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from cohortwise.jobs.dataset import NoPatientsError
+from cohortwise.jobs.ingest import NoPatientsError
 from cohortwise.queries.catalog import equivalent_sql, named_queries, sql_files
 from tests.comparison import assert_matches_sql
 
@@ -37,9 +38,11 @@ def check_against_sql(spark, name, data_dir):
 
 
 @pytest.fixture(scope="module")
-def comparisons(request, spark, realistic_dir, awkward_dir, empty_dir):
+def comparisons(request, spark, awkward_dir, empty_dir):
     """Runs the selected comparisons side by side, each in a session of its own: one alone leaves most cores idle."""
-    folders = {"realistic": realistic_dir, "awkward": awkward_dir, "empty": empty_dir}
+    folders = {"awkward": awkward_dir, "empty": empty_dir}
+    if "TEST_DATA_DIR" in os.environ:
+        folders["realistic"] = request.getfixturevalue("realistic_dir")
     selected = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
     pool = ThreadPoolExecutor(4)
     yield {
@@ -47,12 +50,14 @@ def comparisons(request, spark, realistic_dir, awkward_dir, empty_dir):
             check_against_sql, spark.newSession(), case["name"], folders[case["tables"]]
         )
         for case in selected
+        if case["tables"] in folders
     }
     pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize(("name", "tables"), CASES)
-def test_a_query_equals_its_sql(comparisons, name, tables):
+def test_a_query_equals_its_sql(request, comparisons, name, tables):
+    request.getfixturevalue(f"{tables}_dir")
     comparisons[name, tables].result()
 
 

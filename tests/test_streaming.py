@@ -1,19 +1,21 @@
 """Each stream gives the batch answer whatever the batches, the order of arrival and the restarts."""
 
 import random
+from datetime import datetime, timedelta
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from cohortwise.jobs.dataset import COHORT_TABLES
 from cohortwise.queries.catalog import equivalent_sql
-from cohortwise.sources.bundle_folder import stream_bundle_folder
 from cohortwise.sources.tables import read_tables, stream_table
 from cohortwise.streaming import measurements
-from cohortwise.streaming.ingest import ingest_stream
+from cohortwise.streaming.ingest import ingest_folder_stream, ingest_stream
 from cohortwise.streaming.scores import live_scores
-from tests.comparison import assert_matches_sql, rows_of
+from tests.comparison import assert_matches_sql, assert_same_rows, rows_of
 from tests.samples import (
     AS_OF,
+    at,
     awkward_tables,
     bundle,
     patient_resource,
@@ -90,20 +92,22 @@ def test_ingestion(spark, awkward_dir, tmp_path):
     live = run_in_instalments(spark, tmp_path, ["bundle_files"], lambda *inputs: ingest_stream(*inputs, AS_OF))
     assert_matches_sql(live.rows_per_file(), equivalent_sql("stream_bundle_ingest"), awkward_dir)
     for name in ("patients", "conditions", "observations", "encounters"):
-        assert_matches_sql(live.tables[name].read(), equivalent_sql(f"{name}_flatten"), awkward_dir)
+        assert_matches_sql(live.tables[name].read().drop("loaded_at"), equivalent_sql(f"{name}_flatten"), awkward_dir)
 
 
 def test_ingestion_from_a_folder_of_files(spark, tmp_path):
     def deliver_and_run(files):
-        arriving = stream_bundle_folder(spark, write_bundle_folder(tmp_path / "in", files))
-        live = ingest_stream(arriving, tmp_path / "out")
+        live = ingest_folder_stream(spark, write_bundle_folder(tmp_path / "in", files), tmp_path / "out")
         live.query.awaitTermination()
         return sorted(rows_of(live.rows_per_file()))
 
     body = bundle(patient_resource("p1"))
     assert deliver_and_run({"a 1.json": body, "old/a.json": body}) == [("a 1.json", "patients", 1)]
+    assert deliver_and_run({"b.json": ""}) == [("a 1.json", "patients", 1), ("b.json", "rejected_files", 1)]
     # The cut-off file is made up for the test.
-    assert deliver_and_run({"b.json": body[:-1]}) == [("a 1.json", "patients", 1), ("b.json", "rejected_files", 1)]
+    assert deliver_and_run({"c.json": body[:-1]})[1:] == [(name, "rejected_files", 1) for name in ("b.json", "c.json")]
+    with pytest.raises(ValueError, match="_d.json"):
+        deliver_and_run({"_d.json": body})
 
 
 def test_a_running_stream_updates_its_table_and_leaves_the_session_alone(spark, tmp_path):
@@ -136,7 +140,7 @@ def test_tables_without_their_checkpoint_are_refused(spark, awkward_dir, tmp_pat
         start(stream_table(spark, awkward_dir, name), tmp_path)
 
 
-def test_the_state_advances_even_if_no_patient_can_be_alerted(spark, tmp_path):
+def test_a_reading_is_judged_as_it_arrives_and_only_a_higher_peak_replaces_an_alert(spark, tmp_path):
     def run(part, value, patients):
         rows = [reading("p1", "hba1c", value, "2024-01-01")]
         write_part(tmp_path / "observations.parquet" / f"part-{part}.parquet", "observations", rows)
@@ -145,4 +149,40 @@ def test_the_state_advances_even_if_no_patient_can_be_alerted(spark, tmp_path):
         return rows_of(measurements.undiagnosed_alerts(observations, *standing, tmp_path / "out").result())
 
     assert run(0, 9.0, []) == []
-    assert [row[-1] for row in run(1, 7.0, [{"patient_id": "p1"}])] == [9.0]
+    for part, (value, peak) in enumerate([(7.0, 7.0), (6.5, 7.0), (8.0, 8.0)], 1):
+        assert [row[-1] for row in run(part, value, [{"patient_id": "p1"}])] == [peak]
+
+
+def test_a_batch_of_measurements_reads_only_its_own_months_and_keeps_no_state(spark, tmp_path):
+    def run(part, *days):
+        rows = [reading("p1", "bmi", 30.0, day) for day in days]
+        write_part(tmp_path / "observations.parquet" / f"part-{part}.parquet", "observations", rows)
+        live = measurements.distinct_measurements(stream_table(spark, tmp_path, "observations"), tmp_path / "out")
+        live.query.awaitTermination()
+        return live.table.read_commit(f"batch-{part}").count()
+
+    assert run(0, "2019-01-31", "2024-02-01", None, None) == 3
+    # The unreadable file is made up for the test.
+    next((tmp_path / "out").rglob("slice=201901/part-*")).write_bytes(b"must not be opened")
+    assert run(1, "2024-02-01", "2024-02-02", None) == 1
+    assert not (tmp_path / "out" / "_checkpoint" / "state").exists()
+
+
+def test_windows_start_on_mondays_and_a_reading_is_late_after_168_hours(spark, tmp_path):
+    arrival = at("2024-01-08")
+    taken = {"2024-01-01": 30.0, "2023-12-31T23:59:59": 20.0}
+    rows = [reading("p1", "bmi", value, when, loaded_at=arrival) for when, value in taken.items()]
+    write_part(tmp_path / "observations.parquet", "observations", rows)
+
+    found = measurements.indicator_windows(stream_table(spark, tmp_path, "observations"), tmp_path / "out").result()
+
+    totals = [(1, 20.0, 1), *[(2, 25.0, 1)] * 3, (1, 30.0, 0)]
+    expected = [(datetime(2023, 12, 4) + timedelta(weeks=n), "bmi", *total) for n, total in enumerate(totals)]
+    assert_same_rows(rows_of(found), expected)
+
+
+def test_a_row_without_an_arrival_time_stops_a_stream_that_needs_it(spark, tmp_path):
+    rows = [reading("p", "bmi", 1.0, "2024-01-01", loaded_at=None)]
+    write_part(tmp_path / "observations.parquet", "observations", rows)
+    with pytest.raises(StreamingQueryException, match="no loaded_at"):
+        measurements.indicator_windows(stream_table(spark, tmp_path, "observations"), tmp_path / "out").result()

@@ -5,14 +5,18 @@ from pyspark.sql import functions as F
 
 from cohortwise.jobs.dataset import COHORT_TABLES
 from cohortwise.jobs.incremental_cohort import IncrementalCohort
+from cohortwise.jobs.ingest import ingest_bundles
 from cohortwise.jobs.patient_master import PatientMaster
 from cohortwise.operators.cohort import build_cohort
 from cohortwise.plans.frames import literal_frame
-from cohortwise.queries.catalog import equivalent_sql
-from cohortwise.sources.tables import read_table, read_tables
+from cohortwise.queries.catalog import equivalent_sql, named_queries
+from cohortwise.sources import folders
+from cohortwise.sources.slicing import Slicing
+from cohortwise.sources.tables import read_table, read_tables, stream_table
 from cohortwise.sources.versioned import VersionedTable
+from cohortwise.streaming.ingest import ingest_stream
 from tests.comparison import assert_matches_sql, assert_same_rows, rows_of
-from tests.samples import AS_OF
+from tests.samples import AS_OF, at, bundle, concept, fact_resource, patient_resource, write_data_folder
 
 PAIR = {"key": "string", "value": "int"}
 
@@ -95,3 +99,67 @@ def test_after_each_load_the_stored_cohort_equals_a_full_build(spark, awkward_di
         stored.merge(f"load-{number}", *load)
 
         assert_same_rows(rows_of(stored.read()), rows_of(build_cohort(*so_far, AS_OF)))
+
+
+def test_after_200_batches_a_read_lists_and_opens_a_few_versions(spark, tmp_path, monkeypatch):
+    table = VersionedTable(spark, tmp_path, PAIR, keys=["key"])
+    for batch in range(203):
+        table.commit_batch(batch, spark.sql(f"SELECT '{batch % 70}' AS key, {batch} AS value"))
+    listings, list_paths = [], folders.matching
+    monkeypatch.setattr(folders, "matching", lambda *args: listings.append(list_paths(*args)) or listings[-1])
+
+    current = table.read()
+
+    assert sorted(value for _, value in rows_of(current)) == list(range(133, 203))
+    # Three folds of 64 versions, one of 8, and three single ones.
+    assert len({path.split("/commit=")[0] for path in current.inputFiles()}) == 7
+    assert len(listings) < 30 and max(map(len, listings)) <= 2
+
+
+def test_an_interrupted_fold_loses_nothing_and_slices_survive_folding(spark, tmp_path):
+    schema, slicing = {"patient_id": "string", "value": "int"}, Slicing.by_patient(4)
+    table = VersionedTable(spark, tmp_path, schema, ["patient_id"], slicing)
+    table.commit("nothing", literal_frame(spark, [], schema))
+    assert VersionedTable.open(spark, tmp_path).read().collect() == []
+    for load in range(1, 8):
+        table.commit(f"load-{load}", literal_frame(spark, [(f"p{load}", load), ("all", load)], schema))
+    interrupt(tmp_path, "-compacted0")
+    assert table.read().count() == 8
+
+    VersionedTable.open(spark, tmp_path).compact()
+
+    wanted = literal_frame(spark, [["all"]], {"patient_id": "string"})
+    touched = slicing.touched_by(wanted)
+    assert rows_of(table.read(wanted, touched)) == [("all", 7)]
+    assert table.read(slices=touched).count() < table.read().count() == 8
+
+
+@pytest.mark.parametrize("streamed", [False, True])
+def test_the_output_of_either_ingestion_feeds_the_queries(spark, tmp_path, streamed):
+    def file(year, *resources):
+        return {"file_name": f"{year}.json", "landed_at": at(f"{year}-06-01"), "body": bundle(*resources)}
+
+    future = fact_resource("Condition", "p1", code=concept("DX-1", display="Diabetes"), onsetDateTime="2099")
+    records = [patient_resource("p1", address=[{"city": city}]) for city in ("Beta", "Alpha")]
+    files = [file(2021, records[0]), file(2023, records[1]), file(2025, future)]
+    inbox, tables = write_data_folder(tmp_path / "in", bundle_files=files), tmp_path / "out"
+    if streamed:
+        ingest_stream(stream_table(spark, inbox, "bundle_files"), tables).query.awaitTermination()
+    else:
+        ingest_bundles(read_table(spark, inbox, "bundle_files"), tables)
+
+    def answer(name, *columns):
+        return sorted(rows_of(named_queries()[name](spark, tables).selectExpr(*columns)))
+
+    for name in ("cohort_build", "cohort_incremental_upsert"):
+        assert answer(name, "city", "risk_score") == [("Alpha", 2), ("Beta", 2)]
+    master = answer("patient_master_upsert", "city", "year(loaded_at)", "year(first_loaded_at)")
+    assert master == [("Alpha", 2023, 2021)]
+    assert answer("entity_quality_audit", "table_name", "n_future")[0] == ("conditions", 1)
+
+
+@pytest.mark.parametrize("name", ["patient_master_upsert", "cohort_incremental_upsert", "entity_quality_audit"])
+def test_a_row_without_an_arrival_time_is_an_error(spark, tmp_path, name):
+    data_dir = write_data_folder(tmp_path, patients=[{"patient_id": "p1", "loaded_at": None}])
+    with pytest.raises(ValueError, match="'patients' have no loaded_at"):
+        named_queries()[name](spark, data_dir)
