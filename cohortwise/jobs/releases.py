@@ -34,18 +34,23 @@ def require_apart(spark: SparkSession, output_path: str, raw_dir: str) -> None:
         raise ValueError(f"'{output_path}' is inside the raw data in '{raw_dir}'; a release must be kept apart")
 
 
-def write_pseudonymized(cohort: DataFrame, output_path: str, salt: str) -> DataFrame:
-    """Store the cohort without direct identifiers.
+def write_pseudonymized(cohort: DataFrame, output_path: str, salt: str, *, raw_dir: str) -> DataFrame:
+    """Store the cohort without direct identifiers, apart from the data in ``raw_dir`` that it came from.
 
     The salt is not stored with it. It does show in Spark's plans, so keep those and the event log private.
     """
+    require_apart(cohort.sparkSession, output_path, raw_dir)
     return write_table(pseudonymize(cohort, salt), output_path)
 
 
-def write_anonymized(cohort: DataFrame, output_path: str, min_group: int = MIN_RELEASED_GROUP) -> Release:
-    """Store an extract in which at least ``min_group`` rows share each gender, age band and place."""
+def write_anonymized(
+    cohort: DataFrame, output_path: str, min_group: int = MIN_RELEASED_GROUP, *, raw_dir: str
+) -> Release:
+    """Store, apart from ``raw_dir``, an extract in which ``min_group`` rows share each gender, age band and place."""
+    require_apart(cohort.sparkSession, output_path, raw_dir)
     counts = stage(generalized_counts(cohort, min_group), "release-counts")
-    n_withheld = counts.where(F.col("place_level") == WITHHELD).agg(F.sum("n")).first()[0] or 0
-    release = Release(write_table(released_rows(counts), output_path), n_withheld)
+    by_level = dict(counts.groupBy("place_level").agg(F.sum("n")).collect())
+    n_withheld = by_level.pop(WITHHELD, 0)
+    release = Release(write_table(released_rows(counts, sum(by_level.values())), output_path), n_withheld)
     log.info("Wrote the release to %s; %d rows were withheld", output_path, n_withheld)
     return release

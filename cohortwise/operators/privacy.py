@@ -14,6 +14,7 @@ _OUTCOMES = ("diabetes", "hypertension", "risk_category")
 # What a group that is too small becomes, step by step: its next level, and the column that it loses.
 _COARSER_LEVELS = (("state", "city"), ("none", "state"), (WITHHELD, None))
 _ROWS_PER_BLOCK = 10_000
+_ROWS_PER_WRITER = 10_000_000
 
 
 def pseudonymize(cohort: DataFrame, salt: str) -> DataFrame:
@@ -48,13 +49,13 @@ def generalized_counts(cohort: DataFrame, min_group: int = MIN_RELEASED_GROUP) -
     return cells.drop("too_small")
 
 
-def released_rows(counts: DataFrame) -> DataFrame:
-    """One row per patient of the :func:`generalized_counts` that are not withheld.
+def released_rows(counts: DataFrame, n_rows: int) -> DataFrame:
+    """One row per patient of the :func:`generalized_counts` that are not withheld: ``n_rows`` in all.
 
     The rows are written out from the counts, so neither their order nor their files tell where they came
-    from. A large count is first cut into blocks, which are spread over the cluster.
+    from. A large count is first cut into blocks, which are spread over as many writers as the rows call for.
     """
-    tasks = counts.sparkSession.sparkContext.defaultParallelism
+    tasks = n_rows // _ROWS_PER_WRITER + 1
     return (
         counts.where(F.col("place_level") != WITHHELD)
         .selectExpr("*", f"explode(sequence(0, n - 1, {_ROWS_PER_BLOCK})) AS block_start")

@@ -1,13 +1,14 @@
 """Descriptive statistics of a cohort: frequencies, histograms, summaries and correlations."""
 
 from collections.abc import Sequence
-from itertools import combinations, combinations_with_replacement
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortwise.operators.cohort import high_risk_patients
 from cohortwise.plans.frames import one_row_each, union_all, with_every_label
+from cohortwise.plans.joins import lookup_join
 from cohortwise.plans.ranks import exact_quantile, ranked_values
 from cohortwise.plans.staging import stage
 
@@ -52,10 +53,16 @@ def age_histogram(cohort: DataFrame, by: Sequence[str] = (), bins: int = AGE_BIN
 
     The last bin is closed on both sides. With ``by``, each group gets its own counts on the same bins.
     """
-    ages = cohort.where("age IS NOT NULL").groupBy(*by, "age").count()
+    return binned_ages(cohort.where("age IS NOT NULL").groupBy(*by, "age").count(), by, bins=bins)
+
+
+def binned_ages(ages: DataFrame, by: Sequence[str], within: Sequence[str] = (), bins: int = AGE_BINS) -> DataFrame:
+    """:func:`age_histogram` from a ``count`` per age. Each group of ``within`` has bins of its own."""
+    by = [*within, *by]
     # The windows see one row per distinct age. A single age is widened by half a year each way.
-    margin = "if(min(age) OVER () = max(age) OVER (), 0.5D, 0D)"
-    bounded = ages.selectExpr("*", f"min(age) OVER () - {margin} AS low", f"max(age) OVER () + {margin} AS high")
+    youngest, oldest = (extreme("age").over(Window.partitionBy(*within)) for extreme in (F.min, F.max))
+    margin = F.when(youngest == oldest, 0.5).otherwise(0.0)
+    bounded = ages.withColumns({"low": youngest - margin, "high": oldest + margin})
     # Multiplying first keeps the dividend whole, so an age on an edge is never rounded below it.
     own_bin = f"least(floor((age - low) * {bins} / (high - low)) + 1, {bins})"
     return (
@@ -124,45 +131,38 @@ def high_risk_profile(cohort: DataFrame) -> DataFrame:
 def correlations(cohort: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Pearson's and Spearman's coefficient for each pair of columns, over the rows that have them all.
 
-    Ranks are exact, and tied values share their mean rank. They are worked out per distinct value and
-    joined back, so the rows themselves are never sorted.
+    Pearson's needs only moments. Ranks are exact, and tied values share their mean rank. They are worked out per
+    distinct value and given to all cells in one join, which can split a frequent value, so no row is ever sorted.
     """
     names = sorted(columns)
-    complete = stage(cohort.selectExpr(*(f"double({name}) AS {name}" for name in names)).dropna(), "complete")
-    deviations = stage(
-        ranked_values(_cells(complete, names, "double"), ["attribute"]).selectExpr(
-            "attribute",
-            "value",
-            "if(copies = group_size, 0D, value - group_mean) AS pearson",
-            "below + (copies - group_size) / 2 AS spearman",
-        ),
-        "deviations",
+    numbers = cohort.selectExpr(*(f"double({name}) AS {name}" for name in names)).dropna()
+    complete = stage(numbers.withColumn("row", F.monotonically_increasing_id()), "complete")
+    cells = complete.unpivot("row", names, "attribute", "value")
+    centred = ranked_values(cells, ["attribute"]).selectExpr(
+        "attribute", "value", "below + (copies - group_size) / 2 AS rank"
     )
-
-    methods = ("pearson", "spearman")
-    centred = complete
-    for name in names:
-        own = deviations.where(F.col("attribute") == name)
-        centred = centred.join(own.selectExpr(f"value AS {name}", *(f"{m} AS {m}_{name}" for m in methods)), name)
-    products = centred.selectExpr(
-        "count(*) AS n",
-        *(
-            f"sum({method}_{a} * {method}_{b}) AS `{method} {a} {b}`"
-            for method in methods
-            for a, b in combinations_with_replacement(names, 2)
-        ),
+    ranks = (
+        lookup_join(cells, centred, "attribute", "value", how="inner")
+        .groupBy("row")
+        .agg(*(F.expr(f"max(if(attribute = '{name}', rank, NULL)) AS {name}") for name in names))
     )
 
-    def coefficient(method: str, a: str, b: str) -> Column:
-        return F.expr(f"try_divide(`{method} {a} {b}`, sqrt(`{method} {a} {a}` * `{method} {b} {b}`))")
-
-    pairs = {
-        f"{a} {b}": {
-            "indicator_a": F.lit(a),
-            "indicator_b": F.lit(b),
-            "n": "n",
-            **{method: coefficient(method, a, b) for method in methods},
+    def coefficient(a: str, b: str) -> Column:
+        both_vary = f"min({a}) < max({a}) AND min({b}) < max({b})"
+        return F.expr(f"if({both_vary}, try_divide(covar_pop({a}, {b}), stddev_pop({a}) * stddev_pop({b})), NULL)")
+
+    def pairs(rows: DataFrame, method: str) -> DataFrame:
+        cases = {
+            f"{a} {b}": {
+                "indicator_a": F.lit(a),
+                "indicator_b": F.lit(b),
+                "n": F.count("*"),
+                method: coefficient(a, b),
+            }
+            for a, b in combinations(names, 2)
         }
-        for a, b in combinations(names, 2)
-    }
-    return products.select(one_row_each("pair", pairs)).drop("pair")
+        return rows.agg(one_row_each("pair", cases))
+
+    both = union_all([pairs(complete, "pearson"), pairs(ranks, "spearman")])
+    figures = [F.max(name).alias(name) for name in ("n", "pearson", "spearman")]
+    return both.groupBy("indicator_a", "indicator_b").agg(*figures)

@@ -108,13 +108,15 @@ def entity_quality_audit(tables: Mapping[str, DataFrame]) -> DataFrame:
 def measure_unit_audit(observations: DataFrame) -> DataFrame:
     """Per tracked metric and unit: the readings, their share, patients and median, and the main unit."""
     keys = ["metric", "unit"]
-    readings = tracked_readings(observations)
+    # One scan counts the readings both per value and per patient.
+    sets = [[*keys, "value"], [*keys, "patient_id"]]
+    counts = stage(tracked_readings(observations).groupingSets(sets, *keys, "value", "patient_id").count(), "units")
     values = (
-        ranked_values(readings, keys)
+        ranked_values(counts.where("value IS NOT NULL"), keys, weight="count")
         .groupBy(*keys)
         .agg(F.max("group_size").alias("n"), exact_quantile(0.5).alias("median"))
     )
-    people = readings.groupBy(*keys).agg(F.expr("count(DISTINCT nullif(patient_id, '')) AS n_patients"))
+    people = counts.groupBy(*keys).agg(F.expr("count_if(patient_id <> '') AS n_patients"))
     units = (
         union_all([values, people])
         .groupBy(*keys)

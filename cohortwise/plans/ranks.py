@@ -16,15 +16,15 @@ def value_slice(value: Column) -> Column:
     return F.floor(F.signum(value) * F.log1p(F.abs(value)) * _SLICES_PER_LOG_UNIT)
 
 
-def ranked_values(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def ranked_values(rows: DataFrame, keys: Sequence[str], weight: str | None = None) -> DataFrame:
     """One row per group and distinct ``value``, which must not be null.
 
     ``copies`` counts the value's rows and ``below`` the group's rows with a smaller value. ``group_size``
-    and ``group_mean`` describe the whole group.
+    and ``group_mean`` describe the whole group. A row stands for ``weight`` rows if such a column is named.
     """
     value = F.col("value")
     ranked = with_running(
-        rows.groupBy(*keys, "value").agg(F.count("*").alias("copies")),
+        rows.groupBy(*keys, "value").agg((F.sum(weight) if weight else F.count("*")).alias("copies")),
         keys,
         slice_by=value_slice(value),
         order_by=["value"],

@@ -99,10 +99,10 @@ def cohort_pseudonymized(
 ) -> DataFrame:
     """An analysis copy of the cohort, with a salted key in place of id, name and birth date."""
     rows = cohort_rows(spark, data_dir, as_of)
-    return releases.write_pseudonymized(rows, scratch_folder(spark, "pseudonymized"), salt)
+    return releases.write_pseudonymized(rows, scratch_folder(spark, "pseudonymized"), salt, raw_dir=data_dir)
 
 
 def cohort_anonymized_release(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
     """An extract in which at least five rows share every combination of gender, age band and place."""
     rows = scored_patients(spark, data_dir, as_of)
-    return releases.write_anonymized(rows, scratch_folder(spark, "release")).rows
+    return releases.write_anonymized(rows, scratch_folder(spark, "release"), raw_dir=data_dir).rows

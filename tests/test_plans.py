@@ -13,8 +13,10 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from cohortwise.jobs.dataset import cohort_from_tables
+from cohortwise.operators import quality
 from cohortwise.operators.cohort import build_cohort
 from cohortwise.operators.comorbidity import comorbidity_pairs
+from cohortwise.operators.privacy import generalized_counts, released_rows
 from cohortwise.operators.trends import measures_at_diagnosis
 from cohortwise.plans import staging
 from cohortwise.plans.components import connected_components
@@ -22,9 +24,10 @@ from cohortwise.plans.frames import literal_frame
 from cohortwise.plans.ranks import exact_quantile, ranked_values
 from cohortwise.plans.running import with_running
 from cohortwise.queries.catalog import named_queries
+from cohortwise.sources.bundle_folder import read_bundle_folder
 from cohortwise.sources.tables import read_tables, table_path
 from tests.comparison import assert_same_rows, rows_of
-from tests.samples import AS_OF
+from tests.samples import AS_OF, cohort, write_bundle_folder
 
 QUERIES = named_queries()
 # Makes tables of a few thousand rows behave as large ones do.
@@ -152,6 +155,38 @@ def test_the_bodies_of_a_large_inbox_are_parsed_once_and_never_shuffled(spark, a
     assert plan.count("parseJson") == 1 and "Exchange" not in plan
 
 
+def test_a_folder_is_one_scan_and_only_its_empty_files_are_listed(spark, tmp_path, configure):
+    configure(AT_SCALE)
+    bodies = {f"{n}.json": "{}" if n else "" for n in range(30)}
+    files = read_bundle_folder(spark, write_bundle_folder(tmp_path, bodies))
+    plan, leaves = final_plan(files), files._jdf.queryExecution().optimizedPlan().collectLeaves()
+    assert plan.count("FileScan") == 1 and not re.search("Exchange|Join|Arrow", plan)
+    assert leaves.size() == 2 and leaves.last().data().size() == 1
+
+
+def test_correlations_join_the_rows_once(spark, awkward_dir, configure):
+    configure(AT_SCALE)
+    assert final_plan(QUERIES["indicator_correlations"](spark, awkward_dir)).count("Join") == 1
+
+
+def test_the_unit_audit_reads_the_observations_once(spark, awkward_dir, configure, monkeypatch):
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    plans = []
+
+    def watched_stage(rows, label):
+        plans.append(final_plan(rows))
+        return staging.stage(rows, label)
+
+    monkeypatch.setattr(quality, "stage", watched_stage)
+    plans.append(final_plan(QUERIES["measure_unit_audit"](spark, awkward_dir)))
+    assert "".join(plans).count("observations.parquet") == 1
+
+
+def test_the_writers_of_a_release_grow_with_its_rows(spark):
+    counts = generalized_counts(cohort(spark, [{}] * 5))
+    assert [released_rows(counts, n_rows).rdd.getNumPartitions() for n_rows in (5, 10**9)] == [1, 101]
+
+
 def test_the_sample_is_limited_before_its_shuffle(spark, awkward_dir):
     assert re.search(r"WindowGroupLimit .*Partial", final_plan(QUERIES["bmi_bp_sample"](spark, awkward_dir)))
 
