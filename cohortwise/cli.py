@@ -10,20 +10,22 @@ from pathlib import Path
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from cohortwise.definitions import Codes, Keywords
 from cohortwise.jobs import dashboard, dataset, executive, ingest, releases, screening, sql_reports, studies
 from cohortwise.jobs.incremental_cohort import IncrementalCohort
 from cohortwise.jobs.patient_master import PatientMaster
+from cohortwise.operators.registries import as_codes, as_keywords
 from cohortwise.operators.selection import Selection
 from cohortwise.queries.catalog import named_queries
 from cohortwise.session import build_session
-from cohortwise.sources.bundle_folder import read_bundle_folder, stream_bundle_folder
+from cohortwise.sources.bundle_folder import read_bundle_folder
 from cohortwise.sources.cohort_csv import write_cohort_csv
-from cohortwise.sources.tables import read_table, read_tables, stream_table, write_table
+from cohortwise.sources.slicing import PATIENT_BUCKETS
+from cohortwise.sources.tables import has_table, read_table, read_tables, stream_table, write_table
 from cohortwise.sources.versioned import VersionedTable
 from cohortwise.streaming import measurements
-from cohortwise.streaming.ingest import ingest_stream
+from cohortwise.streaming.ingest import ingest_folder_stream, ingest_stream
 from cohortwise.streaming.scores import live_scores
 
 Arguments = argparse.Namespace
@@ -53,6 +55,23 @@ def _cohort_of(spark: SparkSession, args: Arguments) -> DataFrame:
     return dataset.cohort_from_tables(spark, args.data_dir, args.as_of)
 
 
+def _own_lists(spark: SparkSession, args: Arguments) -> dict[str, Codes | Keywords]:
+    """The code and keyword lists that replace the built-in ones, from ``--lists`` or from single options."""
+    lists = {}
+    if args.lists:
+        tables = {"codes": ("metric_codes", as_codes), "keywords": ("disease_keywords", as_keywords)}
+        for name, (table, convert) in tables.items():
+            if has_table(spark, args.lists, table):
+                lists[name] = convert(read_table(spark, args.lists, table))
+        if not lists:
+            raise FileNotFoundError(f"'{args.lists}' holds neither metric_codes.parquet nor disease_keywords.parquet")
+    for metric, code in args.code:
+        lists.setdefault("codes", {})[code] = metric
+    for flag, keyword in args.keyword:
+        lists.setdefault("keywords", {}).setdefault(flag, []).append(keyword)
+    return lists
+
+
 def _ingest(spark: SparkSession, args: Arguments) -> None:
     """Load a folder of bundles into the four entity tables."""
     _show(ingest.ingest_folder(spark, args.bundle_dir, args.output_dir, args.as_of, args.strict))
@@ -60,14 +79,15 @@ def _ingest(spark: SparkSession, args: Arguments) -> None:
 
 def _dataset(spark: SparkSession, args: Arguments) -> None:
     """Turn a folder of bundles into the scored cohort, as CSV."""
-    report = dataset.build_patient_dataset(spark, args.bundle_dir, args.output_path, args.as_of, args.strict)
+    lists = _own_lists(spark, args)
+    report = dataset.build_patient_dataset(spark, args.bundle_dir, args.output_path, args.as_of, args.strict, **lists)
     print(f"Wrote {report.n_patients} patients to {report.output_path}")
 
 
 def _cohort(spark: SparkSession, args: Arguments) -> None:
     """Turn the entity tables into the scored cohort, as Parquet or CSV."""
     write = write_cohort_csv if args.csv else write_table
-    write(_cohort_of(spark, args), args.output_path)
+    write(dataset.cohort_from_tables(spark, args.data_dir, args.as_of, **_own_lists(spark, args)), args.output_path)
     print(f"Wrote the cohort to {args.output_path}")
 
 
@@ -90,10 +110,22 @@ def _dashboard(spark: SparkSession, args: Arguments) -> None:
     _show(dashboard.refresh_dashboard(spark, args.export_path, args.output_dir, selection)["panels"])
 
 
+def _dashboards(spark: SparkSession, args: Arguments) -> None:
+    """Give the KPIs and the chart data of all saved selections in a data folder's filter_choices."""
+    session = dashboard.DashboardSession(spark, args.export_path)
+    _deliver(session.panels_by_choice(read_table(spark, args.data_dir, "filter_choices")), args)
+
+
+def _studies(spark: SparkSession, args: Arguments) -> None:
+    """Run all three studies on one reading of a folder of bundles."""
+    studies.run_study_suite(spark, args.bundle_dir, args.output_dir, args.as_of, args.strict)
+    _show(studies.read_study_suite(spark, args.output_dir).groupBy("output").count())
+
+
 def _study(spark: SparkSession, args: Arguments) -> None:
     """Run one of the three studies on a folder of bundles."""
-    files = read_bundle_folder(spark, args.bundle_dir)
-    stored = studies.run_study(studies.STUDIES[args.study], files, args.bundle_dir, args.output_dir, args.as_of)
+    study, files = studies.STUDIES[args.study], read_bundle_folder(spark, args.bundle_dir)
+    stored = studies.run_study(study, files, args.bundle_dir, args.output_dir, args.as_of, args.strict)
     _show(stored["preview"])
     _show(stored["figures"])
 
@@ -106,15 +138,13 @@ def _executive(spark: SparkSession, args: Arguments) -> None:
 def _pseudonymize(spark: SparkSession, args: Arguments) -> None:
     """Write an analysis copy of the cohort without direct identifiers."""
     salt = args.salt_file.read_text(encoding="utf-8").strip()
-    releases.require_apart(spark, args.output_path, args.data_dir)
-    releases.write_pseudonymized(_cohort_of(spark, args), args.output_path, salt)
+    releases.write_pseudonymized(_cohort_of(spark, args), args.output_path, salt, raw_dir=args.data_dir)
     print(f"Wrote the analysis copy to {args.output_path}")
 
 
 def _anonymize(spark: SparkSession, args: Arguments) -> None:
     """Write an extract in which five rows or more share each gender, age band and place."""
-    releases.require_apart(spark, args.output_path, args.data_dir)
-    release = releases.write_anonymized(_cohort_of(spark, args), args.output_path)
+    release = releases.write_anonymized(_cohort_of(spark, args), args.output_path, raw_dir=args.data_dir)
     print(f"Wrote the extract to {args.output_path}; {release.n_withheld} rows were withheld")
 
 
@@ -125,16 +155,15 @@ def _screening_model(spark: SparkSession, args: Arguments) -> None:
 
 def _merge_patients(spark: SparkSession, args: Arguments) -> None:
     """Merge the patients of one load into the patient master."""
-    # Rows that come straight from 'ingest' have no arrival time yet.
-    arrival = F.coalesce("loaded_at", F.current_timestamp())
-    patients = read_table(spark, args.data_dir, "patients").withColumn("loaded_at", arrival)
-    _report_merge(PatientMaster(spark, args.output_dir).merge(args.load_name, patients), args)
+    patients = read_table(spark, args.data_dir, "patients")
+    _report_merge(PatientMaster(spark, args.output_dir, args.buckets).merge(args.load_name, patients), args)
 
 
 def _merge_cohort(spark: SparkSession, args: Arguments) -> None:
     """Merge the entity tables of one load into the stored cohort."""
     load = read_tables(spark, args.data_dir, *dataset.COHORT_TABLES)
-    _report_merge(IncrementalCohort(spark, args.output_dir, args.as_of).merge(args.load_name, *load), args)
+    stored = IncrementalCohort(spark, args.output_dir, args.as_of, args.buckets)
+    _report_merge(stored.merge(args.load_name, *load), args)
 
 
 def _stream(spark: SparkSession, args: Arguments) -> None:
@@ -144,15 +173,15 @@ def _stream(spark: SparkSession, args: Arguments) -> None:
         return stream_table(spark, args.data_dir, name, args.files_per_batch)
 
     if args.stream == "bundle-folder":
-        files = stream_bundle_folder(spark, args.data_dir, args.files_per_batch)
-        live = ingest_stream(files, args.output_dir, args.as_of, args.interval)
+        pace = args.interval, args.files_per_batch
+        live = ingest_folder_stream(spark, args.data_dir, args.output_dir, args.as_of, *pace)
     elif args.stream == "bundles":
         live = ingest_stream(arriving("bundle_files"), args.output_dir, args.as_of, args.interval)
     elif args.stream == "scores":
         live = live_scores(*map(arriving, dataset.COHORT_TABLES), args.output_dir, args.as_of, args.interval)
     elif args.stream == "alerts":
-        standing = read_tables(spark, args.data_dir, "patients", "conditions")
-        live = measurements.undiagnosed_alerts(arriving("observations"), *standing, args.output_dir, args.interval)
+        inputs = arriving("observations"), *read_tables(spark, args.data_dir, "patients", "conditions")
+        live = measurements.undiagnosed_alerts(*inputs, args.output_dir, args.interval, args.buckets)
     else:
         live = _OBSERVATION_STREAMS[args.stream](arriving("observations"), args.output_dir, args.interval)
     live.query.awaitTermination()
@@ -164,7 +193,7 @@ def _current(spark: SparkSession, args: Arguments) -> None:
 
 
 def _compact(spark: SparkSession, args: Arguments) -> None:
-    """Fold the versions of such a table into one, which makes reading it cheaper."""
+    """Fold the versions of such a table into one. Small folds happen by themselves."""
     VersionedTable.open(spark, args.table_path).compact()
 
 
@@ -175,6 +204,7 @@ def _query(spark: SparkSession, args: Arguments) -> None:
     _deliver(query(spark, args.data_dir, **({"as_of": args.as_of} if dated else {})), args)
 
 
+_PAIRS = {"nargs": 2, "action": "append", "default": []}
 _OPTIONS = {
     "bundle_dir": {"help": "folder of *.json FHIR bundles"},
     "data_dir": {"help": "folder of <table>.parquet tables"},
@@ -191,6 +221,10 @@ _OPTIONS = {
     "as_of": {"type": date.fromisoformat, "help": "the day on which ages are taken; the same for every load"},
     "--as-of": {"type": date.fromisoformat, "metavar": "YYYY-MM-DD", "help": "the day on which ages are taken"},
     "--strict": {"action": "store_true", "help": "fail on a malformed file instead of skipping it"},
+    "--code": {**_PAIRS, "metavar": ("METRIC", "CODE"), "help": "track your own measures; can be repeated"},
+    "--keyword": {**_PAIRS, "metavar": ("FLAG", "TEXT"), "help": "flag your own diseases; can be repeated"},
+    "--lists": {"metavar": "DATA_DIR", "help": "take them from this folder's metric_codes and disease_keywords"},
+    "--buckets": {"type": int, "default": PATIENT_BUCKETS, "help": "sub-folders by patient id; the same in every run"},
     "--csv": {"action": "store_true", "help": "write the CSV export instead of Parquet"},
     "--output": {"metavar": "PATH", "help": "also store the whole result there, as Parquet"},
     "--genders": {"nargs": "+", "default": ()},
@@ -203,19 +237,21 @@ _OPTIONS = {
 }
 _COMMANDS: dict[Callable[[SparkSession, Arguments], None], str] = {
     _ingest: "bundle_dir output_dir --as-of --strict",
-    _dataset: "bundle_dir output_path --as-of --strict",
-    _cohort: "data_dir output_path --as-of --csv",
+    _dataset: "bundle_dir output_path --as-of --strict --code --keyword --lists",
+    _cohort: "data_dir output_path --as-of --csv --code --keyword --lists",
     _sql: "export_path statement --output",
     _reports: "export_path output_dir",
     _dashboard: "export_path output_dir --genders --age-min --age-max --only-diabetes --only-hypertension",
-    _study: "study bundle_dir output_dir --as-of",
+    _dashboards: "export_path data_dir --output",
+    _study: "study bundle_dir output_dir --as-of --strict",
+    _studies: "bundle_dir output_dir --as-of --strict",
     _executive: "data_dir output_dir --as-of",
     _pseudonymize: "data_dir output_path salt_file --as-of",
     _anonymize: "data_dir output_path --as-of",
     _screening_model: "data_dir output_dir --as-of",
-    _merge_patients: "load_name data_dir output_dir",
-    _merge_cohort: "load_name data_dir output_dir as_of",
-    _stream: "stream data_dir output_dir --as-of --interval --files-per-batch",
+    _merge_patients: "load_name data_dir output_dir --buckets",
+    _merge_cohort: "load_name data_dir output_dir as_of --buckets",
+    _stream: "stream data_dir output_dir --as-of --interval --files-per-batch --buckets",
     _current: "table_path --output",
     _compact: "table_path",
     _query: "query data_dir --as-of --output",

@@ -1,57 +1,52 @@
-"""Everything that a dashboard shows for one selection of the cohort, as tables that any front end can draw."""
+"""Everything that a dashboard shows for selections of the cohort, as tables that any front end can draw."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortwise.operators.profiling import age_histogram, top_cities
-from cohortwise.operators.selection import (
-    Selection,
-    age_bounds,
-    apply_selection,
-    bmi_bp_points,
-    gender_domain,
-    kpis,
-)
-from cohortwise.operators.stratification import risk_category_counts
-from cohortwise.plans.frames import melt, union_all
+from cohortwise.operators.panels import dashboard_cells, filter_options, panels_by_choice
+from cohortwise.operators.selection import Selection, apply_selection, as_choice, bmi_bp_points
+from cohortwise.plans.frames import union_all
 from cohortwise.plans.staging import stage
 from cohortwise.sources.cohort_csv import read_cohort_csv
 from cohortwise.sources.tables import write_tables
 
 
-def dashboard_panels(cohort: DataFrame, selected: DataFrame) -> DataFrame:
-    """The filter options of the whole cohort, and the KPIs and charts of the selected rows.
+class DashboardSession:
+    """A cohort export that is loaded once, and then answers any number of selections.
 
-    There is one row per panel, item and series. A panel whose column the cohort lacks is left out.
+    KPIs and charts come from cells of totals, so only a request for patients or points reads patient rows.
     """
-    panels = {"kpi": melt(kpis(selected), [], "item").withColumn("series", F.lit(None).cast("string"))}
-    if "gender" in cohort.columns:
-        positions = "row_number() OVER (ORDER BY gender) AS value"
-        panels["gender_option"] = gender_domain(cohort).selectExpr("gender AS item", positions)
-    if "age" in cohort.columns:
-        panels["age_bound"] = melt(age_bounds(cohort).toDF("min", "max"), [], "item")
-    if "age" in cohort.columns and "gender" in cohort.columns:
-        bins = age_histogram(selected, by=["gender"])
-        panels["age"] = bins.selectExpr("string(bin) AS item", "gender AS series", "n AS value")
-    if "risk_category" in cohort.columns:
-        panels["risk"] = risk_category_counts(selected).toDF("item", "value")
-    if "city" in cohort.columns:
-        panels["city"] = top_cities(selected).toDF("item", "value")
-    labelled = union_all(rows.withColumn("panel", F.lit(name)) for name, rows in panels.items())
-    return labelled.select("panel", "item", "series", "value")
+
+    def __init__(self, spark: SparkSession, export_path: str):
+        self._cohort = stage(read_cohort_csv(spark, export_path), "cohort")
+        self._cells = stage(dashboard_cells(self._cohort), "dashboard-cells")
+
+    def panels_by_choice(self, choices: DataFrame) -> DataFrame:
+        """The KPIs and the charts of every saved selection, at once."""
+        return panels_by_choice(self._cells, choices)
+
+    def panels(self, selection: Selection) -> DataFrame:
+        """The KPIs and the charts of one selection, and the filter options of the whole cohort."""
+        own = self.panels_by_choice(as_choice(self._cells.sparkSession, selection))
+        return union_all([own.where("panel <> 'points'").drop("choice_id"), *filter_options(self._cells)])
+
+    def patients(self, selection: Selection) -> DataFrame:
+        """The selected rows of the export."""
+        return apply_selection(self._cohort, selection)
+
+    def points(self, selection: Selection) -> DataFrame:
+        """Their points of BMI against systolic pressure; none if the export lacks either."""
+        absent = {"bmi", "systolic_bp"} - set(self._cohort.columns)
+        return bmi_bp_points(self.patients(selection).withColumns(dict.fromkeys(absent, F.lit(None).cast("double"))))
+
+    def store(self, selection: Selection, output_dir: str) -> dict[str, DataFrame]:
+        """Store a selection's ``panels``, ``selected_patients`` and ``points``."""
+        views = {"panels": self.panels, "selected_patients": self.patients, "points": self.points}
+        return write_tables({name: view(selection) for name, view in views.items()}, output_dir)
 
 
 def refresh_dashboard(
     spark: SparkSession, export_path: str, output_dir: str, selection: Selection = Selection()
 ) -> dict[str, DataFrame]:
-    """From one reading of a cohort export, store ``panels``, ``selected_patients`` and their ``points``."""
-    cohort = stage(read_cohort_csv(spark, export_path), "cohort")
-    selected = apply_selection(cohort, selection)
-    # An export without BMI or pressure has no points. The table is still written, so none are left over.
-    absent = {name: F.lit(None).cast("double") for name in ("bmi", "systolic_bp") if name not in cohort.columns}
-    tables = {
-        "panels": dashboard_panels(cohort, selected),
-        "selected_patients": selected,
-        "points": bmi_bp_points(selected.withColumns(absent)),
-    }
-    return write_tables(tables, output_dir)
+    """Open a :class:`DashboardSession` for a single selection, and store that."""
+    return DashboardSession(spark, export_path).store(selection, output_dir)

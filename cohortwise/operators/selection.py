@@ -1,14 +1,16 @@
 """Selections of the cohort by gender, age and disease, and the figures that a dashboard shows for them."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortwise.definitions import DISEASES
 from cohortwise.functions.rates import percent, percent_where
 from cohortwise.operators.stratification import risk_totals
+from cohortwise.plans.frames import literal_frame
+from cohortwise.schemas import TABLES
 
 FILTER_COLUMNS = ("gender", "age", "diabetes", "hypertension")
 POINT_COLUMNS = ("bmi", "systolic_bp", "risk_category", "age", "gender")
@@ -25,6 +27,12 @@ class Selection:
     only_hypertension: bool = False
 
 
+def as_choice(spark: SparkSession, selection: Selection) -> DataFrame:
+    """A selection as a table of saved selections that has just this one."""
+    genders, *others = astuple(selection)
+    return literal_frame(spark, [(0, list(genders), *others)], TABLES["filter_choices"])
+
+
 def filter_gender(cohort: DataFrame, genders: Sequence[str]) -> DataFrame:
     """The rows whose gender is exactly one of those given; all rows if none is given."""
     return cohort.where(F.col("gender").isin(*genders)) if genders else cohort
@@ -98,27 +106,32 @@ def filter_cube(cohort: DataFrame) -> DataFrame:
     return cube.select("rolled_up", *cube.columns[:-1])
 
 
-def kpis_by_choice(cohort: DataFrame, choices: DataFrame) -> DataFrame:
-    """The :func:`kpis` of every saved selection in ``choices``, from one pass over the cohort.
+def cells_by_choice(cells: DataFrame, choices: DataFrame) -> DataFrame:
+    """Each saved selection with every cell of totals that it selects, or once with nulls if there is none.
 
-    Choices meet the cohort's cells in a join on gender, where each cell also stands under 'any gender'.
+    Choices meet cells in a join on gender, where each cell also stands under 'any gender'. A disease filter whose
+    column the cells lack is skipped, whereas a gender or an age bound then selects nobody.
     """
     any_gender = "named_struct('any_gender', true, 'chosen', '')"
-    cells = _filter_cells(cohort).selectExpr(
-        "*", f"inline(array({any_gender}, named_struct('any_gender', false, 'chosen', gender)))"
-    )
+    gender = "gender" if "gender" in cells.columns else "string(NULL)"
+    own_gender = f"named_struct('any_gender', false, 'chosen', {gender})"
+    offers = cells.selectExpr("*", f"inline(array({any_gender}, {own_gender}))")
     each_gender = "transform(array_distinct(genders), g -> named_struct('any_gender', false, 'chosen', g))"
     wishes = choices.selectExpr("*", f"inline(if(size(genders) > 0, {each_gender}, array({any_gender})))")
-    selects = F.expr(
-        """
-        wish.any_gender = cell.any_gender AND wish.chosen = cell.chosen
-        AND age >= coalesce(age_min, age) AND age <= coalesce(age_max, age)
-        AND (diabetes OR NOT only_diabetes) AND (hypertension OR NOT only_hypertension)
-        """
-    )
+
+    in_range = "age BETWEEN coalesce(age_min, age) AND coalesce(age_max, age)"
+    tests = [
+        "wish.any_gender = cell.any_gender AND wish.chosen = cell.chosen",
+        in_range if "age" in cells.columns else "coalesce(age_min, age_max) IS NULL",
+        *(f"({disease} OR NOT only_{disease})" for disease in DISEASES if disease in cells.columns),
+    ]
+    return wishes.alias("wish").join(offers.alias("cell"), F.expr(" AND ".join(tests)), "left")
+
+
+def kpis_by_choice(cohort: DataFrame, choices: DataFrame) -> DataFrame:
+    """The :func:`kpis` of every saved selection in ``choices``, from one pass over the cohort."""
     return (
-        wishes.alias("wish")
-        .join(cells.alias("cell"), selects, "left")
+        cells_by_choice(_filter_cells(cohort), choices)
         .groupBy("choice_id")
         .agg(
             F.expr("coalesce(sum(n), 0) AS n"),

@@ -5,7 +5,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortwise.jobs.dashboard import refresh_dashboard
+from cohortwise.jobs.dashboard import DashboardSession, refresh_dashboard
 from cohortwise.operators import profiling
 from cohortwise.operators import selection as selections
 from cohortwise.operators.selection import Selection, apply_selection
@@ -97,3 +97,9 @@ def dashboard_refresh(
     """Store all that the dashboard shows for a selection, from the cohort's export, and return the panels."""
     export = exported_cohort(spark, data_dir, as_of)
     return refresh_dashboard(spark, export, scratch_folder(spark, "dashboard"), selection)["panels"]
+
+
+def dashboard_session(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
+    """Load the cohort's export once, and give the KPIs and the chart data of every saved selection."""
+    session = DashboardSession(spark, exported_cohort(spark, data_dir, as_of))
+    return session.panels_by_choice(read_table(spark, data_dir, "filter_choices"))

@@ -39,6 +39,24 @@ def test_from_bundles_to_the_export_and_its_readers(run, inbox, tmp_path):
     assert "Alpha" in run("study", "demographics", inbox, tmp_path / "study")
 
 
+def test_own_lists_decide_the_columns(run, inbox, awkward_dir, tmp_path):
+    def header(export):
+        return next(export.glob("*.csv")).read_text().splitlines()[0]
+
+    run("dataset", inbox, tmp_path / "own", "--keyword", "sugar", "diabet", "--code", "waist", "LOCAL")
+    assert header(tmp_path / "own").endswith("age,sugar,waist,risk_score,risk_category")
+    run("cohort", awkward_dir, tmp_path / "listed", "--csv", "--lists", awkward_dir)
+    assert "age,heart,odd,sugar,upper,bmi," in header(tmp_path / "listed")
+    assert "mean_risk_score" in run("dashboards", tmp_path / "own", awkward_dir)
+    assert "clash" in run("dataset", inbox, tmp_path / "clashing", "--code", "city", "LOCAL", status=1)
+
+
+def test_studies_can_be_strict(run, inbox, tmp_path):
+    assert "risk_segmentation_study" in run("studies", inbox, tmp_path / "suite", "--strict")
+    write_bundle_folder(tmp_path / "inbox", {"empty.json": ""})
+    assert "empty.json" in run("study", "risk", inbox, tmp_path / "study", "--strict", status=1)
+
+
 def test_from_bundles_to_entity_tables_and_their_readers(run, inbox, tmp_path):
     tables = tmp_path / "tables"
     (tmp_path / "salt").write_text("made-up-salt\n")

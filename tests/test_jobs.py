@@ -10,7 +10,7 @@ import pytest
 
 from cohortwise.jobs import dashboard, dataset, executive, ingest, releases, sql_reports, studies
 from cohortwise.operators import reports
-from cohortwise.operators.selection import Selection, apply_selection
+from cohortwise.operators.selection import Selection
 from cohortwise.queries.catalog import equivalent_sql, named_queries
 from cohortwise.queries.cohort import cohort_build
 from cohortwise.schemas import COHORT
@@ -40,8 +40,9 @@ def test_a_folder_gives_the_same_tables_as_the_inbox(spark, awkward_dir, tmp_pat
     sizes = dict(rows_of(ingest.ingest_folder(spark, inbox, tmp_path / "out", AS_OF)))
 
     for name in ENTITIES:
-        assert_matches_sql(stored(spark, tmp_path / "out", name), equivalent_sql(f"{name}_flatten"), awkward_dir)
-        assert sizes[name] == stored(spark, tmp_path / "out", name).count() > 0
+        rows = stored(spark, tmp_path / "out", name)
+        assert_matches_sql(rows.drop("loaded_at"), equivalent_sql(f"{name}_flatten"), awkward_dir)
+        assert sizes[name] == rows.dropna(subset="loaded_at").count() > 0
     assert sizes["rejected_files"] == 5
     rebuilt = dataset.cohort_from_tables(spark, tmp_path / "out", AS_OF)
     assert_matches_sql(rebuilt, equivalent_sql("bundle_cohort"), awkward_dir)
@@ -49,11 +50,13 @@ def test_a_folder_gives_the_same_tables_as_the_inbox(spark, awkward_dir, tmp_pat
 
 def test_odd_names_and_bytes_in_a_folder(spark, tmp_path):
     read = {"a b+c%20é.json": "{}", "empty.json": "", "latin.json": None}
+    read |= {"_b %.json": ONE_PATIENT, "_k=v.json": "{}", "_metadata.json": "{}", "_empty.json": "", ".dot.json": "[]"}
     files = {**read, "latin.json": '{"a": "é"}'.encode("latin-1")}
-    files |= {"year=2024/a.json": "{}", "sub.json/empty.json": "", "b.JSON": "{}", "c.txt": ""}
+    files |= {"year=2024/a.json": "{}", "sub.json/empty.json": "", "_sub.json/a.json": "{}"}
+    files |= {"b.JSON": "{}", "c.txt": ""}
     folder = write_bundle_folder(tmp_path / "in [1] {x}*", files)
-    assert dict(rows_of(read_bundle_folder(spark, folder))) == read
-    assert read_bundle_folder(spark, f"file:{folder}/").count() == 3
+    assert dict(rows_of(read_bundle_folder(spark, folder).drop("landed_at"))) == read
+    assert read_bundle_folder(spark, f"file:{folder}/").count() == len(read)
 
 
 def test_a_rerun_replaces_the_tables_and_what_a_stop_left(spark, tmp_path):
@@ -72,7 +75,7 @@ def test_a_rerun_replaces_the_tables_and_what_a_stop_left(spark, tmp_path):
 def test_an_empty_folder_gives_empty_tables_with_their_columns(spark, tmp_path):
     sizes = ingest.ingest_folder(spark, write_bundle_folder(tmp_path / "in", {}), tmp_path / "out")
     assert [n for _, n in rows_of(sizes)] == [0] * 5
-    assert [len(stored(spark, tmp_path / "out", name).columns) for name in ENTITIES] == [10, 7, 8, 6]
+    assert [len(stored(spark, tmp_path / "out", name).columns) for name in ENTITIES] == [11, 8, 9, 7]
 
 
 @pytest.mark.parametrize("job", [ingest.ingest_folder, dataset.build_patient_dataset])
@@ -85,7 +88,7 @@ def test_strict_mode_names_the_malformed_file_and_writes_nothing(spark, tmp_path
 
 def test_the_dataset_needs_a_folder_with_a_patient(spark, tmp_path):
     inbox = write_bundle_folder(tmp_path / "facts-only", {"b.json": ONE_DIAGNOSIS})
-    with pytest.raises(dataset.NoPatientsError, match="facts-only"):
+    with pytest.raises(ingest.NoPatientsError, match="facts-only"):
         dataset.build_patient_dataset(spark, inbox, tmp_path / "out")
     with pytest.raises(FileNotFoundError, match="nowhere"):
         dataset.build_patient_dataset(spark, tmp_path / "nowhere", tmp_path / "out")
@@ -178,8 +181,8 @@ def test_the_dashboard_delivers_rows_and_points_and_skips_absent_columns(spark,
     assert {item for panel, item, *_ in panels if panel == "kpi"} == {"n", "hypertension_pct"}
     assert (narrow["selected_patients"].count(), narrow["points"].count()) == (women.count(), 0)
 
-    cities = awkward_cohort.select("city")
-    panels = rows_of(dashboard.dashboard_panels(cities, apply_selection(cities, Selection())))
+    write_cohort_csv(awkward_cohort.select("city"), tmp_path / "export")
+    panels = rows_of(dashboard.DashboardSession(spark, tmp_path / "export").panels(Selection()))
     assert {panel for panel, *_ in panels} == {"kpi", "city"}
 
 
@@ -190,9 +193,10 @@ def test_the_executive_summary_stores_its_side_tables(spark, awkward_dir, awkwar
 
 
 @pytest.mark.parametrize(("name", "width"), [("demographics", 17), ("risk", 7)])
-def test_a_study_stores_a_preview(spark, awkward_dir, tmp_path, name, width):
+def test_a_study_stores_a_preview_and_its_rejected_files(spark, awkward_dir, tmp_path, name, width):
     studies.run_study(studies.STUDIES[name], read_table(spark, awkward_dir, "bundle_files"), "inbox", tmp_path, AS_OF)
     assert [len(row) for row in rows_of(stored(spark, tmp_path, "preview"))] == [width] * 5
+    assert stored(spark, tmp_path, "rejected_files").count() == 5
 
 
 def test_a_pseudonymized_copy_holds_no_identifier_and_no_salt(spark, tmp_path, configure):
@@ -200,21 +204,23 @@ def test_a_pseudonymized_copy_holds_no_identifier_and_no_salt(spark, tmp_path, c
     salt = "made-up-salt"
     people = cohort(spark, [{"patient_id": "id-é-123", "full_name": "Noa Varno"}, {"patient_id": None}])
 
-    copy = releases.write_pseudonymized(people, tmp_path / "raw-copy", salt)
+    copy = releases.write_pseudonymized(people, tmp_path / "raw-copy", salt, raw_dir=tmp_path / "raw")
 
     assert {row[0] for row in rows_of(copy)} == {hashlib.sha256(f"{salt}id-é-123".encode()).hexdigest(), None}
     content = b"".join(path.read_bytes() for path in (tmp_path / "raw-copy").iterdir())
     assert not any(secret.encode() in content for secret in (salt, "id-é-123", "Varno", "birth_date"))
     with pytest.raises(ValueError, match="salt"):
-        releases.write_pseudonymized(people, tmp_path / "other", "")
+        releases.write_pseudonymized(people, tmp_path / "other", "", raw_dir=tmp_path / "raw")
 
 
 def test_a_release_may_lie_beside_the_raw_data_but_not_in_it(spark, tmp_path):
     releases.require_apart(spark, tmp_path / "raw-copy", tmp_path / "raw")
     with pytest.raises(ValueError, match="apart"):
-        releases.require_apart(spark, f"file:{tmp_path}/raw/copy", tmp_path / "raw")
+        releases.write_anonymized(cohort(spark, []), f"file:{tmp_path}/raw/copy", raw_dir=tmp_path / "raw")
+    with pytest.raises(ValueError, match="apart"):
+        releases.write_pseudonymized(cohort(spark, []), tmp_path / "raw", "made-up-salt", raw_dir=tmp_path / "raw")
 
 
 def test_a_release_accounts_for_every_row(awkward_cohort, tmp_path):
-    release = releases.write_anonymized(awkward_cohort, tmp_path / "release")
+    release = releases.write_anonymized(awkward_cohort, tmp_path / "release", raw_dir=tmp_path / "raw")
     assert release.n_withheld == awkward_cohort.count() - release.rows.count() > 0
