@@ -36,6 +36,7 @@ SCORE_LADDERS = {
     "hba1c": ((5.7, 1), (6.5, 3)),
 }
 DIAGNOSIS_POINTS = {"diabetes": 2, "hypertension": 2}
+MAX_RISK_SCORE = sum(ladder[-1][1] for ladder in SCORE_LADDERS.values()) + sum(DIAGNOSIS_POINTS.values())
 SCORED_METRICS = tuple(name for name in SCORE_LADDERS if name in METRICS)
 
 # Risk categories (low, moderate, high) as the reports label them, and the highest score of each.

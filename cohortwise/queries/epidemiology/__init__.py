@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortwise.operators import comorbidity, prevalence
+from cohortwise.operators import comorbidity, matching, prevalence
 from cohortwise.queries.inputs import REPORT_DATE, flagged_patients, scored_patients
 from cohortwise.sources.tables import read_tables
 
@@ -42,3 +42,8 @@ def comorbidity_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def comorbidity_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """All frequent combinations of diagnoses, of any size."""
     return comorbidity.comorbidity_sets(*read_tables(spark, data_dir, "patients", "conditions"))
+
+
+def matched_controls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For a case-control study: each case with a control of its own gender and state, and of like age."""
+    return matching.matched_controls(*read_tables(spark, data_dir, "patients", "conditions"))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortwise.jobs.dataset import COHORT_TABLES
 from cohortwise.models import projection
-from cohortwise.operators import history, trends
+from cohortwise.operators import backtest, encounters, history, trends
 from cohortwise.queries.inputs import FIRST_YEAR, LAST_YEAR
 from cohortwise.sources.tables import read_table, read_tables
 
@@ -50,3 +50,11 @@ def risk_projection(
 ) -> DataFrame:
     """The sizes of the risk categories ten years ahead, if patients keep moving as they have."""
     return projection.risk_projection(risk_history(spark, data_dir, first_year, last_year), last_year)
+
+
+def risk_score_backtest(
+    spark: SparkSession, data_dir: str, first_year: int = FIRST_YEAR, last_year: int = LAST_YEAR
+) -> DataFrame:
+    """How well each cut-off of the score foresaw new diagnoses and hospital admissions a year ahead."""
+    stays = encounters.inpatient_stays(read_table(spark, data_dir, "encounters"))
+    return backtest.risk_score_backtest(risk_history(spark, data_dir, first_year, last_year), stays)
