@@ -6,6 +6,8 @@ _BATCH_ROWS = 256
 _STEPS = 3000
 _LEARNING_RATE = 3e-3
 _WEIGHT_DECAY = 1e-4
+# The strength of the penalty on features in use, for one row. It falls with the root of their number.
+_SPARSITY = 0.1
 # Every fifth row is kept out of the training, and sets the temperature.
 _CALIBRATION_STRIDE = 5
 _TEMPERATURES = np.geomspace(0.1, 10, 201)
@@ -62,6 +64,9 @@ class TwoLayerNetwork:
             gradients = [inputs.T @ hidden_errors, hidden_errors.sum(axis=0), activations.T @ errors, errors.sum()]
 
             rate = _LEARNING_RATE * (1 - step / _STEPS) * np.sqrt(1 - 0.999**step) / (1 - 0.9**step)
+            # A group lasso on each feature's weights switches off the features that only fit noise.
+            first = self._weights[0]
+            gradients[0] += _SPARSITY / np.sqrt(len(labels)) * first / np.linalg.norm(first, axis=1, keepdims=True)
             for weights, gradient, mean, square in zip(self._weights, gradients, means, squares):
                 gradient = gradient + _WEIGHT_DECAY * weights
                 mean += 0.1 * (gradient - mean)
