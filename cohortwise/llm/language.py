@@ -35,8 +35,8 @@ class NgramReader:
         self._is_letter = members_of(r"\p{L}")
         self._in_word = self._is_letter | members_of(r"\p{M}")
 
-    def ngrams(self, texts: pa.Array) -> list[ragged.Ragged]:
-        """The n-grams of each order. A text without a letter has none."""
+    def ngrams(self, texts: pa.Array) -> Iterator[ragged.Ragged]:
+        """The n-grams of all orders, in blocks of bounded size. A text without a letter has none."""
         space, nothing = pa.scalar(" ", texts.type), pa.scalar("", texts.type)
         padded = pc.binary_join_element_wise(space, pc.utf8_lower(texts), space, nothing)
         characters, offsets = ragged.code_points(padded)
@@ -45,7 +45,8 @@ class NgramReader:
         is_kept[offsets[:-1]] = True
         is_kept &= np.repeat(np.logical_or.reduceat(self._is_letter[characters], offsets[:-1]), np.diff(offsets))
         words = np.where(in_word, characters, ord(" "))[is_kept], ragged.offsets_of(ragged.sums(is_kept, offsets))
-        return [ragged.window_hashes(*words, order) for order in self._orders]
+        for order in self._orders:
+            yield from ragged.window_blocks(*words, order)
 
 
 def _slots(ngrams: np.ndarray) -> list[np.ndarray]:
@@ -68,10 +69,10 @@ class LanguageFilters:
 
     def identify(self, texts: pa.Array) -> pa.StructArray:
         """The ``lang_pred`` and ``score`` of each text."""
-        per_order = self._reader.ngrams(texts)
-        n_ngrams = sum(np.diff(offsets) for _, offsets in per_order)
-        hit_rates = sum(self._popcounts(*ngrams) for ngrams in per_order) / np.maximum(n_ngrams, 1)[:, None]
-        chance = self.false_positive_rates
+        n_ngrams = hits = 0
+        for ngrams, offsets in self._reader.ngrams(texts):
+            n_ngrams, hits = n_ngrams + np.diff(offsets), hits + self._popcounts(ngrams, offsets)
+        hit_rates, chance = hits / np.maximum(n_ngrams, 1)[:, None], self.false_positive_rates
         explained = np.clip((hit_rates - chance) / (1 - chance), 0, 1)
 
         # The last column stands for 'undetermined', and wins a tie only where no language was learned.
@@ -135,7 +136,7 @@ def _ngram_counts(docs: DataFrame, reader: NgramReader) -> DataFrame:
             for lang in part["lang"].unique():
                 texts = part["text"].filter(pc.equal(part["lang"], lang))
                 per_slice = (shared.value.ngrams(texts[some]) for some in workers.slices(texts))
-                hashed = pa.chunked_array(ngrams.view(np.int64) for orders in per_slice for ngrams, _ in orders)
+                hashed = pa.chunked_array(ngrams.view(np.int64) for blocks in per_slice for ngrams, _ in blocks)
                 ngrams, n = hashed.value_counts().flatten()
                 yield pa.record_batch({"lang": pa.repeat(lang, len(n)), "ngram": ngrams, "n": n})
 

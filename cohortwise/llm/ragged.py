@@ -3,6 +3,8 @@
 Sequence ``i`` is ``values[offsets[i]:offsets[i + 1]]``.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -14,6 +16,7 @@ Ragged = tuple[np.ndarray, np.ndarray]
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _MIX_1 = np.uint64(0xBF58476D1CE4E5B9)
 _MIX_2 = np.uint64(0x94D049BB133111EB)
+_WINDOWS_PER_BLOCK = 2**18
 
 
 def scramble(values: np.ndarray) -> np.ndarray:
@@ -91,16 +94,28 @@ def word_hashes(texts: pa.Array) -> Ragged:
     return hashes(words)[is_word], offsets_of(sums(is_word, parts.offsets.to_numpy()))
 
 
-def window_hashes(values: np.ndarray, offsets: np.ndarray, width: int) -> Ragged:
-    """A hash of every ``width`` successive values. A shorter sequence is one window, and an empty one has none."""
+def window_blocks(values: np.ndarray, offsets: np.ndarray, width: int) -> Iterator[Ragged]:
+    """A hash of every ``width`` successive values, a bounded block at a time. Each block has offsets for all sequences.
+
+    A sequence that is shorter than ``width`` is one window, and an empty one has none.
+    """
     lengths = np.diff(offsets)
     padding = np.where(lengths > 0, np.maximum(width - lengths, 0), 0)
-    padded = np.insert(values, np.repeat(offsets[1:], padding), 0).astype(np.uint64)
-    ends = np.cumsum(lengths + padding)[lengths > 0]
-
-    windows, is_whole = padded.copy(), np.ones(len(padded), bool)
-    for step in range(1, width):
-        windows *= GOLDEN
-        windows[:-step] += padded[step:]
-        is_whole[ends - step] = False
-    return scramble(windows[is_whole]), offsets_of(np.maximum(lengths + padding - width + 1, 0))
+    padded, edges = np.insert(values, np.repeat(offsets[1:], padding), 0), offsets_of(lengths + padding)
+    is_whole = np.ones(len(padded), bool)
+    is_whole[edges[1:][lengths > 0, None] - np.arange(1, width)] = False
+
+    for start in range(0, max(len(padded), 1), _WINDOWS_PER_BLOCK):
+        block = padded[start : start + _WINDOWS_PER_BLOCK + width - 1].astype(np.uint64)
+        windows = block.copy()
+        for step in range(1, width):
+            windows *= GOLDEN
+            windows[:-step] += block[step:]
+        kept = np.flatnonzero(is_whole[start : start + _WINDOWS_PER_BLOCK])
+        yield scramble(windows[kept]), np.searchsorted(kept, edges - start)
+
+
+def window_hashes(values: np.ndarray, offsets: np.ndarray, width: int) -> Ragged:
+    """All :func:`window_blocks` at once."""
+    hashed, block_offsets = zip(*window_blocks(values, offsets, width))
+    return np.concatenate(hashed), sum(block_offsets)

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from cohortwise.llm import language, quality
+from cohortwise.llm import language, quality, ragged
 from cohortwise.llm.network import TwoLayerNetwork, best_temperature
 from cohortwise.plans.frames import literal_frame
 from tests.comparison import assert_same_rows, rows_of
@@ -134,3 +134,9 @@ def test_the_temperature_undoes_overconfidence():
     logits = random_numbers.normal(0, 2, 20_000)
     labels = (random_numbers.random(len(logits)) < 1 / (1 + np.exp(-logits))).astype(int)
     assert best_temperature(3 * logits, labels) == pytest.approx(3, rel=0.1)
+
+
+def test_no_ngram_is_lost_or_doubled_at_the_edge_of_a_block():
+    lengths = [0, 2, 2**18 - 6, 9, 0, 2**19]
+    hashed, offsets = ragged.window_hashes(np.arange(sum(lengths)) % 7, ragged.offsets_of(lengths), 5)
+    assert np.diff(offsets).tolist() == [0, 1, 2**18 - 10, 5, 0, 2**19 - 4] and len(set(hashed)) == 7 + 1
