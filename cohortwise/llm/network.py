@@ -1,6 +1,7 @@
 """A two-layer binary classifier in NumPy, whose probabilities are calibrated by a temperature."""
 
 import numpy as np
+from numpy.typing import ArrayLike
 
 _BATCH_ROWS = 256
 _STEPS = 3000
@@ -20,10 +21,11 @@ def _sigmoid(logits: np.ndarray) -> np.ndarray:
 class TwoLayerNetwork:
     """Standardised features, a layer of rectifiers and one logit, fitted to labels of 0 and 1.
 
-    Unless both labels occur there is nothing to tell apart, and every row gets the smoothed share of label 1.
+    A feature of lower ``emphasis`` needs more evidence to be used. Unless both labels occur there is nothing to tell
+    apart, and every row gets the smoothed share of label 1.
     """
 
-    def __init__(self, features: np.ndarray, labels: np.ndarray, hidden: int, seed: int):
+    def __init__(self, features: np.ndarray, labels: np.ndarray, hidden: int, seed: int, emphasis: ArrayLike = 1.0):
         random, width = np.random.default_rng(seed), features.shape[1]
         positives = labels.sum()
         self._center, self._scale = np.zeros(width), np.ones(width)
@@ -35,7 +37,7 @@ class TwoLayerNetwork:
         ]
         self.temperature = 1.0
         if 0 < positives < len(labels):
-            self._center, self._scale = features.mean(axis=0), features.std(axis=0) + 1e-3
+            self._center, self._scale = features.mean(axis=0), (features.std(axis=0) + 1e-3) / emphasis
             calibrates = np.zeros(len(labels), bool)
             for label in (0, 1):
                 calibrates[np.flatnonzero(labels == label)[_CALIBRATION_STRIDE - 1 :: _CALIBRATION_STRIDE]] = True

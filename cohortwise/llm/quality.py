@@ -23,6 +23,8 @@ from cohortwise.llm.pretokens import PreTokenizer
 
 _NONZEROS = 4
 _WORDS_PER_STEP = 2048
+# A pool's direction has many coordinates, by which a network could learn a small sample by heart.
+_DIRECTION_EMPHASIS = 0.3
 
 
 class RandomIndex:
@@ -59,10 +61,11 @@ class WordVectors:
         common = _unit(contexts.sum(axis=0))
         self._index = index
         self._vectors = _unit(_unit(own) + _unit(contexts - np.outer(contexts @ common, common)))
-        self.n_features = index.shape[1] + 3
+        self.emphasis = np.array([_DIRECTION_EMPHASIS] * index.shape[1] + [1.0] * 3)
+        self.n_features = len(self.emphasis)
 
     def pool(self, texts: pa.Array) -> np.ndarray:
-        """Per text: the mean word vector, its length, the mean cosine of neighbours and the log of the word count."""
+        """Per text: the mean word vector's direction and length, the mean cosine of neighbours, and the log size."""
         words, offsets = self._index.words(texts)
         totals, likeness = np.zeros((len(texts), self._index.shape[1])), np.zeros(len(texts))
         for text, own_words in enumerate(np.split(words, offsets[1:-1])):
@@ -73,7 +76,7 @@ class WordVectors:
         n_words = np.diff(offsets)
         means = totals / np.maximum(n_words, 1)[:, None]
         summaries = [np.linalg.norm(means, axis=1), likeness / np.maximum(n_words, 1), np.log1p(n_words)]
-        return np.column_stack([means, *summaries]).astype(np.float32)
+        return np.column_stack([_unit(means), *summaries]).astype(np.float32)
 
     def pool_to_lists(self, texts: pa.Array) -> pa.ListArray:
         """The same, as a list per text."""
@@ -149,7 +152,8 @@ def fit_quality_model(
         .sort_by([("draw", "ascending"), ("doc_id", "ascending")])
     )
     features = ragged.from_lists(examples["features"])[0].reshape(-1, vectors.n_features)
-    return QualityModel(vectors, TwoLayerNetwork(features, examples["label"].to_numpy(), hidden, seed))
+    network = TwoLayerNetwork(features, examples["label"].to_numpy(), hidden, seed, vectors.emphasis)
+    return QualityModel(vectors, network)
 
 
 def with_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
