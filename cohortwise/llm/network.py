@@ -9,6 +9,8 @@ _LEARNING_RATE = 3e-3
 _WEIGHT_DECAY = 1e-4
 # The strength of the penalty on features in use, for one row. It falls with the root of their number.
 _SPARSITY = 0.1
+# Keeps a feature that hardly varies among the training rows from being blown up. Features lie between -1 and 1.
+_LEAST_SPREAD = 0.03
 # Every fifth row is kept out of the training, and sets the temperature.
 _CALIBRATION_STRIDE = 5
 _TEMPERATURES = np.geomspace(0.1, 10, 201)
@@ -37,7 +39,7 @@ class TwoLayerNetwork:
         ]
         self.temperature = 1.0
         if 0 < positives < len(labels):
-            self._center, self._scale = features.mean(axis=0), (features.std(axis=0) + 1e-3) / emphasis
+            self._center, self._scale = features.mean(axis=0), (features.std(axis=0) + _LEAST_SPREAD) / emphasis
             calibrates = np.zeros(len(labels), bool)
             for label in (0, 1):
                 calibrates[np.flatnonzero(labels == label)[_CALIBRATION_STRIDE - 1 :: _CALIBRATION_STRIDE]] = True

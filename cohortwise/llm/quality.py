@@ -65,7 +65,10 @@ class WordVectors:
         self.n_features = len(self.emphasis)
 
     def pool(self, texts: pa.Array) -> np.ndarray:
-        """Per text: the mean word vector's direction and length, the mean cosine of neighbours, and the log size."""
+        """Per text: the mean word vector's direction and length, and the mean cosine of neighbours.
+
+        The last feature is the length that the mean of so many words has by chance, which levels off in long texts.
+        """
         words, offsets = self._index.words(texts)
         totals, likeness = np.zeros((len(texts), self._index.shape[1])), np.zeros(len(texts))
         for text, own_words in enumerate(np.split(words, offsets[1:-1])):
@@ -73,9 +76,9 @@ class WordVectors:
                 vectors = self._vectors.take(own_words[start : start + _WORDS_PER_STEP + 1], axis=0)
                 totals[text] += vectors[:_WORDS_PER_STEP].sum(axis=0)
                 likeness[text] += (vectors[:-1] * vectors[1:]).sum()
-        n_words = np.diff(offsets)
-        means = totals / np.maximum(n_words, 1)[:, None]
-        summaries = [np.linalg.norm(means, axis=1), likeness / np.maximum(n_words, 1), np.log1p(n_words)]
+        n_words = np.maximum(np.diff(offsets), 1)
+        means = totals / n_words[:, None]
+        summaries = [np.linalg.norm(means, axis=1), likeness / n_words, n_words**-0.5]
         return np.column_stack([_unit(means), *summaries]).astype(np.float32)
 
     def pool_to_lists(self, texts: pa.Array) -> pa.ListArray:
