@@ -67,6 +67,8 @@ def read_inbox(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """One table of a data folder as a stream, which delivers each part file once as it appears."""
+    if _is_streamed(spark, data_dir, name):
+        raise ValueError(f"A stream cannot follow '{name}' in '{data_dir}', because that table rewrites its files")
     reader = spark.readStream.schema(ddl(TABLES[name])).option("maxFilesPerTrigger", files_per_batch or _BATCH_FILES)
     # The file source takes a plain path for a folder. A glob lets the table be a single file too.
     return reader.parquet(table_path(folders.literal_glob(data_dir), f"{{{name}}}"))

@@ -93,6 +93,8 @@ def test_ingestion(spark, awkward_dir, tmp_path):
     assert_matches_sql(live.rows_per_file(), equivalent_sql("stream_bundle_ingest"), awkward_dir)
     for name in ("patients", "conditions", "observations", "encounters"):
         assert_matches_sql(live.tables[name].read().drop("loaded_at"), equivalent_sql(f"{name}_flatten"), awkward_dir)
+    with pytest.raises(ValueError, match="cannot follow"):
+        stream_table(spark, tmp_path / "output", "patients")
 
 
 def test_ingestion_from_a_folder_of_files(spark, tmp_path):
