@@ -26,9 +26,9 @@ _ENTRANTS_PER_NODE = 64
 
 def cyclic_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
     """A ``weight`` for each ``source``: the cycle's values in turn, by code point, with the null source last."""
-    order = F.struct(F.col("source").isNull(), F.substring("source", 1, 4))
-    sources = docs.select("source").distinct()
-    ranked = with_running(sources, [], order, ["source"], before={"rank": (F.sum, F.lit(1))})
+    order = F.asc_nulls_last("source")
+    ranges = docs.select("source").distinct().repartitionByRange(order).withColumn("range", F.spark_partition_id())
+    ranked = with_running(stage(ranges, "sources"), [], F.col("range"), [order], before={"rank": (F.sum, F.lit(1))})
     turn = F.coalesce("rank", F.lit(0)) % len(cycle)
     return ranked.select("source", F.lit([float(weight) for weight in cycle])[turn.cast("int")].alias("weight"))
 

@@ -190,14 +190,9 @@ def _take_bytes(records: Iterator[bytes], budget: int) -> list[bytes]:
     return taken
 
 
-def _locate(path: str) -> tuple[fs.FileSystem, str]:
-    """Arrow's view of a path as Hadoop prints it, which is with a scheme but without percent-encoding."""
-    return fs.FileSystem.from_uri(quote(path.replace("s3a://", "s3://", 1), ":/@"))
-
-
 def _write_archive(path: str, samples: list[bytes], further: Iterator[bytes], archive_bytes: int) -> int:
     """Write the samples, and further records until the archive is full. Returns their number."""
-    file_system, location = _locate(path)
+    file_system, location = fs.FileSystem.from_uri(folders.arrow_uri(path))
     file_system.create_dir(location.rpartition("/")[0])
     leading_frame, compressor = warc_format.begin_archive(samples)
     with file_system.open_output_stream(location, compression=None, buffer_size=2**20) as archive:
@@ -210,7 +205,7 @@ def _write_archive(path: str, samples: list[bytes], further: Iterator[bytes], ar
 
 
 def _read_archive(path: str, expected: int | None, max_record_bytes: int) -> Iterator[dict]:
-    file_system, location = _locate(path)
+    file_system, location = fs.FileSystem.from_uri(folders.arrow_uri(path))
     with file_system.open_input_stream(location, compression=None, buffer_size=2**20) as stream:
         frames, n_records = FrameReader(stream, max_record_bytes), 0
         try:
