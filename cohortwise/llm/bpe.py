@@ -11,23 +11,22 @@ No token crosses the edge of a pre-token, so at those seams the product is plain
 
 import base64
 import heapq
-from collections.abc import Callable, Mapping
-from functools import cached_property
-from itertools import chain
+from collections.abc import Mapping
 from pathlib import Path
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortwise.llm import ragged, workers
-from cohortwise.llm.pretokens import PreTokenizer, remember_short
-
-Tokens = tuple[int, ...]
+from cohortwise.llm.pretokens import PreTokenizer
 
 _CHILDREN_PER_NODE = 64
+# Windows are merged side by side, one merge of each per step. That would take too many steps for a longer one.
+_SHORT_WINDOW = 48
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -36,17 +35,15 @@ def read_ranks(path: str) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in (line.split() for line in lines if line)}
 
 
-def with_token_ids(docs: DataFrame, ranks: Mapping[bytes, int], cache_size: int = 2**17) -> DataFrame:
+def with_token_ids(docs: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
     """Add ``token_ids``: each whole ``text`` as ``tiktoken`` encodes it with ``pretokens.SPLIT_PATTERN``.
 
-    Special strings are ordinary text. Nothing is shuffled. ``cache_size`` bounds the subtrees and the windows that
-    a worker remembers, and never changes a result.
+    Special strings are ordinary text. Nothing is shuffled.
 
     A null or empty text gives no ids. Among merges of equal rank the leftmost comes first. Every row stays, repeats
     and null ids included, and an earlier ``token_ids`` column is replaced.
     """
-    encoder = TreeEncoder(ranks, cache_size)
-    ids = workers.apply_model(docs.sparkSession, encoder.encode_texts, workers.whole_text(), "array<int>")
+    ids = workers.apply_model(docs.sparkSession, TreeEncoder(ranks).encode_texts, workers.whole_text(), "array<int>")
     return docs.withColumn("token_ids", ids)
 
 
@@ -60,71 +57,108 @@ def with_decoded_bytes(rows: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame
     return rows.withColumn("decoded", decoded)
 
 
-def _spellings(ranks: Mapping[bytes, int]) -> list[bytes | None]:
-    """The bytes of each id; None for an id that is not in use."""
+def _spellings(ranks: Mapping[bytes, int]) -> pa.BinaryArray:
+    """The bytes of each id; null for an id that is not in use."""
     by_rank = {rank: token for token, rank in ranks.items()}
-    return [by_rank.get(rank) for rank in range(max(by_rank) + 1)]
+    return pa.array([by_rank.get(rank) for rank in range(max(by_rank) + 1)], pa.binary())
+
+
+def _interleaved(*columns: np.ndarray) -> np.ndarray:
+    return np.column_stack(columns).ravel()
 
 
 class TreeEncoder:
-    """Encodes by halves. Subtrees and windows recur far more often than whole words, so both are cached."""
+    """Encodes a batch one level of its trees at a time. Equal subtrees and equal windows are worked out once."""
 
-    def __init__(self, ranks: Mapping[bytes, int], cache_size: int):
+    def __init__(self, ranks: Mapping[bytes, int]):
         if any(bytes([value]) not in ranks for value in range(256)):
             raise ValueError("A byte-level vocabulary needs a rank for each of the 256 bytes")
         self._ranks = dict(ranks)
         self._spellings = _spellings(ranks)
-        self._cache_size = cache_size
+        self._byte_ranks = np.array([ranks[bytes([value])] for value in range(256)], np.int32)
         self._splitter = PreTokenizer()
+        pairs = {
+            ranks[token[:cut]] << 32 | ranks[token[cut:]]: rank
+            for token, rank in ranks.items()
+            for cut in range(1, len(token))
+            if token[:cut] in ranks and token[cut:] in ranks
+        }
+        self._pairs, self._pair_ranks = pd.Index(list(pairs), np.int64), np.array(list(pairs.values()), np.int64)
 
     def encode_texts(self, texts: pa.Array) -> pa.ListArray:
-        """The ids of each text. Each distinct pre-token of the batch is encoded once."""
+        """The ids of each text."""
         pieces, offsets = self._splitter.split(texts)
         coded = pieces.dictionary_encode()
-        encodings = list(map(self.encode_piece, coded.dictionary.to_numpy(zero_copy_only=False)))
-        distinct = ragged.to_lists(
-            np.fromiter(chain.from_iterable(encodings), np.int32),
-            ragged.offsets_of(np.fromiter(map(len, encodings), np.int64)),
-        )
-        ids, piece_offsets = ragged.from_lists(distinct.take(coded.indices))
+        # As in tiktoken, a pre-token that is a token needs no merges that lead to it.
+        whole = pc.index_in(coded.dictionary, self._spellings)
+        as_one = ragged.to_lists(whole, np.arange(len(whole) + 1))
+        encodings = pc.if_else(whole.is_valid(), as_one, self._reduce(coded.dictionary))
+        ids, piece_offsets = ragged.from_lists(encodings.take(coded.indices))
         return ragged.to_lists(ids, piece_offsets[offsets])
 
-    def encode_piece(self, piece: bytes) -> Tokens:
-        """The ids of one pre-token. As in ``tiktoken``, one that is a token needs no merges that lead to it."""
-        rank = self._ranks.get(piece)
-        return self._subtree(piece) if rank is None else (rank,)
-
-    def join(self, left: Tokens, right: Tokens) -> Tokens:
-        """The product of two encodings. A side of the window doubles for as long as its outer token changes."""
-        if not left or not right:
-            return left + right
-        behind = ahead = 1
-        while True:
-            window = left[-behind:] + right[:ahead]
-            redone = self._window(b"".join([self._spellings[token] for token in window]))
-            if redone[0] != window[0] and behind < len(left):
-                behind *= 2
-            elif redone[-1] != window[-1] and ahead < len(right):
-                ahead *= 2
-            else:
-                return left[:-behind] + redone + right[ahead:]
-
-    @cached_property
-    def _subtree(self) -> Callable[[bytes], Tokens]:
-        return remember_short(self._reduce, self._cache_size)
-
-    @cached_property
-    def _window(self) -> Callable[[bytes], Tokens]:
-        return remember_short(self._merge, self._cache_size)
-
-    def _reduce(self, data: bytes) -> Tokens:
-        if len(data) == 1:
-            return (self._ranks[data],)
-        middle = len(data) // 2
-        return self.join(self._subtree(data[:middle]), self._subtree(data[middle:]))
-
-    def _merge(self, data: bytes) -> Tokens:
-        """Plain BPE of a window. The heap keeps it fast where a run of one byte makes the window long."""
+    def join(self, encodings: pa.ListArray) -> pa.ListArray:
+        """The product of every two encodings. A side of a window doubles for as long as its outer token changes."""
+        ids, offsets = ragged.from_lists(encodings)
+        data, byte_offsets = ragged.from_binary(self._spellings.take(ids))
+        starts, seams, ends = offsets[:-1:2], offsets[1::2], offsets[2::2]
+        has_seam = (starts < seams) & (seams < ends)
+        lows, highs, waiting = seams - has_seam, seams + has_seam, np.flatnonzero(has_seam)
+
+        # A product is what lies before its window, the window, and what lies after. Redone windows are added
+        # behind all those, and take the place of the middle part.
+        parts, attempts = np.arange(3 * len(seams)), []
+        while len(waiting):
+            windows = ragged.to_binary(data, byte_offsets[_interleaved(lows[waiting], highs[waiting])])[::2]
+            parts[3 * waiting + 1] = len(parts) + sum(map(len, attempts)) + np.arange(len(waiting))
+            attempts.append(self._merge(windows))
+
+            redone, bounds = ragged.from_lists(attempts[-1])
+            back = waiting[(redone[bounds[:-1]] != ids[lows[waiting]]) & (lows > starts)[waiting]]
+            forth = waiting[(redone[bounds[1:] - 1] != ids[highs[waiting] - 1]) & (highs < ends)[waiting]]
+            lows[back] = np.maximum(2 * lows - seams, starts)[back]
+            highs[forth] = np.minimum(2 * highs - seams, ends)[forth]
+            waiting = np.union1d(back, forth)
+
+        thirds = ragged.to_lists(ids, np.append(_interleaved(starts, lows, highs), len(ids)))
+        joined, bounds = ragged.from_lists(pa.concat_arrays([thirds, *attempts]).take(parts))
+        return ragged.to_lists(joined, bounds[::3])
+
+    def _reduce(self, pieces: pa.Array) -> pa.ListArray:
+        data, offsets = ragged.from_binary(pieces)
+        if np.diff(offsets).max(initial=0) <= 1:
+            return ragged.to_lists(self._byte_ranks[data], offsets)
+        cuts = np.append(_interleaved(offsets[:-1], (offsets[:-1] + offsets[1:]) // 2), len(data))
+        halves = ragged.to_binary(data, cuts).dictionary_encode()
+        return self.join(self._reduce(halves.dictionary).take(halves.indices))
+
+    def _merge(self, windows: pa.Array) -> pa.ListArray:
+        """Plain BPE of each window: the pair of the lowest rank first, and of equal ones the leftmost."""
+        coded = windows.dictionary_encode()
+        is_long = pc.binary_length(coded.dictionary).to_numpy() > _SHORT_WINDOW
+        short = self._merge_side_by_side(coded.dictionary.filter(~is_long))
+        long = pa.array(map(self._merge_by_heap, coded.dictionary.filter(is_long).to_pylist()), short.type)
+        places = np.where(is_long, len(short) + np.cumsum(is_long), np.cumsum(~is_long)) - 1
+        return pa.concat_arrays([short, long]).take(places[coded.indices.to_numpy()])
+
+    def _merge_side_by_side(self, windows: pa.Array) -> pa.ListArray:
+        data, offsets = ragged.from_binary(windows)
+        ids, owners, is_left = self._byte_ranks[data], ragged.owners(offsets), np.ones(len(data), bool)
+        active = np.arange(len(data))
+        while len(active):
+            tokens, of_window = ids[active].astype(np.int64), owners[active]
+            pairs = self._pairs.get_indexer(tokens[:-1] << 32 | tokens[1:])
+            offers = np.flatnonzero((pairs >= 0) & (of_window[:-1] == of_window[1:]))
+            first_offers = np.flatnonzero(np.diff(of_window[offers], prepend=-1))
+            best = np.minimum.reduceat(self._pair_ranks[pairs[offers]] << 32 | offers, first_offers)
+            places = best & (2**32 - 1)
+            ids[active[places]], is_left[active[places + 1]] = best >> 32, False
+
+            has_merged = np.zeros(len(windows), bool)
+            has_merged[of_window[places]] = True
+            active = active[is_left[active] & has_merged[of_window]]
+        return ragged.to_lists(ids[is_left], ragged.offsets_of(ragged.sums(is_left, offsets)))
+
+    def _merge_by_heap(self, data: bytes) -> list[int]:
         rank_of, size = self._ranks.get, len(data)
         # A part that starts at byte i ends at ends[i], or 0 once it is merged away; one that ends there began at
         # starts[i].
@@ -141,14 +175,14 @@ class TreeEncoder:
                 heapq.heappush(offers, (rank, starts[start], end))
             if end < size and (rank := rank_of(data[start : ends[end]])) is not None:
                 heapq.heappush(offers, (rank, start, ends[end]))
-        return tuple([rank_of(data[start:end]) for start, end in enumerate(ends[:size]) if end])
+        return [rank_of(data[start:end]) for start, end in enumerate(ends[:size]) if end]
 
 
 class TreeDecoder:
     """Decodes by looking up the leaves and concatenating neighbours, level by level, for a whole batch at once."""
 
     def __init__(self, ranks: Mapping[bytes, int]):
-        self._spellings = pa.array(_spellings(ranks), pa.binary())
+        self._spellings = _spellings(ranks)
 
     def decode_ids(self, lists: pa.Array) -> pa.Array:
         """The bytes of each list of ids."""

@@ -9,7 +9,7 @@ import json
 import math
 import re
 from collections.abc import Callable, Iterable, Iterator
-from functools import cached_property
+from functools import cached_property, lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -20,9 +20,11 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from cohortwise.llm import ragged, workers
-from cohortwise.llm.pretokens import PreTokenizer, remember_short
+from cohortwise.llm.pretokens import PreTokenizer
 
 _KEY_BYTES = 15
+# Longer pre-tokens pass the cache by, so that its number of entries bounds its memory too.
+_LONGEST_CACHED = 64
 _SUMMARIES_PER_MERGE = 8
 _SUMMARY = "node int, pieces array<binary>, counts array<bigint>"
 # Larger slices than usual, because each distinct pre-token of a slice is looked up only once.
@@ -170,7 +172,9 @@ class TokenCounter:
 
     @cached_property
     def _cached_encoder(self) -> Callable[[bytes], int]:
-        return remember_short(self._encoder(), self._cache_size)
+        measure = self._encoder()
+        cached = lru_cache(self._cache_size)(measure)
+        return lambda piece: cached(piece) if len(piece) <= _LONGEST_CACHED else measure(piece)
 
 
 def _measure_each(measure: Callable[[bytes], int], pieces: pa.Array) -> np.ndarray:

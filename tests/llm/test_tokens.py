@@ -105,7 +105,7 @@ def test_a_multilingual_vocabulary(vocabulary_file):
     library = tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
     chance = random.Random(2)
     texts = ODD_TEXTS[1:] + [prose(chance, 300, lang).replace(" ", gap) for lang in ("bb", "dd") for gap in ("", " ")]
-    assert bpe.TreeEncoder(ranks, 64).encode_texts(pa.array(texts)).to_pylist() == library.encode_ordinary_batch(texts)
+    assert bpe.TreeEncoder(ranks).encode_texts(pa.array(texts)).to_pylist() == library.encode_ordinary_batch(texts)
 
 
 @repeatable
@@ -114,15 +114,19 @@ def test_joining_is_associative_and_exact_for_any_order_of_ranks(tokens, parts):
     spellings = [bytes([value]) for value in range(256)] + [token.encode() for token in tokens]
     ranks = {spelling: rank for rank, spelling in enumerate(spellings)}
     library = tiktoken.Encoding("test", pat_str=".+", mergeable_ranks=ranks, special_tokens={})
-    encoder = bpe.TreeEncoder(ranks, 8)
+    encoder = bpe.TreeEncoder(ranks)
 
     # The full stop keeps the library from taking a whole part for a token that no merges lead to.
     def merged(text):
-        return tuple(library.encode_ordinary(text + ".")[:-1])
+        return library.encode_ordinary(text + ".")[:-1]
+
+    def join(left, right):
+        return encoder.join(pa.array([left, right], pa.list_(pa.int32())))[0].as_py()
 
     a, b, c = map(merged, parts[:3])
-    assert encoder.join(encoder.join(a, b), c) == encoder.join(a, encoder.join(b, c)) == merged("".join(parts[:3]))
-    assert all(list(encoder.encode_piece(part.encode())) == library.encode_ordinary(part) for part in parts if part)
+    assert join(join(a, b), c) == join(a, join(b, c)) == merged("".join(parts[:3]))
+    texts = [*parts, *tokens, parts[0][:3] * 70]
+    assert encoder.encode_texts(pa.array(texts)).to_pylist() == list(map(library.encode_ordinary, texts))
 
 
 def test_ids_that_mean_nothing_decode_to_null(spark, ranks):
