@@ -55,6 +55,12 @@ def _cohort_of(spark: SparkSession, args: Arguments) -> DataFrame:
     return dataset.cohort_from_tables(spark, args.data_dir, args.as_of)
 
 
+def _cohort_to_release(spark: SparkSession, args: Arguments) -> DataFrame:
+    """The cohort, once the place for the release is found fit. A wrong place is named before any missing table."""
+    releases.require_apart(spark, args.output_path, args.data_dir)
+    return _cohort_of(spark, args)
+
+
 def _own_lists(spark: SparkSession, args: Arguments) -> dict[str, Codes | Keywords]:
     """The code and keyword lists that replace the built-in ones, from ``--lists`` or from single options."""
     lists = {}
@@ -138,13 +144,13 @@ def _executive(spark: SparkSession, args: Arguments) -> None:
 def _pseudonymize(spark: SparkSession, args: Arguments) -> None:
     """Write an analysis copy of the cohort without direct identifiers."""
     salt = args.salt_file.read_text(encoding="utf-8").strip()
-    releases.write_pseudonymized(_cohort_of(spark, args), args.output_path, salt, raw_dir=args.data_dir)
+    releases.write_pseudonymized(_cohort_to_release(spark, args), args.output_path, salt, raw_dir=args.data_dir)
     print(f"Wrote the analysis copy to {args.output_path}")
 
 
 def _anonymize(spark: SparkSession, args: Arguments) -> None:
     """Write an extract in which five rows or more share each gender, age band and place."""
-    release = releases.write_anonymized(_cohort_of(spark, args), args.output_path, raw_dir=args.data_dir)
+    release = releases.write_anonymized(_cohort_to_release(spark, args), args.output_path, raw_dir=args.data_dir)
     print(f"Wrote the extract to {args.output_path}; {release.n_withheld} rows were withheld")
 
 

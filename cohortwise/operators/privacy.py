@@ -49,17 +49,19 @@ def generalized_counts(cohort: DataFrame, min_group: int = MIN_RELEASED_GROUP) -
     return cells.drop("too_small")
 
 
-def released_rows(counts: DataFrame, n_rows: int) -> DataFrame:
-    """One row per patient of the :func:`generalized_counts` that are not withheld: ``n_rows`` in all.
+def released_rows(counts: DataFrame, n_rows: int | None = None) -> DataFrame:
+    """One row per patient of the :func:`generalized_counts` that are not withheld.
 
     The rows are written out from the counts, so neither their order nor their files tell where they came
-    from. A large count is first cut into blocks, which are spread over as many writers as the rows call for.
+    from. A large count is first cut into blocks, which are spread over as many writers as the rows call for. A caller
+    that knows their number, ``n_rows``, saves a pass.
     """
-    tasks = n_rows // _ROWS_PER_WRITER + 1
+    released = counts.where(F.col("place_level") != WITHHELD)
+    if n_rows is None:
+        n_rows = released.agg(F.sum("n")).first()[0] or 0
     return (
-        counts.where(F.col("place_level") != WITHHELD)
-        .selectExpr("*", f"explode(sequence(0, n - 1, {_ROWS_PER_BLOCK})) AS block_start")
-        .repartition(tasks)
+        released.selectExpr("*", f"explode(sequence(0, n - 1, {_ROWS_PER_BLOCK})) AS block_start")
+        .repartition(n_rows // _ROWS_PER_WRITER + 1)
         .selectExpr("*", f"explode(sequence(1, least(n - block_start, {_ROWS_PER_BLOCK})))")
         .select(*_QUASI_IDENTIFIERS, *_OUTCOMES)
     )
