@@ -28,6 +28,8 @@ _LEAST_WEIGHT = 1024
 _UNSEEN_LINKS = 3
 # A candidate is dropped unverified if a true link would agree in so few hashes less often than this.
 _SCREENING_RISK = 1e-7
+# The texts to verify are sifted out by a short hash before they are shuffled. Its range bounds a broadcast.
+_SIEVE_CELLS = 2**22
 
 
 class Forest:
@@ -143,7 +145,7 @@ def near_duplicate_classes(
     words: int = 5,
     recall: float = 0.9999,
     trees: int = 24,
-    block_shingles: int = 2**19,
+    block_shingles: int = 2**18,
     seed: int = 0,
 ) -> DataFrame:
     """Link the ``docs`` (``doc_id``, ``text``) whose shingle sets have a Jaccard similarity of ``threshold`` or more.
@@ -162,13 +164,16 @@ def near_duplicate_classes(
     returns = "n_shingles bigint, paths array<bigint>, roots array<bigint>"
     signature = workers.apply_model(docs.sparkSession, forest.sign, workers.whole_text(), returns)
     rows = docs.select(F.col("doc_id").cast("bigint").alias("id"), _digest().alias("digest"), "text")
-    signed = rows.select("id", "digest", *(signature[name].alias(name) for name in ("n_shingles", "paths", "roots")))
-    nodes = linking.collapse_copies(signed).where("n_shingles > 0")
-
-    candidates, depth = _shorten_prefixes(forest, nodes, block_shingles)
-    wanted = nodes.join(candidates.select("node").distinct(), "node")
+    fields = [signature[name].alias(name) for name in ("n_shingles", "paths", "roots")]
+    signed = stage(rows.select("id", "digest", *fields), "signatures")
+    nodes = linking.collapse_copies(signed.where("n_shingles > 0"))
+
+    tries = _tries(nodes)
+    in_company = stage(nodes.join(tries.select("node").distinct(), "node"), "trie-members")
+    candidates, depth = _shorten_prefixes(forest, tries, in_company.select("node", "paths", "roots"), block_shingles)
+    wanted = in_company.join(candidates.select("node").distinct(), "node")
     links = linking.find_links(candidates, _with_texts(wanted, rows), lambda batch: forest.verify(batch, depth))
-    return linking.classify(rows, nodes, links).selectExpr(
+    return linking.classify(signed, nodes, links).selectExpr(
         "id AS doc_id", "class_id", "n_links", "kept", "lower(hex(digest)) AS text_digest"
     )
 
@@ -204,9 +209,10 @@ def _tries(nodes: DataFrame) -> DataFrame:
     return stage(branches.sortWithinPartitions("table", "root", "path"), "tries")
 
 
-def _shorten_prefixes(forest: Forest, nodes: DataFrame, block_shingles: int) -> tuple[DataFrame, int]:
+def _shorten_prefixes(
+    forest: Forest, tries: DataFrame, signatures: DataFrame, block_shingles: int
+) -> tuple[DataFrame, int]:
     """The seats that have a candidate at the longest prefix which reaches the recall, and the length of that."""
-    tries, signatures = _tries(nodes), nodes.select("node", "paths", "roots")
 
     def candidates_at(depth: int) -> DataFrame:
         prefix = F.col("root").bitwiseXOR(F.shiftright("path", 8 * (DEPTH - depth)))
@@ -228,5 +234,7 @@ def _with_texts(nodes: DataFrame, rows: DataFrame) -> DataFrame:
     """Give each node the text of its first copy. Joining on the id too spreads a large group of copies."""
     wanted = stage(nodes.select("node", "copies", "paths", "roots", F.struct("id", "digest").alias("key")), "wanted")
     texts = rows.select(F.struct("id", "digest").alias("key"), workers.whole_text().alias("text"))
-    found = lookup_join(texts, wanted.select("key", "node"), "key", how="inner")
+    cell = F.pmod(F.xxhash64("key"), F.lit(_SIEVE_CELLS)).alias("cell")
+    sifted = texts.select("*", cell).join(F.broadcast(wanted.select(cell).distinct()), "cell", "left_semi")
+    found = lookup_join(sifted, wanted.select("key", "node"), "key", how="inner")
     return wanted.drop("key").join(found.groupBy("node").agg(F.first("text").alias("text")), "node")
