@@ -143,8 +143,8 @@ def near_duplicate_classes(
     docs: DataFrame,
     threshold: float = 0.8,
     words: int = 5,
-    recall: float = 0.9999,
-    trees: int = 24,
+    recall: float = 0.999995,
+    trees: int = 32,
     block_shingles: int = 2**18,
     seed: int = 0,
 ) -> DataFrame:
