@@ -2,13 +2,19 @@
 
 Each stage is a function ``(spark, docs, data_dir) -> DataFrame`` that works on all that the one before it kept.
 All but the last return rows of ``docs`` unchanged, whatever other columns they have; an empty table stays empty.
+
+    spark-submit corpus_pipeline.py DATA_DIR OUTPUT_PATH
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortwise.llm import jaccard, language, mixing, quality
 from cohortwise.llm.queries import SOURCE_WEIGHTS, encode_and_decode, read_corpus_table
 from cohortwise.plans.staging import stage
+from cohortwise.session import build_session
+from cohortwise.sources.output import require_replaceable, write_parquet
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -64,3 +70,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, apply in STAGES:
         docs = stage(apply(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="From raw documents to a tokenised training mix.")
+    parser.add_argument("data_dir", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output_path", help="where to write the token ids; earlier output there is replaced")
+    args, spark = parser.parse_args(), build_session()
+    require_replaceable(spark, args.output_path)
+    write_parquet(run(spark, args.data_dir), args.output_path)
+
+
+if __name__ == "__main__":
+    main()
