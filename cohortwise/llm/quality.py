@@ -44,7 +44,8 @@ class RandomIndex:
 
     def add(self, vectors: np.ndarray, receivers: np.ndarray, givers: np.ndarray) -> None:
         """Add the index vector of each giver to the row of its receiver."""
-        for coordinates, signs in zip(self._coordinates, self._signs):
+        # add.at is ten times slower unless both arrays have the very same dtype, which an unpickled one has not.
+        for coordinates, signs in zip(self._coordinates, self._signs.astype(vectors.dtype)):
             np.add.at(vectors.reshape(-1), receivers * self.shape[1] + coordinates[givers], signs[givers])
 
 
