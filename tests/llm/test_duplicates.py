@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 from collections import Counter
 from itertools import combinations
 
@@ -12,7 +13,7 @@ import pytest
 from cohortwise.llm import jaccard, linking
 from cohortwise.llm.embedding_dedup import collision_probability, embedding_duplicates
 from tests.comparison import assert_same_rows, rows_of
-from tests.llm.corpus import classes_of, documents, embeddings, prose, with_clashing_columns
+from tests.llm.corpus import classes_of, documents, embeddings, plan_of, prose, with_clashing_columns
 
 RESULT = ("doc_id", "class_id", "n_links", "kept")
 
@@ -79,7 +80,7 @@ def test_odd_texts_and_the_threshold_itself(spark):
     found, kept = jaccard.near_duplicate_classes(docs), jaccard.drop_near_duplicates(docs)
 
     assert_same_rows(rows_of(found.select(*RESULT)), [(row[0], *result) for row, result in cases])
-    assert kept.columns == docs.columns
+    assert kept.columns == docs.columns and re.search("WindowGroupLimit .*Partial", plan_of(kept))
     assert_same_rows(rows_of(kept.select("doc_id", "text")), {row for row, result in cases if result[-1]})
 
 
