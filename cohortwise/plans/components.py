@@ -1,7 +1,8 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020).
 
 In each pass every node merges into whichever of itself and its neighbours has the lowest hash. The graph
-shrinks by a constant factor on average, so even a long chain needs only a logarithmic number of passes.
+shrinks by a constant factor on average whenever the hashes are drawn anew, so even a long chain needs only a
+logarithmic number of passes.
 """
 
 from pyspark.sql import DataFrame
@@ -10,6 +11,9 @@ from pyspark.sql import functions as F
 from cohortwise.plans.joins import lookup_join
 from cohortwise.plans.staging import stage
 
+# A pass leaves a dense group as a star around its lowest node, which the next one finishes if the order stays.
+_PASSES_PER_ORDER = 4
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label the nodes of the undirected edges (``a``, ``b``) as (``node``, ``component``).
@@ -19,7 +23,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     merges = []
     remaining = _staged_edges(edges)
     while not remaining.isEmpty():
-        merges.append(_merge_targets(remaining, seed=len(merges)))
+        merges.append(_merge_targets(remaining, seed=len(merges) // _PASSES_PER_ORDER))
         remaining = _staged_edges(_contract(remaining, merges[-1]))
     if not merges:
         return remaining.toDF("node", "component")
