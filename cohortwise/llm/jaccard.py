@@ -145,7 +145,7 @@ def near_duplicate_classes(
     words: int = 5,
     recall: float = 0.999995,
     trees: int = 32,
-    block_shingles: int = 2**18,
+    block_shingles: int = 400_000,
     seed: int = 0,
 ) -> DataFrame:
     """Link the ``docs`` (``doc_id``, ``text``) whose shingle sets have a Jaccard similarity of ``threshold`` or more.
