@@ -57,6 +57,13 @@ def with_decoded_bytes(rows: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame
     return rows.withColumn("decoded", decoded)
 
 
+def with_round_trip(docs: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
+    """:func:`with_token_ids` and then :func:`with_decoded_bytes`, with one Python worker per task instead of two."""
+    returns = "token_ids array<int>, decoded binary"
+    both = workers.apply_model(docs.sparkSession, _RoundTrip(ranks).encode_and_decode, workers.whole_text(), returns)
+    return docs.withColumns({"token_ids": both["token_ids"], "decoded": both["decoded"]})
+
+
 def _spellings(ranks: Mapping[bytes, int]) -> pa.BinaryArray:
     """The bytes of each id; null for an id that is not in use."""
     by_rank = {rank: token for token, rank in ranks.items()}
@@ -196,3 +203,12 @@ class TreeDecoder:
             nodes = pc.binary_join(ragged.to_lists(nodes, np.append(first_children, len(nodes))), b"")
             offsets = parents
         return pc.if_else(lists.is_valid(), nodes, None)
+
+
+class _RoundTrip:
+    def __init__(self, ranks: Mapping[bytes, int]):
+        self._encoder, self._decoder = TreeEncoder(ranks), TreeDecoder(ranks)
+
+    def encode_and_decode(self, texts: pa.Array) -> pa.StructArray:
+        ids = self._encoder.encode_texts(texts)
+        return pa.StructArray.from_arrays([ids, self._decoder.decode_ids(ids)], ["token_ids", "decoded"])

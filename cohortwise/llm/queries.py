@@ -119,8 +119,7 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def encode_and_decode(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's ``token_ids``, with digests of them and of the bytes that they decode to."""
     ranks = bpe.read_ranks(tokenizer_file("byte_bpe_50k.tiktoken", tokenizer_dir))
-    encoded = bpe.with_token_ids(docs, ranks).select("doc_id", "token_ids")
-    return bpe.with_decoded_bytes(encoded, ranks).select(
+    return bpe.with_round_trip(docs, ranks).select(
         "doc_id",
         F.size("token_ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
