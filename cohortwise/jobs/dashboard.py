@@ -1,14 +1,18 @@
 """Everything that a dashboard shows for selections of the cohort, as tables that any front end can draw."""
 
+from collections.abc import Callable
+from functools import cached_property, partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortwise.operators.panels import dashboard_cells, filter_options, panels_by_choice
 from cohortwise.operators.selection import Selection, apply_selection, as_choice, bmi_bp_points
+from cohortwise.plans.concurrency import run_together
 from cohortwise.plans.frames import union_all
 from cohortwise.plans.staging import stage
 from cohortwise.sources.cohort_csv import read_cohort_csv
-from cohortwise.sources.tables import write_tables
+from cohortwise.sources.tables import table_path, write_table
 
 
 class DashboardSession:
@@ -19,7 +23,10 @@ class DashboardSession:
 
     def __init__(self, spark: SparkSession, export_path: str):
         self._cohort = stage(read_cohort_csv(spark, export_path), "cohort")
-        self._cells = stage(dashboard_cells(self._cohort), "dashboard-cells")
+
+    @cached_property
+    def _cells(self) -> DataFrame:
+        return stage(dashboard_cells(self._cohort), "dashboard-cells")
 
     def panels_by_choice(self, choices: DataFrame) -> DataFrame:
         """The KPIs and the charts of every saved selection, at once."""
@@ -41,8 +48,12 @@ class DashboardSession:
 
     def store(self, selection: Selection, output_dir: str) -> dict[str, DataFrame]:
         """Store a selection's ``panels``, ``selected_patients`` and ``points``."""
+
+        def write(name: str, view: Callable[[Selection], DataFrame]) -> DataFrame:
+            return write_table(view(selection), table_path(output_dir, name))
+
         views = {"panels": self.panels, "selected_patients": self.patients, "points": self.points}
-        return write_tables({name: view(selection) for name, view in views.items()}, output_dir)
+        return run_together(self._cohort.sparkSession, {name: partial(write, name, views[name]) for name in views})
 
 
 def refresh_dashboard(

@@ -3,6 +3,7 @@
 import logging
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +13,7 @@ from cohortwise.operators.bundles import rejected_files
 from cohortwise.operators.cohort import build_cohort, cohort_schema, with_age
 from cohortwise.operators.entities import conditions_of, observations_of, patients_of
 from cohortwise.operators.scoring import with_risk_score
+from cohortwise.plans.concurrency import run_together
 from cohortwise.schemas import COHORT, Schema
 from cohortwise.sources.bundle_folder import read_bundle_folder
 from cohortwise.sources.cohort_csv import write_cohort_csv
@@ -90,7 +92,11 @@ def build_patient_dataset(
     delivery.require_patients(input_dir)
     output_path = str(output_path).rstrip("/")
     report = DatasetReport(output_path, delivery.counts["Patient"], f"{output_path}.rejected_files.parquet", columns)
-    write_cohort_csv(cohort_from_resources(delivery.resources, as_of, codes, keywords), report.output_path)
-    write_table(rejected_files(delivery.resources), report.rejected_path)
+    cohort = cohort_from_resources(delivery.resources, as_of, codes, keywords)
+    writes = {
+        "cohort": partial(write_cohort_csv, cohort, report.output_path),
+        "rejected": partial(write_table, rejected_files(delivery.resources), report.rejected_path),
+    }
+    run_together(spark, writes)
     log.info("Wrote %d patients to %s", report.n_patients, report.output_path)
     return report

@@ -3,6 +3,7 @@
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from cohortwise.operators.bundles import rejected_files
 from cohortwise.operators.cohort import high_risk_patients
 from cohortwise.operators.prevalence import diabetes_by_age_group, overall_prevalence
 from cohortwise.operators.stratification import high_risk_share, risk_category_share
+from cohortwise.plans.concurrency import run_together
 from cohortwise.plans.frames import literal_frame, melt, union_all
 from cohortwise.plans.staging import stage
 from cohortwise.schemas import COHORT
@@ -121,7 +123,11 @@ def read_study_suite(spark: SparkSession, output_dir: str) -> DataFrame:
 
 def _validated_cohort(files: DataFrame, source: str, output_dir: str, as_of: date | None, strict: bool) -> DataFrame:
     delivery = parse_delivery(files, COHORT_RESOURCES)
-    write_table(rejected_files(delivery.resources), table_path(output_dir, "rejected_files"))
-    delivery.report_rejected(strict)
-    delivery.require_patients(source)
-    return stage(cohort_from_resources(delivery.resources, as_of), "cohort")
+
+    def validate_and_build() -> DataFrame:
+        delivery.report_rejected(strict)
+        delivery.require_patients(source)
+        return stage(cohort_from_resources(delivery.resources, as_of), "cohort")
+
+    list_rejected = partial(write_table, rejected_files(delivery.resources), table_path(output_dir, "rejected_files"))
+    return run_together(files.sparkSession, {"rejected": list_rejected, "cohort": validate_and_build})["cohort"]
