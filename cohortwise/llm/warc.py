@@ -97,7 +97,7 @@ def read_warc(archives: DataFrame, strict: bool = True, max_record_bytes: int =
     when it becomes a row with an ``error``. Reading then goes on after a bad record, but not after a broken frame.
 
     ``payload`` is what follows the HTTP header. A revisit has none; see :func:`resolve_revisits`. Fields that a
-    record lacks are null, and an empty archive has no rows.
+    record lacks are null, as is a ``page_id`` that is no bigint. An empty archive has no rows.
     """
     workers.ship_library(archives.sparkSession)
     schema = to_arrow_schema(StructType.fromDDL(_RECORDS))
@@ -217,16 +217,20 @@ def _read_archive(path: str, expected: int | None, max_record_bytes: int) -> Ite
             yield {"path": path, "offset": frames.offset, "error": str(error)}
 
 
+def _as_bigint(field: str) -> int | None:
+    fits = re.fullmatch(r"-?[0-9]{1,19}", field) and -(2**63) <= int(field) < 2**63
+    return int(field) if fits else None
+
+
 def _describe(frame: bytes) -> dict:
     try:
         fields, payload = warc_format.parse_record(frame)
     except WarcError as error:
         return {"error": str(error)}
-    page_id = re.fullmatch(r"-?[0-9]{1,19}", fields.get("page-id", ""))
     row = {
         "record_id": fields["warc-record-id"],
         "record_type": fields["warc-type"],
-        "page_id": int(page_id[0]) if page_id else None,
+        "page_id": _as_bigint(fields.get("page-id", "")),
         "url": fields.get("warc-target-uri"),
         "date": fields["warc-date"],
         "refers_to_record": fields.get("warc-refers-to"),

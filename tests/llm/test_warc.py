@@ -135,3 +135,13 @@ def test_faults_stop_the_job_or_become_rows(spark, tmp_path):
     assert faults == [None, "header", None, "off", None, "2"]
     with pytest.raises(PythonException, match=f"warc.zst at byte {len(sound)}"):
         warc.read_warc(archives).collect()
+
+
+def test_a_page_id_that_is_no_bigint_is_null(spark, tmp_path):
+    stated = [2**63 - 1, -(2**63), 2**63, -(2**63) - 1, "seven"]
+    frames = (zstandard.compress(format_record({**FIELDS, "Page-ID": page_id}, b"block")) for page_id in stated)
+    (tmp_path / "foreign.warc.zst").write_bytes(b"".join(frames))
+
+    found = warc.read_warc(warc.list_archives(spark, tmp_path)).orderBy("offset").collect()
+
+    assert [row.page_id for row in found] == [*stated[:2], None, None, None]
