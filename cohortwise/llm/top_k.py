@@ -5,7 +5,8 @@ length times theirs cannot reach its k-th best score. And in the basis of the it
 coordinates carry most of a product, while the rest can add no more than the lengths of the two remainders.
 
 Spark cuts the items into blocks of descending length. The first block gives every query a score to beat, and a query
-is then sent only to the blocks that can still beat it. Neither side is broadcast or collected.
+is then sent only to the blocks that can still beat it. Blocks that no query reaches are not sent anywhere, and
+neither side is broadcast or collected.
 """
 
 import math
@@ -79,7 +80,8 @@ def top_inner_products(
     if stored.n > block_rows:
         found = stage(found, "longest-block")
         visits = _later_visits(queries, found, k, stored.norm, shell_starts, block_rows)
-        found = found.unionByName(best_in_blocks(visits, items.where("block > 0")))
+        furthest = visits.agg(F.max("block")).first()[0] or 0
+        found = found.unionByName(best_in_blocks(visits, items.where(F.col("block").between(1, furthest))))
 
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)

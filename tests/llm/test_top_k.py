@@ -41,6 +41,23 @@ def test_where_all_scores_are_negative_the_shortest_items_win(spark):
     assert_same_rows(rows_of(found), [(0, 1, 0, -1), (0, 2, 1, -2)])
 
 
+def test_items_too_short_for_every_query_reach_no_task(spark, monkeypatch):
+    n_received = spark.sparkContext.accumulator(0)
+
+    class CountingSearch(top_k._Search):
+        def best(self, queries, items):
+            n_received.add(len(items))
+            return super().best(queries, items)
+
+    monkeypatch.setattr(top_k, "_Search", CountingSearch)
+    items = embeddings(spark, [(n, [2**n]) for n in range(40)], "bigint")
+
+    found = top_inner_products(embeddings(spark, [(0, [1])], "bigint"), items, 2, block_values=4)
+
+    assert_same_rows(rows_of(found), [(0, 1, 39, 2**39), (0, 2, 38, 2**38)])
+    assert n_received.value == 4
+
+
 def test_odd_rows(spark):
     unusable = [(4, None), (5, [None, 1.0]), (6, [math.nan, 1.0]), (7, [-math.inf, 1.0]), (None, [9.0, 9.0])]
     repeated = [(1, [3.0]), (1, [3.0]), (2, [1.0, 1.0]), (2, [0.0])]
