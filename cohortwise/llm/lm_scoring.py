@@ -3,33 +3,35 @@
 The target model learns from the documents that the corpus should resemble, and the background model from all of
 them. Both have the same order, the same smoothing and one vocabulary, so their losses on a token can be subtracted.
 
-The n-gram counts are exact and grow with the corpus, so they never sit in one place. Documents are packed into
-*chunks* of word numbers, and n-grams are hashed into *shards*. Each chunk sends each shard its own counts, and gets
-back the corpus's counts of the same n-grams. A shard thus sees even the most frequent n-gram only once per chunk.
+The vocabulary and the n-gram counts grow with the corpus, so neither ever sits in one place. Documents are packed into
+*chunks*, and words and n-grams are keyed by 64-bit hashes, whose range is cut into *shards*. Each chunk sends each
+shard its own counts twice: first of words, to learn which are in the vocabulary, and then of n-grams, to get back the
+corpus's counts of them. A shard thus sees even the most frequent word or n-gram only once per chunk.
 """
 
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+import zstandard
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from cohortwise.llm import ragged, workers
 from cohortwise.plans.joins import lookup_join
 from cohortwise.plans.staging import stage
 
-# A word number has 16 bits, so an n-gram of up to four words is one long. Number 0 is 'no word'.
-_START, _END, _UNKNOWN, _FIRST_WORD = 1, 2, 3, 4
-MAX_VOCABULARY = 2**16 - _FIRST_WORD
+# The keys that stand beside the hashes of words. Key 0 is 'no n-gram'.
+_START, _END, _UNKNOWN = 1, 2, 3
+_LEAST_COUNT = 2
 MAX_ORDER = 4
 
 _MODELS = ("target", "background")
-_TALLY = "shard bigint, chunk bigint, ngrams array<bigint>, target array<int>, background array<int>"
-_TOTALS = "shard bigint, chunk bigint, target array<bigint>, background array<bigint>"
+_TALLY = "shard bigint, chunk bigint, counts binary"
+_KNOWN = "shard bigint, chunk bigint, known binary, n_words bigint"
 _SCORES = "doc_id bigint, in_target boolean, n_tokens bigint, target_bits double, background_bits double, score double"
 
 
@@ -37,7 +39,7 @@ def cross_entropy_difference(
     docs: DataFrame,
     target_ids: DataFrame,
     order: int = 2,
-    vocabulary_size: int = MAX_VOCABULARY,
+    vocabulary_size: int | None = None,
     smoothing: float = 500.0,
     chunk_bytes: int = 2**22,
     shard_ngrams: int = 2**22,
@@ -47,18 +49,18 @@ def cross_entropy_difference(
     Returns per row ``doc_id``, ``in_target``, ``n_tokens``, each model's mean loss in bits per token, and ``score``:
     ``target_bits`` less ``background_bits``. The lower, the more like the target. Other columns are ignored.
 
-    Tokens are the words in lower case and an end mark. The vocabulary is the most frequent words that occur at least
-    twice, at most ``vocabulary_size``, with words of equal count all in or all out; any other word counts as
-    'unknown'. Single words have add-one smoothing, and each higher order leans on the one below as on ``smoothing``
-    observations. A row is scored without its own counts, so being in the target earns it nothing.
+    Tokens are the words in lower case and an end mark. The vocabulary is every word that occurs at least twice; any
+    other counts as 'unknown'. Only if ``vocabulary_size`` is given is it narrowed to at most so many of the most
+    frequent, with words of equal count all in or all out. Words and n-grams are compared by 64-bit hashes. Single
+    words have add-one smoothing, and each higher order leans on the one below as on ``smoothing`` observations. A row
+    is scored without its own counts, so being in the target earns it nothing.
 
     A null or blank text is the end mark alone. Repeated rows count each time, and a null id is never in the target.
     Without any target document that model is uniform. An empty table gives no rows.
     """
-    if not (1 <= order <= MAX_ORDER and 0 <= vocabulary_size <= MAX_VOCABULARY):
-        raise ValueError(f"The order must be from 1 to {MAX_ORDER}, and the vocabulary at most {MAX_VOCABULARY} words")
-    vocabulary = _vocabulary(docs, vocabulary_size, chunk_bytes)
-    chunks = stage(_chunks(docs, vocabulary, chunk_bytes), "lm-chunks")
+    if not 1 <= order <= MAX_ORDER or (vocabulary_size or 0) < 0:
+        raise ValueError(f"The order must be from 1 to {MAX_ORDER}, and the vocabulary's size must not be negative")
+    chunks = stage(_chunks(docs, chunk_bytes), "lm-chunks")
 
     members = chunks.selectExpr("chunk", "posexplode(arrays_zip(doc_ids, lengths)) AS (place, doc)").selectExpr(
         "chunk", "place", "doc.doc_ids AS doc_id", "doc.lengths - 1 AS n_tokens"
@@ -76,65 +78,124 @@ def cross_entropy_difference(
     tokens = marks.selectExpr(*(f"nvl(sum({model}), 0) AS {model}" for model in _MODELS)).first().asDict()
 
     shards = max(math.ceil(order * tokens["background"] / shard_ngrams), 1)
-    models = _Models(order, smoothing, len(vocabulary) + 2, tokens, shards)
-    marked = chunks.join(marks.select("chunk", "target_places"), "chunk")
-    totals = marked.mapInArrow(models.tally, _TALLY).groupBy("shard").applyInArrow(_add_up, _TOTALS)
+    vocabulary = stage(_vocabulary(chunks, shards, vocabulary_size), "lm-vocabulary")
+    n_words = vocabulary.selectExpr("nvl(sum(n_words), 0)").first()[0]
+
+    models = _Models(order, smoothing, n_words + 2, tokens, shards)
+    marked = chunks.join(marks.join(vocabulary, "chunk").select("chunk", "target_places", "known"), "chunk")
+    totals = marked.mapInArrow(models.tally, _TALLY).groupBy("shard").applyInArrow(_add_up, _TALLY)
     answered = marked.groupBy("chunk").cogroup(totals.groupBy("chunk"))
     return answered.applyInArrow(lambda chunk, counts: models.score(chunk, counts), _SCORES)
 
 
-def _vocabulary(docs: DataFrame, size: int, chunk_bytes: int) -> np.ndarray:
-    """The hashes of the vocabulary's words, most frequent first."""
-
-    def tally(parts: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in parts:
-            words, counts = np.unique(ragged.word_hashes(part["text"])[0].view(np.int64), return_counts=True)
-            yield pa.record_batch({"word": words, "n": counts})
-
-    tallies = workers.scan_texts(docs, tally, "word bigint, n bigint", budget=chunk_bytes)
-    counts = stage(tallies.groupBy("word").agg(F.sum("n").alias("n")).where("n > 1"), "lm-words")
-    # The least count of the vocabulary is found first, so that no more than its words are ever collected.
-    levels = counts.groupBy("n").count().orderBy(F.desc("n")).limit(size).toArrow()
-    admitted = levels["n"].to_numpy()[np.cumsum(levels["count"].to_numpy()) <= size]
-    words = counts.where(F.col("n") >= int(admitted.min(initial=2**62))).toArrow()
-    return words.sort_by([("n", "descending"), ("word", "ascending")])["word"].to_numpy()
-
+def _chunks(docs: DataFrame, chunk_bytes: int) -> DataFrame:
+    """A row per ``chunk``: ``doc_ids``, and the ``lengths`` and ``words`` of their texts between two marks each.
 
-def _chunks(docs: DataFrame, vocabulary: np.ndarray, chunk_bytes: int) -> DataFrame:
-    """A row per ``chunk``: ``doc_ids``, and the ``lengths`` and ``words`` of their texts between two marks each."""
-    shared = workers.share(docs.sparkSession, pa.array(vocabulary))
+    A word is given by its place in the chunk's ``lexicon``, which holds the sorted keys and their counts.
+    """
 
     def pack(parts: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in parts:
             hashed, offsets = ragged.word_hashes(part["text"])
-            ranks = pc.index_in(hashed.view(np.int64), shared.value).fill_null(_UNKNOWN - _FIRST_WORD).to_numpy()
             edges, marks = np.repeat(offsets, 2)[1:-1], np.tile([_START, _END], len(part))
-            words = np.insert(ranks + _FIRST_WORD, edges, marks).astype("<u2")
+            keys, words, counts = np.unique(np.insert(hashed, edges, marks), return_inverse=True, return_counts=True)
             whole = np.array([0, len(part)])
             lists = [ragged.to_lists(values, whole) for values in (part["doc_id"], np.diff(offsets) + 2)]
-            yield pa.record_batch([*lists, pa.array([words.tobytes()])], ["doc_ids", "lengths", "words"])
+            packed = [_pack(columns, np.array([0, len(columns[0])])) for columns in ([words], [keys, counts])]
+            yield pa.record_batch([*lists, *packed], ["doc_ids", "lengths", "words", "lexicon"])
 
-    returns = "doc_ids array<bigint>, lengths array<bigint>, words binary"
+    returns = "doc_ids array<bigint>, lengths array<bigint>, words binary, lexicon binary"
     chunks = workers.scan_texts(docs, pack, returns, F.col("doc_id").cast("bigint"), budget=chunk_bytes)
     return chunks.withColumn("chunk", F.monotonically_increasing_id())
 
 
+def _vocabulary(chunks: DataFrame, shards: int, size: int | None) -> DataFrame:
+    """A row per ``chunk``: which keys of its lexicon are ``known``. ``n_words`` adds up to the vocabulary's size."""
+
+    def tally(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in _rows(batches):
+            (keys, counts), _ = _unpack(row["lexicon"], 2)
+            yield _address(row["chunk"][0], shards, keys, counts)
+
+    per_shard = chunks.select("chunk", "lexicon").mapInArrow(tally, _TALLY).groupBy("shard")
+    least = _LEAST_COUNT if size is None else _least_count(per_shard, size)
+
+    def admit(tallies: pa.Table) -> pa.Table:
+        shard = _Shard(tallies, 1)
+        is_mark, is_frequent = shard.keys <= _END, shard.totals[0] >= least
+        n_words = np.zeros(len(tallies), np.int64)
+        n_words[0] = np.count_nonzero(is_frequent & ~is_mark)
+        known = _pack([(is_mark | is_frequent)[shard.numbers]], shard.offsets)
+        return pa.table({"shard": tallies["shard"], "chunk": tallies["chunk"], "known": known, "n_words": n_words})
+
+    per_chunk = per_shard.applyInArrow(admit, _KNOWN).groupBy("chunk")
+    in_order = F.sort_array(F.collect_list(F.struct("shard", "known")))
+    return per_chunk.agg(in_order["known"].alias("known"), F.sum("n_words").alias("n_words"))
+
+
+def _least_count(per_shard: GroupedData, size: int) -> int:
+    """How often a word must occur for the vocabulary to have no more than ``size`` words."""
+
+    def count(tallies: pa.Table) -> pa.Table:
+        shard = _Shard(tallies, 1)
+        return pa.table({"n": shard.totals[0][shard.keys > _END]})
+
+    counts = per_shard.applyInArrow(count, "n bigint").where(F.col("n") >= _LEAST_COUNT)
+    levels = counts.groupBy("n").count().orderBy(F.desc("n")).limit(size).toArrow()
+    admitted = levels["n"].to_numpy()[np.cumsum(levels["count"].to_numpy()) <= size]
+    return int(admitted.min(initial=2**62))
+
+
 def _add_up(tallies: pa.Table) -> pa.Table:
     """Answer each chunk's counts in a shard with the corpus's counts of the same n-grams, in the same order."""
-    ngrams, offsets = ragged.from_lists(tallies["ngrams"])
-    numbers = pa.array(ngrams).dictionary_encode().indices.to_numpy()
-    answers = tallies.select(["shard", "chunk"])
-    for model in _MODELS:
-        totals = np.bincount(numbers, ragged.from_lists(tallies[model])[0]).astype(np.int64)
-        answers = answers.append_column(model, ragged.to_lists(totals[numbers], offsets))
-    return answers
+    shard = _Shard(tallies, len(_MODELS))
+    counts = _pack([totals[shard.numbers] for totals in shard.totals], shard.offsets)
+    return tallies.select(["shard", "chunk"]).append_column("counts", counts)
+
+
+def _address(chunk: pa.Scalar, shards: int, keys: np.ndarray, *counts: np.ndarray) -> pa.RecordBatch:
+    """A chunk's sorted keys and their counts, as one row per shard. The order of the shards is that of the keys."""
+    owners, sizes = np.unique((keys >> 32) * shards >> 32, return_counts=True)
+    packed = _pack([keys, *counts], ragged.offsets_of(sizes))
+    return pa.record_batch({"shard": owners.astype(np.int64), "chunk": pa.repeat(chunk, len(owners)), "counts": packed})
+
+
+def _pack(columns: list[np.ndarray], offsets: np.ndarray) -> pa.BinaryArray:
+    """Compress each run of some columns of 64-bit numbers. Bytes of equal weight go together, as the high are zero."""
+    planes = np.stack(columns, axis=1, dtype="<u8", casting="unsafe").view(np.uint8).T
+    compress = zstandard.ZstdCompressor(level=1).compress
+    return pa.array([compress(planes[:, start:stop].tobytes()) for start, stop in pairwise(offsets)], pa.binary())
+
+
+def _unpack(runs: pa.Array | pa.ChunkedArray, n_columns: int) -> ragged.Ragged:
+    """The columns and the offsets that went into :func:`_pack`."""
+    decompress = zstandard.ZstdDecompressor().decompress
+    parts = [np.frombuffer(decompress(run.as_py()), np.uint8).reshape(8 * n_columns, -1).T.copy() for run in runs]
+    return np.concatenate(parts).view("<u8").T, ragged.offsets_of([len(part) for part in parts])
+
+
+def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (batch.slice(at, 1) for batch in batches for at in range(len(batch)))
+
+
+class _Shard:
+    """The distinct ``keys`` of a shard and their ``totals``. ``numbers`` are the places there of the keys sent."""
+
+    def __init__(self, tallies: pa.Table, n_counts: int):
+        (keys, *counts), self.offsets = _unpack(tallies["counts"], 1 + n_counts)
+        coded = pa.array(keys).dictionary_encode()
+        self.keys, self.numbers = coded.dictionary.to_numpy(), coded.indices.to_numpy()
+        self.totals = [np.bincount(self.numbers, column).astype(np.int64) for column in counts]
 
 
 class _Chunk:
     """The n-grams of a chunk. ``numbers[k, i]`` is the place in ``ngrams`` of the (k + 1)-gram ending at word i."""
 
-    def __init__(self, row: pa.RecordBatch | pa.Table, order: int, shards: int):
-        words = np.frombuffer(row["words"][0].as_buffer(), "<u2").astype(np.uint64)
+    def __init__(self, row: pa.RecordBatch | pa.Table, order: int):
+        (places,), _ = _unpack(row["words"], 1)
+        (lexicon, _), _ = _unpack(row["lexicon"], 2)
+        (is_known,), _ = _unpack(row["known"][0].values, 1)
+        words = np.where(is_known, lexicon, _UNKNOWN)[places]
         self.offsets = ragged.offsets_of(row["lengths"][0].values.to_numpy())
         self.in_target = np.zeros(len(self.offsets) - 1, bool)
         self.in_target[row["target_places"][0].values.to_numpy()] = True
@@ -143,10 +204,9 @@ class _Chunk:
         keys = np.zeros((order, len(words)), np.uint64)
         keys[0] = words
         for lower, higher in zip(keys, keys[1:]):
-            higher[1:] = np.where((lower[:-1] != 0) & (words[1:] != _START), lower[:-1] << 16 | words[1:], 0)
+            longer = ragged.scramble(lower[:-1] * ragged.GOLDEN + words[1:])
+            higher[1:] = np.where((lower[:-1] != 0) & (words[1:] != _START), longer, 0)
         self.ngrams, self.numbers = np.unique(keys, return_inverse=True)
-        self.shards = (ragged.scramble(self.ngrams) % shards).astype(np.min_scalar_type(shards))
-        self.by_shard = np.argsort(self.shards, kind="stable")
 
 
 @dataclass(frozen=True)
@@ -161,28 +221,21 @@ class _Models:
 
     def tally(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Each chunk's counts of its distinct n-grams, as one row per shard."""
-        for row in (batch.slice(at, 1) for batch in batches for at in range(len(batch))):
-            chunk = _Chunk(row, self.order, self.shards)
+        for row in _rows(batches):
+            chunk = _Chunk(row, self.order)
             of_target = chunk.numbers[:, np.repeat(chunk.in_target, np.diff(chunk.offsets))]
-            columns = {"ngrams": chunk.ngrams.view(np.int64)}
-            for model, numbers in zip(_MODELS, (of_target, chunk.numbers)):
-                columns[model] = np.bincount(numbers.ravel(), minlength=len(chunk.ngrams)).astype(np.int32)
-            shards, sizes = np.unique(chunk.shards, return_counts=True)
-            offsets = ragged.offsets_of(sizes)
-            lists = {name: ragged.to_lists(values[chunk.by_shard], offsets) for name, values in columns.items()}
-            address = {"shard": shards.astype(np.int64), "chunk": pa.repeat(row["chunk"][0], len(shards))}
-            yield pa.record_batch({**address, **lists})
+            counts = (np.bincount(some.ravel(), minlength=len(chunk.ngrams)) for some in (of_target, chunk.numbers))
+            yield _address(row["chunk"][0], self.shards, chunk.ngrams, *counts)
 
     def score(self, row: pa.Table, answers: pa.Table) -> pa.Table:
         """The scores of a chunk's documents, given the shards' answers."""
-        chunk, answers = _Chunk(row, self.order, self.shards), answers.sort_by("shard")
+        chunk = _Chunk(row, self.order)
+        corpus_counts, _ = _unpack(answers.sort_by("shard")["counts"], len(_MODELS))
         docs, n_tokens = ragged.owners(chunk.offsets), np.diff(chunk.offsets) - 1
         own_counts = [_repeats(numbers * len(n_tokens) + docs) for numbers in chunk.numbers]
 
         bits = {}
-        for model, is_member in zip(_MODELS, (chunk.in_target[docs], True)):
-            totals = np.empty(len(chunk.ngrams))
-            totals[chunk.by_shard] = ragged.from_lists(answers[model])[0]
+        for model, totals, is_member in zip(_MODELS, corpus_counts.astype(float), (chunk.in_target[docs], True)):
             counts = [
                 np.where(chunk.ngrams[numbers] != 0, totals[numbers] - own * is_member, 0)
                 for numbers, own in zip(chunk.numbers, own_counts)

@@ -52,6 +52,17 @@ def test_scores_are_exact_however_many_chunks_and_shards(spark, order, vocabular
     assert_same_rows(rows_of(found), plain_scores(rows, target_ids, order, vocabulary_size, 3.0))
 
 
+def test_every_repeated_word_is_in_the_vocabulary_however_many_there_are(spark):
+    words = [f"w{n}" for n in range(70_000)]
+    words += [*random.Random(3).sample(words, len(words)), *words[:20_000], *(f"once{n}" for n in range(500))]
+    rows = [*enumerate(" ".join(words[start : start + 20_000]) for start in range(0, len(words), 20_000)), (20, None)]
+    docs = documents(spark, rows)
+
+    found = cross_entropy_difference(docs, docs.where("doc_id < 2"), chunk_bytes=2**17, shard_ngrams=2**16)
+
+    assert_same_rows(rows_of(found), plain_scores(rows, {0, 1}, 2, len(words), 500.0))
+
+
 def test_unseen_texts_like_the_target_score_lower_and_a_long_text_counts_to_its_end(spark):
     chance = random.Random(2)
     texts = [prose(chance, 300, lang) for lang in ("aa", "bb") * 100]
