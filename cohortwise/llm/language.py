@@ -25,6 +25,10 @@ MAX_LANGUAGES = 1024
 
 _SLOT_BITS = 20
 _PROBES = 3
+# A text can change its language, so whether it is in known ones is judged in passages of at least this size.
+_PASSAGE_BYTES = 256
+# One name or number can be much of a short text. Below this many n-grams the bar falls, down to this part of itself.
+_SHORT_TEXT_NGRAMS, _SHORT_TEXT_BAR = 400, 0.4
 
 
 class NgramReader:
@@ -53,6 +57,17 @@ def _slots(ngrams: np.ndarray) -> list[np.ndarray]:
     return [(ngrams.view(np.int64) >> probe * _SLOT_BITS) & (2**_SLOT_BITS - 1) for probe in range(_PROBES)]
 
 
+def _passages(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The texts cut into passages, never within a character, and the offsets of each text's passages."""
+    content, edges = ragged.from_binary(texts)
+    offsets = ragged.offsets_of(np.maximum(np.diff(edges) // _PASSAGE_BYTES, 1))
+    starts = edges[ragged.owners(offsets)] + ragged.positions(offsets) * _PASSAGE_BYTES
+    continues_character = np.append(content >> 6 == 0b10, False)
+    while (is_inside := continues_character[starts]).any():
+        starts += is_inside
+    return ragged.to_binary(content, np.append(starts, len(content))).cast(pa.string()), offsets
+
+
 class LanguageFilters:
     """The fitted model. ``languages`` go from the most to the least training text."""
 
@@ -69,11 +84,7 @@ class LanguageFilters:
 
     def identify(self, texts: pa.Array) -> pa.StructArray:
         """The ``lang_pred`` and ``score`` of each text."""
-        n_ngrams = hits = 0
-        for ngrams, offsets in self._reader.ngrams(texts):
-            n_ngrams, hits = n_ngrams + np.diff(offsets), hits + self._popcounts(ngrams, offsets)
-        hit_rates, chance = hits / np.maximum(n_ngrams, 1)[:, None], self.false_positive_rates
-        explained = np.clip((hit_rates - chance) / (1 - chance), 0, 1)
+        explained, n_ngrams = self._explain(texts)
 
         # The last column stands for 'undetermined', and wins a tie only where no language was learned.
         shares = np.pad(explained, [(0, 0), (0, 1)])
@@ -81,6 +92,22 @@ class LanguageFilters:
         names = pa.array([*self.languages, UNDETERMINED]).take(best)
         return pa.StructArray.from_arrays([names, pa.array(shares.max(axis=1))], ["lang_pred", "score"])
 
+    def recognize(self, texts: pa.Array) -> pa.StructArray:
+        """Each text's ``n_ngrams``, and as its ``score`` the share that the best language of each passage explains."""
+        passages, offsets = _passages(texts)
+        explained, weights = self._explain(passages)
+        n_ngrams = ragged.sums(weights, offsets)
+        scores = ragged.sums(explained.max(axis=1, initial=0) * weights, offsets, np.float64) / np.maximum(n_ngrams, 1)
+        return pa.StructArray.from_arrays([pa.array(n_ngrams), pa.array(scores)], ["n_ngrams", "score"])
+
+    def _explain(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The share of each text's n-grams that each language explains, and the number of those n-grams."""
+        n_ngrams = hits = 0
+        for ngrams, offsets in self._reader.ngrams(texts):
+            n_ngrams, hits = n_ngrams + np.diff(offsets), hits + self._popcounts(ngrams, offsets)
+        hit_rates, chance = hits / np.maximum(n_ngrams, 1)[:, None], self.false_positive_rates
+        return np.clip((hit_rates - chance) / (1 - chance), 0, 1), n_ngrams
+
     def _popcounts(self, ngrams: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """For each text and language, the number of n-grams whose bitmask has that language's bit."""
         slots, n_texts = _slots(ngrams), len(offsets) - 1
@@ -157,10 +184,18 @@ def with_language(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
     return docs.withColumns({"lang_pred": found["lang_pred"], "score": found["score"]})
 
 
-def keep_known_languages(docs: DataFrame, filters: LanguageFilters, min_score: float = 0.2) -> DataFrame:
-    """The rows, unchanged, of whose text a learned language explains at least ``min_score``."""
-    found = _identified(docs, filters)
-    return docs.where((found["lang_pred"] != UNDETERMINED) & (found["score"] >= min_score))
+def keep_known_languages(docs: DataFrame, filters: LanguageFilters, min_score: float = 0.5) -> DataFrame:
+    """The rows, unchanged, of whose text the learned languages explain at least ``min_score``.
+
+    A learned language explains nearly all of its own texts, and by chance up to about a third of others in the same
+    script. Each passage counts with its own best language, so a text in several learned languages stays. The bar is
+    lower for texts of under about 200 letters. A text that is null or has no letter goes.
+    """
+    returns = "n_ngrams bigint, score double"
+    found = workers.apply_model(docs.sparkSession, filters.recognize, workers.whole_text(), returns)
+    length = F.least(found["n_ngrams"] / _SHORT_TEXT_NGRAMS, F.lit(1.0))
+    bar = min_score * (_SHORT_TEXT_BAR + (1 - _SHORT_TEXT_BAR) * length)
+    return docs.where(F.lit(bool(filters.languages)) & (found["n_ngrams"] > 0) & (found["score"] >= bar))
 
 
 def _identified(docs: DataFrame, filters: LanguageFilters) -> Column:

@@ -58,6 +58,21 @@ def test_languages_of_odd_rows(spark, filters):
     assert rows_of(language.keep_known_languages(docs, filters)) == rows_of(docs.where("doc_id IS NULL"))
 
 
+def test_an_unlearned_language_in_a_known_script_goes_while_short_and_mixed_texts_stay(spark, filters):
+    chance = random.Random(7)
+    # A language made up for the test, which has half its syllables in common with a learned one.
+    syllables = [*SYLLABLES["aa"][:6], "pu", "fi", "wa", "le", "bo", "yu"]
+    foreign = [" ".join("".join(chance.choices(syllables, k=3)) for _ in range(n)) for n in (80, 200, 2000) * 5]
+    known = [prose(chance, n, lang) for lang in SYLLABLES for n in (2, 8, 500)]
+    known += [" ".join(prose(chance, 150, lang) for lang in SYLLABLES), f"{prose(chance, 4)} Zyxwv Qjpfx Vwbyq"]
+    docs = documents(spark, [(n, text, None) for n, text in enumerate(known + foreign)])
+
+    kept = language.keep_known_languages(docs, filters)
+
+    assert all(row["score"] > 0.2 for row in filters.identify(pa.array(foreign)).to_pylist())
+    assert sorted(row.doc_id for row in kept.collect()) == [*range(len(known))]
+
+
 def test_a_crowded_filter_does_not_win_by_its_false_positives():
     reader, text = language.NgramReader([3]), pa.array([prose(random.Random(5), 3000, "bb")])
     ((ngrams, _),) = reader.ngrams(text)
