@@ -2,8 +2,10 @@
 
 A text's MinHash signature spells one path in each tree of the forest, and texts of similarity s share the first d
 steps of a path with probability s^d. The tries are stored as one table sorted by path, in which the texts below any
-prefix are a run of rows. The search starts with whole paths and shortens the prefix that has to match until the
-pairs seen so far show that the target recall is reached. Only then are texts read again, and the candidates verified
+prefix are a run of rows. A branch is searched at the shortest prefix, which reaches the target recall for every pair,
+unless it is *dense*: all its texts share a whole path with a crowd of others. There the search starts with whole paths
+and shortens the prefix that has to match until the pairs seen so far show that the recall is reached. The many easy
+links of a crowd thus never cost a text outside it a link. Only then are texts read again, and the candidates verified
 on their full shingle sets.
 """
 
@@ -125,7 +127,9 @@ class Forest:
     def _candidates(self, batch: pa.RecordBatch, depth: int) -> Iterator[linking.Pairs]:
         """The pairs whose signatures could be those of a link, each in the first tree in which its prefixes match."""
         roots = batch["roots"].flatten().to_numpy().reshape(len(batch), self._trees)
-        prefixes = roots ^ (self._paths(batch) >> 8 * (DEPTH - depth))
+        dense_trees, offsets = ragged.from_lists(batch["dense_trees"])
+        prefixes, dense = roots.copy(), (ragged.owners(offsets), dense_trees)
+        prefixes[dense] ^= self._paths(batch)[dense] >> 8 * (DEPTH - depth)
         for left, right in linking.cell_pairs(batch):
             is_plausible = self._agreements(batch, left, right) >= self._least_agreement
             yield linking.first_meetings(batch, prefixes, left[is_plausible], right[is_plausible])
@@ -153,8 +157,9 @@ def near_duplicate_classes(
     Returns per row ``doc_id``, ``class_id`` (the smallest id within reach of links), ``n_links`` (other rows linked
     directly), ``kept`` (whether it leads its class) and ``text_digest``; other columns are ignored. A shingle is
     ``words`` successive words in lower case, compared by a 64-bit hash. No link is below the threshold, about
-    ``recall`` of all links are found, and exact copies always are. A task compares about ``block_shingles``
-    shingles with as many others at a time.
+    ``recall`` of all links are found, and exact copies always are. Each link of a text outside the large groups of
+    near copies has that chance by itself. A task compares about ``block_shingles`` shingles with as many others at a
+    time.
 
     A text of fewer words is one shingle. A null or blank text has none and links with nothing. Repeated rows are
     copies of each other. A row with a null id links like any other, but names a class only if no member has an id.
@@ -168,9 +173,12 @@ def near_duplicate_classes(
     signed = stage(rows.select("id", "digest", *fields), "signatures")
     nodes = linking.collapse_copies(signed.where("n_shingles > 0"))
 
-    tries = _tries(nodes)
-    in_company = stage(nodes.join(tries.select("node").distinct(), "node"), "trie-members")
-    candidates, depth = _shorten_prefixes(forest, tries, in_company.select("node", "paths", "roots"), block_shingles)
+    tries, has_dense = _mark_dense_branches(_tries(nodes), max(block_shingles // _LEAST_WEIGHT, 1))
+    members = tries.groupBy("node").agg(F.collect_list(F.when(F.col("is_dense"), F.col("table"))).alias("dense_trees"))
+    in_company = stage(nodes.join(members, "node"), "trie-members")
+    signatures = in_company.select("node", "paths", "roots", "dense_trees")
+    longest = DEPTH if has_dense else forest.root_depth
+    candidates, depth = _shorten_prefixes(forest, tries, signatures, longest, block_shingles)
     wanted = in_company.join(candidates.select("node").distinct(), "node")
     links = linking.find_links(candidates, _with_texts(wanted, rows), lambda batch: forest.verify(batch, depth))
     return linking.classify(signed, nodes, links).selectExpr(
@@ -209,18 +217,33 @@ def _tries(nodes: DataFrame) -> DataFrame:
     return stage(branches.sortWithinPartitions("table", "root", "path"), "tries")
 
 
+def _mark_dense_branches(tries: DataFrame, crowd: int) -> tuple[DataFrame, bool]:
+    """The tries with ``is_dense``, and whether any branch is.
+
+    A branch is dense if each of its texts shares a whole path, in some tree, with at least ``crowd`` others.
+    """
+    leaves = stage(tries.groupBy("root", "path").count().where(F.col("count") > crowd).drop("count"), "crowded-leaves")
+    if leaves.isEmpty():
+        return tries.withColumn("is_dense", F.lit(False)), False
+    crowded = lookup_join(tries, leaves, "root", "path", how="left_semi").select("node", F.lit(True).alias("in_crowd"))
+    per_branch = lookup_join(tries, crowded.distinct(), "node").groupBy("root")
+    dense = stage(per_branch.agg(F.every(F.isnotnull("in_crowd")).alias("is_dense")).where("is_dense"), "dense-roots")
+    return lookup_join(tries, dense, "root").fillna({"is_dense": False}), not dense.isEmpty()
+
+
 def _shorten_prefixes(
-    forest: Forest, tries: DataFrame, signatures: DataFrame, block_shingles: int
+    forest: Forest, tries: DataFrame, signatures: DataFrame, longest: int, block_shingles: int
 ) -> tuple[DataFrame, int]:
-    """The seats that have a candidate at the longest prefix which reaches the recall, and the length of that."""
+    """The seats that have a candidate, and the longest prefix for the dense branches which reaches the recall."""
 
     def candidates_at(depth: int) -> DataFrame:
-        prefix = F.col("root").bitwiseXOR(F.shiftright("path", 8 * (DEPTH - depth)))
+        steps = F.when(F.col("is_dense"), F.shiftright("path", 8 * (DEPTH - depth))).otherwise(0)
+        prefix = F.col("root").bitwiseXOR(steps)
         seated = linking.seats(tries.select("table", prefix.alias("bucket"), "node", "weight"), block_shingles)
         returns = ddl({**linking.SEAT, "agreements": "array<bigint>"})
         return stage(linking.map_cells(seated, signatures, lambda batch: forest.screen(batch, depth), returns), "seats")
 
-    depth = DEPTH
+    depth = longest
     while True:
         candidates = candidates_at(depth)
         agreements = candidates.select(F.posexplode("agreements")).groupBy("pos").sum("col").collect()
@@ -232,8 +255,9 @@ def _shorten_prefixes(
 
 def _with_texts(nodes: DataFrame, rows: DataFrame) -> DataFrame:
     """Give each node the text of its first copy. Joining on the id too spreads a large group of copies."""
-    wanted = stage(nodes.select("node", "copies", "paths", "roots", F.struct("id", "digest").alias("key")), "wanted")
-    texts = rows.select(F.struct("id", "digest").alias("key"), workers.whole_text().alias("text"))
+    key = F.struct("id", "digest").alias("key")
+    wanted = stage(nodes.select("node", "copies", "paths", "roots", "dense_trees", key), "wanted")
+    texts = rows.select(key, workers.whole_text().alias("text"))
     cell = F.pmod(F.xxhash64("key"), F.lit(_SIEVE_CELLS)).alias("cell")
     sifted = texts.select("*", cell).join(F.broadcast(wanted.select(cell).distinct()), "cell", "left_semi")
     found = lookup_join(sifted, wanted.select("key", "node"), "key", how="inner")

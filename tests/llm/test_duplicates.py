@@ -54,6 +54,22 @@ def test_text_classes_equal_those_of_all_pairs_even_with_a_hot_group_in_many_blo
     assert_same_rows(rows_of(found.select(*RESULT)), expected)
 
 
+def test_the_easy_links_of_a_hot_group_do_not_hide_isolated_pairs_at_the_threshold(spark):
+    forest = jaccard.Forest(threshold=0.8, words=5, trees=32, recall=0.999995, seed=0)
+    pairs = [numbered_words(f"t{pair}w", 0, length) for pair in range(3000) for length in (54, 44)]
+    paths = forest.sign(pa.array(pairs)).field("paths").flatten().to_numpy().reshape(-1, 2, 32)
+    without_common_path = np.flatnonzero((paths[:, 0] != paths[:, 1]).all(axis=1))
+    isolated = [pairs[2 * pair + side] for pair in without_common_path for side in (0, 1)]
+    hot = [f"{numbered_words('hot', 0, 150)} end{n}" for n in range(420)]
+
+    found = jaccard.near_duplicate_classes(documents(spark, enumerate(hot + isolated)))
+
+    expected = [(n, 0, 419, n == 0) for n in range(420)]
+    expected += [(n, n - n % 2, 1, n % 2 == 0) for n in range(420, 420 + len(isolated))]
+    assert isolated
+    assert_same_rows(rows_of(found.select(*RESULT)), expected)
+
+
 def test_odd_texts_and_the_threshold_itself(spark):
     long, passage = numbered_words("long", 0, 200_000), numbered_words("shared", 0, 500)
     cases = [
