@@ -5,6 +5,8 @@
   one cell. Nothing is capped, and the cells of a hot bucket spread over the cluster.
 * A pair that shares a bucket in several tables belongs to the first of them, so it is counted exactly once.
 * A task returns, per node, the number of its links and one edge of a spanning forest.
+* Where only the classes matter, the nodes of a heavy bucket first meet its *hub*. Those that are then known to share
+  a class are *settled*: they still meet all other nodes of the bucket, but no longer each other.
 """
 
 from collections.abc import Callable, Iterable, Iterator
@@ -12,7 +14,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortwise.llm import ragged, workers
@@ -22,7 +24,8 @@ from cohortwise.plans.staging import stage
 
 Pairs = tuple[np.ndarray, np.ndarray]
 
-CELL = ("table", "bucket", "low", "high")
+_BUCKET = ("table", "bucket")
+CELL = (*_BUCKET, "low", "high")
 # A seat is a node's place in a cell, in the lower or the higher of the cell's two blocks.
 SEAT = {"table": "int", "bucket": "bigint", "low": "int", "high": "int", "block": "int", "node": "bigint"}
 
@@ -41,21 +44,70 @@ def collapse_copies(rows: DataFrame) -> DataFrame:
 
 
 def seats(members: DataFrame, block_weight: int) -> DataFrame:
-    """Seat the ``members`` (``table``, ``bucket``, ``node``, ``weight``) of every bucket that has at least two."""
+    """Seat the ``members`` (``table``, ``bucket``, ``node``, ``weight``) of every bucket that has at least two.
+
+    Two members of a bucket meet in one cell, unless an optional column ``is_settled`` is true for both.
+    """
+    if "is_settled" not in members.columns:
+        members = members.withColumn("is_settled", F.lit(False))
+    sizes = [_block_count(block_weight, among) for among in ("NOT is_settled", "is_settled")]
     buckets = (
-        members.groupBy("table", "bucket")
-        .agg(F.count("*").alias("n"), F.sum("weight").alias("weight"))
-        .where("n > 1")
-        .selectExpr("table", "bucket", f"int(least(n, ceil(weight / {block_weight}))) AS blocks")
+        members.groupBy(*_BUCKET)
+        .agg(F.count("*").alias("n"), sizes[0].alias("open"), sizes[1].alias("settled"))
+        .where("n > 1 AND open > 0")
+        .drop("n")
     )
     return (
-        lookup_join(members.drop("weight"), buckets, "table", "bucket", how="inner")
-        .selectExpr("*", "int(pmod(xxhash64(node), blocks)) AS block", "explode(sequence(0, blocks - 1)) AS other")
+        lookup_join(members.drop("weight"), buckets, *_BUCKET, how="inner")
+        .selectExpr(
+            "*",
+            "int(if(is_settled, open, 0) + pmod(xxhash64(node), if(is_settled, settled, open))) AS block",
+            "explode(sequence(0, open + if(is_settled, 0, settled) - 1)) AS other",
+        )
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
         .select(*SEAT)
     )
 
 
+def _block_count(block_weight: int, among: str = "true") -> Column:
+    return F.expr(f"int(least(count_if({among}), ceil(sum(if({among}, weight, 0)) / {block_weight})))")
+
+
+def heavy_members(members: DataFrame, block_weight: int) -> DataFrame:
+    """Store the ``members`` of the buckets that are more than one block."""
+    heavy = members.groupBy(*_BUCKET).agg(_block_count(block_weight).alias("blocks")).where("blocks > 1")
+    return stage(lookup_join(members, heavy, *_BUCKET, how="left_semi"), "heavy-members")
+
+
+def hub_seats(members: DataFrame, block_weight: int) -> DataFrame:
+    """Seat the ``members`` so that each meets only the hubs of its buckets, each once and all in the first table.
+
+    A bucket's hub is the node that is in the most buckets, which makes it a typical one of its group.
+    """
+    presence = members.groupBy("node").count()
+    per_bucket = lookup_join(members, presence, "node").groupBy(*_BUCKET)
+    hubs = per_bucket.agg(F.max(F.struct("count", "node"))["node"].alias("hub"))
+    pairs = lookup_join(members, hubs, *_BUCKET).where("node <> hub").select("hub", "node", "weight")
+    spokes = stage(pairs.distinct(), "spokes")
+    sizes = spokes.groupBy("hub").agg(_block_count(block_weight).alias("blocks"))
+    return (
+        lookup_join(spokes, sizes, "hub")
+        .selectExpr("0 AS table", "hub AS bucket", "0 AS low", "int(1 + pmod(xxhash64(node), blocks)) AS high", "node")
+        .selectExpr(*CELL, "stack(2, low, bucket, high, node) AS (block, node)")
+        .distinct()
+    )
+
+
+def settled_members(members: DataFrame, links: DataFrame) -> DataFrame:
+    """Store (``table``, ``bucket``, ``node``) for the heaviest class that the ``links`` make in each bucket."""
+    components = connected_components(links.selectExpr("node AS a", "root AS b"))
+    linked = stage(lookup_join(members, components, "node", how="inner"), "linked-members")
+    weights = linked.groupBy(*_BUCKET, "component").agg(F.sum("weight").alias("weight"))
+    heaviest = weights.groupBy(*_BUCKET).agg(F.max(F.struct("weight", "component"))["component"].alias("component"))
+    settled = lookup_join(linked, heaviest, *_BUCKET, "component", how="left_semi")
+    return stage(settled.select(*_BUCKET, "node"), "settled-members")
+
+
 def map_cells(
     seated: DataFrame, nodes: DataFrame, examine: Callable[[pa.RecordBatch], pa.RecordBatch], returns: str
 ) -> DataFrame:

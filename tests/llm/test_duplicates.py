@@ -70,6 +70,39 @@ def test_the_easy_links_of_a_hot_group_do_not_hide_isolated_pairs_at_the_thresho
     assert_same_rows(rows_of(found.select(*RESULT)), expected)
 
 
+def test_dropping_a_large_group_of_near_copies_takes_a_few_seats_for_each(spark, monkeypatch):
+    n_seats, map_cells = [], linking.map_cells
+
+    def counted_cells(seated, *others):
+        n_seats.append(seated.count())
+        return map_cells(seated, *others)
+
+    monkeypatch.setattr(linking, "map_cells", counted_cells)
+    near = [f"{numbered_words('hot', 0, 150)} end{n}" for n in range(200)]
+    further = [f"{numbered_words('hot', 0, 130)} {numbered_words(f'own{n}w', 0, 21)}" for n in range(100)]
+
+    kept = jaccard.drop_near_duplicates(documents(spark, enumerate(near + further)), block_shingles=2**14)
+
+    assert_same_rows(rows_of(kept.select("doc_id")), [(n,) for n in (0, *range(200, 300))])
+    assert sum(n_seats) < 3 * 300
+
+
+def test_dropping_loses_no_link_of_the_texts_that_a_hub_does_not_reach(spark):
+    chance = random.Random(2)
+    hot = prose(chance, 120)
+    texts = [edited(chance, hot, chance.randint(1, 5)) for _ in range(150)]
+    texts += [edited(chance, text, 1) for text in texts[:60]]
+    texts += [numbered_words("chain", step, step + 100) for step in range(80)]
+    chance.shuffle(texts)
+    sets = list(enumerate(map(shingles, texts)))
+    links = [(i, j) for (i, a), (j, b) in combinations(sets, 2) if 5 * len(a & b) >= 4 * len(a | b)]
+    _, reach = classes_of(len(texts), links)
+
+    kept = jaccard.drop_near_duplicates(documents(spark, enumerate(texts)), block_shingles=2**14)
+
+    assert_same_rows(rows_of(kept.select("doc_id")), [(n,) for n in range(len(texts)) if n == min(reach[n])])
+
+
 def test_odd_texts_and_the_threshold_itself(spark):
     long, passage = numbered_words("long", 0, 200_000), numbered_words("shared", 0, 500)
     cases = [
@@ -134,6 +167,17 @@ def test_every_pair_of_a_hot_bucket_meets_once_in_a_small_cell(spark):
     assert max(Counter(zip(seats["low"].to_pylist(), seats["high"].to_pylist())).values()) < 70
 
 
+def test_settled_members_meet_all_others_but_not_each_other(spark):
+    members = spark.range(120).selectExpr("0 AS table", "0L AS bucket", "id AS node", "1 AS weight")
+    seated = linking.seats(members.selectExpr("*", "node >= 30 AS is_settled"), 20)
+    (seats,) = seated.orderBy(*linking.CELL, "block").toArrow().combine_chunks().to_batches()
+    nodes = seats["node"].to_numpy()
+
+    pairs = [sorted(pair) for left, right in linking.cell_pairs(seats) for pair in zip(nodes[left], nodes[right])]
+
+    assert sorted(map(tuple, pairs)) == [(a, b) for a, b in combinations(range(120), 2) if a < 30]
+
+
 def test_embedding_components_equal_those_of_all_pairs_even_with_a_hot_group_in_many_blocks(spark):
     numbers = np.random.default_rng(2)
     centres = numbers.normal(size=(60, 24))
