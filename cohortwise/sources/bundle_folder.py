@@ -2,14 +2,24 @@
 
 Spark's file sources pass over two kinds of file without a word: those of no bytes, and those whose name starts with
 '_' or '.'. Both are looked up apart, so that no file of a delivery goes unnoticed.
+
+They also fetch and hold the status of every file in one process, which on a mounted file system takes several calls
+for each, one after the other. Of a large folder there, only the names are therefore written down, a bounded number at
+a time, and all else is left to the executors.
 """
 
-from collections.abc import Sequence
+import math
+import os
+from collections.abc import Iterator, Sequence
+from itertools import batched, islice
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortwise.plans.frames import literal_frame, union_all
+from cohortwise.plans.staging import scratch_folder
 from cohortwise.sources import folders
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
@@ -18,16 +28,21 @@ _LOOKUP = {"pathGlobFilter": "[!_.]*.json", "recursiveFileLookup": True}
 _FILES_PER_BATCH = 1_000_000
 _FILES_PER_TASK = 4096
 _BYTES_PER_TASK = 128 * 2**20
+_NAMES_PER_PART = 2**16
+_BYTES_PER_BATCH = 2**22
 _SCHEME_AND_HOST = r"^[^/]*(//[^/]*)?"
 _BODY = "try_validate_utf8(string(content)) AS body"
 
 
 def read_bundle_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """One row for every ``*.json`` file at the top of a folder, from one scan and without a shuffle.
+    """One row for every ``*.json`` file at the top of a folder. Each is read once, and no body is shuffled.
 
     ``landed_at`` is the time of the file's last change. ``body`` is null for a file that is not UTF-8.
     """
     at_top = _is_at_top(spark, folder)
+    mounted = folders.mounted_path(spark, folder)
+    if mounted and any(islice(_bundle_names(mounted), _FILES_PER_TASK, None)):
+        return _mounted_bundles(spark, mounted)
     files = spark.read.load(folders.literal_glob(folder), "binaryFile", _FILE_SCHEMA, **_LOOKUP)
     parts = [_bodies(files, at_top).coalesce(_task_count(files)), empty_bundles(spark, folder)]
     if hidden := folders.files_named(spark, folder, "{[_.]*.json,.json}"):
@@ -61,7 +76,6 @@ def _hidden_bundles(spark: SparkSession, folder: str, files: Sequence[folders.Fi
 
     # Nested and self-contained, so that a worker need not have this library.
     def read_files(batches):
-        import pyarrow as pa
         from pyarrow import fs
 
         file_system, root = fs.FileSystem.from_uri(location)
@@ -75,6 +89,46 @@ def _hidden_bundles(spark: SparkSession, folder: str, files: Sequence[folders.Fi
     return contents.selectExpr("file_name", "landed_at", _BODY)
 
 
+def _bundle_names(path: bytes) -> Iterator[bytes]:
+    with os.scandir(path) as entries:
+        yield from (entry.name for entry in entries if entry.name.endswith(b".json") and entry.is_file())
+
+
+def _stored_names(spark: SparkSession, path: bytes) -> DataFrame:
+    """The ``name`` of every bundle in a mounted folder, dealt out in even shares that fill all cores."""
+    listing, n_files = scratch_folder(spark, "bundle-names"), 0
+    for number, names in enumerate(batched(_bundle_names(path), _NAMES_PER_PART)):
+        part = pa.BufferOutputStream()
+        pq.write_table(pa.table({"name": pa.array(names, pa.binary())}), part, compression="zstd")
+        folders.write_bytes(spark, folders.child(listing, f"part-{number}.parquet"), part.getvalue().to_pybytes())
+        n_files += len(names)
+    cores = spark.sparkContext.defaultParallelism
+    tasks = cores * max(math.ceil(n_files / _FILES_PER_TASK / cores), 1)
+    return spark.read.schema("name binary").parquet(folders.literal_glob(listing)).repartition(tasks, "name")
+
+
+def _mounted_bundles(spark: SparkSession, path: bytes) -> DataFrame:
+    """Have the executors read all bundles of a mounted folder, the empty and the hidden ones too."""
+
+    # Nested and self-contained, so that a worker need not have this library.
+    def read_files(batches):
+        schema = pa.schema({"file_name": pa.string(), "changed_ms": pa.int64(), "content": pa.binary()})
+        rows, n_bytes = [], 0
+        for name in (name for batch in batches for name in batch["name"].to_pylist()):
+            with open(os.path.join(path, name), "rb", buffering=0) as file:
+                changed_ms, content = os.fstat(file.fileno()).st_mtime_ns // 10**6, file.read()
+            if rows and n_bytes + len(content) > _BYTES_PER_BATCH:
+                yield pa.record_batch(list(zip(*rows)), schema)
+                rows, n_bytes = [], 0
+            rows.append((name.decode(errors="replace"), changed_ms, content))
+            n_bytes += len(content)
+        if rows:
+            yield pa.record_batch(list(zip(*rows)), schema)
+
+    contents = _stored_names(spark, path).mapInArrow(read_files, "file_name string, changed_ms bigint, content binary")
+    return contents.selectExpr("file_name", "timestamp_millis(changed_ms) AS landed_at", _BODY)
+
+
 def _is_at_top(spark: SparkSession, folder: str) -> Column:
     if not folders.is_folder(spark, folder):
         raise FileNotFoundError(f"No folder of bundles at '{folder}'")

@@ -1,5 +1,6 @@
 """The few folder operations that DataFrames lack, on whatever file system Spark is set up for."""
 
+import os
 import re
 import uuid
 from collections.abc import Iterator
@@ -62,6 +63,13 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def mounted_path(spark: SparkSession, path: str) -> bytes | None:
+    """``path`` as the operating system knows it; None in a store, such as HDFS or S3, that is not mounted."""
+    file_system, location = _resolve(spark, path)
+    uri = file_system.makeQualified(location).toUri()
+    return os.fsencode(uri.getPath()) if uri.getScheme() == "file" and os.path.exists(uri.getPath()) else None
+
+
 def arrow_uri(qualified_path: str) -> str:
     """A :func:`qualified` path, which is not percent-encoded, as the URI that Arrow's file systems take."""
     return quote(re.sub(r"^s3a://", "s3://", qualified_path), ":/@")

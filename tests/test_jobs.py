@@ -14,6 +14,7 @@ from cohortwise.operators.selection import Selection
 from cohortwise.queries.catalog import equivalent_sql, named_queries
 from cohortwise.queries.cohort import cohort_build
 from cohortwise.schemas import COHORT
+from cohortwise.sources import bundle_folder, folders
 from cohortwise.sources.bundle_folder import read_bundle_folder
 from cohortwise.sources.cohort_csv import read_cohort_csv, write_cohort_csv
 from cohortwise.sources.tables import read_table, table_path, write_table
@@ -59,6 +60,25 @@ def test_odd_names_and_bytes_in_a_folder(spark, tmp_path):
     assert read_bundle_folder(spark, f"file:{folder}/").count() == len(read)
 
 
+def test_a_large_folder_gives_the_same_rows_from_a_list_of_names_alone(spark, tmp_path, monkeypatch):
+    odd = {"a b+c%20é.json": "{}", "empty.json": "", "latin.json": '{"a": "é"}'.encode("latin-1"), ".json": "1"}
+    odd |= {"_b %.json": ONE_PATIENT, "_empty.json": "", ".dot.json": "[]", "long.json": " " * 5_000_000}
+    odd |= {"year=2024/a.json": "{}", "sub.json/empty.json": "", "b.JSON": "{}", "c.txt": ""}
+    folder = write_bundle_folder(tmp_path / "in [1] {x}* %20é", odd)
+    of_small_folder = rows_of(read_bundle_folder(spark, folder))
+    plain = {f"plain-{n}.json": str(n) for n in range(4200)}
+    write_bundle_folder(tmp_path / folder, plain)
+    monkeypatch.setattr(folders, "_listing", lambda *_: pytest.fail("The status of every file was fetched"))
+    monkeypatch.setattr(bundle_folder, "_NAMES_PER_PART", 1000, raising=False)
+
+    files = read_bundle_folder(spark, f"file:{folder}/")
+
+    rows = rows_of(files)
+    assert not [name for name in files.inputFiles() if name.endswith(".json")]
+    assert sorted(row for row in rows if row[0] not in plain) == sorted(of_small_folder) and len(of_small_folder) == 8
+    assert sorted((name, body) for name, _, body in rows if name in plain) == sorted(plain.items())
+
+
 def test_a_rerun_replaces_the_tables_and_what_a_stop_left(spark, tmp_path):
     output = tmp_path / "out"
     inbox = write_bundle_folder(tmp_path / "in", {"a.json": ONE_PATIENT, "b.json": ONE_DIAGNOSIS, "cut.json": "{"})
