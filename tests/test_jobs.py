@@ -125,6 +125,18 @@ def test_the_dataset_joins_facts_across_files(spark, tmp_path):
     assert report.n_patients == 1 and rows_of(spark.read.parquet(report.rejected_path)) == [("c.json",)]
 
 
+def test_a_configured_dataset_of_a_large_folder_needs_no_file_statuses(spark, tmp_path, monkeypatch):
+    files = {f"{n}.json": bundle(patient_resource(f"p{n}")) for n in range(4200)}
+    inbox = write_bundle_folder(tmp_path / "in", {**files, "_late.json": ONE_DIAGNOSIS, "empty.json": ""})
+    monkeypatch.setattr(folders, "_listing", lambda *_: pytest.fail("The status of every file was fetched"))
+
+    report = dataset.build_patient_dataset(spark, inbox, tmp_path / "out", AS_OF, keywords={"own": ["essential"]})
+
+    flags = rows_of(read_cohort_csv(spark, report.output_path, report.columns).select("patient_id", "own"))
+    assert sorted(flags) == sorted((f"p{n}", n == 1) for n in range(4200))
+    assert rows_of(spark.read.parquet(report.rejected_path)) == [("empty.json",)]
+
+
 def test_queries_can_read_a_stored_cohort_of_another_day(spark, awkward_dir, tmp_path):
     dataset.store_cohort(spark, awkward_dir, table_path(tmp_path, "cohort"), AS_OF.replace(year=2000))
     for name in ("top_cities", "patients_with_flags", "risk_category_summary", "high_risk_patients"):
