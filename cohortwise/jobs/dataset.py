@@ -14,7 +14,7 @@ from cohortwise.operators.cohort import build_cohort, cohort_schema, with_age
 from cohortwise.operators.entities import conditions_of, observations_of, patients_of
 from cohortwise.operators.scoring import with_risk_score
 from cohortwise.plans.concurrency import run_together
-from cohortwise.schemas import COHORT, Schema
+from cohortwise.schemas import COHORT, PATIENT, Schema
 from cohortwise.sources.bundle_folder import read_bundle_folder
 from cohortwise.sources.cohort_csv import write_cohort_csv
 from cohortwise.sources.output import require_replaceable
@@ -24,6 +24,8 @@ log = logging.getLogger(__name__)
 
 COHORT_TABLES = ("patients", "conditions", "observations")
 COHORT_RESOURCES = ("Patient", "Condition", "Observation")
+# All that a cohort reads of those resources, whatever its codes and keywords.
+COHORT_INPUTS = (*PATIENT, "condition_label", "obs_code", "value", "effective_date")
 
 
 @dataclass(frozen=True)
@@ -87,7 +89,7 @@ def build_patient_dataset(
     """
     columns = cohort_schema(codes, keywords)
     require_replaceable(spark, output_path)
-    delivery = parse_delivery(read_bundle_folder(spark, input_dir), COHORT_RESOURCES)
+    delivery = parse_delivery(read_bundle_folder(spark, input_dir), COHORT_RESOURCES, COHORT_INPUTS)
     delivery.report_rejected(strict)
     delivery.require_patients(input_dir)
     output_path = str(output_path).rstrip("/")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortwise.operators.bundles import REJECTED, rejected_files
-from cohortwise.operators.entities import entity_tables, flatten_delivery
+from cohortwise.operators.entities import entity_tables, flatten_delivery, narrow_to
 from cohortwise.plans.frames import union_all
 from cohortwise.plans.staging import stage
 from cohortwise.schemas import RESOURCE_TYPES
@@ -54,10 +54,16 @@ class Delivery:
             raise NoPatientsError(f"No Patient found in '{source}'. It should hold FHIR bundles named *.json.")
 
 
-def parse_delivery(files: DataFrame, types: Sequence[str] = RESOURCE_TYPES) -> Delivery:
-    """Parse every bundle once, into a scratch table from which each type of resource is read on its own."""
+def parse_delivery(
+    files: DataFrame, types: Sequence[str] = RESOURCE_TYPES, columns: Sequence[str] | None = None
+) -> Delivery:
+    """Parse every bundle once, into a scratch table from which each type of resource is read on its own.
+
+    Spark cannot prune columns across that table, so a job that reads only some of them names them in ``columns``.
+    """
     accept_repeated_keys(files.sparkSession)
-    resources = stage(flatten_delivery(files, types), "resources", partition_by="resource_type")
+    flat = flatten_delivery(files, types)
+    resources = stage(flat if columns is None else narrow_to(flat, columns), "resources", partition_by="resource_type")
     return Delivery(resources, dict(resources.groupBy("resource_type").count().collect()))
 
 

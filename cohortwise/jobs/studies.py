@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortwise.definitions import METRICS
-from cohortwise.jobs.dataset import COHORT_RESOURCES, cohort_from_resources
+from cohortwise.jobs.dataset import COHORT_INPUTS, COHORT_RESOURCES, cohort_from_resources
 from cohortwise.jobs.ingest import parse_delivery
 from cohortwise.operators import profiling
 from cohortwise.operators.bundles import rejected_files
@@ -122,7 +122,7 @@ def read_study_suite(spark: SparkSession, output_dir: str) -> DataFrame:
 
 
 def _validated_cohort(files: DataFrame, source: str, output_dir: str, as_of: date | None, strict: bool) -> DataFrame:
-    delivery = parse_delivery(files, COHORT_RESOURCES)
+    delivery = parse_delivery(files, COHORT_RESOURCES, COHORT_INPUTS)
 
     def validate_and_build() -> DataFrame:
         delivery.report_rejected(strict)

@@ -42,16 +42,17 @@ def with_bundle(files: DataFrame, resource_schema: str) -> DataFrame:
     # The parser stops after the first value and ignores whatever follows. So the body is put in a list,
     # before a seal that it cannot contain itself: its own hash. The seal comes second only if the body
     # was exactly one value.
-    sealed = F.expr("""concat('[', body, ',{"seal":', string(xxhash64(body)), '}]')""")
+    sealed = F.expr("""concat('[', body, ',{"seal":', string(_seal), '}]')""")
     schema = f"array<struct<entry:array<struct<resource:{resource_schema}>>,seal:bigint>>"
     parts = F.coalesce(
         F.try_variant_get(F.try_parse_json(sealed), "$", schema),
         *(_parse_thoroughly(sealed, entry_type).try_cast(schema) for entry_type in ("variant", "array<variant>")),
     )
     return (
-        files.withColumn("_parts", parts)
-        .withColumn("bundle", F.expr("if(get(_parts, 1).seal = xxhash64(body), get(_parts, 0), NULL)"))
-        .drop("_parts")
+        files.withColumn("_seal", F.xxhash64("body"))
+        .withColumn("_parts", parts)
+        .withColumn("bundle", F.expr("if(get(_parts, 1).seal = _seal, get(_parts, 0), NULL)"))
+        .drop("_seal", "_parts")
     )
 
 
@@ -87,14 +88,15 @@ def _entries(files: DataFrame, resource_schema: str) -> DataFrame:
     return parsed.selectExpr(*of_file, "rejected", "posexplode_outer(resources) AS (entry_pos, resource)")
 
 
-def parse_resources(files: DataFrame, types: Sequence[str] = RESOURCE_TYPES) -> DataFrame:
+def parse_resources(files: DataFrame, types: Sequence[str] = RESOURCE_TYPES, without: Sequence[str] = ()) -> DataFrame:
     """One row per resource of the given types, with their declared fields in the struct ``resource``.
 
-    Each rejected file gives one row too, of type :data:`REJECTED`, so that one pass yields both.
+    Each rejected file gives one row too, of type :data:`REJECTED`, so that one pass yields both. Spark converts every
+    field whether or not it is used later, so a caller can name in ``without`` those that it never reads.
     """
     fields = {"resourceType": "string"}
     for resource_type in types:
-        fields.update(RESOURCE_FIELDS[resource_type])
+        fields.update({name: kind for name, kind in RESOURCE_FIELDS[resource_type].items() if name not in without})
     return (
         _entries(files, _text_only(struct_of(fields)))
         .selectExpr(

@@ -10,9 +10,9 @@ from cohortwise.definitions import METRIC_CODES, Codes
 from cohortwise.functions import fhir
 from cohortwise.functions.clinical import look_up
 from cohortwise.functions.dates import parse_date, parse_instant
-from cohortwise.operators.bundles import arrival_of, of_type, parse_resources, rejected_files
+from cohortwise.operators.bundles import REJECTED, arrival_of, of_type, parse_resources, rejected_files
 from cohortwise.operators.cohort import with_age
-from cohortwise.schemas import CONDITION, ENCOUNTER, OBSERVATION, PATIENT, RESOURCE_TYPES
+from cohortwise.schemas import CONDITION, ENCOUNTER, OBSERVATION, PATIENT, RESOURCE_TYPES, Schema
 
 # Where a row came from; together they identify it.
 ORIGIN = ("file_name", "entry_pos")
@@ -74,11 +74,13 @@ def flatten_bundles(files: DataFrame, types: Sequence[str] = RESOURCE_TYPES) ->
 
     A row has the columns of all these types; its ``resource_type`` tells which of them are its own.
     """
-    own = {kind: _COLUMNS_OF[kind](F.col("resource")) for kind in types}
+    # Types share fields, so each sees only its own resources. Else an observation's label would be a condition's too.
+    own = {kind: _COLUMNS_OF[kind](F.when(F.col("resource_type") == kind, F.col("resource"))) for kind in types}
     columns = {name: column for kind in types for name, column in own[kind].items()}
     columns["patient_id"] = F.coalesce(*(F.when(F.col("resource_type") == k, own[k]["patient_id"]) for k in types))
     flat = [column.alias(name) for name, column in columns.items()]
-    return parse_resources(files, types).select(*ORIGIN, *flat, *arrival_of(files), "resource_type")
+    resources = parse_resources(files, types, without=["component"])
+    return resources.select(*ORIGIN, *flat, *arrival_of(files), "resource_type")
 
 
 def flatten_delivery(files: DataFrame, types: Sequence[str] = RESOURCE_TYPES) -> DataFrame:
@@ -87,24 +89,36 @@ def flatten_delivery(files: DataFrame, types: Sequence[str] = RESOURCE_TYPES) ->
     return flatten_bundles(files.withColumn("loaded_at", F.coalesce(*landed, F.current_timestamp())), types)
 
 
+def narrow_to(flat: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Every row of :func:`flatten_bundles`, with just its type and ``columns``. Only rejected files keep their name."""
+    file_name = F.when(F.col("resource_type") == REJECTED, F.col("file_name"))
+    return flat.select(file_name.alias("file_name"), *columns, "resource_type")
+
+
+def _entities_of(flat: DataFrame, kind: str, schema: Schema) -> DataFrame:
+    """The rows of one type with their own columns, but for those that :func:`narrow_to` has left out."""
+    present = set(flat.columns)
+    return of_type(flat, kind).select(*(name for name in (*ORIGIN, *schema) if name in present), *arrival_of(flat))
+
+
 def patients_of(flat: DataFrame, as_of: date | None = None) -> DataFrame:
     """The Patient rows of :func:`flatten_bundles`, by their first name and address, with the age on ``as_of``."""
-    return with_age(of_type(flat, "Patient").select(*ORIGIN, *PATIENT, *arrival_of(flat)), as_of)
+    return with_age(_entities_of(flat, "Patient", PATIENT), as_of)
 
 
 def conditions_of(flat: DataFrame) -> DataFrame:
     """The Condition rows of :func:`flatten_bundles`, by their first coding."""
-    return of_type(flat, "Condition").select(*ORIGIN, *CONDITION, *arrival_of(flat))
+    return _entities_of(flat, "Condition", CONDITION)
 
 
 def observations_of(flat: DataFrame) -> DataFrame:
     """The Observation rows of :func:`flatten_bundles`, by their first coding and their own quantity."""
-    return of_type(flat, "Observation").select(*ORIGIN, *OBSERVATION, *arrival_of(flat))
+    return _entities_of(flat, "Observation", OBSERVATION)
 
 
 def encounters_of(flat: DataFrame) -> DataFrame:
     """The Encounter rows of :func:`flatten_bundles`, with class and period as they were recorded."""
-    return of_type(flat, "Encounter").select(*ORIGIN, *ENCOUNTER, *arrival_of(flat))
+    return _entities_of(flat, "Encounter", ENCOUNTER)
 
 
 def entity_tables(flat: DataFrame, as_of: date | None = None) -> dict[str, DataFrame]:

@@ -13,7 +13,7 @@ from cohortwise.operators import reports
 from cohortwise.operators.selection import Selection
 from cohortwise.queries.catalog import equivalent_sql, named_queries
 from cohortwise.queries.cohort import cohort_build
-from cohortwise.schemas import COHORT
+from cohortwise.schemas import COHORT, PATIENT
 from cohortwise.sources import bundle_folder, folders
 from cohortwise.sources.bundle_folder import read_bundle_folder
 from cohortwise.sources.cohort_csv import read_cohort_csv, write_cohort_csv
@@ -137,6 +137,34 @@ def test_a_configured_dataset_of_a_large_folder_needs_no_file_statuses(spark, tm
     assert rows_of(spark.read.parquet(report.rejected_path)) == [("empty.json",)]
 
 
+def test_a_configured_dataset_stages_every_resource_but_only_the_cells_that_it_reads(spark, tmp_path, monkeypatch):
+    pulse = {"code": concept("LX-1", display="Pulse"), "valueQuantity": {"value": 70, "unit": "/min"}}
+    readings = bundle(fact_resource("Observation", "p1", effectiveDateTime="2020", **pulse))
+    files = {"a.json": ONE_PATIENT, "b.json": ONE_DIAGNOSIS, "c.json": readings, "cut.json": "{"}
+    inbox, staged, stage = write_bundle_folder(tmp_path / "in", files), [], ingest.stage
+
+    def record(*args, **options):
+        staged.append(stage(*args, **options))
+        return staged[-1]
+
+    monkeypatch.setattr(ingest, "stage", record)
+    lists = {"codes": {"LX-1": "pulse"}, "keywords": {"own": ["essential"]}}
+
+    report = dataset.build_patient_dataset(spark, inbox, tmp_path / "out", AS_OF, **lists)
+
+    (resources,) = staged
+    others = [name for name in resources.columns if name not in (*PATIENT, "resource_type")]
+    filled = [(row.resource_type, [name for name in others if row[name] is not None]) for row in resources.collect()]
+    assert sorted(filled) == [
+        ("Condition", ["condition_label"]),
+        ("Observation", ["obs_code", "value", "effective_date"]),
+        ("Patient", []),
+        ("rejected", ["file_name"]),
+    ]
+    assert rows_of(read_cohort_csv(spark, report.output_path, report.columns).select("own", "pulse")) == [(True, 70.0)]
+    assert rows_of(spark.read.parquet(report.rejected_path)) == [("cut.json",)]
+
+
 def test_queries_can_read_a_stored_cohort_of_another_day(spark, awkward_dir, tmp_path):
     dataset.store_cohort(spark, awkward_dir, table_path(tmp_path, "cohort"), AS_OF.replace(year=2000))
     for name in ("top_cities", "patients_with_flags", "risk_category_summary", "high_risk_patients"):
