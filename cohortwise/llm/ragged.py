@@ -88,7 +88,8 @@ def hashes(strings: pa.Array) -> np.ndarray:
 
 def word_hashes(texts: pa.Array) -> Ragged:
     """The hashed words of each text. A word is what stands between white space, in lower case."""
-    parts = pc.utf8_split_whitespace(pc.utf8_lower(texts))
+    # Arrow's split looks one character beyond final white space, and does not split there if those bytes are no UTF-8.
+    parts = pc.utf8_split_whitespace(pc.utf8_rtrim_whitespace(pc.utf8_lower(texts)))
     words = parts.flatten()
     is_word = pc.binary_length(words).to_numpy() > 0
     return hashes(words)[is_word], offsets_of(sums(is_word, parts.offsets.to_numpy()))

@@ -4,8 +4,11 @@ import math
 import random
 from collections import Counter
 
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 
+from cohortwise.llm import ragged
 from cohortwise.llm.lm_scoring import cross_entropy_difference
 from tests.comparison import assert_same_rows, rows_of
 from tests.llm.corpus import documents, prose, with_clashing_columns
@@ -52,6 +55,22 @@ def test_scores_are_exact_however_many_chunks_and_shards(spark, order, vocabular
     assert_same_rows(rows_of(found), plain_scores(rows, target_ids, order, vocabulary_size, 3.0))
 
 
+@pytest.mark.parametrize("text", ["Na na ", " \n", "na\u3000"])
+def test_final_white_space_is_no_word_whatever_follows_it_in_memory(monkeypatch, text):
+    lower = pc.utf8_lower
+
+    def lower_before_stray_bytes(texts):
+        followed = pa.concat_arrays([lower(texts).cast(pa.binary()), pa.array([b"\xff" * 4])])
+        return followed.view(pa.string())[:-1]
+
+    monkeypatch.setattr(pc, "utf8_lower", lower_before_stray_bytes)
+
+    hashed, offsets = ragged.word_hashes(pa.array(["ka", text]))
+
+    words = ["ka", *text.lower().split()]
+    assert hashed.tolist() == ragged.hashes(pa.array(words)).tolist() and offsets.tolist() == [0, 1, len(words)]
+
+
 def test_every_repeated_word_is_in_the_vocabulary_however_many_there_are(spark):
     words = [f"w{n}" for n in range(70_000)]
     words += [*random.Random(3).sample(words, len(words)), *words[:20_000], *(f"once{n}" for n in range(500))]
