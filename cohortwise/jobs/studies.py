study_suite: parse a folder once for both modes

Symptom: Publishing one folder in strict and in lenient mode took 1844 CPU seconds per GB.
Evidence: Each mode read and parsed all 55,804 bundles; those two stages took 15 and 17 JVM CPU seconds, no other more than 2.
Fix: run_study_suite accepts a delivery from parse_study_folder, so both modes work from one parse; each still validates it and stores its own output.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 832 -> 652 s, shuffle 0.16 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.41 GB, longest task 19 -> 25 s, peak JVM execution memory of a task 69 -> 69 MB; at 6 GB of input CPU 3906 -> 2728 s, shuffle 0.97 -> 0.84 GB, spill 0.00 -> 0.00 GB, read 2.48 -> 2.40 GB, longest task 61 -> 82 s, peak JVM execution memory of a task 117 -> 117 MB; with hot keys, at 1 GB of input CPU 828 -> 697 s, shuffle 0.16 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.41 GB, longest task 15 -> 18 s, peak JVM execution memory of a task 69 -> 69 MB.

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cohortwise.definitions import METRICS
 from cohortwise.jobs.dataset import COHORT_INPUTS, COHORT_RESOURCES, cohort_from_resources
-from cohortwise.jobs.ingest import parse_delivery
+from cohortwise.jobs.ingest import Delivery, parse_delivery
 from cohortwise.operators import profiling
 from cohortwise.operators.bundles import rejected_files
 from cohortwise.operators.cohort import high_risk_patients
@@ -98,16 +98,31 @@ def run_study(
     ``rejected_files`` is stored first, also when the study then stops: for lack of a Patient or, if ``strict``,
     because a file is malformed.
     """
-    cohort = _validated_cohort(files, source, output_dir, as_of, strict)
+    cohort = _validated_cohort(_parse(files), source, output_dir, as_of, strict)
     preview = profiling.preview(cohort.select(*study.preview_columns))
     return write_tables({"figures": study.figures(cohort), "preview": preview}, output_dir)
 
 
+def parse_study_folder(spark: SparkSession, input_dir: str) -> Delivery:
+    """All that the studies need of the bundles now in a folder. It depends on neither the mode nor the as-of date."""
+    return _parse(read_bundle_folder(spark, input_dir))
+
+
 def run_study_suite(
-    spark: SparkSession, input_dir: str, output_dir: str, as_of: date | None = None, strict: bool = False
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    as_of: date | None = None,
+    strict: bool = False,
+    delivery: Delivery | None = None,
 ) -> dict[str, DataFrame]:
-    """As :func:`run_study`, but from a folder, and with the figures of all studies, each under its full name."""
-    cohort = _validated_cohort(read_bundle_folder(spark, input_dir), input_dir, output_dir, as_of, strict)
+    """As :func:`run_study`, but from a folder, and with the figures of all studies, each under its full name.
+
+    Parsing is most of the work. To publish one folder in both modes, or for several dates, pass the same
+    :func:`parse_study_folder` as ``delivery`` each time.
+    """
+    delivery = delivery or parse_study_folder(spark, input_dir)
+    cohort = _validated_cohort(delivery, input_dir, output_dir, as_of, strict)
     return write_tables({study.name: study.figures(cohort) for study in STUDIES.values()}, output_dir)
 
 
@@ -121,8 +136,12 @@ def read_study_suite(spark: SparkSession, output_dir: str) -> DataFrame:
     return union_all([literal_frame(spark, [], {"output": "string", **_FIGURE}), *labelled])
 
 
-def _validated_cohort(files: DataFrame, source: str, output_dir: str, as_of: date | None, strict: bool) -> DataFrame:
-    delivery = parse_delivery(files, COHORT_RESOURCES, COHORT_INPUTS)
+def _parse(files: DataFrame) -> Delivery:
+    return parse_delivery(files, COHORT_RESOURCES, COHORT_INPUTS)
+
+
+def _validated_cohort(delivery: Delivery, source: str, output_dir: str, as_of: date | None, strict: bool) -> DataFrame:
+    spark = delivery.resources.sparkSession
 
     def validate_and_build() -> DataFrame:
         delivery.report_rejected(strict)
@@ -130,4 +149,4 @@ def _validated_cohort(files: DataFrame, source: str, output_dir: str, as_of: dat
         return stage(cohort_from_resources(delivery.resources, as_of), "cohort")
 
     list_rejected = partial(write_table, rejected_files(delivery.resources), table_path(output_dir, "rejected_files"))
-    return run_together(files.sparkSession, {"rejected": list_rejected, "cohort": validate_and_build})["cohort"]
+    return run_together(spark, {"rejected": list_rejected, "cohort": validate_and_build})["cohort"]

@@ -1,6 +1,7 @@
 """Dashboards and studies against values worked out by hand. The people and the files are made up for these tests."""
 
 import math
+from unittest.mock import Mock
 
 import pytest
 
@@ -11,7 +12,7 @@ from cohortwise.operators import profiling, selection
 from cohortwise.operators.selection import Selection
 from cohortwise.sources.cohort_csv import write_cohort_csv
 from tests.comparison import assert_same_rows, rows_of
-from tests.samples import AS_OF, bundle, cohort, patient_resource, table, write_bundle_folder
+from tests.samples import AS_OF, bundle, cohort, fact_resource, patient_resource, table, write_bundle_folder
 
 HIGH_RISK = {"risk_score": 8, "risk_category": "élevé"}
 PEOPLE = [
@@ -99,3 +100,23 @@ def test_a_suite_that_stops_has_stored_every_rejected_file_and_no_figure(spark,
         studies.run_study_suite(spark, inbox, tmp_path / "out", AS_OF, strict)
     expected = [("rejected_files", "malformed", name, None, None) for name in malformed]
     assert_same_rows(rows_of(studies.read_study_suite(spark, tmp_path / "out")), expected)
+
+
+def test_both_modes_can_share_one_parse_of_a_folder(spark, tmp_path, monkeypatch):
+    diagnosed = bundle(patient_resource("p1"), fact_resource("Condition", "p1", code={"text": "Diabetes"}))
+    bodies = {"a.json": diagnosed, "_copy.json": diagnosed, "no-id.json": bundle(patient_resource(None))}
+    inbox = write_bundle_folder(tmp_path / "in", {**bodies, "cut.json": "{", "empty.json": ""})
+    studies.run_study_suite(spark, inbox, tmp_path / "alone", AS_OF)
+
+    monkeypatch.setattr(studies, "parse_delivery", parse := Mock(wraps=studies.parse_delivery))
+    delivery = studies.parse_study_folder(spark, inbox)
+    with pytest.raises(MalformedBundleError, match="cut.json"):
+        studies.run_study_suite(spark, inbox, tmp_path / "strict", AS_OF, strict=True, delivery=delivery)
+    studies.run_study_suite(spark, inbox, tmp_path / "lenient", AS_OF, delivery=delivery)
+
+    stored = {run: rows_of(studies.read_study_suite(spark, tmp_path / run)) for run in ("alone", "strict", "lenient")}
+    rejected = [("rejected_files", "malformed", name, None, None) for name in ("cut.json", "empty.json")]
+    assert parse.call_count == 1
+    assert ("demographics_study", "size", "patients", 3.0, None) in stored["lenient"]
+    assert_same_rows(stored["lenient"], stored["alone"])
+    assert_same_rows(stored["strict"], rejected)
