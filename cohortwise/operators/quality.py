entity_quality_audit: find repeats without shuffling the text of ids

Symptom: Auditing 0.09 GB of entity tables wrote and read 365 MB of shuffle.
Evidence: Every distinct row carried its patient id through one shuffle (211 MB for observations), and the scattered rows were then regrouped by id (84 MB).
Fix: A first pass over ids and dates takes all other counts and checks that no two ids share a hash; rows are then compared with the hash in place of the id, or with the id itself after a collision, so counts stay exact.
Effect: at 1 GB of input CPU 408 -> 386 s, shuffle 4.34 -> 2.03 GB, spill 0.00 -> 0.00 GB, read 0.86 -> 1.37 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 705 -> 503 MB; at 6 GB of input CPU 2061 -> 1386 s, shuffle 27.20 -> 12.40 GB, spill 6.98 -> 0.00 GB, read 5.17 -> 8.20 GB, longest task 31 -> 15 s, peak JVM execution memory of a task 872 -> 805 MB; with hot keys, at 1 GB of input CPU 409 -> 382 s, shuffle 4.03 -> 1.97 GB, spill 0.00 -> 0.00 GB, read 0.84 -> 1.33 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 671 -> 503 MB.

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from cohortwise.functions.dates import utc_midnight
@@ -67,42 +67,56 @@ def bundle_audit(files: DataFrame) -> DataFrame:
     return union_all([audited, files.where(~is_bundle_name()).selectExpr("file_name", "'ignored' AS status")])
 
 
-def _tally_by_patient(name: str, table: DataFrame) -> DataFrame:
+def _ids_and_dates(name: str, table: DataFrame) -> DataFrame:
     date_column = EVENT_DATES[name]
     event_time = utc_midnight(date_column) if name == "patients" else F.col(date_column)
-    content = [column for column in table.columns if column != "loaded_at"]
-    return (
-        table.groupBy(*content)
-        .agg(F.count("*").alias("copies"), F.count_if(event_time > F.col("loaded_at")).alias("early"))
-        .groupBy("patient_id")
-        .agg(
-            F.expr("sum(copies) AS n_rows"),
-            F.expr("sum(copies - 1) AS n_repeats"),
-            F.expr(f"sum(if({date_column} IS NULL, copies, 0)) AS n_undated"),
-            F.expr("sum(early) AS n_future"),
-        )
-        .withColumn("table_name", F.lit(name))
-    )
+    return table.select(F.lit(name).alias("table_name"), "patient_id", event_time.alias("event_time"), "loaded_at")
+
+
+def _tally_by_patient(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """One row per ``patient_id``, null included: how many rows it has in each table, and how many are misdated."""
+    tests = {"rows": "true", "undated": "event_time IS NULL", "future": "event_time > loaded_at"}
+    counts = [
+        F.expr(f"count_if(table_name = '{name}' AND {test}) AS {name}_{kind}")
+        for kind, test in tests.items()
+        for name in EVENT_DATES
+    ]
+    return union_all(_ids_and_dates(name, tables[name]) for name in EVENT_DATES).groupBy("patient_id").agg(*counts)
+
+
+def _totals(tally: DataFrame) -> Row:
+    """Under each table's name, all its counts but the repeats; and whether every id has a hash of its own."""
+    per_table = [
+        F.struct(
+            F.expr(f"sum({name}_rows) AS n_rows"),
+            F.expr(f"sum(if(patient_id <> '', 0, {name}_rows)) AS n_no_id"),
+            F.expr(f"sum(if(patient_id <> '' AND patients_rows = 0, {name}_rows, 0)) AS n_orphans"),
+            F.expr(f"sum({name}_undated) AS n_undated"),
+            F.expr(f"sum({name}_future) AS n_future"),
+        ).alias(name)
+        for name in EVENT_DATES
+    ]
+    return tally.agg(*per_table, F.expr("count(DISTINCT xxhash64(patient_id)) = count(*) AS hashes_differ")).first()
 
 
 def entity_quality_audit(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Per entity table: repeats, rows without an id, facts of unknown patients, and missing or future dates."""
-    counts = {
-        "n_rows": "n_rows",
-        "n_repeats": "n_repeats",
-        "n_no_id": "if(patient_id <> '', 0, n_rows)",
-        "n_orphans": "if(patient_id <> '' AND NOT registered, n_rows, 0)",
-        "n_undated": "n_undated",
-        "n_future": "n_future",
-    }
-    # The window sees one row per table.
-    audit = (
-        union_all(_tally_by_patient(name, tables[name]) for name in EVENT_DATES)
-        .selectExpr("*", "max(table_name = 'patients') OVER (PARTITION BY patient_id) AS registered")
-        .groupBy("table_name")
-        .agg(*(F.expr(f"sum({rows}) AS {name}") for name, rows in counts.items()))
-    )
-    return with_every_label(audit, "table_name", list(EVENT_DATES), *counts)
+    """Per entity table: repeats, rows without an id, facts of unknown patients, and missing or future dates.
+
+    Only the repeats need whole rows to be shuffled, and the id is the part of a row that compresses worst. So all else
+    is counted right away, in a pass over the ids and the dates. If that pass finds no two ids with the same hash, rows
+    are then compared with the hash in place of the id. The counts are exact either way.
+    """
+    totals = _totals(_tally_by_patient(tables))
+    key = F.xxhash64("patient_id") if totals["hashes_differ"] else F.col("patient_id")
+
+    def audit_of(name: str) -> DataFrame:
+        known = [F.lit(n).cast("bigint").alias(count) for count, n in totals[name].asDict().items()]
+        distinct = tables[name].withColumn("patient_id", key).drop("loaded_at").distinct()
+        return distinct.select(F.lit(name).alias("table_name"), *known, F.count("*").alias("n_distinct"))
+
+    counts = ["n_rows", "n_repeats", "n_no_id", "n_orphans", "n_undated", "n_future"]
+    audit = union_all(map(audit_of, EVENT_DATES)).withColumn("n_repeats", F.expr("n_rows - n_distinct"))
+    return with_every_label(audit.select("table_name", *counts), "table_name", list(EVENT_DATES), *counts)
 
 
 def measure_unit_audit(observations: DataFrame) -> DataFrame:

@@ -3,6 +3,8 @@
 import math
 from datetime import date
 
+from pyspark.sql import functions as F
+
 from cohortwise.operators import harmonization, identity, quality
 from tests.comparison import assert_same_rows, rows_of
 from tests.samples import AS_OF, at, bundle, fact_resource, patient_resource, reading, table
@@ -39,6 +41,26 @@ def test_repeats_orphans_and_dates_after_the_arrival(spark):
     assert_same_rows(rows_of(audit), expected + [(name, 0, 0, 0, 0, 0, 0) for name in ("conditions", "encounters")])
 
 
+def audit_of(spark, **rows):
+    tables = {name: table(spark, name, rows.get(name, ())) for name in quality.EVENT_DATES}
+    return {name: tuple(counts) for name, *counts in rows_of(quality.entity_quality_audit(tables))}
+
+
+def test_a_null_id_repeats_a_null_id_but_not_an_empty_one(spark):
+    rows = [{"patient_id": patient_id} for patient_id in (None, None, "", "p", "p")]
+    audit = audit_of(spark, patients=rows, conditions=rows, encounters=[*rows, *[{"patient_id": "p "}] * 2])
+    assert audit["patients"] == audit["conditions"] == (5, 2, 3, 0, 5, 0)
+    assert audit["encounters"] == (7, 3, 3, 2, 7, 0)
+
+
+def test_ids_with_the_same_hash_are_told_apart(spark):
+    known, unknown = "patient-00000001", "p218938-FTDf0jXD"
+    assert spark.range(1).select(F.xxhash64(F.lit(known)) == F.xxhash64(F.lit(unknown))).first()[0]
+    readings = [reading(patient_id, "bmi", 25.0, "2024-01-01") for patient_id in (known, known, unknown)]
+    audit = audit_of(spark, patients=[{"patient_id": known}], observations=readings)
+    assert audit["observations"] == (3, 1, 0, 1, 0, 0)
+
+
 def test_the_main_unit_is_never_null_and_a_tie_goes_by_code_point(spark):
     taken = {"kg/m2": [("a", 20.0), ("a", 23.0)], "KG/M2": [("a", 5.0), ("b", 5.0)]}
     taken[None] = [("", 1.0)] * 3 + [("", 9.0)]

@@ -182,6 +182,21 @@ def test_the_unit_audit_reads_the_observations_once(spark, awkward_dir, configur
     assert "".join(plans).count("observations.parquet") == 1
 
 
+def test_repeats_are_found_in_one_shuffle_per_table_without_the_text_of_the_ids(spark, awkward_dir, configure):
+    configure(AT_SCALE)
+    plan = final_plan(QUERIES["entity_quality_audit"](spark, awkward_dir))
+    shuffles = re.findall("Exchange hashpartitioning.*", plan)
+    # A plan marks a bigint column with L.
+    assert len(shuffles) == 4 and all(re.search(r"patient_id#\d+L", keys) for keys in shuffles)
+
+
+def test_the_first_pass_of_the_entity_audit_reads_only_ids_and_dates(spark, awkward_dir):
+    tables = dict(zip(quality.EVENT_DATES, read_tables(spark, awkward_dir, *quality.EVENT_DATES)))
+    plan = final_plan(quality._tally_by_patient(tables))
+    columns_read = [re.findall(r"(\w+):", schema) for schema in re.findall("ReadSchema: (.*)", plan)]
+    assert columns_read == [["patient_id", date_column, "loaded_at"] for date_column in quality.EVENT_DATES.values()]
+
+
 def test_the_writers_of_a_release_grow_with_its_rows(spark):
     counts = generalized_counts(cohort(spark, [{}] * 5))
     assert [released_rows(counts, n_rows).rdd.getNumPartitions() for n_rows in (5, 10**9)] == [1, 101]
