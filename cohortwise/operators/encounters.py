encounter_measure_coverage: send visits and readings to their days once

Symptom: Counting the readings per visit in 0.07 GB wrote 280 MB of shuffle and read 337 MB.
Evidence: Rows were dealt by patient and day twice, for the daily totals (52 MB) and for the running counts (106 MB), the second time with two rows per visit and an opening row for every day.
Fix: One shuffle by patient and day serves both, a visit becomes two rows only after it, and earlier totals go only to the days on which an overnight visit starts or ends.
Effect: at 1 GB of input CPU 373 -> 319 s, shuffle 2.89 -> 1.99 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.50 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 369 -> 218 MB; at 6 GB of input CPU 1320 -> 1023 s, shuffle 17.41 -> 11.93 GB, spill 0.00 -> 0.00 GB, read 3.00 -> 3.00 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 470 -> 268 MB; with hot keys, at 1 GB of input CPU 378 -> 313 s, shuffle 2.72 -> 1.87 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.49 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 302 -> 168 MB.

@@ -71,27 +71,39 @@ def encounter_measure_coverage(encounters: DataFrame, observations: DataFrame) -
     """For each distinct period of care, how many tracked readings fall within it, ends included.
 
     Readings are never paired with periods. Each count is the patient's running count of readings at the
-    period's end less that at its start, so the work is linear however many periods overlap.
+    period's end less that at its start, so the work is linear however many periods overlap. Earlier days
+    cancel out of a period within one day, so their counts go only to the days on which a longer one starts or ends.
     """
     counts = ["n_readings", *_COVERED_METRICS]
-    # At one instant, starts (side -1) sort before readings (0), and those before ends (1).
-    sides = "stack(2, start_date, -1, end_date, 1) AS (instant, side)"
-    ends = _periods(encounters).distinct().selectExpr(*_PERIOD, sides)
+    first_day, last_day = epoch_day("start_date"), epoch_day("end_date")
+    end_days = F.array_distinct(F.array(first_day, last_day))
+    periods = _periods(encounters).distinct().withColumn("day", F.explode(end_days))
+    # The readings of one instant travel as a period without an end.
     readings = (
         dated_readings(observations.where("patient_id <> ''"))
-        .groupBy("patient_id", F.col("effective_date").alias("instant"))
+        .groupBy("patient_id", F.col("effective_date").alias("start_date"))
         .agg(
-            F.lit(0).alias("side"),
             F.count("*").alias("n_readings"),
             *(F.count_if(F.col("metric") == metric).alias(name) for name, metric in _COVERED_METRICS.items()),
         )
+        .withColumn("day", first_day)
+    )
+    # At one instant, starts (side -1) sort before readings (0), and those before ends (1).
+    sides = "stack(2, start_date, if(end_date IS NULL, 0, -1), end_date, 1) AS (instant, side)"
+    # One shuffle serves both the daily totals and the counts within each day. Periods become two rows only after it.
+    timeline = (
+        periods.unionByName(readings, allowMissingColumns=True)
+        .repartition("patient_id", "day")
+        .selectExpr("*", sides)
+        .where(epoch_day("instant") == F.col("day"))
     )
     so_far = with_running(
-        ends.unionByName(readings, allowMissingColumns=True),
+        timeline,
         ["patient_id"],
-        slice_by=epoch_day("instant"),
+        slice_by=F.col("day"),
         order_by=["instant", "side"],
         before={name: (F.sum, name) for name in counts},
+        carry_where=first_day < last_day,
     )
     return (
         so_far.where("side <> 0")

@@ -22,12 +22,19 @@ def with_running(
     order_by: Sequence[ColumnOrName],
     before: Mapping[str, Fold],
     overall: Mapping[str, Fold] | None = None,
+    carry_where: Column | None = None,
 ) -> DataFrame:
     """Add a column for each fold: ``before`` over the group's earlier rows, ``overall`` over all its rows.
 
     ``slice_by`` must never decrease along ``order_by``. No task gets more of a group than one slice, or
     one summary row per slice. A ``before`` column is null in the first row of a group.
+
+    With ``carry_where``, only the slices that have such a row start from what came before them. The others start
+    afresh, which is enough for differences within a slice. Rows that are already partitioned by ``keys`` and
+    ``slice_by`` are then not shuffled again.
     """
+    if overall and carry_where is not None:
+        raise ValueError("Overall folds must be carried into every slice")
     overall = overall or {}
     folds = {**before, **overall}
     sliced = rows.withColumns({"_slice": slice_by, **{name: as_column(of) for name, (_, of) in folds.items()}})
@@ -35,9 +42,10 @@ def with_running(
     group = Window.partitionBy(*keys).orderBy("_slice")
     earlier_slices = group.rowsBetween(Window.unboundedPreceding, -1)
     all_slices = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    carried = [] if carry_where is None else [F.bool_or(carry_where).alias("_carried")]
     openings = (
         sliced.groupBy(*keys, "_slice")
-        .agg(*(fold(name).alias(name) for name, (fold, _) in folds.items()))
+        .agg(*(fold(name).alias(name) for name, (fold, _) in folds.items()), *carried)
         .withColumns(
             {
                 **{name: fold(name).over(earlier_slices) for name, (fold, _) in before.items()},
@@ -46,6 +54,9 @@ def with_running(
             }
         )
     )
+    if carry_where is not None:
+        # A union keeps the partitioning that both its sides have.
+        openings = openings.where("_carried").drop("_carried").repartition(*keys, "_slice")
 
     earlier_rows = (
         Window.partitionBy(*keys, "_slice")

@@ -67,6 +67,16 @@ def test_running_aggregates_cross_slices(spark):
     assert_same_rows(rows_of(found), expected)
 
 
+def test_running_aggregates_can_be_carried_into_chosen_slices_only(spark):
+    rows = literal_frame(spark, [(None, step) for step in (1, 2, 11, 12, 21, 22)], {"key": "string", "step": "int"})
+    folds = {"total": (F.sum, "step")}
+    arguments = rows, ["key"], F.floor(F.col("step") / 10), ["step"], folds
+    found = with_running(*arguments, carry_where=F.col("step") == 22)
+    assert dict(rows_of(found.select("step", "total"))) == {1: None, 2: 1, 11: None, 12: 11, 21: 26, 22: 47}
+    with pytest.raises(ValueError, match="every slice"):
+        with_running(*arguments, overall=folds, carry_where=F.col("step") == 22)
+
+
 @settings(max_examples=8, deadline=None, database=None, derandomize=True)
 @given(st.lists(st.floats(-1e9, 1e9) | st.sampled_from([0.0, -0.0, 5.7, 5.7000001]), min_size=1, max_size=60))
 def test_exact_quantiles_equal_numpy(spark, values):
@@ -197,6 +207,14 @@ def test_the_first_pass_of_the_entity_audit_reads_only_ids_and_dates(spark, awkw
     assert columns_read == [["patient_id", date_column, "loaded_at"] for date_column in quality.EVENT_DATES.values()]
 
 
+def test_visits_and_readings_are_shuffled_to_their_days_once(spark, awkward_dir, configure):
+    configure(AT_SCALE)
+    plan = final_plan(QUERIES["encounter_measure_coverage"](spark, awkward_dir))
+    by_day = re.findall(r"- (\w*Exchange) .*hashpartitioning\(patient_id#\d+, day#", plan)
+    assert sorted(by_day) == ["Exchange", "ReusedExchange"]
+    assert not re.search("Exchange hashpartitioning.*_slice.*ENSURE_REQUIREMENTS", plan)
+
+
 def test_the_writers_of_a_release_grow_with_its_rows(spark):
     counts = generalized_counts(cohort(spark, [{}] * 5))
     assert [released_rows(counts, n_rows).rdd.getNumPartitions() for n_rows in (5, 10**9)] == [1, 101]

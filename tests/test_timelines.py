@@ -1,5 +1,6 @@
 """Analyses along a patient's timeline, against cases worked out by hand."""
 
+import random
 from datetime import date, datetime
 
 import pytest
@@ -48,6 +49,27 @@ def test_overlapping_periods_share_readings_and_include_their_ends(spark):
     assert [row[3] for row in sorted(rows_of(encounters.encounter_measure_coverage(periods, readings)))] == [4, 2, 0]
 
 
+def test_coverage_of_repeated_incomplete_and_overnight_rows_equals_a_direct_count(spark):
+    chance = random.Random(1)
+    days = ["1969-12-31", "1970-01-01", *(f"2024-03-{day:02}" for day in range(1, 29))]
+    times = [f"{day}T{time}" for day in days for time in ("00:00:00", "09:00:00", "09:30:00", "23:59:59.999999")]
+    ids, metrics = ["p", "P", "", None], ["bmi", "systolic_bp", "hba1c", "glucose"]
+    visits = [("p", None, times[9]), ("p", times[9], None), ("unmeasured", times[0], times[-1])]
+    for place, start in enumerate(times):
+        visits.append((chance.choice(ids), start, times[(place + chance.choice([-1, 0, 1, 1, 2, 40])) % len(times)]))
+    visits += visits[::3]
+    taken = [(chance.choice(ids), chance.choice(metrics), chance.choice([None, *times])) for _ in range(2000)]
+
+    expected = []
+    for who, start, end in {visit for visit in visits if all(visit) and visit[1] <= visit[2]}:
+        inside = [metric for whose, metric, time in taken if whose == who and time and start <= time <= end]
+        expected.append((who, *map(datetime.fromisoformat, (start, end)), len(inside), *map(inside.count, metrics[:3])))
+    periods = [{"patient_id": who, "start_date": a and at(a), "end_date": b and at(b)} for who, a, b in visits]
+    readings = [reading(who, metric, 1.0, time) for who, metric, time in taken]
+    tables = table(spark, "encounters", periods), table(spark, "observations", readings)
+    assert_same_rows(rows_of(encounters.encounter_measure_coverage(*tables)), expected)
+
+
 def test_history_starts_at_birth_and_carries_facts_forward(spark):
     patients = table(spark, "patients", [{"patient_id": "p", "birth_date": date(2020, 12, 31)}])
     readings = [reading("p", "bmi", 25.0, "2001-01-01"), reading("p", "bmi", 35.0, "2023-01-01")]
